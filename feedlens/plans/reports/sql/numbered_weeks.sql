@@ -1,0 +1,7 @@
+numbered_weeks AS (
+    SELECT end_week, sum(covid_19_deaths)::BIGINT AS weekly_deaths,
+           row_number() OVER (ORDER BY end_week) AS n
+    FROM raw_covid_deaths
+    GROUP BY end_week
+    HAVING end_week IS NOT NULL AND count(covid_19_deaths) > 0
+)
