@@ -17,7 +17,13 @@ def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Results of ``action`` for each item, in order. Jobs keep the caller's group and tags."""
+
+    def in_session(item: Item) -> Result:
+        # A new thread has no active session, and would match cached plans under default settings.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action(item)
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each thread needs its own copy of the job properties, hence one wrapper per item.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        jobs = [pool.submit(inheritable_thread_target(spark)(in_session), item) for item in items]
+        return [job.result() for job in jobs]

@@ -7,6 +7,8 @@ so a new feed needs only a new :class:`Feed`.
 from dataclasses import dataclass, replace
 
 DECIMAL = "decimal(24,8)"
+INTEGERS = ("int", "bigint")
+COLUMN_TYPES = ("string", "date", *INTEGERS, DECIMAL)
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,10 @@ class Field:
     limit: int | None = None
     fallback_keys: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if self.dtype not in COLUMN_TYPES:
+            raise ValueError(f"Column {self.name} has the unsupported type {self.dtype}")
+
     @property
     def source_key(self) -> str:
         return self.key or self.name

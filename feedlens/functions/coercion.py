@@ -1,21 +1,22 @@
 """Turn feed text into typed values. No input makes these expressions fail."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.feeds import DECIMAL, Field
 
-_ASCII_SPACE = " \t\n\x0b\x0c\r"
 # Spark's own cast also takes Java forms such as 1d and 0x1p3, which are junk in a feed.
-_NUMBER = r"(?i)\A[+-]?(?:(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)\z"
+_DIGITS = r"(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
+_NUMBER = rf"\A\s*+[+-]?+(?:{_DIGITS}|(?i:infinity|inf))\s*+\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _INFINITY = float("inf")
 
 
-def _cleaned(text: Column) -> Column:
-    return F.btrim(F.replace(text, F.lit(",")), F.lit(_ASCII_SPACE))
+def _without_commas(text: Column) -> Column:
+    return F.replace(text, F.lit(","))
 
 
 def to_number(text: Column) -> Column:
@@ -24,7 +25,7 @@ def to_number(text: Column) -> Column:
     Anything but an ASCII decimal with optional sign, fraction and exponent, or a spelling of
     infinity, gives null.
     """
-    cleaned = _cleaned(text)
+    cleaned = _without_commas(text)
     return F.when(cleaned.rlike(_NUMBER), cleaned.try_cast("double"))
 
 
@@ -37,7 +38,7 @@ def _decimal(text: Column, number: Column) -> Column:
     # The double screens out exponents so extreme that the exact cast would stall on them.
     size = F.abs(number)
     return F.when(size < 1e-9, F.lit(0).cast(DECIMAL)).when(
-        size < 1e17, _cleaned(text).try_cast(DECIMAL)
+        size < 1e17, _without_commas(text).try_cast(DECIMAL)
     )
 
 
@@ -78,25 +79,41 @@ class Conversion:
     malformed: Column
 
 
-def convert(field: Field) -> Conversion:
-    """Convert and check the column named after the field's source key."""
+def _conversion(field: Field, parsed: Column) -> Conversion:
     text, never = F.col(field.source_key), F.lit(False)
     if field.dtype == "string":
         if field.limit is None:
             return Conversion(text, never, "too_long", never, never)
-        too_long = text.isNotNull() & (F.length(F.rtrim(text)) > field.limit)
-        return Conversion(F.substring(text, 1, field.limit), too_long, "too_long", never, never)
+        # Bytes are counted at once, characters one by one.
+        fits = text.isNull() | (F.octet_length(text) <= field.limit)
+        value = F.when(fits, text).otherwise(F.substring(text, 1, field.limit))
+        too_long = ~fits & (F.length(F.rtrim(text)) > field.limit)
+        return Conversion(value, too_long, "too_long", never, never)
     if field.dtype == "date":
-        day = to_date(text)
-        return Conversion(day, day.isNull() & ~is_missing(text), "bad_date", never, never)
+        return Conversion(parsed, parsed.isNull() & ~is_missing(text), "bad_date", never, never)
 
-    number = to_number(text)
-    finite = F.coalesce(F.abs(number) < _INFINITY, never)
+    finite = F.coalesce(F.abs(parsed) < _INFINITY, never)
     if field.dtype == DECIMAL:
-        value, malformed = _decimal(text, number), never
-    elif field.dtype in ("int", "bigint"):
-        value, malformed = _truncated(number, field.dtype), F.abs(number).eqNullSafe(_INFINITY)
+        value, malformed = _decimal(text, parsed), never
     else:
-        raise ValueError(f"Field {field.name} has the unsupported type {field.dtype}")
+        value, malformed = _truncated(parsed, field.dtype), F.abs(parsed).eqNullSafe(_INFINITY)
     unparsed = ~finite & ~is_missing(text)
     return Conversion(value, finite & value.isNull(), "out_of_range", unparsed, malformed)
+
+
+def convert(
+    records: DataFrame, fields: Sequence[Field]
+) -> tuple[DataFrame, dict[Field, Conversion]]:
+    """The conversion of each field, and the DataFrame from which to select its columns.
+
+    That is ``records`` with every date and number parsed into a column of its own. Written
+    inline, Spark would parse the text again for each check.
+    """
+    names = {field: f"_parsed_{field.name}" for field in fields}
+    parsed = {
+        name: (to_date if field.dtype == "date" else to_number)(F.col(field.source_key))
+        for field, name in names.items()
+        if field.dtype != "string"
+    }
+    conversions = {field: _conversion(field, F.col(name)) for field, name in names.items()}
+    return records.withColumns(parsed), conversions

@@ -17,7 +17,7 @@ from feedlens.feeds import BATCH_SIZE, Feed
 from feedlens.functions.coercion import Conversion, convert, is_missing
 from feedlens.labels import FAILED, NO_DATA, PARTIAL, SUCCESS
 from feedlens.operators.joins import broadcast_if_small
-from feedlens.sources.pages import NOT_ARRAY, page_elements, text_values
+from feedlens.sources.pages import NOT_ARRAY, page_elements, with_text_values
 
 SOUND, MALFORMED, VIOLATING = "sound", "malformed", "violating"
 
@@ -43,20 +43,17 @@ def _batch_no(batch_size: int) -> Column:
 
 def _page_records(pages: DataFrame, feed: Feed) -> DataFrame:
     keys = {field.source_key: (field.source_key, *field.fallback_keys) for field in feed.fields}
-    values = F.col("_values")
-    return (
-        page_elements(pages.where(F.col("feed_name") == feed.name), keep_empty_pages=True)
-        .withColumn("_values", text_values(F.col("element"), sum(keys.values(), ())))
-        .select(
-            "run_id",
-            "page_id",
-            "source_endpoint",
-            "src_pos",
-            "element",
-            (F.col("outcome") == NOT_ARRAY).alias("not_array"),
-            values.isNotNull().alias("is_object"),
-            *(F.coalesce(*(values[key] for key in keys[name])).alias(name) for name in keys),
-        )
+    elements = page_elements(pages.where(F.col("feed_name") == feed.name), keep_empty_pages=True)
+    values = F.col("values")
+    return with_text_values(elements, sum(keys.values(), ())).select(
+        "run_id",
+        "page_id",
+        "source_endpoint",
+        "src_pos",
+        "element",
+        (F.col("outcome") == NOT_ARRAY).alias("not_array"),
+        values.isNotNull().alias("is_object"),
+        *(F.coalesce(*(values[key] for key in keys[name])).alias(name) for name in keys),
     )
 
 
@@ -79,7 +76,7 @@ def judge(landed: DataFrame, feed: Feed) -> DataFrame:
     whose ``src_pos`` and verdict are null, so that it can still be audited.
     """
     records = (_page_records if "body" in landed.columns else _table_records)(landed, feed)
-    conversions = {field: convert(field) for field in feed.fields}
+    records, conversions = convert(records, feed.fields)
     violations = (F.when(c.refused, f"{f.source_key}:{c.reason}") for f, c in conversions.items())
     origin = ["run_id", "page_id", "source_endpoint", "not_array", "src_pos"]
     checked = records.select(
@@ -210,17 +207,17 @@ class Screening:
 
 def refused_values(records: DataFrame, feed: Feed) -> DataFrame:
     """One row per value that the typed table would refuse. Malformed records are not checked."""
-    conversions = {field.source_key: convert(field) for field in feed.fields}
+    records, conversions = convert(records, feed.fields)
     findings = (
         F.when(
             conversion.refused,
             F.struct(
-                F.lit(key).alias("source_key"),
+                F.lit(field.source_key).alias("source_key"),
                 F.lit(conversion.reason).alias("reason"),
-                F.col(key).alias("source_text"),
+                F.col(field.source_key).alias("source_text"),
             ),
         )
-        for key, conversion in conversions.items()
+        for field, conversion in conversions.items()
     )
     checked = F.when(~_any_infinite(conversions.values()), F.array(*findings))
     return (
@@ -232,22 +229,15 @@ def refused_values(records: DataFrame, feed: Feed) -> DataFrame:
 
 def column_quality(records: DataFrame, feed: Feed) -> DataFrame:
     """Per source key, how many values are missing, unreadable or refused, in one pass."""
-    flags = {}
-    for field in feed.fields:
-        conversion = convert(field)
-        flags[field.source_key] = F.struct(
-            is_missing(F.col(field.source_key)).alias("n_missing"),
-            conversion.unparsed.alias("n_unparsed"),
-            conversion.refused.alias("n_violations"),
-        )
-    kinds = ("n_missing", "n_unparsed", "n_violations")
+    records, conversions = convert(records, feed.fields)
     profiles = (
         F.struct(
-            F.lit(key).alias("column_name"),
+            F.lit(field.source_key).alias("column_name"),
             F.count("*").alias("n_rows"),
-            *(F.count_if(F.col(key)[kind]).alias(kind) for kind in kinds),
+            F.count_if(is_missing(F.col(field.source_key))).alias("n_missing"),
+            F.count_if(conversion.unparsed).alias("n_unparsed"),
+            F.count_if(conversion.refused).alias("n_violations"),
         )
-        for key in flags
+        for field, conversion in conversions.items()
     )
-    counted = records.withColumns(flags).agg(F.array(*profiles).alias("_profiles"))
-    return counted.select(F.inline("_profiles"))
+    return records.agg(F.array(*profiles).alias("_profiles")).select(F.inline("_profiles"))

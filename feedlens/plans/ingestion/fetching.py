@@ -17,7 +17,7 @@ from feedlens.sources.pages import (
     page_elements,
     parse_pages,
     read_landed_pages,
-    text_values,
+    with_text_values,
 )
 from feedlens.sources.tables import read_table
 from feedlens.storage.folders import Folder, output_folder
@@ -91,20 +91,16 @@ def feed_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """
     folder = output_folder(spark, output_dir) / f"pages-{uuid4().hex}"
     land_pages(read_table(spark, data_dir, PAGES_TABLE), folder.path)
-    values = F.col("_values")
-    return (
-        page_elements(read_landed_pages(spark, folder.path))
-        .withColumn("_values", text_values(F.col("element"), PLACE_KEYS + VALUE_KEYS))
-        .select(
-            "page_id",
-            "src_pos",
-            "run_id",
-            "feed_name",
-            values.isNotNull().alias("is_object"),
-            F.coalesce(*(values[key] for key in PLACE_KEYS)).alias("place"),
-            F.coalesce(*(values[key] for key in VALUE_KEYS)).alias("value_text"),
-            F.to_json("element").alias("record"),
-        )
+    elements, values = page_elements(read_landed_pages(spark, folder.path)), F.col("values")
+    return with_text_values(elements, PLACE_KEYS + VALUE_KEYS).select(
+        "page_id",
+        "src_pos",
+        "run_id",
+        "feed_name",
+        values.isNotNull().alias("is_object"),
+        F.coalesce(*(values[key] for key in PLACE_KEYS)).alias("place"),
+        F.coalesce(*(values[key] for key in VALUE_KEYS)).alias("value_text"),
+        F.to_json("element").alias("record"),
     )
 
 

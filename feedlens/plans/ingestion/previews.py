@@ -1,12 +1,9 @@
 """See what a load would make of the landed data, without storing anything."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.feeds import BATCH_SIZE, CHRONIC, DEATHS, VACCINATION, Feed
+from feedlens.feeds import BATCH_SIZE, CHRONIC, DEATHS, INTEGERS, VACCINATION, Feed
 from feedlens.functions.coercion import convert, to_decimal, to_integer
 from feedlens.operators.validation import Screening, judge
 from feedlens.schemas import PAGES_TABLE, POSITION
@@ -17,7 +14,7 @@ _COUNTS = ("run_id", "rows_fetched", "rows_inserted", "rows_failed")
 
 def coerce_ints(spark: SparkSession, data_dir: str, feed: Feed = VACCINATION) -> DataFrame:
     """Every record's integer fields as bigints, truncated toward zero. Junk gives null."""
-    keys = [field.source_key for field in feed.fields if field.dtype in ("int", "bigint")]
+    keys = [field.source_key for field in feed.fields if field.dtype in INTEGERS]
     records = read_table(spark, data_dir, feed.records_table)
     return records.select(*POSITION, *(to_integer(F.col(key)).alias(key) for key in keys))
 
@@ -31,13 +28,11 @@ def coerce_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_dates(spark: SparkSession, data_dir: str, feed: Feed = DEATHS) -> DataFrame:
     """Every record's date fields as dates, and how many of them are invalid and not just empty."""
-    dates = {field.source_key: convert(field) for field in feed.fields if field.dtype == "date"}
-    invalid = reduce(add, (date.refused.cast("int") for date in dates.values()), F.lit(0))
-    return read_table(spark, data_dir, feed.records_table).select(
-        *POSITION,
-        *(date.value.alias(key) for key, date in dates.items()),
-        invalid.alias("n_invalid"),
-    )
+    fields = [field for field in feed.fields if field.dtype == "date"]
+    records, dates = convert(read_table(spark, data_dir, feed.records_table), fields)
+    invalid = sum((date.refused.cast("int") for date in dates.values()), F.lit(0))
+    values = (date.value.alias(field.source_key) for field, date in dates.items())
+    return records.select(*POSITION, *values, invalid.alias("n_invalid"))
 
 
 def _conform(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

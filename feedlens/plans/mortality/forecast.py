@@ -2,7 +2,8 @@
 
 One linear model serves all series, on the logarithm of the counts. It predicts the next change
 from how far the present count lies from its means over several spans: in the series itself, in
-its state, and in all series, where the shared waves show with little noise.
+its state, and in all series. The last two show the shared waves with little noise, and stay up to
+date while a series skips weeks.
 """
 
 from datetime import date
@@ -29,7 +30,7 @@ _MAX_LOG_CHANGE = 5.0
 
 
 def _origins(rows: DataFrame) -> DataFrame:
-    """Each week of each series, with what was known by then and the count that came next."""
+    """Each count with the one that came next, and what was known before that one's week."""
     weeks, level = in_time_order("end_week", SERIES), F.log1p("deaths")
     frames = [trailing(span, "end_week", SERIES) for span in _SPANS]
     frames.append(weeks.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -44,11 +45,15 @@ def _origins(rows: DataFrame) -> DataFrame:
         )
     )
 
-    def means(scope: str, *keys: str) -> DataFrame:
-        return own.groupBy(*keys).agg(*(F.avg(n).alias(f"{scope}_{n}") for n in _OWN_FEATURES))
+    def means(scope: str, *by: str) -> DataFrame:
+        """A scope's weekly means, under the week after, in which they are the latest news."""
+        averages = (F.avg(name).alias(f"{scope}_{name}") for name in _OWN_FEATURES)
+        weekly = own.groupBy(*by, "end_week").agg(*averages)
+        following = F.lead("end_week").over(in_time_order("end_week", by))
+        return weekly.withColumn("next_week", following).drop("end_week")
 
-    in_state = own.join(means("state", "state", "end_week"), ["state", "end_week"])
-    return cut_lineage(in_state.join(means("overall", "end_week"), "end_week"))
+    in_state = own.join(means("state", "state"), ["state", "next_week"])
+    return cut_lineage(in_state.join(means("overall"), "next_week"))
 
 
 def _fit(training: DataFrame) -> Column:

@@ -31,6 +31,9 @@ def completeness_by_age(rows: DataFrame, settled_after: int) -> np.ndarray:
     unbroken weekly releases this is the chain-ladder method.
     """
     history, count = in_time_order("data_as_of", CELL), F.col("covid_19_deaths")
+    # Large counts weigh more, but not so much that the nation drowns out all states.
+    scale = F.sqrt(count + 1.0)
+    ratio = F.try_divide(F.sum(F.col("next") / scale), F.sum(count / scale))
     steps = (
         releases(rows)
         .where(count >= 0)
@@ -38,7 +41,7 @@ def completeness_by_age(rows: DataFrame, settled_after: int) -> np.ndarray:
         .withColumns({"next_age": F.lead("age").over(history), "next": F.lead(count).over(history)})
         .where(F.col("next_age") > F.col("age"))
         .groupBy("age", "next_age")
-        .agg(F.try_divide(F.sum("next"), F.sum(count)).alias("growth"), F.count("*").alias("n"))
+        .agg(ratio.alias("growth"), F.count("*").alias("n"))
         .where(F.col("growth") > 0)
         .collect()
     )
@@ -57,6 +60,7 @@ def nowcast_deaths(
 
     Each condition's count is scaled up by how complete counts of its age have been, as learned
     from the revisions of all states. Counts are taken as final ``settled_after`` weeks on.
+    Conditions that have no count yet are not guessed at.
     """
     rows = read_table(spark, data_dir, DEATHS.table).where(F.col("age_group") == ALL_AGES)
     completeness = F.lit(completeness_by_age(rows, settled_after))[_age_in_weeks(settled_after)]

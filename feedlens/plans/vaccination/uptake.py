@@ -20,27 +20,27 @@ def _rise(t: np.ndarray, log_rate: np.ndarray, midpoint: np.ndarray) -> np.ndarr
     return 1 / (1 + np.exp(np.clip(np.exp(log_rate) * (midpoint - t), -300, 300)))
 
 
+def _best_of(t: np.ndarray, y: np.ndarray, log_rates: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """The closest of the curves that begin, are halfway through or end their rise on given days."""
+    log_rate, day, lead = (axis.ravel() for axis in np.meshgrid(log_rates, days, [-2, 0, 2]))
+    midpoint = day + lead / np.exp(log_rate)
+    shapes = _rise(t, log_rate[:, None], midpoint[:, None])
+    # For a given shape the best plateau is a plain regression through the origin.
+    plateau = np.clip(shapes @ y / (shapes**2).sum(axis=1), 1e-12, 1e24)
+    best = ((plateau[:, None] * shapes - y) ** 2).sum(axis=1).argmin()
+    return np.array([np.log(plateau[best]), log_rate[best], midpoint[best]])
+
+
 def _first_guesses(t: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
-    """The best gentle, medium and steep curve on a grid, and the best sudden step."""
-    span = t[-1] - t[0]
-    outside = np.linspace(t[0] - span / 2, t[-1] + span / 2, 13)
-    midpoints = np.append(outside, np.quantile(t, np.linspace(0.03, 0.97, 16)))
-    grids = [
-        np.meshgrid(np.log(np.array(rises) / span), midpoints)
-        for rises in ((0.01, 1, 3), (6, 12, 24), (50, 120, 400))
-    ]
+    """One curve for each range of steepness, and one for the best sudden step."""
+    # From nearly flat over the whole span to a rise between two neighbouring dates.
+    log_rates = np.arange(np.log(0.25 / np.ptp(t)), np.log(2 / np.diff(t).min()), 0.75)
+    days = np.unique(np.quantile(t, np.linspace(0, 1, 20), method="nearest"))
+    guesses = [_best_of(t, y, log_rates[i : i + 3], days) for i in range(0, len(log_rates), 3)]
+
     tail_sums = np.maximum(np.cumsum(y[::-1]), 0)
     step_day = t[::-1][np.argmax(tail_sums**2 / np.arange(1, len(t) + 1))]
-    grids.append(np.meshgrid([0.0, 1.0, 3.0], step_day - np.array([0.0, 0.5, 1.0])))
-
-    guesses = []
-    for log_rates, centres in grids:
-        shapes = _rise(t, log_rates.reshape(-1, 1), centres.reshape(-1, 1))
-        # For a given shape the best plateau is a plain regression through the origin.
-        plateaus = np.clip(shapes @ y / (shapes**2).sum(axis=1), 1e-12, 1e24)
-        best = ((plateaus[:, None] * shapes - y) ** 2).sum(axis=1).argmin()
-        guesses.append(np.array([np.log(plateaus[best]), log_rates.flat[best], centres.flat[best]]))
-    return guesses
+    return [*guesses, _best_of(t, y, np.array([0.0, 3.0]), step_day - np.array([0, 0.5, 1]))]
 
 
 def _refine(t: np.ndarray, y: np.ndarray, curve: np.ndarray) -> tuple[float, np.ndarray]:

@@ -94,9 +94,12 @@ def page_elements(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame
     return positioned.drop("elements", "_index")
 
 
-def text_values(element: Column, keys: Sequence[str]) -> Column:
-    """A struct of an object's top-level ``keys`` as text. Null if the element is no object."""
-    return element.try_cast(f"struct<{ddl(dict.fromkeys(keys, 'string'))}>")
+def with_text_values(elements: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``values``, a struct of each object's top-level ``keys`` as text; null for a non-object."""
+    values = F.col("element").try_cast(f"struct<{ddl(dict.fromkeys(keys, 'string'))}>")
+    # No filter is pushed through a generator. Below a projection, one would repeat this costly
+    # cast for every key that it mentions.
+    return elements.withColumn("values", F.explode(F.array(values)))
 
 
 def object_keys(element: Column) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.latest import latest
@@ -168,3 +168,10 @@ class VersionedTable:
 def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
     """Store ``rows`` as the current version of the table ``name``, and return them as stored."""
     return VersionedTable(output_folder(rows.sparkSession, output_dir), name).replace(rows)
+
+
+def read_published(
+    spark: SparkSession, output_dir: str, name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The current content of a table that a job keeps. One that takes upserts needs its keys."""
+    return VersionedTable(Folder(spark, output_dir), name, keys).read()
