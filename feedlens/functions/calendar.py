@@ -35,3 +35,9 @@ def month_start(moment: str) -> Column:
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from one zoneless time to another, untouched by daylight saving."""
     return ((end - start).cast("decimal(19,6)") * 1_000_000).cast("bigint")
+
+
+def minute_number(moment: str) -> Column:
+    """Whole minutes from the start of 1970 to a zoneless time."""
+    day = F.unix_date(F.col(moment).cast("date")).cast("bigint")
+    return (day * 24 + F.hour(moment)) * 60 + F.minute(moment)

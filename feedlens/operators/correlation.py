@@ -4,44 +4,52 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.arithmetic import clamp
 
-_SIDE = "mean_{0} double, squares_{0} double, low_{0} double, high_{0} double"
-_MOMENTS = f"a string, b string, n bigint, products double, {_SIDE.format('a')}, {_SIDE.format('b')}"
+_BLOCK_SUBJECTS = 1024
+_MOMENTS = """
+    a string, b string, n bigint, products double,
+    mean_a double, squares_a double, low_a double, high_a double,
+    mean_b double, squares_b double, low_b double, high_b double
+"""
 
 
-def _block_moments(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of subjects, the centred moments of each two variables over those with both."""
-    for block in blocks:
-        names, values = (part.to_numpy(False) for part in block["readings"].flatten().flatten())
-        variables, columns = np.unique(names, return_inverse=True)
-        matrix = np.full((block.num_rows, len(variables)), np.nan)
-        matrix[pc.list_parent_indices(block["readings"]).to_numpy(), columns] = values
+def _block_moments(readings: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    """The centred moments of each two variables, over the block's subjects that have both."""
+    names, values = (part.to_numpy(zero_copy_only=False) for part in readings.flatten().flatten())
+    variables, columns = np.unique(names, return_inverse=True)
+    matrix = np.full((len(readings), len(variables)), np.nan)
+    matrix[np.arange(len(readings)).repeat(readings.value_lengths()), columns] = values
 
-        for index, variable in enumerate(variables):
-            rows = matrix[~np.isnan(matrix[:, index])]
-            later = index + 1 + np.flatnonzero(~np.isnan(rows[:, index + 1 :]).all(axis=0))
-            if not later.size:
-                continue
-            shared = ~np.isnan(rows[:, later])
-            sides = {"a": np.where(shared, rows[:, [index]], np.nan), "b": rows[:, later]}
-            centred = {side: data - np.nanmean(data, axis=0) for side, data in sides.items()}
-            moments = {
-                "a": [variable] * len(later),
-                "b": variables[later],
-                "n": shared.sum(axis=0),
-                "products": np.nansum(centred["a"] * centred["b"], axis=0),
-            }
-            for side, data in sides.items():
-                moments[f"mean_{side}"] = np.nanmean(data, axis=0)
-                moments[f"squares_{side}"] = np.nansum(centred[side] ** 2, axis=0)
-                moments[f"low_{side}"] = np.nanmin(data, axis=0)
-                moments[f"high_{side}"] = np.nanmax(data, axis=0)
-            yield pa.record_batch(moments)
+    for index, variable in enumerate(variables):
+        rows = matrix[~np.isnan(matrix[:, index])]
+        later = index + 1 + np.flatnonzero(~np.isnan(rows[:, index + 1 :]).all(axis=0))
+        if not later.size:
+            continue
+        shared = ~np.isnan(rows[:, later])
+        sides = {"a": np.where(shared, rows[:, [index]], np.nan), "b": rows[:, later]}
+        centred = {side: data - np.nanmean(data, axis=0) for side, data in sides.items()}
+        moments = {
+            "a": [variable] * len(later),
+            "b": variables[later],
+            "n": shared.sum(axis=0),
+            "products": np.nansum(centred["a"] * centred["b"], axis=0),
+        }
+        for side, data in sides.items():
+            moments[f"mean_{side}"] = np.nanmean(data, axis=0)
+            moments[f"squares_{side}"] = np.nansum(centred[side] ** 2, axis=0)
+            moments[f"low_{side}"] = np.nanmin(data, axis=0)
+            moments[f"high_{side}"] = np.nanmax(data, axis=0)
+        yield pa.record_batch(moments)
+
+
+def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _BLOCK_SUBJECTS):
+            yield from _block_moments(batch["readings"].slice(start, _BLOCK_SUBJECTS))
 
 
 def pairwise_correlation(df: DataFrame, subject: str, variable: str, value: str) -> DataFrame:
@@ -52,7 +60,7 @@ def pairwise_correlation(df: DataFrame, subject: str, variable: str, value: str)
     to one row per pair, and those are merged.
     """
     subjects = df.groupBy(subject).agg(F.collect_list(F.struct(variable, value)).alias("readings"))
-    blocks = subjects.select("readings").mapInArrow(_block_moments, _MOMENTS)
+    blocks = subjects.select("readings").mapInArrow(_partition_moments, _MOMENTS)
 
     n, pair = F.col("n"), Window.partitionBy("a", "b")
     squares, varies = {}, {}

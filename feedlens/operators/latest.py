@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 def latest(
     df: DataFrame,
     keys: Sequence[str],
-    order: Column | str,
+    order: Sequence[str],
     columns: Sequence[str],
     *aggregates: Column,
 ) -> DataFrame:
-    """Per key, the ``columns`` of the row with the greatest ``order``, nulls included.
+    """Per key, the ``columns`` of the row that comes last in ``order``, even where they are null.
 
-    Rows that tie in ``order`` must be copies. This is an aggregation and not a window, so each
-    task sends one row per key however often a key was reloaded.
+    Nulls come first, but the last column of ``order`` must have none, and rows that tie must be
+    copies. This is an aggregation and not a window, so each task sends one row per key however
+    often the key was reloaded.
     """
-    winners = (F.max_by(name, order).alias(name) for name in columns)
+    if len(order) == 1:
+        # Without a struct Spark can aggregate by hashing and need not sort.
+        winners = (F.max_by(name, order[0]).alias(name) for name in columns)
+    else:
+        winner = F.max(F.struct(*order, *(name for name in columns if name not in order)))
+        winners = (winner[name].alias(name) for name in columns)
     return df.groupBy(*keys).agg(*winners, *aggregates)

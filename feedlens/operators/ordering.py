@@ -31,11 +31,12 @@ def with_running(
     band: Column,
     by: Sequence[str] = (),
     aggregate: Callable[[str], Column] = F.sum,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add the sum (or ``F.max``, ``F.min``) of ``value`` over this and all earlier rows.
+    """Add the sum (or ``F.max``, ``F.min``) of ``value`` over all rows of the group so far.
 
-    ``band`` must never fall along ``order``. It should leave both the rows of a band and the
-    bands of a group few enough for one task.
+    The row's own value counts if ``inclusive``. ``band`` must never fall along ``order``. It
+    should leave both the rows of a band and the bands of a group few enough for one task.
     """
     rows = df.withColumns({"_band": band, "_value": value, "_is_row": F.lit(True)})
     earlier_bands = (
@@ -49,7 +50,7 @@ def with_running(
     so_far = (
         Window.partitionBy(*by, "_band")
         .orderBy("_is_row", *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
     return (
         rows.unionByName(openings, allowMissingColumns=True)
@@ -70,13 +71,14 @@ def with_rank(
     band = magnitude_band(F.col("_score"))
     tally = with_running(
         scored.groupBy(*by, "_score").agg(F.count("*").alias("_ties")),
-        "_through",
+        "_better",
         F.col("_ties"),
         order=[F.desc("_score") if descending else F.asc("_score")],
         band=-band if descending else band,
         by=by,
+        inclusive=False,
     )
-    ranks = tally.select(*by, "_score", (F.col("_through") - F.col("_ties") + 1).alias(name))
+    ranks = tally.select(*by, "_score", F.coalesce(F.col("_better") + 1, F.lit(1)).alias(name))
     return lookup(scored, ranks, [*by, "_score"]).drop("_score")
 
 

@@ -152,7 +152,8 @@ class Screening:
     @cached_property
     def totals(self) -> Row:
         """Records by verdict, and pages that are no array, over the whole input."""
-        return self.judged.agg(*_verdict_counts(), F.count_if("not_array").alias("n_broken")).first()
+        broken = F.count_if("not_array").alias("n_broken")
+        return self.judged.agg(*_verdict_counts(), broken).first()
 
     def accepted(self) -> DataFrame:
         """The position and typed columns of the records to store."""

@@ -1,7 +1,5 @@
 """Estimate missing prevalence values."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +8,11 @@ from feedlens.labels import AGE_ADJUSTED
 from feedlens.operators.joins import settled_lookup
 from feedlens.plans.evaluation import report_errors
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import cut_lineage
+from feedlens.storage.folders import cut_lineage, output_folder
+from feedlens.storage.tables import publish
 
 # The labels that each factor depends on, in the order of fitting.
 _FACTORS = {
-    "by_question": ("question",),
     "by_place": ("location_desc", "category"),
     "by_year": ("year_start", "category"),
     "by_breakdown": ("stratification1",),
@@ -28,40 +26,41 @@ def _apply(df: DataFrame, key: str, factors: DataFrame) -> DataFrame:
     return df.join(factors, key, "left").withColumn("estimate", scaled).drop("factor")
 
 
-def _fit(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Fit the factors one after another, each by least squares on what is still unexplained."""
+def _with_estimates(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the model's ``estimate`` and the ``baseline``, both learned from ``training`` alone.
+
+    The factors are fitted one after another, each by least squares on what is still unexplained.
+    Counts and sums per combination of labels are all that this takes.
+    """
     n, total, estimate = F.col("n"), F.col("total"), F.col("estimate")
     groups = cut_lineage(
-        training.groupBy(*_FACTORS).agg(
+        training.groupBy("question", *_FACTORS).agg(
             F.count("*").alias("n"), F.sum("data_value").cast("double").alias("total")
         )
     )
-    mean = F.lit(groups.agg(F.sum(total) / F.sum(n)).first()[0] or 0.0)
+    mean = F.sum(total) / F.sum(n)
+    overall = F.lit(groups.agg(mean).first()[0] or 0.0)
+    questions = settled_lookup(groups.groupBy("question").agg(mean.alias("baseline")))
+    start = dict.fromkeys(["baseline", "estimate"], F.coalesce("baseline", overall))
+    groups = groups.join(questions, "question", "left").withColumns(start)
+    rows = rows.join(questions, "question", "left").withColumns(start)
 
     best = F.try_divide(F.sum(total * estimate), F.sum(n * estimate * estimate))
     factor = 1 + (best - 1) * F.sum(n) / (F.sum(n) + _PRIOR_VALUES)
-    groups, fitted = groups.withColumn("estimate", mean), {}
     for key in _FACTORS:
-        fitted[key] = settled_lookup(groups.groupBy(key).agg(factor.alias("factor")))
-        groups = _apply(groups, key, fitted[key])
-
-    def predict(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("estimate", mean)
-        for key, factors in fitted.items():
-            rows = _apply(rows, key, factors)
-        return rows
-
-    return predict
+        factors = settled_lookup(groups.groupBy(key).agg(factor.alias("factor")))
+        groups, rows = _apply(groups, key, factors), _apply(rows, key, factors)
+    return rows
 
 
 def impute_prevalence(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """An ``estimate`` for every age-adjusted row, whether its value is missing or known.
+    """Publish an ``estimate`` for every age-adjusted row, whether its value is missing or known.
 
-    The estimate is the overall mean times a factor each for the question, place, year and
-    breakdown. Rows whose id is a multiple of ten are held out. The root mean squared errors on
-    them, of the model and of the question's mean, are published as ``imputation_errors``.
+    The estimate is the question's mean times a factor each for the place, year and breakdown.
+    Rows whose id is a multiple of ten are held out. The root mean squared errors on them, of the
+    model and of the question's mean alone, are published as ``imputation_errors``.
     """
     value = F.col("data_value")
     role = F.when(value.isNull(), "missing").when(F.col("id") % 10 == 0, "test").otherwise("train")
@@ -69,22 +68,16 @@ def impute_prevalence(
     rows = (
         read_table(spark, data_dir, CHRONIC.table)
         .where(F.col("data_value_type") == AGE_ADJUSTED)
-        .select("id", role.alias("role"), value, *keys)
+        .select("id", role.alias("role"), value, F.xxhash64("question").alias("question"), *keys)
     )
-    training = rows.where(F.col("role") == "train")
-    estimated = _fit(training)(rows)
+    estimated = _with_estimates(rows, training=rows.where(F.col("role") == "train"))
+    output_dir = output_folder(spark, output_dir).path
+    columns = ["id", "role", "data_value", "estimate"]
+    stored = publish(estimated.select(*columns, "baseline"), "imputed_prevalence", output_dir)
 
-    def error(prediction: Column) -> Column:
-        return F.sqrt(F.avg((prediction.cast("double") - value.cast("double")) ** 2))
+    def error(prediction: str) -> Column:
+        return F.sqrt(F.avg((F.col(prediction) - value) ** 2))
 
-    usual = training.groupBy("by_question").agg(F.avg(value).alias("usual"))
-    baseline = F.coalesce("usual", training.agg(F.avg(value)).scalar())
-    held_out = estimated.where(F.col("role") == "test").join(usual, "by_question", "left")
-    report_errors(
-        held_out.withColumn("baseline", baseline),
-        error(F.col("estimate")),
-        error(F.col("baseline")),
-        "imputation_errors",
-        output_dir,
-    )
-    return estimated.select("id", "role", "data_value", "estimate")
+    held_out = stored.where(F.col("role") == "test")
+    report_errors(held_out, error("estimate"), error("baseline"), "imputation_errors", output_dir)
+    return stored.select(columns)

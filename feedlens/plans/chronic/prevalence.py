@@ -36,10 +36,10 @@ def prevalence_vs_national(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(double_mean("data_value").alias("state_value"))
     )
     is_nation = F.col("state") == NATION
-    national = means.where(is_nation).drop("state").withColumnRenamed("state_value", "national_value")
+    national = means.where(is_nation).withColumnRenamed("state_value", "national_value")
     return (
         means.where(~is_nation)
-        .join(national, ["question", "yr"], "left")
+        .join(national.drop("state"), ["question", "yr"], "left")
         .select("state", "question", "yr", "state_value", "national_value")
         .withColumn("ratio", F.try_divide("state_value", "national_value"))
     )

@@ -1,5 +1,7 @@
 """Export the chronic-disease table as a star schema for dashboard tools."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,29 +16,50 @@ DIMENSIONS = {
     "place": ("location_abbr", "location_desc"),
 }
 
+_SEEDS = range(5)
+
+
+class BrokenKeys(RuntimeError):
+    """Some facts do not find exactly one row in a dimension."""
 
-def _hashed_key(dimension: str) -> Column:
+
+def _hashed_key(dimension: str, seed: int) -> Column:
     # The hash skips nulls, so each column's nullness is hashed too.
     columns = DIMENSIONS[dimension]
-    return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
+    return F.xxhash64(F.lit(seed), *columns, *(F.col(name).isNull() for name in columns))
 
 
-def _check_keys(facts: DataFrame, members: DataFrame, key: str) -> None:
-    matches = facts.select(key).distinct().join(members.groupBy(key).count(), key, "left")
-    if not matches.where(~F.col("count").eqNullSafe(1)).isEmpty():
-        raise RuntimeError(f"Some facts do not find exactly one row under their {key}")
+def _write_star(rows: DataFrame, folder: Folder, seed: int) -> None:
+    keys = {name: _hashed_key(name, seed).alias(f"{name}_key") for name in DIMENSIONS}
+    tables = {"fact": rows.select("*", *keys.values()).drop(*chain(*DIMENSIONS.values()))}
+    for name, columns in DIMENSIONS.items():
+        tables[name] = rows.select(*columns).distinct().select(keys[name], "*")
 
+    def write(name: str) -> DataFrame:
+        return (folder / name).store(tables[name])
 
-def _write_star(rows: DataFrame, folder: Folder) -> None:
-    keys = {name: _hashed_key(name).alias(f"{name}_key") for name in DIMENSIONS}
-    tables = {name: rows.select(*DIMENSIONS[name]).distinct().select(keys[name], "*") for name in keys}
-    tables["fact"] = rows.select("*", *keys.values()).drop(*sum(DIMENSIONS.values(), ()))
+    stored = dict(zip(tables, map_concurrently(folder.spark, write, tables)))
 
-    written = map_concurrently(folder.spark, lambda name: (folder / name).store(tables[name]), tables)
-    stored = dict(zip(tables, written))
-    map_concurrently(
-        folder.spark, lambda name: _check_keys(stored["fact"], stored[name], f"{name}_key"), keys
-    )
+    def check(name: str) -> None:
+        key = f"{name}_key"
+        used = stored["fact"].select(key).distinct()
+        matches = used.join(stored[name].groupBy(key).count(), key, "left")
+        if not matches.where(~F.col("count").eqNullSafe(1)).isEmpty():
+            raise BrokenKeys(f"Some facts do not find exactly one row under their {key}")
+
+    map_concurrently(folder.spark, check, DIMENSIONS)
+
+
+def _publish_star(rows: DataFrame, star: VersionedTable) -> None:
+    """Among billions of labels two can share a hash. Another seed tells them apart."""
+    for seed in _SEEDS:
+        try:
+            with star.new_version() as draft:
+                _write_star(rows, draft, seed)
+            return
+        except BrokenKeys:
+            if seed == _SEEDS[-1]:
+                raise
 
 
 def chronic_star_export(
@@ -44,14 +67,12 @@ def chronic_star_export(
 ) -> DataFrame:
     """Publish the tables ``fact``, ``indicator`` and ``place``, and summarise each indicator.
 
-    A key is a hash of the labels it stands for. It is the same in every export, and the facts get
-    it without a join or shuffle. The three tables are published together, once every fact is
-    known to find exactly one row in each dimension.
+    A key is a hash of the labels it stands for, so the facts get it without a join or shuffle.
+    The three tables are published together, once every fact is known to find exactly one row in
+    each dimension.
     """
     star = VersionedTable(output_folder(spark, output_dir), "chronic_star")
-    with star.new_version() as draft:
-        _write_star(read_table(spark, data_dir, CHRONIC.table), draft)
-
+    _publish_star(read_table(spark, data_dir, CHRONIC.table), star)
     usage = (
         (star.current() / "fact")
         .read()

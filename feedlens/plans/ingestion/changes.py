@@ -1,16 +1,19 @@
 """Treat landed records as changes to a keyed table, not as rows to append."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.predicates import present
 from feedlens.operators.validation import SOUND, Screening, has_verdict
 from feedlens.storage.tables import VersionedTable
 
+INSERTED, UPDATED = "inserted", "updated"
 
-def keyed_changes(
+
+def keyed_records(
     screening: Screening, required: Sequence[str], quarantine: VersionedTable
 ) -> DataFrame:
     """The sound records that have all ``required`` columns. The rest go to ``quarantine``."""
@@ -27,3 +30,38 @@ def keyed_changes(
     )
     quarantine.replace(screening.rejected().unionByName(keyless).hint("rebalance"))
     return sound.where(present(*required))
+
+
+def start_target(table: VersionedTable, rows: DataFrame) -> None:
+    """Write the first content of a table that :func:`merge_changes` will keep."""
+    none_yet = F.lit(None).cast("string")
+    table.replace(rows.withColumns({"merge_id": none_yet, "action": none_yet}))
+
+
+def merge_changes(
+    table: VersionedTable,
+    changes: DataFrame,
+    wins: Callable[[Column, Column], Column],
+    if_lost: str,
+    if_absent: str,
+) -> DataFrame:
+    """Merge one change per key into ``table``, and return it with each row's ``action``.
+
+    A change to an existing row applies where ``wins(new, old)`` holds for the structs of their
+    other columns. The action is inserted, updated, ``if_lost`` for a change that did not apply, or
+    ``if_absent`` for a row without one. Only rows with a change are written, all in one step.
+    """
+    keys, merge_id = table.keys, uuid4().hex
+    figures = F.struct(*(name for name in changes.columns if name not in keys))
+    old, new = F.col("old"), F.col("new")
+    action = F.when(old.isNull(), INSERTED).when(wins(new, old), UPDATED).otherwise(if_lost)
+    stored = table.read(among=changes.select(keys)).select(*keys, figures.alias("old"))
+    table.upsert(
+        changes.select(*keys, figures.alias("new"))
+        .join(stored, keys, "left")
+        .withColumn("action", action)
+        .withColumn("kept", F.when(F.col("action") == if_lost, old).otherwise(new))
+        .select(*keys, "kept.*", F.lit(merge_id).alias("merge_id"), "action")
+    )
+    this_time = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise(if_absent)
+    return table.read().select(*changes.columns, this_time.alias("action"))

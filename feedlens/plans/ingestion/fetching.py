@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.feeds import DEATHS, FEEDS, FETCH_LIMIT, Feed
+from feedlens.functions.predicates import present
+from feedlens.operators.joins import settled_lookup
 from feedlens.operators.ordering import with_running
-from feedlens.schemas import PAGES, PAGES_TABLE
+from feedlens.schemas import PAGES, PAGES_TABLE, POSITION
 from feedlens.sources import paged_feed
 from feedlens.sources.fetchers import ArchiveFetcher, Fetcher, fetch_over_http
 from feedlens.sources.pages import (
@@ -20,7 +22,7 @@ from feedlens.sources.pages import (
     with_text_values,
 )
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import Folder, output_folder
+from feedlens.storage.folders import Folder, cut_lineage, output_folder
 from feedlens.storage.tables import AppendTable
 
 # The keys under which the three feeds send their place and their main figure.
@@ -83,6 +85,33 @@ def feed_paged_source(
     return request_outcomes(spark.read.format(paged_feed.FORMAT).load(archive.uri, timeout=timeout))
 
 
+def page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of positions that a run skipped, although it got records after them.
+
+    A failed page in the middle of a run gives no records and so no failed rows. The run is
+    audited as a success, and only the gap shows what has to be fetched again.
+    """
+    filled = request_outcomes(read_table(spark, data_dir, PAGES_TABLE))
+    reached = with_running(
+        cut_lineage(filled).where(present("last_pos")),
+        "reached",
+        F.col("last_pos"),
+        order=["page_offset"],
+        band=F.shiftright("page_offset", 24),
+        by=["run_id", "feed_name"],
+        aggregate=F.max,
+        inclusive=False,
+    )
+    first_missing, offset = F.coalesce(F.col("reached") + 1, F.lit(0)), F.col("page_offset")
+    return reached.where(first_missing < offset).select(
+        "run_id",
+        "feed_name",
+        first_missing.alias("first_missing"),
+        (offset - 1).alias("last_missing"),
+        (offset - first_missing).alias("n_missing"),
+    )
+
+
 def feed_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the pages as text files and list every element of their JSON arrays.
 
@@ -108,7 +137,14 @@ def feed_head(
     spark: SparkSession, data_dir: str, limit: int = FETCH_LIMIT, feed: Feed = DEATHS
 ) -> DataFrame:
     """Apply the fetch limit to landed records: each run's first ``limit``, each of them once."""
-    records = read_table(spark, data_dir, feed.records_table).distinct()
-    band = F.shiftright("src_pos", 16)
-    numbered = with_running(records, "_nth", F.lit(1), order=["src_pos"], band=band, by=["run_id"])
-    return numbered.where(F.col("_nth") <= limit).drop("_nth")
+    records = read_table(spark, data_dir, feed.records_table)
+    # Only the positions are put in order. The text is shuffled once, and only if it is kept.
+    positions, band = records.select(*POSITION).distinct(), F.shiftright("src_pos", 16)
+    numbered = with_running(positions, "nth", F.lit(1), order=["src_pos"], band=band, by=["run_id"])
+    ends = numbered.where(F.col("nth") == limit + 1).select("run_id", F.col("src_pos").alias("end"))
+    return (
+        records.join(settled_lookup(ends), "run_id", "left")
+        .where(F.col("end").isNull() | (F.col("src_pos") < F.col("end")))
+        .drop("end")
+        .distinct()
+    )

@@ -3,7 +3,8 @@ WITH {{page_records}},
 corrected AS (
     SELECT * REPLACE (
         CASE WHEN json_type(element) = 'OBJECT' AND (element ->> 'datavaluunit') IS NULL
-             THEN json_merge_patch(element, json_object('datavaluunit', element ->> 'datavalueunit'))
+             THEN json_merge_patch(element,
+                                   json_object('datavaluunit', element ->> 'datavalueunit'))
              ELSE element END AS element)
     FROM records
     ANTI JOIN (FROM parsed_pages WHERE body_type <> 'ARRAY') USING (feed_name, run_id)

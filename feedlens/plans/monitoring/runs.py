@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlens.feeds import FEEDS, Feed
 from feedlens.functions.arithmetic import percent, sum_or_zero
-from feedlens.functions.calendar import micros_between
+from feedlens.functions.calendar import micros_between, minute_number
 from feedlens.functions.predicates import present
 from feedlens.labels import FAILED, NO_DATA
 from feedlens.operators.ordering import with_running
@@ -40,7 +40,7 @@ def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_run",
         F.col("run"),
         order=["at", F.asc_nulls_first("n_rows")],
-        band=F.struct(F.col("at").cast("date").alias("day"), F.hour("at").alias("hour")),
+        band=minute_number("at"),
         by=["feed_name"],
         aggregate=F.max,
     )

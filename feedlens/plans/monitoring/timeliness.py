@@ -40,7 +40,8 @@ def place_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    return measure(DEATHS, "state", "end_week").unionByName(measure(VACCINATION, "location", "date"))
+    states = measure(DEATHS, "state", "end_week")
+    return states.unionByName(measure(VACCINATION, "location", "date"))
 
 
 def reporting_delay(spark: SparkSession, data_dir: str, late_after_days: int = 28) -> DataFrame:

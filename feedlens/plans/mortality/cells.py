@@ -1,6 +1,7 @@
 """Cells: one week, state, condition and age group, which the table may hold many rows of."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,14 @@ CELL = ("end_week", "state", "condition", "age_group")
 # The cells of all age groups that one 'All Ages' total stands for.
 AGE_BREAKDOWN = ("end_week", "state", "condition")
 
+# A later release wins, so a stale copy does not, however late it is loaded.
+RELEASE_ORDER = ("data_as_of", "id")
 
-def release_order() -> Column:
-    """Rises with ``data_as_of``, null lowest, and then with ``id``.
 
-    A stale copy that is loaded late therefore never wins. Packing both into one number, where a
-    struct would do, lets Spark aggregate by hashing and not by sorting.
-    """
+def _release_number() -> Column:
+    """A number that rises in ``RELEASE_ORDER``, with an undated release lowest."""
     day = F.coalesce(F.unix_date("data_as_of"), F.lit(-(2**32))).cast("decimal(10,0)")
-    return day * F.lit(str(2**64)).cast("decimal(20,0)") + F.col("id")
+    return day * F.lit(Decimal(2**64)) + F.col("id")
 
 
 def is_suppressed() -> Column:
@@ -30,18 +30,16 @@ def is_suppressed() -> Column:
     return F.col("covid_19_deaths").isNull() & F.col("flag").eqNullSafe(SUPPRESSED_FLAG)
 
 
-def newest(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *aggregates: Column
-) -> DataFrame:
-    """Per key, the ``columns`` of the row that comes last in :func:`release_order`."""
-    return latest(rows.withColumn("_order", release_order()), keys, "_order", columns, *aggregates)
-
-
 def current_cells(
     rows: DataFrame, columns: Sequence[str] = ("covid_19_deaths",), *aggregates: Column
 ) -> DataFrame:
     """One row per cell, with the ``columns`` of its newest release."""
-    return newest(rows.where(present(*CELL)), CELL, columns, *aggregates)
+    rows = rows.where(present(*CELL))
+    if any(dtype == "string" for name, dtype in rows.dtypes if name in columns):
+        return latest(rows, CELL, RELEASE_ORDER, columns, *aggregates)
+    # Without text to carry, one number for the order lets Spark aggregate without sorting.
+    numbered = rows.withColumn("_order", _release_number())
+    return latest(numbered, CELL, ["_order"], columns, *aggregates)
 
 
 def all_ages_counts(rows: DataFrame) -> DataFrame:
@@ -54,4 +52,4 @@ def all_ages_counts(rows: DataFrame) -> DataFrame:
 def releases(rows: DataFrame) -> DataFrame:
     """One row per cell and ``data_as_of``, with the count that was loaded last for it."""
     keys = [*CELL, "data_as_of"]
-    return latest(rows.where(present(*keys)), keys, "id", ["covid_19_deaths"])
+    return latest(rows.where(present(*keys)), keys, ["id"], ["covid_19_deaths"])

@@ -25,7 +25,8 @@ def deaths_cube(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     details = read_table(spark, data_dir, DEATHS.table).where(
         other_than("state", NON_STATE_AREAS) & other_than("age_group", NON_AGE_BANDS)
     )
-    cells = current_cells(details.withColumn("hidden", is_suppressed()), ["covid_19_deaths", "hidden"])
+    marked = details.withColumn("hidden", is_suppressed())
+    cells = current_cells(marked, ["covid_19_deaths", "hidden"])
     # A cube repeats its input sixteen times, so the weeks are summed first.
     yearly = cells.groupBy(F.year("end_week").alias("yr"), "state", "age_group", "condition").agg(
         F.count("*").alias("n_cells"),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.feeds import DEATHS
@@ -14,8 +14,14 @@ from feedlens.operators.latest import latest
 from feedlens.operators.ordering import with_rank
 from feedlens.operators.trends import in_time_order
 from feedlens.operators.validation import Screening
-from feedlens.plans.ingestion.changes import keyed_changes
-from feedlens.plans.mortality.cells import AGE_BREAKDOWN, CELL, current_cells, newest, releases
+from feedlens.plans.ingestion.changes import keyed_records, merge_changes, start_target
+from feedlens.plans.mortality.cells import (
+    AGE_BREAKDOWN,
+    CELL,
+    RELEASE_ORDER,
+    current_cells,
+    releases,
+)
 from feedlens.sources.tables import read_table
 from feedlens.storage.folders import cut_lineage, output_folder
 from feedlens.storage.tables import VersionedTable, publish
@@ -46,35 +52,24 @@ def merge_death_revisions(
 ) -> DataFrame:
     """Merge the landed records into a table of current cells, where only a newer release wins.
 
-    The table ``merged_deaths`` starts as the current cells of the fact table. Its ``action`` says
-    whether the last merge inserted or updated a cell, found the change stale, or left it untouched.
+    The table ``merged_deaths`` starts as the current cells of the fact table. ``action`` says
+    whether this merge inserted or updated a cell, found its change stale, or left it untouched.
     """
+
+    def is_newer(new: Column, old: Column) -> Column:
+        return old["data_as_of"].isNull() | (new["data_as_of"] > old["data_as_of"])
+
     output = output_folder(spark, output_dir)
-    table = VersionedTable(output, "merged_deaths")
+    table = VersionedTable(output, "merged_deaths", keys=CELL)
     if not table.exists():
-        table.replace(current_cells(read_table(spark, data_dir, DEATHS.table), FIGURES))
-
-    old, new = F.col("old"), F.col("new")
-    action = (
-        F.when(new.isNull(), "untouched")
-        .when(old.isNull(), "inserted")
-        .when(new["data_as_of"] <= old["data_as_of"], "stale")
-        .otherwise("updated")
-    )
-    figures = F.when(action.isin("inserted", "updated"), new).otherwise(old)
+        start_target(table, current_cells(read_table(spark, data_dir, DEATHS.table), FIGURES))
+
     records = read_table(spark, data_dir, DEATHS.records_table)
     with Screening(records, DEATHS, batch_size=None) as screening:
         quarantine = VersionedTable(output, "merged_deaths_quarantine")
-        usable = keyed_changes(screening, [*CELL, "data_as_of"], quarantine)
-        order = F.struct("data_as_of", "run_id", "src_pos")
-        changes = latest(usable.withColumn("new", F.struct(*FIGURES)), CELL, order, ["new"])
-        return table.replace(
-            table.read()
-            .select(*CELL, F.struct(*FIGURES).alias("old"))
-            .join(changes, list(CELL), "full")
-            .select(*CELL, figures.alias("figures"), action.alias("action"))
-            .select(*CELL, "figures.*", "action")
-        )
+        usable = keyed_records(screening, [*CELL, "data_as_of"], quarantine)
+        changes = latest(usable, CELL, ["data_as_of", "run_id", "src_pos"], FIGURES)
+        return merge_changes(table, changes, is_newer, if_lost="stale", if_absent="untouched")
 
 
 def death_revision_history(
@@ -104,7 +99,7 @@ def deaths_as_known(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = QUARTER_ENDS
 ) -> DataFrame:
     """The state ranking as it stood on each cutoff date, before later releases changed it."""
-    dates = F.lit(sorted(set(cutoffs)))
+    cutoffs = sorted(set(cutoffs))
     rows = read_table(spark, data_dir, DEATHS.table).where(
         (F.col("age_group") == ALL_AGES)
         & (F.col("data_as_of") <= max(cutoffs))
@@ -112,11 +107,12 @@ def deaths_as_known(
         & present(*AGE_BREAKDOWN)
     )
     # Releases are reduced to the newest between two cutoffs before any row is repeated.
-    missed = sum((F.col("data_as_of") > cutoff).cast("int") for cutoff in set(cutoffs))
-    figures = newest(rows.withColumn("since", missed), [*AGE_BREAKDOWN, "since"], ["covid_19_deaths"])
-    until = F.lead("since", default=len(set(cutoffs))).over(in_time_order("since", AGE_BREAKDOWN))
+    missed = sum((F.col("data_as_of") > cutoff).cast("int") for cutoff in cutoffs)
+    spans = [*AGE_BREAKDOWN, "since"]
+    until = F.lead("since", default=len(cutoffs)).over(in_time_order("since", AGE_BREAKDOWN))
     totals = (
-        figures.withColumn("held_at", F.slice(dates, F.col("since") + 1, until - F.col("since")))
+        latest(rows.withColumn("since", missed), spans, RELEASE_ORDER, ["covid_19_deaths"])
+        .withColumn("held_at", F.slice(F.lit(cutoffs), F.col("since") + 1, until - F.col("since")))
         .withColumn("cutoff", F.explode("held_at"))
         .groupBy("cutoff", "state")
         .agg(F.count("*").alias("n_cells"), sum_or_zero("covid_19_deaths").alias("total_deaths"))

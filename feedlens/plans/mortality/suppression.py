@@ -54,7 +54,7 @@ def _age_pattern(cells: DataFrame) -> DataFrame:
 
 
 def _with_hidden_deaths(cells: DataFrame) -> DataFrame:
-    """Add the ``hidden_deaths`` that a breakdown's age groups without a count have to share."""
+    """The cells without a count, with the ``hidden_deaths`` that those of a breakdown share."""
     breakdown = Window.partitionBy(*AGE_BREAKDOWN)
     count, known, n_hidden = F.col("covid_19_deaths"), F.col("known"), F.col("n_hidden")
     cells = cells.withColumns(
@@ -95,7 +95,7 @@ def estimate_suppressed_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, DEATHS.table).withColumn("suppressed", is_suppressed())
     cells = cut_lineage(current_cells(rows, ["covid_19_deaths", "suppressed"]))
-    hidden = _with_hidden_deaths(cells.join(_age_pattern(cells), ["condition", "age_group"], "left"))
+    weighted = cells.join(_age_pattern(cells), ["condition", "age_group"], "left")
 
     # Each age group has its first death for certain, and bids for every further one.
     further = F.explode(F.sequence(F.lit(SUPPRESSED_MIN + 1), F.lit(SUPPRESSED_MAX)))
@@ -105,7 +105,8 @@ def estimate_suppressed_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     as_total = clamp(F.max(F.col("known") + F.col("hidden_deaths")), SUPPRESSED_MIN, SUPPRESSED_MAX)
     estimate = F.when(_is_detail(), SUPPRESSED_MIN + F.count_if("won")).otherwise(as_total)
     return (
-        hidden.withColumn("nth", further)
+        _with_hidden_deaths(weighted)
+        .withColumn("nth", further)
         .withColumn("won", won)
         .where("suppressed")
         .groupBy(*CELL, "basis")

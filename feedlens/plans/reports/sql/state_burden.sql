@@ -12,7 +12,9 @@ placed AS (
                    WHERE o.category IS NOT DISTINCT FROM m.category AND o.units > m.units) AS place
     FROM means m
 ),
-labelled AS (SELECT *, if(place <= 5, format('{} (#{})', category, place), NULL) AS label FROM placed)
+labelled AS (
+    SELECT *, if(place <= 5, format('{} (#{})', category, place), NULL) AS label FROM placed
+)
 SELECT state,
        count_if(place <= 10)::BIGINT AS times_in_top10,
        round(avg(mean)::DECIMAL(38, 10), 2)::DOUBLE AS overall_avg,

@@ -17,7 +17,7 @@ COUNTERS = ("administered_dose1", "series_complete", "additional_doses")
 
 def daily_readings(rows: DataFrame, *counters: str) -> DataFrame:
     """Per location and date, the ``counters`` of the last loaded row that has them all."""
-    return latest(rows.where(present(*READING, *counters)), READING, "id", counters)
+    return latest(rows.where(present(*READING, *counters)), READING, ["id"], counters)
 
 
 def vaccination_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def counter_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     dates = in_time_order("date", series)
     steps = (
-        latest(values, [*series, "date"], "id", ["counter_value"])
+        latest(values, [*series, "date"], ["id"], ["counter_value"])
         .withColumn("prev_date", F.lag("date").over(dates))
         .withColumn("prev_value", F.lag("counter_value").over(dates))
         .where(present("prev_value"))

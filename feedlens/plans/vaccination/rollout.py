@@ -20,7 +20,8 @@ def vaccination_milestones(
 ) -> DataFrame:
     """When each location first reached each percentage of its peak, ranked by that date."""
     rows = read_table(spark, data_dir, VACCINATION.table)
-    readings = daily_readings(rows.where(other_than("location", NON_STATE_CODES)), "series_complete")
+    states = rows.where(other_than("location", NON_STATE_CODES))
+    readings = daily_readings(states, "series_complete")
 
     def first_reached(percentage: int) -> Column:
         done, peak = (F.col(name).cast("decimal(19,0)") for name in ("series_complete", "peak"))

@@ -1,13 +1,14 @@
 """Keep one vaccination row per location and date."""
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens.feeds import VACCINATION
 from feedlens.functions.predicates import present
 from feedlens.operators.latest import latest
 from feedlens.operators.validation import Screening
-from feedlens.plans.ingestion.changes import keyed_changes
+from feedlens.plans.ingestion.changes import keyed_records, merge_changes, start_target
 from feedlens.plans.vaccination.counters import COUNTERS, READING
 from feedlens.sources.tables import read_table
 from feedlens.storage.folders import output_folder
@@ -21,27 +22,19 @@ def upsert_vaccination(
 ) -> DataFrame:
     """Upsert the landed records by location and date, where the last record sent wins.
 
-    The table ``current_vaccination`` starts from the fact table. Its ``action`` says whether the
-    last upsert inserted a row, updated it or left it unchanged.
+    The table ``current_vaccination`` starts from the fact table. ``action`` says whether this
+    upsert inserted a row, updated it or left it unchanged.
     """
     output = output_folder(spark, output_dir)
-    table = VersionedTable(output, "current_vaccination")
+    table = VersionedTable(output, "current_vaccination", keys=READING)
     if not table.exists():
         rows = read_table(spark, data_dir, VACCINATION.table).where(present(*READING))
-        table.replace(latest(rows, READING, "id", FIGURES))
+        start_target(table, latest(rows, READING, ["id"], FIGURES))
 
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
     records = read_table(spark, data_dir, VACCINATION.records_table)
     with Screening(records, VACCINATION, batch_size=None) as screening:
         quarantine = VersionedTable(output, "current_vaccination_quarantine")
-        usable = keyed_changes(screening, READING, quarantine)
-        order = F.struct("run_id", "src_pos")
-        changes = latest(usable.withColumn("new", F.struct(*FIGURES)), READING, order, ["new"])
-        return table.replace(
-            table.read()
-            .select(*READING, F.struct(*FIGURES).alias("old"))
-            .join(changes, list(READING), "full")
-            .select(*READING, F.coalesce(new, old).alias("figures"), action.alias("action"))
-            .select("date", "location", "figures.*", "action")
-        )
+        usable = keyed_records(screening, READING, quarantine)
+        changes = latest(usable, READING, ["run_id", "src_pos"], FIGURES)
+        stored = merge_changes(table, changes, operator.ne, "unchanged", "unchanged")
+    return stored.select("date", "location", *FIGURES, "action")

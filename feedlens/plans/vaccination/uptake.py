@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.feeds import VACCINATION
@@ -20,9 +21,12 @@ def _rise(t: np.ndarray, log_rate: np.ndarray, midpoint: np.ndarray) -> np.ndarr
     return 1 / (1 + np.exp(np.clip(np.exp(log_rate) * (midpoint - t), -300, 300)))
 
 
-def _best_of(t: np.ndarray, y: np.ndarray, log_rates: np.ndarray, days: np.ndarray) -> np.ndarray:
-    """The closest of the curves that begin, are halfway through or end their rise on given days."""
-    log_rate, day, lead = (axis.ravel() for axis in np.meshgrid(log_rates, days, [-2, 0, 2]))
+def _best_of(t: np.ndarray, y: np.ndarray, *grid: ArrayLike) -> np.ndarray:
+    """The closest curve on a grid of log rates, days, and leads of the midpoint over the day.
+
+    Leads are in units of 1 / rate, so they reach the foot and the shoulder of any curve.
+    """
+    log_rate, day, lead = (axis.ravel() for axis in np.meshgrid(*grid))
     midpoint = day + lead / np.exp(log_rate)
     shapes = _rise(t, log_rate[:, None], midpoint[:, None])
     # For a given shape the best plateau is a plain regression through the origin.
@@ -36,11 +40,13 @@ def _first_guesses(t: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     # From nearly flat over the whole span to a rise between two neighbouring dates.
     log_rates = np.arange(np.log(0.25 / np.ptp(t)), np.log(2 / np.diff(t).min()), 0.75)
     days = np.unique(np.quantile(t, np.linspace(0, 1, 20), method="nearest"))
-    guesses = [_best_of(t, y, log_rates[i : i + 3], days) for i in range(0, len(log_rates), 3)]
+    ranges = np.split(log_rates, range(3, len(log_rates), 3))
+    guesses = [_best_of(t, y, steepness, days, [-2, 0, 2]) for steepness in ranges]
 
     tail_sums = np.maximum(np.cumsum(y[::-1]), 0)
-    step_day = t[::-1][np.argmax(tail_sums**2 / np.arange(1, len(t) + 1))]
-    return [*guesses, _best_of(t, y, np.array([0.0, 3.0]), step_day - np.array([0, 0.5, 1]))]
+    step = len(t) - 1 - np.argmax(tail_sums**2 / np.arange(1, len(t) + 1))
+    around_step = np.linspace(t[max(step - 1, 0)], t[step], 3)
+    return [*guesses, _best_of(t, y, [0, 3], around_step, range(-6, 7))]
 
 
 def _refine(t: np.ndarray, y: np.ndarray, curve: np.ndarray) -> tuple[float, np.ndarray]:

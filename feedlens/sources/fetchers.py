@@ -41,7 +41,8 @@ def locate(uri: str) -> tuple[FileSystem, str]:
 
 def fetch_over_http(page: PageRequest, timeout: float) -> PageResponse:
     """Get a page from a Socrata endpoint, in row-id order so that pages do not overlap."""
-    query = parse.urlencode({"$order": ":id", "$offset": page.page_offset, "$limit": page.page_size})
+    paging = {"$order": ":id", "$offset": page.page_offset, "$limit": page.page_size}
+    query = parse.urlencode(paging)
     separator = "&" if "?" in page.source_endpoint else "?"
     try:
         with request.urlopen(page.source_endpoint + separator + query, timeout=timeout) as answer:

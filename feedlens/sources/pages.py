@@ -95,7 +95,7 @@ def page_elements(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame
 
 
 def with_text_values(elements: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``values``, a struct of each object's top-level ``keys`` as text; null for a non-object."""
+    """Add ``values``, a struct of each object's top-level ``keys`` as text, or else null."""
     values = F.col("element").try_cast(f"struct<{ddl(dict.fromkeys(keys, 'string'))}>")
     # No filter is pushed through a generator. Below a projection, one would repeat this costly
     # cast for every key that it mentions.

@@ -116,7 +116,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     with _checkpoint_lock:
         if not context.getCheckpointDir():
             shared = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not shared and context.master.partition("[")[0] != "local":
+            if not shared and not context.master.startswith("local"):
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="feedlens-"))
         return context.getCheckpointDir()

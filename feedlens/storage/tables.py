@@ -15,6 +15,8 @@ from feedlens.operators.latest import latest
 from feedlens.schemas import Schema, ddl
 from feedlens.storage.folders import Folder, output_folder
 
+_UPSERTS = "_upserts/[0-9]*"
+
 
 class AppendTable:
     """A table that grows by loads, each in a folder ``load=<number>-<label>``.
@@ -130,14 +132,16 @@ class VersionedTable:
         return self.read(like=rows)
 
     def upsert(self, changes: DataFrame) -> None:
-        """Insert or overwrite rows by key. ``changes`` has at most one row for each key."""
+        """Insert or overwrite rows by key. ``changes`` has no key twice, and no null in one."""
         if not self.keys:
             raise ValueError(f"{self.folder.path} has no keys to upsert by")
         if not self.exists():
             self.replace(changes)
             return
+        if not (self.folder / "_keys").exists():
+            (self.folder / "_keys").write_text("\n".join(self.keys))
         version = self.current()
-        number = len(version.glob("_upserts/[0-9]*")) + 1
+        number = len(version.glob(_UPSERTS)) + 1
         with (version / f"_upserts/{number:08d}").staged() as draft:
             changes.write.parquet(draft.path)
         if number >= self.max_upserts:
@@ -148,21 +152,26 @@ class VersionedTable:
 
         ``like`` lends its schema, which saves looking it up.
         """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if among is None else rows.join(among, among.columns, "left_semi")
+
         version = self.current()
-        rows = base = version.read(None if like is None else like.schema)
-        upserts = version.glob("_upserts/[0-9]*")
-        if upserts and not self.keys:
-            raise ValueError(f"{self.folder.path} holds upserts and needs its keys to be read")
-        if upserts:
-            layers = [base, *(upsert.read(base.schema) for upsert in upserts)]
-            numbered = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
-            rows = reduce(DataFrame.unionByName, numbered)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if upserts:
-            values = [name for name in base.columns if name not in self.keys]
-            rows = latest(rows, self.keys, "_layer", values)
-        return rows.select(base.columns)
+        base = version.read(None if like is None else like.schema)
+        upserts = version.glob(_UPSERTS)
+        if not upserts:
+            return wanted(base).select(base.columns)
+
+        keys = (self.folder / "_keys").read_text().split()
+        layers = (
+            upsert.read(base.schema).withColumn("_layer", F.lit(number))
+            for number, upsert in enumerate(upserts)
+        )
+        changes = reduce(DataFrame.unionByName, layers)
+        values = [name for name in base.columns if name not in keys]
+        unchanged = wanted(base).join(changes, keys, "left_anti")
+        changed = latest(wanted(changes), keys, ["_layer"], values)
+        return unchanged.unionByName(changed).select(base.columns)
 
 
 def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
@@ -170,8 +179,6 @@ def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFr
     return VersionedTable(output_folder(rows.sparkSession, output_dir), name).replace(rows)
 
 
-def read_published(
-    spark: SparkSession, output_dir: str, name: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """The current content of a table that a job keeps. One that takes upserts needs its keys."""
-    return VersionedTable(Folder(spark, output_dir), name, keys).read()
+def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The current content of a table that a job keeps in ``output_dir``."""
+    return VersionedTable(Folder(spark, output_dir), name).read()

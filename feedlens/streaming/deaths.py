@@ -7,7 +7,8 @@ from feedlens.feeds import DEATHS
 from feedlens.functions.arithmetic import sum_or_zero
 from feedlens.functions.predicates import other_than, present
 from feedlens.labels import NON_AGE_BANDS
-from feedlens.plans.mortality.cells import CELL, newest
+from feedlens.operators.latest import latest
+from feedlens.plans.mortality.cells import CELL, RELEASE_ORDER
 from feedlens.storage.folders import Folder
 from feedlens.storage.tables import VersionedTable
 from feedlens.streaming.deliveries import DELIVERIES, backfill, no_rows, process_new, read_landing
@@ -39,7 +40,7 @@ def update_weekly_deaths(spark: SparkSession, landing_dir: str, output_dir: str)
         if cells.exists():
             known = cells.read(like=rows, among=rows.select(*_WEEK).distinct())
             candidates = candidates.unionByName(known.withColumn("is_new", F.lit(False)))
-        winners = newest(candidates, CELL, [*_FIGURE, "is_new"]).persist()
+        winners = latest(candidates, CELL, RELEASE_ORDER, [*_FIGURE, "is_new"]).persist()
         try:
             cells.upsert(winners.where("is_new").drop("is_new"))
             totals.upsert(_weekly_totals(winners))

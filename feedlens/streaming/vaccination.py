@@ -53,7 +53,7 @@ def update_dose_increments(spark: SparkSession, landing_dir: str, output_dir: st
         if table.exists():
             known = table.read(like=rows, among=rows.select("location").distinct())
             candidates = candidates.unionByName(known.withColumn("is_new", F.lit(False)))
-        readings = latest(candidates, READING, "id", ["id", "administered_dose1", "is_new"])
+        readings = latest(candidates, READING, ["id"], ["id", "administered_dose1", "is_new"])
         follows_new = F.lag("is_new").over(in_time_order("date", ["location"]))
         marked = _with_increments(readings).withColumn("changed", F.col("is_new") | follows_new)
         table.upsert(marked.where("changed").drop("is_new", "changed"))

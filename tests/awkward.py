@@ -16,6 +16,8 @@ from tests.building import page
 PLACES = ["United States", "Puerto Rico", "A", "a", "A ", "", "é", "é", "Ａ", "𝔸"]
 CODES = ["US", "PR", "AA", "aa", "A", "", "BB", "CC", "Ａ", "𝔸"]
 AGES = ["All Ages", "All Ages", "All Ages", "Not stated", "0-17", "80+", "all ages"]
+VALUES = [Decimal(text) for text in ("0", "0", "1.005", "-2.675", "10", "20")]
+ENDPOINTS = ["https://b.example", "https://a.example"]
 STATUSES = ["SUCCESS", "PARTIAL", "NO_DATA", "FAILED", "FAILED", "failed"]
 
 HARMLESS_NUMBERS = ["", " ", "n/a", "nan", "1d", "0x1p3", "1_0", "١٢", "+3", ".5", "7.", "1E3"]
@@ -68,7 +70,7 @@ class _Maker:
             "topic": self.pick(["x"]),
             "question": self.pick(["q", "q" * 2500, "q" * 2500 + "?"]),
             "data_value_type": self.pick([AGE_ADJUSTED] * 5 + ["Number", AGE_ADJUSTED.upper()]),
-            "data_value": self.pick([Decimal(n) for n in ("0", "0", "1.005", "-2.675", "10", "20")]),
+            "data_value": self.pick(VALUES),
             "stratification1": self.pick(["Overall", "Overall", "Sex"]),
         }
 
@@ -143,7 +145,7 @@ class _Maker:
                         run_id=run_id,
                         page_offset=offset,
                         http_status=self.pick([200] * 9 + [500]) if run_id else 503,
-                        source_endpoint=self.random.choice(["https://b.example", "https://a.example"]),
+                        source_endpoint=self.random.choice(ENDPOINTS),
                     )
                     pages.append(landed)
         return pages

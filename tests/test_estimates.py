@@ -39,7 +39,7 @@ def test_quantiles_are_values_near_their_rank(spark, data_dir):
 
 
 def test_quantiles_keep_more_digits_than_a_double(spark, tables):
-    values = ["-123456789012.12345678", "0.00000001", "9999999.99999999", "9999999999999999.99999999"]
+    values = ["-123456789012.12345678", "1e-8", "9999999.99999999", "9999999999999999.99999999"]
     rows = [prevalence("A", None, value) for value in values]
     assert_quantiles_hold(spark, tables(raw_chronic_disease=rows))
 

@@ -143,7 +143,9 @@ def test_a_new_feed_needs_only_a_declaration(spark, tables, output_dir):
 
 def test_quarantine_keeps_the_text_and_all_reasons(spark, tables, output_dir):
     faulty = {"end_week": "soon", "flag": "x" * 11, "covid_19_deaths": "3e9"}
-    data = tables(deaths_records=[{"state": "A"}, faulty], vaccination_records=[{"mmwr_week": "inf"}])
+    data = tables(
+        deaths_records=[{"state": "A"}, faulty], vaccination_records=[{"mmwr_week": "inf"}]
+    )
     record_loads.quarantine_load(spark, data, output_dir)
     kept = sorted(open_warehouse(spark, output_dir).quarantine.read().collect())
     assert [(row.src_pos, json.loads(row.record), row.reasons) for row in kept] == [
@@ -220,5 +222,6 @@ def test_stamped_ids_continue_the_table_in_load_order(spark, data_dir):
     stamped = sorted(tuples(record_loads.stamp_rows(spark, data_dir)))
     positions = tuples(run_sql("SELECT run_id, src_pos FROM deaths_records", data_dir))
     [(last_id,)] = tuples(run_sql("SELECT max(id) FROM raw_covid_deaths", data_dir))
-    assert [row[1:] for row in stamped] == [(*p, datetime(2024, 3, 1, 6)) for p in sorted(positions)]
+    assert [row[1:3] for row in stamped] == sorted(positions)
+    assert all(row[3] == datetime(2024, 3, 1, 6) for row in stamped)
     assert all(n == 1 and row_id > last_id for row_id, n in Counter(r[0] for r in stamped).items())

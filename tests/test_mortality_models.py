@@ -41,7 +41,8 @@ def test_the_forecast_beats_the_previous_count(spark, sample_dir, output_dir):
         for name in ("forecast", "prev_value")
     )
     assert model <= 0.9 * baseline
-    assert_rows(read_published(spark, output_dir, "forecast_errors"), [(len(rows), model, baseline)])
+    reported = read_published(spark, output_dir, "forecast_errors")
+    assert_rows(reported, [(len(rows), model, baseline)])
 
 
 def test_a_forecast_knows_nothing_of_its_own_or_later_weeks(spark, tables):
@@ -118,7 +119,7 @@ def test_planted_waves_are_found_despite_noise_and_gaps(spark, tables):
     rows = [death(count(n), n) for n in range(1, 100) if n not in (30, 31, 77)]
     rows += [death(random.randrange(6), n, state="flat") for n in range(1, 100)]
     waves = sorted(detect_death_waves(spark, tables(raw_covid_deaths=rows)).collect())
-    assert [(wave.state, wave.wave_no) for wave in waves] == [("A", 1), ("A", 2), ("A", 3), ("flat", 1)]
+    assert [wave[:2] for wave in waves] == [("A", 1), ("A", 2), ("A", 3), ("flat", 1)]
     assert all(abs((wave.peak_week - week(at)).days) <= 14 for wave, at in zip(waves, peaks))
 
 

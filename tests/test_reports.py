@@ -99,7 +99,10 @@ RESULTS = {
     ],
     "vaccination_progress": [("AA", 90, 160, 5, 56.3, 1), ("BB", 0, 0, None, None, 2)],
     "vaccination_velocity": [(week(2), 60, 60.0), (week(4), 351, 205.5)],
-    "audit_summary": [("q", 1, 0, 0, None, 0, 0, TIMES[3]), ("p", 3, 250, 50, 83.33, 1, 1, TIMES[2])],
+    "audit_summary": [
+        ("q", 1, 0, 0, None, 0, 0, TIMES[3]),
+        ("p", 3, 250, 50, 83.33, 1, 1, TIMES[2]),
+    ],
     "data_freshness": [
         ("vaccination", None, None, 9),
         ("chronic_disease", TIMES[1], 7 * DAY, 7),

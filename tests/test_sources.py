@@ -4,8 +4,6 @@ import io
 import json
 from urllib import error, parse, request
 
-import pytest
-
 from feedlens.plans.ingestion.fetching import (
     feed_head,
     feed_scan,
@@ -103,7 +101,8 @@ def test_a_fetched_run_lands_once_and_loads(spark, tmp_path, output_dir):
 
 def test_an_http_request_names_its_page_and_timeout(monkeypatch):
     def urlopen(url, timeout):
-        answer = io.BytesIO(json.dumps([parse.parse_qs(parse.urlsplit(url).query), timeout]).encode())
+        query = parse.parse_qs(parse.urlsplit(url).query)
+        answer = io.BytesIO(json.dumps([query, timeout]).encode())
         answer.status = 200
         return answer
 

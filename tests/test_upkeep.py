@@ -56,7 +56,9 @@ def test_merging_again_changes_no_figure(spark, tables, output_dir):
     sent = [("A", "2021-02-01"), ("B", "2021-01-06"), ("D", "2021-01-01"), ("E", ""), ("F", "junk")]
     data = tables(
         raw_covid_deaths=[death(1, state=state) for state in "ABC"],
-        deaths_records=[{**cell, **r, "covid_19_deaths": "9"} for r in named("state data_as_of", sent)],
+        deaths_records=[
+            {**cell, **change, "covid_19_deaths": "9"} for change in named("state data_as_of", sent)
+        ],
     )
     for actions in ("updated stale untouched inserted", "stale stale untouched stale"):
         merged = merge_death_revisions(spark, data, output_dir)
@@ -114,8 +116,16 @@ def test_the_star_schema_gives_back_the_table(spark, awkward_dir, output_dir):
     assert_rows(joined.select(original.columns), tuples(original))
 
 
-def test_a_star_with_ambiguous_keys_is_not_published(spark, awkward_dir, output_dir, monkeypatch):
-    monkeypatch.setattr(star, "_hashed_key", lambda *arguments: F.lit(1).cast("bigint"))
-    with pytest.raises(RuntimeError, match="exactly one row"):
-        star.chronic_star_export(spark, awkward_dir, output_dir)
+def test_a_star_with_ambiguous_keys_is_not_published(spark, tables, output_dir, monkeypatch):
+    def colliding(dimension, seed, hashed_key=star._hashed_key):
+        return hashed_key(dimension, seed) if seed == good_seed else F.lit(1).cast("bigint")
+
+    monkeypatch.setattr(star, "_hashed_key", colliding)
+    data = tables(raw_chronic_disease=[prevalence("A", "x", 1), prevalence("B", "y", 2)])
+    good_seed = None
+    with pytest.raises(star.BrokenKeys):
+        star.chronic_star_export(spark, data, output_dir)
     assert not VersionedTable(Folder(spark, output_dir), "chronic_star").exists()
+
+    good_seed = 1
+    assert star.chronic_star_export(spark, data, output_dir).count() == 2
