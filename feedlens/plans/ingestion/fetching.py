@@ -86,29 +86,38 @@ def feed_paged_source(
 
 
 def page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of positions that a run skipped, although it got records after them.
+    """The stretches of positions that each run did not get, and that have to be fetched again.
 
-    A failed page in the middle of a run gives no records and so no failed rows. The run is
-    audited as a success, and only the gap shows what has to be fetched again.
+    A failed page gives no records and so no failed rows, and its run can be audited as a success.
+    Where a run's last request failed, the end and size of the gap are unknown and null.
     """
-    filled = request_outcomes(read_table(spark, data_dir, PAGES_TABLE))
-    reached = with_running(
-        cut_lineage(filled).where(present("last_pos")),
+    run, offset = ["run_id", "feed_name"], F.col("page_offset")
+    requests = cut_lineage(request_outcomes(read_table(spark, data_dir, PAGES_TABLE)))
+    before_pages = with_running(
+        requests.where(present("last_pos")),
         "reached",
         F.col("last_pos"),
-        order=["page_offset"],
-        band=F.shiftright("page_offset", 24),
-        by=["run_id", "feed_name"],
+        order=[offset],
+        band=F.shiftright(offset, 24),
+        by=run,
         aggregate=F.max,
         inclusive=False,
     )
-    first_missing, offset = F.coalesce(F.col("reached") + 1, F.lit(0)), F.col("page_offset")
-    return reached.where(first_missing < offset).select(
-        "run_id",
-        "feed_name",
-        first_missing.alias("first_missing"),
-        (offset - 1).alias("last_missing"),
-        (offset - first_missing).alias("n_missing"),
+    at_ends = (
+        requests.groupBy(run)
+        .agg(F.max("last_pos").alias("reached"), F.max_by("outcome", offset).alias("outcome"))
+        .where(~F.col("outcome").isin("ok", "empty"))
+    )
+    first_missing = F.coalesce(F.col("reached") + 1, F.lit(0))
+    return (
+        before_pages.where(first_missing < offset)
+        .unionByName(at_ends, allowMissingColumns=True)
+        .select(
+            *run,
+            first_missing.alias("first_missing"),
+            (offset - 1).alias("last_missing"),
+            (offset - first_missing).alias("n_missing"),
+        )
     )
 
 

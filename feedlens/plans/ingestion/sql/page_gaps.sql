@@ -13,3 +13,8 @@ FROM (
     GROUP BY p.run_id, p.feed_name, p.page_offset
 )
 WHERE n_missing > 0
+UNION ALL
+SELECT run_id, feed_name, coalesce(max(last_pos) + 1, 0), NULL, NULL
+FROM requests
+GROUP BY run_id, feed_name
+HAVING last(outcome ORDER BY page_offset) NOT IN ('ok', 'empty')

@@ -18,6 +18,7 @@ _PAGE_OVERHEAD_BYTES = 500
 
 
 class PageRequest(NamedTuple):
+    page_id: int
     run_id: int
     feed_name: str
     source_endpoint: str
@@ -56,14 +57,14 @@ def fetch_over_http(page: PageRequest, timeout: float) -> PageResponse:
 class ArchiveFetcher:
     """Answers requests from kept pages, to rehearse a fetch without the remote service.
 
-    The pages are sharded by a hash of the request, and a task holds one shard at a time.
+    The pages are sharded by a hash of their id, and a task holds one shard at a time.
     """
 
     def __init__(self, uri: str, shards: int):
         self.uri = uri
         self.shards = shards
         self._open_shard: int | None = None
-        self._answers: dict[str, PageResponse] = {}
+        self._answers: dict[int, PageResponse] = {}
 
     @classmethod
     def record(cls, pages: DataFrame, folder: Folder) -> "ArchiveFetcher":
@@ -72,8 +73,7 @@ class ArchiveFetcher:
         total_bytes = pages.agg(F.sum(size)).first()[0] or 0
         shards = max(folder.spark.sparkContext.defaultParallelism, total_bytes // _SHARD_BYTES)
         (
-            pages.withColumn("key", F.concat_ws("/", "run_id", "feed_name", "page_offset"))
-            .withColumn("shard", F.crc32("key") % shards)
+            pages.withColumn("shard", F.crc32(F.col("page_id").cast("string")) % shards)
             .repartition(shards, "shard")
             .write.partitionBy("shard")
             .parquet(folder.path)
@@ -81,11 +81,10 @@ class ArchiveFetcher:
         return cls(folder.uri, shards)
 
     def __call__(self, page: PageRequest, timeout: float) -> PageResponse:
-        key = f"{page.run_id}/{page.feed_name}/{page.page_offset}"
-        self._open(zlib.crc32(key.encode()) % self.shards)
-        answer = self._answers.get(key)
+        self._open(zlib.crc32(str(page.page_id).encode()) % self.shards)
+        answer = self._answers.get(page.page_id)
         if answer is None or answer.http_status is None:
-            raise TimeoutError(f"No answer to {key} within {timeout} seconds")
+            raise TimeoutError(f"No answer for page {page.page_id} within {timeout} seconds")
         return answer
 
     def _open(self, shard: int) -> None:
@@ -93,12 +92,12 @@ class ArchiveFetcher:
             return
         files, path = locate(f"{self.uri}/shard={shard}")
         try:
-            table = pq.read_table(path, columns=["key", "http_status", "body"], filesystem=files)
-            rows = table.to_pylist()
+            columns = ["page_id", *PageResponse._fields]
+            rows = pq.read_table(path, columns=columns, filesystem=files).to_pylist()
         except FileNotFoundError:
             rows = []
         except OSError as failure:
             # A storage fault must fail the task, not pass for a request without an answer.
             raise RuntimeError(f"Could not read {path}") from failure
-        self._answers = {row["key"]: PageResponse(row["http_status"], row["body"]) for row in rows}
+        self._answers = {row.pop("page_id"): PageResponse(**row) for row in rows}
         self._open_shard = shard

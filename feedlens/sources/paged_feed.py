@@ -14,6 +14,7 @@ or pass ``load`` a folder of Parquet files that list the requests, for one task
 """
 
 import hashlib
+from abc import abstractmethod
 from collections.abc import Iterator
 
 import pyarrow.parquet as pq
@@ -37,17 +38,18 @@ class _PageReader(DataSourceReader):
         self.page_size = int(options.get("page_size", FETCH_LIMIT))
         self.timeout = float(options.get("timeout", TIMEOUT_SECONDS))
 
-    def requests(self, partition: InputPartition) -> Iterator[tuple[int, PageRequest]]:
-        """The page id and request of each page of a partition."""
-        raise NotImplementedError
+    @abstractmethod
+    def requests(self, partition: InputPartition) -> Iterator[PageRequest]:
+        """The requests that one task makes."""
 
     def read(self, partition: InputPartition | None) -> Iterator[tuple]:
-        for page_id, page in self.requests(partition) if partition else ():
+        # Spark reads a source without partitions once, with None.
+        for page in self.requests(partition) if partition else ():
             try:
                 answer = self.fetcher(page, self.timeout)
             except OSError:
                 answer = PageResponse(None, None)
-            asked = (page_id, page.run_id, page.feed_name, page.source_endpoint, page.page_offset)
+            asked = (getattr(page, column) for column in REQUESTS)
             yield (*asked, answer.http_status, utc_now(), answer.body)
 
 
@@ -59,11 +61,12 @@ class _EndpointReader(_PageReader):
         offsets = range(0, limit, self.page_size)
         return [InputPartition((start, min(self.page_size, limit - start))) for start in offsets]
 
-    def requests(self, partition: InputPartition) -> Iterator[tuple[int, PageRequest]]:
+    def requests(self, partition: InputPartition) -> Iterator[PageRequest]:
         run_id, feed_name = int(self.options["run_id"]), self.options["feed_name"]
-        page = PageRequest(run_id, feed_name, self.options["endpoint"], *partition.value)
-        digest = hashlib.sha256(f"{run_id}/{feed_name}/{page.page_offset}".encode()).digest()
-        yield int.from_bytes(digest[:8]) >> 1, page
+        offset, size = partition.value
+        digest = hashlib.sha256(f"{run_id}/{feed_name}/{offset}".encode()).digest()
+        page_id = int.from_bytes(digest[:8]) >> 1
+        yield PageRequest(page_id, run_id, feed_name, self.options["endpoint"], offset, size)
 
 
 class _RequestListReader(_PageReader):
@@ -74,12 +77,12 @@ class _RequestListReader(_PageReader):
         listing = files.get_file_info(FileSelector(path, recursive=True))
         return [InputPartition(f.path) for f in listing if f.is_file and f.extension == "parquet"]
 
-    def requests(self, partition: InputPartition) -> Iterator[tuple[int, PageRequest]]:
+    def requests(self, partition: InputPartition) -> Iterator[PageRequest]:
         files, _ = locate(self.options["path"])
         with pq.ParquetFile(partition.value, filesystem=files) as listed:
             for batch in listed.iter_batches(columns=list(REQUESTS)):
                 for row in batch.to_pylist():
-                    yield row.pop("page_id"), PageRequest(**row, page_size=self.page_size)
+                    yield PageRequest(**row, page_size=self.page_size)
 
 
 def register_paged_feed(spark: SparkSession, fetcher: Fetcher = fetch_over_http) -> None:

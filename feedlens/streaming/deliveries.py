@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.schemas import TABLES, ddl
+from feedlens.session import overriding
 from feedlens.sources.tables import literal_table, read_table
 from feedlens.storage.folders import Folder, output_folder
 
 DELIVERIES = 3
 
+_STREAM_SETTINGS = {
+    # No row is ever too late, so state only grows and has to live off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Lets a small delivery be cached, and so written, in few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 # Takes a session, a landing folder and an output folder, and returns the result so far.
 Update = Callable[[SparkSession, str, str], DataFrame]
 
@@ -27,11 +37,13 @@ def process_new(
     name: str,
     handle: Callable[[DataFrame, str], None],
     mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Pass everything that is new in ``stream`` to ``handle``, and return when that is done.
 
     ``handle`` also gets a label for its batch. After a stop the unfinished batch comes again
-    under the same label, so ``handle`` must be safe to repeat.
+    under the same label, so ``handle`` must be safe to repeat. ``state_partitions`` replaces the
+    session's number of shuffle partitions, for state that is far smaller than its input.
     """
 
     def handle_batch(batch: DataFrame, batch_no: int) -> None:
@@ -44,14 +56,19 @@ def process_new(
         finally:
             batch.unpersist()
 
-    (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", (output / "_checkpoints" / name).path)
-        .trigger(availableNow=True)
-        .foreachBatch(handle_batch)
-        .start()
-        .awaitTermination()
-    )
+    settings = dict(_STREAM_SETTINGS)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    # A stream copies the session's settings when it starts.
+    with overriding(stream.sparkSession, settings):
+        running = (
+            stream.writeStream.outputMode(mode)
+            .option("checkpointLocation", (output / "_checkpoints" / name).path)
+            .trigger(availableNow=True)
+            .foreachBatch(handle_batch)
+            .start()
+        )
+    running.awaitTermination()
 
 
 def no_rows(stream: DataFrame) -> DataFrame:

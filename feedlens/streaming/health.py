@@ -36,7 +36,11 @@ def update_feed_health(spark: SparkSession, landing_dir: str, output_dir: str) -
         .select("feed_name", F.col("window.start").cast("date").alias("period_start"), *measures)
         .withColumn("success_rate_pct", percent(F.col("rows_inserted"), F.col("rows_fetched")))
     )
-    process_new(periods, output, "feed_health", lambda rows, label: table.upsert(rows), "update")
+
+    def upsert(changed: DataFrame, label: str) -> None:
+        table.upsert(changed)
+
+    process_new(periods, output, "feed_health", upsert, mode="update", state_partitions=4)
     return table.read() if table.exists() else no_rows(periods)
 
 

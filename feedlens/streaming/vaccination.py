@@ -29,7 +29,8 @@ def update_vaccination_progress(
     def publish(all_peaks: DataFrame, label: str) -> None:
         table.replace(leaderboard(all_peaks))
 
-    process_new(peaks, output, "vaccination_leaderboard", publish, mode="complete")
+    cores = spark.sparkContext.defaultParallelism
+    process_new(peaks, output, "leaderboard", publish, mode="complete", state_partitions=cores)
     return table.read() if table.exists() else leaderboard(no_rows(peaks))
 
 

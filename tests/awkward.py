@@ -13,7 +13,7 @@ from feedlens.labels import AGE_ADJUSTED
 from tests.building import page
 
 # The last two sort one way by code point and the other way in UTF-16.
-PLACES = ["United States", "Puerto Rico", "A", "a", "A ", "", "é", "é", "Ａ", "𝔸"]
+PLACES = ["United States", "Puerto Rico", "A", "a", "A ", "", "é", "e\u0301", "Ａ", "𝔸"]
 CODES = ["US", "PR", "AA", "aa", "A", "", "BB", "CC", "Ａ", "𝔸"]
 AGES = ["All Ages", "All Ages", "All Ages", "Not stated", "0-17", "80+", "all ages"]
 VALUES = [Decimal(text) for text in ("0", "0", "1.005", "-2.675", "10", "20")]

@@ -15,20 +15,21 @@ from feedlens.feeds import DECIMAL, Field
 from feedlens.functions.arithmetic import exact_mean, rounded_percent
 from feedlens.functions.calendar import micros_between, time_literal, week_end
 from feedlens.functions.coercion import convert, to_date, to_decimal, to_integer
+from feedlens.session import overriding
 from feedlens.sources.tables import literal_table
 from tests.comparing import tuples
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
+# Corrupted numbers, made up for the tests.
 JUNK = [None, "", " ", "abc", "nan", "NaN", "true", "1d", "2f", "0x1p3", "1_000", "١٢", "12.5%"]
-JUNK += ["1.2.3", ".", "+", "1e", "e5", "1 2", " 8", "\x018", "inf", "-Infinity", "1e400"]
+JUNK += ["1.2.3", ".", "+", "1e", "e5", "1 2", "\u00a08", "\x018", "inf", "-Infinity", "1e400"]
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def either_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield spark
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with overriding(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield spark
 
 
 def texts(spark, values):

@@ -47,10 +47,11 @@ def test_an_outage_spans_gaps_in_the_ids_and_other_feeds(spark, tables):
     assert_rows(outages, [(1, 2**40, 2, 1, at(4)), (2**42, 2**42, 1, 1, None)])
 
 
-def test_a_failed_page_inside_a_run_leaves_a_gap(spark, tables):
+def test_failed_pages_leave_gaps(spark, tables):
     statuses = {0: 200, 2: 500, 4: None, 6: 200, 8: 500}
     pages = [page([{}, {}], page_offset=n, http_status=status) for n, status in statuses.items()]
-    assert_rows(page_gaps(spark, tables(feed_pages=pages)), [(1, "covid_deaths", 2, 5, 4)])
+    gaps = page_gaps(spark, tables(feed_pages=pages)).drop("run_id", "feed_name")
+    assert_rows(gaps, [(2, 5, 4), (8, None, None)])
 
 
 def test_every_rarer_spelling_of_a_label_is_listed(spark, data_dir):

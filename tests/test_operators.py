@@ -17,6 +17,7 @@ from feedlens.operators.correlation import pairwise_correlation
 from feedlens.operators.ordering import with_rank, with_rising_ids, with_running
 from feedlens.operators.ranking import percentile_bands
 from feedlens.operators.series import closest_rising, first_reaching
+from feedlens.session import overriding
 from feedlens.sources.tables import literal_table
 from tests.comparing import assert_rows, tuples
 
@@ -31,11 +32,8 @@ def many_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    yield spark
-    for key in overrides:
-        spark.conf.unset(key)
+    with overriding(spark, overrides):
+        yield spark
 
 
 @pytest.mark.parametrize("descending", [True, False])

@@ -18,7 +18,7 @@ from feedlens.sources.tables import read_table
 from tests.building import named, page
 from tests.comparing import assert_rows, tuples
 
-REQUEST = PageRequest(1, "vaccination", "https://feeds.example/v.json", 10, 5)
+REQUEST = PageRequest(1, 1, "vaccination", "https://feeds.example/v.json", 10, 5)
 
 
 def test_only_a_body_that_is_json_as_a_whole_counts(spark, tables):
