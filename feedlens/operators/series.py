@@ -1,22 +1,43 @@
 """Recurrences and searches along daily or weekly series, which window frames cannot express.
 
 Spark shuffles each series to a task, and NumPy runs along it. The input must have one row per
-series and date, without nulls, so a series is never longer than the calendar.
+series and date, without nulls, so a series is never longer than the calendar. Series are short
+and many, so they cross to Python in common batches and not one group at a time.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def _arrays(series: pa.Table, date: str, columns: Sequence[str]) -> list[np.ndarray]:
-    days = series[date].cast(pa.int32()).to_numpy()
-    return [days, *(series[name].to_numpy() for name in columns)]
+def _whole_series(
+    batches: Iterator[pa.RecordBatch], by: Sequence[str]
+) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Recut sorted batches so that no series is split. Each comes with the bounds of its series."""
+    unfinished = []
+    for batch in batches:
+        table = pa.concat_tables([*unfinished, pa.table(batch)])
+        differs = [pc.not_equal(table[key][1:], table[key][:-1]).to_numpy() for key in by]
+        bounds = [0, *(1 + np.flatnonzero(np.any(differs, axis=0))).tolist()]
+        unfinished = [table[bounds[-1] :]]
+        if len(bounds) > 1:
+            yield table[: bounds[-1]], bounds
+    for table in unfinished:
+        yield table, [0, len(table)]
+
+
+def _run_kernel(
+    kernel: Callable, table: pa.Table, bounds: list[int], date: str, inputs: Sequence[str]
+) -> list:
+    arrays = [table[date].cast(pa.int32()).to_numpy(), *(table[name].to_numpy() for name in inputs)]
+    return [kernel(*(array[start:end] for array in arrays)) for start, end in pairwise(bounds)]
 
 
 def along_series(
@@ -24,7 +45,7 @@ def along_series(
     by: Sequence[str],
     date: str,
     inputs: Sequence[str],
-    kernel: Callable[..., np.ndarray | pa.Array],
+    kernel: Callable[..., np.ndarray],
     output: str,
 ) -> DataFrame:
     """Add the column ``output`` (name and type) that ``kernel`` computes for each series.
@@ -33,12 +54,13 @@ def along_series(
     """
     (added,) = StructType.fromDDL(output).fields
 
-    def extend(series: pa.Table) -> pa.Table:
-        series = series.sort_by(date)
-        return series.append_column(added.name, pa.array(kernel(*_arrays(series, date, inputs))))
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in _whole_series(batches, by):
+            values = np.concatenate(_run_kernel(kernel, table, bounds, date, inputs))
+            yield from table.append_column(added.name, pa.array(values)).to_batches()
 
     schema = StructType([*df.schema.fields, added]).toNullable()
-    return df.groupBy(*by).applyInArrow(extend, schema)
+    return df.repartition(*by).sortWithinPartitions(*by, date).mapInArrow(extend, schema)
 
 
 def summarise_series(
@@ -50,18 +72,20 @@ def summarise_series(
     outputs: str,
 ) -> DataFrame:
     """One row per series, with the ``outputs`` that ``kernel`` returns, unless that is None."""
-    schema = StructType([*df.select(*by).schema.fields, *StructType.fromDDL(outputs).fields])
+    added = StructType.fromDDL(outputs)
+    schema = StructType([*df.select(*by).schema.fields, *added.fields]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
-    def summarise(series: pa.Table) -> pa.Table:
-        summary = kernel(*_arrays(series.sort_by(date), date, inputs))
-        if summary is None:
-            return pa.table({})
-        columns = [*(series[key][:1] for key in by), *([value] for value in summary)]
-        return pa.table(dict(zip(schema.names, columns)))
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in _whole_series(batches, by):
+            keys = table.select(by).take(bounds[:-1]).to_pylist()
+            summaries = zip(keys, _run_kernel(kernel, table, bounds, date, inputs))
+            rows = [key | dict(zip(added.names, values)) for key, values in summaries if values]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     # The cost is in the kernel, so Spark must not merge partitions for being small in bytes.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, *by).groupBy(*by).applyInArrow(summarise, schema)
+    return df.repartition(tasks, *by).sortWithinPartitions(*by, date).mapInArrow(summarise, schema)
 
 
 def with_smoothed(
@@ -119,9 +143,9 @@ def with_date_reached(
 ) -> DataFrame:
     """Add the first date, from the row's own on, whose ``value`` reaches the row's ``target``."""
 
-    def search(days: np.ndarray, values: np.ndarray, targets: np.ndarray) -> pa.Array:
+    def days_to_wait(days: np.ndarray, values: np.ndarray, targets: np.ndarray) -> np.ndarray:
         found = first_reaching(values, targets)
-        return pa.array(days.take(found, mode="clip"), mask=found == len(days))
+        return np.where(found < len(days), days.take(found, mode="clip") - days, np.int32(-1))
 
-    searched = along_series(df, by, date, [value, target], search, f"{name} int")
-    return searched.withColumn(name, F.date_from_unix_date(name))
+    searched = along_series(df, by, date, [value, target], days_to_wait, f"{name} int")
+    return searched.withColumn(name, F.when(F.col(name) >= 0, F.date_add(date, F.col(name))))

@@ -220,7 +220,8 @@ def refused_values(records: DataFrame, feed: Feed) -> DataFrame:
         )
         for field, conversion in conversions.items()
     )
-    checked = F.when(~_any_infinite(conversions.values()), F.array(*findings))
+    any_refused = reduce(or_, (conversion.refused for conversion in conversions.values()))
+    checked = F.when(any_refused & ~_any_infinite(conversions.values()), F.array(*findings))
     return (
         records.select("run_id", "src_pos", checked.alias("_findings"))
         .select("run_id", "src_pos", F.inline_outer("_findings"))

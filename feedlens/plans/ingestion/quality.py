@@ -1,9 +1,11 @@
 """Find what is wrong with the landed data."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.feeds import BATCH_SIZE, FEEDS, Feed
+from feedlens.feeds import BATCH_SIZE, FEEDS, INTEGERS, Feed
 from feedlens.functions.arithmetic import sum_or_zero
 from feedlens.operators.validation import (
     MALFORMED,
@@ -57,8 +59,14 @@ def reject_malformed(
     They are set aside with their JSON text in the table ``malformed_records``.
     """
     pages = read_table(spark, data_dir, PAGES_TABLE)
-    found = for_each_feed(lambda feed: Screening(pages, feed).rejected(MALFORMED).drop("feed_name"))
-    explained = found.withColumn("reason", F.col("reasons")[0]).drop("reasons")
+
+    def malformed(feed: Feed) -> DataFrame:
+        # No other field can make a record malformed, so no other is converted.
+        integers = tuple(field for field in feed.fields if field.dtype in INTEGERS)
+        screening = Screening(pages, replace(feed, fields=integers))
+        return screening.rejected(MALFORMED).drop("feed_name")
+
+    explained = for_each_feed(malformed).withColumn("reason", F.col("reasons")[0]).drop("reasons")
     stored = publish(explained.hint("rebalance"), "malformed_records", output_dir)
     return stored.select("page_id", "src_pos", "run_id", "feed_name", "reason")
 

@@ -1,11 +1,19 @@
 """Find labels that the reports, which compare text exactly, split into several groups."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.feeds import Feed
 from feedlens.functions.predicates import present
 from feedlens.sources.tables import for_each_feed, read_table
+from feedlens.storage.folders import cut_lineage
+
+
+def _folded(spellings: pa.Array) -> pa.Array:
+    # Spark can ignore Unicode form only through a collation, which is many times slower to group.
+    return pc.utf8_lower(pc.utf8_normalize(pc.utf8_trim_whitespace(spellings), "NFKD"))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +34,9 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     label = ["table_name", "column_name", "label"]
-    spellings = for_each_feed(spellings_of, "table_name").withColumn(
-        "label", F.collate(F.trim("spelling"), "UNICODE_CI")
-    )
+    fold = F.arrow_udf(_folded, "string")
+    counted = for_each_feed(spellings_of, "table_name")
+    spellings = cut_lineage(counted.withColumn("label", fold("spelling")))
     usual = spellings.groupBy(label).agg(
         F.min_by("spelling", F.struct(-F.col("n_rows"), "spelling")).alias("usual_spelling"),
         F.max("n_rows").alias("usual_rows"),

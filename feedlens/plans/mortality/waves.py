@@ -19,8 +19,8 @@ _NOISE_DEVIATIONS = 2.0
 def _level(deaths: np.ndarray) -> np.ndarray:
     """A five-week median, which ignores stray and half-reported weeks, then a three-week mean."""
     padded = np.pad(np.maximum(deaths, 0), 3, mode="reflect")
-    medians = np.median(sliding_window_view(padded, 5), axis=1)
-    return sliding_window_view(medians, 3).mean(axis=1)
+    medians = np.sort(sliding_window_view(padded, 5))[:, 2]
+    return (medians[:-2] + medians[1:-1] + medians[2:]) / 3
 
 
 def _wave_numbers(days: np.ndarray, deaths: np.ndarray, min_fall: float) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The reusable operators, against brute force."""
 
+from datetime import date
 from itertools import accumulate, combinations
 from random import Random
 from statistics import correlation
@@ -16,7 +17,7 @@ from feedlens.operators.components import connected_components
 from feedlens.operators.correlation import pairwise_correlation
 from feedlens.operators.ordering import with_rank, with_rising_ids, with_running
 from feedlens.operators.ranking import percentile_bands
-from feedlens.operators.series import closest_rising, first_reaching
+from feedlens.operators.series import along_series, closest_rising, first_reaching, summarise_series
 from feedlens.session import overriding
 from feedlens.sources.tables import literal_table
 from tests.comparing import assert_rows, tuples
@@ -124,6 +125,18 @@ def test_clusters_are_found_among_more_points_than_are_sampled(spark, monkeypatc
     assert len(pairs) == 4 and {found for _, found in pairs} == {0, 1, 2, 3}
 
 
+def test_kernels_see_whole_series_in_date_order(many_tasks):
+    lengths = [1, 1, 6, 7, 8, 14, 1, 30, 2] * 3
+    rows = [(n % 2, n, date(2021, 1, d), d) for n, k in enumerate(lengths) for d in range(k, 0, -1)]
+    table = literal_table(many_tasks, rows, "parity int, n int, day date, value bigint")
+    series = table, ["parity", "n"], "day", ["value"]
+
+    running = along_series(*series, lambda days, values: values.cumsum(), "total bigint")
+    assert_rows(running, [(*row, row[3] * (row[3] + 1) // 2) for row in rows])
+    spans = summarise_series(*series, lambda days, v: (len(v),) if len(v) > 1 else None, "k int")
+    assert_rows(spans, [(n % 2, n, k) for n, k in enumerate(lengths) if k > 1])
+
+
 @repeatable
 @given(st.lists(st.tuples(small_numbers, small_numbers), min_size=1, max_size=70))
 def test_first_reaching_equals_a_linear_search(pairs):
