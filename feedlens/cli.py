@@ -5,11 +5,14 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from feedlens.catalog import jobs
 from feedlens.feeds import FETCH_LIMIT
 from feedlens.functions.calendar import utc_now
 from feedlens.plans.ingestion.fetching import fetch_feeds
 from feedlens.session import build_session
+from feedlens.sources.tables import register_tables
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -27,12 +30,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(set(jobs()) - {fetch_feeds.__name__}), metavar="job")
     run.add_argument("data_dir", help="folder of the input tables, or landing folder of a stream")
     run.add_argument("--output-dir", help="folder of the tables that the job keeps")
-    run.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
-    run.add_argument("--rows", type=int, default=20, help="rows to show")
     run.set_defaults(command=_run)
+
+    sql = commands.add_parser("sql", help="query the tables with Spark SQL")
+    sql.add_argument("data_dir", help="folder of the tables")
+    sql.add_argument("query")
+    sql.set_defaults(command=_sql)
+
+    for command in (run, sql):
+        command.add_argument("--save", metavar="FOLDER", help="write the result as new Parquet")
+        command.add_argument("--rows", type=int, default=20, help="rows to show")
     return parser
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _list(options: argparse.Namespace) -> None:
     for name, job in jobs().items():
         print(f"{name:<29}{inspect.getdoc(job).splitlines()[0]}")
@@ -54,11 +71,13 @@ def _run(options: argparse.Namespace) -> None:
     elif options.output_dir:
         raise SystemExit(f"{options.job} keeps no tables; use --save to write its result")
 
-    result = job(build_session(), options.data_dir, **arguments)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.rows, truncate=False)
+    _deliver(job(build_session(), options.data_dir, **arguments), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    spark = build_session()
+    register_tables(spark, options.data_dir)
+    _deliver(spark.sql(options.query), options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

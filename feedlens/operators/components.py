@@ -8,7 +8,7 @@ never gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.storage.folders import cut_lineage
+from feedlens.checkpoints import cut_lineage
 
 
 def _from_both_ends(links: DataFrame) -> DataFrame:

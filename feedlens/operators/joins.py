@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.storage.folders import cut_lineage
+from feedlens.checkpoints import cut_lineage
 
 # About 100 MB in memory for rows of a few fixed-width columns.
 BROADCAST_ROW_LIMIT = 1_000_000

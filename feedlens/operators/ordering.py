@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.operators.joins import lookup
-from feedlens.storage.folders import cut_lineage
 
 _BANDS_PER_E_FOLD = 1024
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import CHRONIC
 from feedlens.labels import AGE_ADJUSTED
 from feedlens.operators.joins import settled_lookup
 from feedlens.plans.evaluation import report_errors
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import cut_lineage, output_folder
+from feedlens.storage.folders import output_folder
 from feedlens.storage.tables import publish
 
 # The labels that each factor depends on, in the order of fitting.

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import CHRONIC
 from feedlens.operators.clustering import squared_distance, with_cluster
 from feedlens.plans.chronic.prevalence import state_category_means
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import cut_lineage
 from feedlens.storage.tables import publish
 
 # A profile has one number per category. Far more than the feed's handful means broken labels.

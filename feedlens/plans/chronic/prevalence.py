@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import CHRONIC
 from feedlens.functions.arithmetic import double_mean, exact_mean, zero_if_noise
 from feedlens.functions.predicates import present
@@ -10,7 +11,6 @@ from feedlens.labels import AGE_ADJUSTED, NATION
 from feedlens.operators.correlation import pairwise_correlation
 from feedlens.operators.joins import broadcast_if_small
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import cut_lineage
 
 
 def prevalence_values(indicators: DataFrame, *required: str) -> DataFrame:

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS, FEEDS, FETCH_LIMIT, Feed
 from feedlens.functions.predicates import present
 from feedlens.operators.joins import settled_lookup
@@ -22,7 +23,7 @@ from feedlens.sources.pages import (
     with_text_values,
 )
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import Folder, cut_lineage, output_folder
+from feedlens.storage.folders import Folder, output_folder
 from feedlens.storage.tables import AppendTable
 
 # The keys under which the three feeds send their place and their main figure.

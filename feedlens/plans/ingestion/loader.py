@@ -121,35 +121,38 @@ def load_runs(
             Load(warehouse, screening).run()
 
 
+def _log_breakdown(warehouse: Warehouse, feed: Feed, started_at: datetime, message: str) -> None:
+    entry = {
+        "feed_name": feed.name,
+        "source_endpoint": feed.endpoint,
+        "rows_fetched": 0,
+        "rows_inserted": 0,
+        "rows_failed": 0,
+        "status": FAILED,
+        "started_at": started_at,
+        "completed_at": utc_now(),
+        "error_message": message,
+    }
+    warehouse.log(warehouse.spark.createDataFrame([entry], ddl(STORED_AUDIT)), _label(feed))
+
+
 def load_feeds(
     warehouse: Warehouse,
     read_landed: Callable[[Feed], DataFrame],
     batch_size: int | None = BATCH_SIZE,
     feeds: Sequence[Feed] = FEEDS,
-) -> list[str]:
-    """Load all feeds side by side, and return the names of those whose load broke down.
+) -> None:
+    """Load all feeds side by side. One whose load breaks down does not stop the others.
 
-    Such a feed gets a FAILED audit row that names no run, so the next start tries it again.
+    It gets a FAILED audit row that names no run, so the next start tries its runs again.
     """
 
-    def attempt(feed: Feed) -> bool:
+    def attempt(feed: Feed) -> None:
         started_at = utc_now()
         try:
             load_runs(warehouse, feed, read_landed(feed), batch_size)
-            return True
         except Exception as failure:
             logger.exception("Feed %s was not loaded", feed.name)
-            entry = {
-                "feed_name": feed.name,
-                "source_endpoint": feed.endpoint,
-                **dict.fromkeys(("rows_fetched", "rows_inserted", "rows_failed"), 0),
-                "status": FAILED,
-                "started_at": started_at,
-                "completed_at": utc_now(),
-                "error_message": f"{type(failure).__name__}: {failure}",
-            }
-            warehouse.log(warehouse.spark.createDataFrame([entry], ddl(STORED_AUDIT)), _label(feed))
-            return False
+            _log_breakdown(warehouse, feed, started_at, f"{type(failure).__name__}: {failure}")
 
-    loaded = map_concurrently(warehouse.spark, attempt, feeds)
-    return [feed.name for feed, succeeded in zip(feeds, loaded) if not succeeded]
+    map_concurrently(warehouse.spark, attempt, feeds)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import CHRONIC, Feed
 from feedlens.operators.joins import broadcast_if_small
 from feedlens.operators.validation import Screening
@@ -10,7 +11,6 @@ from feedlens.plans.ingestion.loader import Load, load_runs
 from feedlens.schemas import PAGES_TABLE
 from feedlens.sources.pages import object_keys, page_elements
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import cut_lineage
 from feedlens.storage.warehouse import Warehouse, open_warehouse
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import FEEDS, Feed
 from feedlens.functions.arithmetic import percent, sum_or_zero
 from feedlens.functions.calendar import micros_between, minute_number
@@ -18,6 +19,7 @@ def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row belongs to the last run of its feed that had started, unless that had already ended.
     Rows that belong to no run are counted in one line per feed, without an ``audit_id``.
+    Times cannot tell apart runs that were loaded together; ``run_ledger`` checks those by run id.
     """
     runs = (
         read_table(spark, data_dir, AUDIT_TABLE)
@@ -36,7 +38,7 @@ def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct("started_at", "audit_id", "completed_at").alias("run"),
     )
     timeline = with_running(
-        starts.unionByName(for_each_feed(load_times), allowMissingColumns=True),
+        starts.unionByName(cut_lineage(for_each_feed(load_times)), allowMissingColumns=True),
         "last_run",
         F.col("run"),
         order=["at", F.asc_nulls_first("n_rows")],

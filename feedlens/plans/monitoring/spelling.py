@@ -5,10 +5,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import Feed
 from feedlens.functions.predicates import present
 from feedlens.sources.tables import for_each_feed, read_table
-from feedlens.storage.folders import cut_lineage
 
 
 def _folded(spellings: pa.Array) -> pa.Array:

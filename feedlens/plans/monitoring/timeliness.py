@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS, VACCINATION, Feed
 from feedlens.functions.arithmetic import sum_or_zero
 from feedlens.functions.predicates import present
@@ -15,33 +16,34 @@ def place_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each place lags the newest period of its feed, and its longest silence so far."""
 
     def measure(feed: Feed, place: str, period: str) -> DataFrame:
-        rows = read_table(spark, data_dir, feed.table).where(present(place, period))
         gap = F.datediff(period, F.lag(period).over(in_time_order(period, [place])))
-        newest = rows.agg(F.max(period)).scalar()
         return (
-            rows.groupBy(place, period)
+            read_table(spark, data_dir, feed.table)
+            .where(present(place, period))
+            .groupBy(place, period)
             .agg(F.max("ingested_at").alias("ingested_at"))
             .withColumn("gap", gap)
-            .groupBy(place)
+            .groupBy(F.lit(feed.name).alias("table_name"), F.col(place).alias("place"))
             .agg(
                 F.count("*").alias("n_periods"),
                 F.max(period).alias("last_period"),
                 F.max("gap").alias("longest_gap_days"),
                 F.max("ingested_at").alias("last_ingested"),
             )
-            .select(
-                F.lit(feed.name).alias("table_name"),
-                F.col(place).alias("place"),
-                "n_periods",
-                "last_period",
-                F.datediff(newest, "last_period").alias("days_behind"),
-                "longest_gap_days",
-                "last_ingested",
-            )
         )
 
     states = measure(DEATHS, "state", "end_week")
-    return states.unionByName(measure(VACCINATION, "location", "date"))
+    places = cut_lineage(states.unionByName(measure(VACCINATION, "location", "date")))
+    newest = places.groupBy("table_name").agg(F.max("last_period").alias("newest"))
+    return places.join(newest, "table_name").select(
+        "table_name",
+        "place",
+        "n_periods",
+        "last_period",
+        F.datediff("newest", "last_period").alias("days_behind"),
+        "longest_gap_days",
+        "last_ingested",
+    )
 
 
 def reporting_delay(spark: SparkSession, data_dir: str, late_after_days: int = 28) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS
 from feedlens.functions.arithmetic import percent, sum_or_zero
 from feedlens.functions.calendar import month_start
@@ -12,7 +13,6 @@ from feedlens.operators.ordering import with_rank
 from feedlens.operators.trends import in_time_order
 from feedlens.plans.mortality.cells import all_ages_counts, current_cells, is_suppressed
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import cut_lineage
 from feedlens.storage.tables import publish
 
 

@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS
 from feedlens.functions.arithmetic import clamp
 from feedlens.operators.trends import in_time_order, trailing
@@ -20,7 +21,6 @@ from feedlens.plans.evaluation import report_errors
 from feedlens.plans.mortality.cells import all_ages_counts
 from feedlens.plans.mortality.trends import SERIES
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import cut_lineage
 
 _SPANS = (2, 4, 8, 26)
 _OWN_FEATURES = [*(f"gap_{span}" for span in _SPANS), "gap_all"]

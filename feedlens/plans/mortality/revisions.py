@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS
 from feedlens.functions.arithmetic import sum_or_zero
 from feedlens.functions.predicates import other_than, present
@@ -23,7 +24,7 @@ from feedlens.plans.mortality.cells import (
     releases,
 )
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import cut_lineage, output_folder
+from feedlens.storage.folders import output_folder
 from feedlens.storage.tables import VersionedTable, publish
 
 FIGURES = ("data_as_of", "covid_19_deaths", "number_of_mentions", "flag")

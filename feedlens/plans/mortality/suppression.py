@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS
 from feedlens.functions.arithmetic import clamp, sum_or_zero
 from feedlens.labels import ALL_AGES, SUPPRESSED_MAX, SUPPRESSED_MIN
 from feedlens.plans.mortality.cells import AGE_BREAKDOWN, CELL, current_cells, is_suppressed
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import cut_lineage
 
 # The first guess at a withheld count, before anything is known. Small counts are the commonest.
 _TYPICAL_COUNT = 2

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import CHRONIC
 from feedlens.functions.predicates import present
 from feedlens.operators.components import connected_components
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import cut_lineage
 from feedlens.storage.tables import publish
 
 CODE, NAME = "location_abbr", "location_desc"

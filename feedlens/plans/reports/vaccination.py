@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import VACCINATION
 from feedlens.functions.arithmetic import rounded_percent
 from feedlens.functions.predicates import other_than, present
@@ -39,7 +40,7 @@ def vaccination_progress(
 ) -> DataFrame:
     """Locations ranked by people fully vaccinated, with their share of those who began."""
     peaks = peak_counters(read_table(spark, data_dir, VACCINATION.table), excluded)
-    return leaderboard(peaks).orderBy(F.desc("fully_vaccinated"), "location")
+    return leaderboard(cut_lineage(peaks)).orderBy(F.desc("fully_vaccinated"), "location")
 
 
 def vaccination_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

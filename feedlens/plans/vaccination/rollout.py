@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import VACCINATION
 from feedlens.functions.predicates import other_than
 from feedlens.labels import NON_STATE_CODES
@@ -12,7 +13,6 @@ from feedlens.operators.ordering import with_rank
 from feedlens.operators.series import with_date_reached
 from feedlens.plans.vaccination.counters import READING, daily_readings
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import cut_lineage
 
 
 def vaccination_milestones(

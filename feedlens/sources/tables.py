@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedlens.feeds import DEATHS, FEEDS, Feed
-from feedlens.schemas import TABLES
+from feedlens.schemas import QUARANTINE, QUARANTINE_TABLE, TABLES, ddl
 from feedlens.storage.folders import Folder
 from feedlens.storage.tables import AppendTable
 
@@ -20,6 +20,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str = DEATHS.table) ->
     return AppendTable(Folder(spark, data_dir), name, TABLES[name]).read()
 
 
+def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    """The Parquet files below ``landing_dir`` as a stream, under the table's declared schema."""
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
+    return reader.parquet(landing_dir)
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Offer each table in ``data_dir`` to ``spark.sql`` as a temporary view of the same name."""
+    for name, schema in {**TABLES, QUARANTINE_TABLE: QUARANTINE}.items():
+        table = AppendTable(Folder(spark, data_dir), name, schema)
+        if table.folder.exists():
+            table.read().createOrReplaceTempView(name)
+
+
 def for_each_feed(build: Callable[[Feed], DataFrame], label: str = "feed_name") -> DataFrame:
     """The rows that ``build`` gives for each feed, headed by the feed's name."""
     parts = (build(feed).select(F.lit(feed.name).alias(label), "*") for feed in FEEDS)

@@ -1,20 +1,16 @@
 """Folders on whatever file system Spark is configured for."""
 
 import posixpath
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-_checkpoint_lock = Lock()
+from feedlens.checkpoints import shared_folder
 
 
 @dataclass(frozen=True)
@@ -110,26 +106,8 @@ class Folder:
             raise
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
-    """This application's part of the shared folder that the cluster names."""
-    context = spark.sparkContext
-    with _checkpoint_lock:
-        if not context.getCheckpointDir():
-            shared = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not shared and not context.master.startswith("local"):
-                raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="feedlens-"))
-        return context.getCheckpointDir()
-
-
 def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
     """The folder at ``path``, or else a new one under ``spark.checkpoint.dir``."""
     if path:
         return Folder(spark, path)
-    return Folder(spark, _checkpoint_folder(spark)) / f"output-{uuid4().hex}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
-    _checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+    return Folder(spark, shared_folder(spark)) / f"output-{uuid4().hex}"

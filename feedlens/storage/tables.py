@@ -31,10 +31,15 @@ class AppendTable:
         self._history_link = self.folder / "_history"
 
     def create(self, history: Folder | None = None) -> None:
-        """Create the table if absent. The rows in ``history`` join it without being copied."""
-        if self.folder.is_file() or self.folder.glob("*.parquet"):
+        """Create the table if absent.
+
+        The table of the same name in the folder ``history`` becomes its first rows. That one is
+        linked and not copied, so it must stay where it is and take no more rows.
+        """
+        if self._is_plain():
             raise ValueError(f"{self.folder.path} is plain Parquet; continue it as a history")
-        adoptable = history is not None and history.exists() and history.uri != self.folder.uri
+        earlier = history and history / self.folder.name
+        adoptable = earlier and earlier.exists() and earlier.uri != self.folder.uri
         if adoptable and not self._history_link.exists():
             if self.loads():
                 raise ValueError(f"{self.folder.path} has ids of its own and cannot take a history")
@@ -68,7 +73,7 @@ class AppendTable:
             outdated = (rows["run_id"] == replaced["run_id"]) & (rows["load"] < replaced["load"])
             rows = rows.join(replaced, outdated, "left_anti")
         if history := self._history():
-            rows = rows.unionByName(self._scan(history))
+            return rows.select(*self.schema).unionByName(history.read())
         return rows.select(*self.schema)
 
     def read_loads(self, loads: Sequence[Folder]) -> DataFrame:
@@ -77,15 +82,26 @@ class AppendTable:
 
     def last_id(self) -> int:
         """The greatest id so far. Ids rise with each load, so only the newest rows are read."""
-        for part in [*reversed(self.loads().values()), *self._history()]:
-            last = self._scan([part]).agg(F.max("id")).first()[0]
-            if last is not None:
+        for load in reversed(self.loads().values()):
+            if (last := self._max_id(load)) is not None:
                 return last
-        return 0
+        if history := self._history():
+            return history.last_id()
+        return (self._max_id(self.folder) or 0) if self._is_plain() else 0
+
+    def _max_id(self, folder: Folder) -> int | None:
+        return self._scan([folder]).agg(F.max("id")).first()[0]
+
+    def _is_plain(self) -> bool:
+        return self.folder.is_file() or any(
+            not entry.name.startswith("load=") for entry in self.folder.glob("[!_.]*")
+        )
 
-    def _history(self) -> list[Folder]:
+    def _history(self) -> "AppendTable | None":
         link = self._history_link
-        return [Folder(link.spark, link.read_text())] if link.exists() else []
+        if not link.exists():
+            return None
+        return AppendTable(Folder(link.spark, link.read_text()), self.name, self.schema)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         schema = ddl({**self.schema, "run_id": "bigint", "load": "string"})

@@ -49,6 +49,6 @@ def open_warehouse(
     """
     warehouse = Warehouse(output_folder(spark, path))
     for table in [*map(warehouse.facts, feeds), warehouse.audit]:
-        table.create(Folder(spark, history_dir) / table.folder.name if history_dir else None)
+        table.create(Folder(spark, history_dir) if history_dir else None)
     warehouse.quarantine.create()
     return warehouse

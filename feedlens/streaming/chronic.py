@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from feedlens.feeds import CHRONIC
 from feedlens.schemas import POSITION
+from feedlens.sources.tables import read_landing, read_table
 from feedlens.storage.folders import Folder
 from feedlens.storage.tables import AppendTable
-from feedlens.streaming.deliveries import DELIVERIES, backfill, process_new, read_landing
+from feedlens.streaming.deliveries import DELIVERIES, backfill, process_new
 
 
 def update_distinct_chronic(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
@@ -35,5 +36,5 @@ def stream_distinct_chronic(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Backfill the distinct records from the landed ones, with :func:`update_distinct_chronic`."""
-    table = CHRONIC.records_table
-    return backfill(spark, data_dir, table, list(POSITION), update_distinct_chronic, deliveries)
+    records = read_table(spark, data_dir, CHRONIC.records_table)
+    return backfill(records, list(POSITION), update_distinct_chronic, deliveries)

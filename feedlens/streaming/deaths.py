@@ -9,9 +9,10 @@ from feedlens.functions.predicates import other_than, present
 from feedlens.labels import NON_AGE_BANDS
 from feedlens.operators.latest import latest
 from feedlens.plans.mortality.cells import CELL, RELEASE_ORDER
+from feedlens.sources.tables import read_landing, read_table
 from feedlens.storage.folders import Folder
 from feedlens.storage.tables import VersionedTable
-from feedlens.streaming.deliveries import DELIVERIES, backfill, no_rows, process_new, read_landing
+from feedlens.streaming.deliveries import DELIVERIES, backfill, no_rows, process_new
 
 _WEEK = ("state", "end_week")
 _FIGURE = ("id", "data_as_of", "covid_19_deaths")
@@ -60,4 +61,5 @@ def stream_weekly_deaths(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Backfill the weekly totals from the mortality table, with :func:`update_weekly_deaths`."""
-    return backfill(spark, data_dir, DEATHS.table, ["id"], update_weekly_deaths, deliveries)
+    rows = read_table(spark, data_dir, DEATHS.table).select(*CELL, *_FIGURE)
+    return backfill(rows, ["id"], update_weekly_deaths, deliveries)

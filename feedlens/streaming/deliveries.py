@@ -1,13 +1,12 @@
-"""Read a landing folder as a stream, and feed one from a stored table."""
+"""Run a stream over what has landed, and feed one from a stored table."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.schemas import TABLES, ddl
 from feedlens.session import overriding
-from feedlens.sources.tables import literal_table, read_table
+from feedlens.sources.tables import literal_table
 from feedlens.storage.folders import Folder, output_folder
 
 DELIVERIES = 3
@@ -25,12 +24,6 @@ _STREAM_SETTINGS = {
 Update = Callable[[SparkSession, str, str], DataFrame]
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """The Parquet files below ``landing_dir`` as a stream, under the table's declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
-    return reader.parquet(landing_dir)
-
-
 def process_new(
     stream: DataFrame,
     output: Folder,
@@ -77,23 +70,18 @@ def no_rows(stream: DataFrame) -> DataFrame:
 
 
 def backfill(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    split_by: Sequence[str],
-    update: Update,
-    deliveries: int = DELIVERIES,
+    rows: DataFrame, split_by: Sequence[str], update: Update, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Land all of a stored table in a new folder, in parts, and run ``update`` after each.
+    """Land all ``rows`` in a new folder, in parts, and run ``update`` after each.
 
     Rows are dealt out by a hash, so the parts are even and arrive in no order of time. Every
     update is a new start from the stream's checkpoint.
     """
+    spark = rows.sparkSession
     work = output_folder(spark)
     waiting, landing, output = work / "waiting", work / "landing", work / "output"
     delivery = F.pmod(F.xxhash64(*split_by), F.lit(deliveries))
-    rows = read_table(spark, data_dir, table).withColumn("delivery", delivery)
-    rows.write.partitionBy("delivery").parquet(waiting.path)
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
 
     landing.create()
     result = None

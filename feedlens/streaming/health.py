@@ -7,9 +7,10 @@ from feedlens.functions.arithmetic import percent, sum_or_zero
 from feedlens.functions.predicates import present
 from feedlens.labels import FAILED, NO_DATA, PARTIAL, SUCCESS
 from feedlens.schemas import AUDIT_TABLE
+from feedlens.sources.tables import read_landing, read_table
 from feedlens.storage.folders import Folder
 from feedlens.storage.tables import VersionedTable
-from feedlens.streaming.deliveries import DELIVERIES, backfill, no_rows, process_new, read_landing
+from feedlens.streaming.deliveries import DELIVERIES, backfill, no_rows, process_new
 
 
 def update_feed_health(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
@@ -48,4 +49,5 @@ def stream_feed_health(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Backfill the seven-day periods from the audit log, with :func:`update_feed_health`."""
-    return backfill(spark, data_dir, AUDIT_TABLE, ["id"], update_feed_health, deliveries)
+    runs = read_table(spark, data_dir, AUDIT_TABLE)
+    return backfill(runs, ["id"], update_feed_health, deliveries)

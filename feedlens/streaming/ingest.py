@@ -7,8 +7,9 @@ from feedlens.feeds import FEEDS, Feed
 from feedlens.operators.validation import Screening
 from feedlens.plans.ingestion.loader import Load
 from feedlens.schemas import PAGES_TABLE
+from feedlens.sources.tables import read_landing, read_table
 from feedlens.storage.warehouse import open_warehouse
-from feedlens.streaming.deliveries import backfill, process_new, read_landing
+from feedlens.streaming.deliveries import backfill, process_new
 
 
 def update_warehouse(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
@@ -34,4 +35,5 @@ def update_warehouse(spark: SparkSession, landing_dir: str, output_dir: str) ->
 
 def incremental_ingest(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Backfill a new warehouse from the kept pages, with :func:`update_warehouse`."""
-    return backfill(spark, data_dir, PAGES_TABLE, ["page_id"], update_warehouse, deliveries)
+    pages = read_table(spark, data_dir, PAGES_TABLE)
+    return backfill(pages, ["page_id"], update_warehouse, deliveries)

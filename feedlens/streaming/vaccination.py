@@ -9,9 +9,10 @@ from feedlens.operators.latest import latest
 from feedlens.operators.trends import in_time_order
 from feedlens.plans.reports.vaccination import leaderboard, peak_counters
 from feedlens.plans.vaccination.counters import READING
+from feedlens.sources.tables import read_landing, read_table
 from feedlens.storage.folders import Folder
 from feedlens.storage.tables import VersionedTable
-from feedlens.streaming.deliveries import DELIVERIES, backfill, no_rows, process_new, read_landing
+from feedlens.streaming.deliveries import DELIVERIES, backfill, no_rows, process_new
 
 
 def update_vaccination_progress(
@@ -72,12 +73,13 @@ def stream_vaccination_progress(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Backfill the leaderboard from the fact table, with :func:`update_vaccination_progress`."""
-    table = VACCINATION.table
-    return backfill(spark, data_dir, table, ["id"], update_vaccination_progress, deliveries)
+    rows = read_table(spark, data_dir, VACCINATION.table)
+    return backfill(rows, ["id"], update_vaccination_progress, deliveries)
 
 
 def stream_dose_increments(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Backfill the increments from the fact table, with :func:`update_dose_increments`."""
-    return backfill(spark, data_dir, VACCINATION.table, ["id"], update_dose_increments, deliveries)
+    rows = read_table(spark, data_dir, VACCINATION.table)
+    return backfill(rows, ["id"], update_dose_increments, deliveries)

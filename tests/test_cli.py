@@ -26,6 +26,12 @@ def test_a_load_is_stored_and_shown(spark, tables, output_dir, capsys):
     assert read_table(spark, output_dir, "raw_covid_deaths").count() == 1
 
 
+def test_the_tables_can_be_queried_in_sql(tables, capsys):
+    data = tables(raw_covid_deaths=[death(4000), death(321)])
+    cli.main(["sql", data, "SELECT sum(covid_19_deaths) FROM raw_covid_deaths"])
+    assert "4321" in capsys.readouterr().out
+
+
 def test_freshness_is_measured_against_the_clock(spark, tables, output_dir):
     data = tables(raw_covid_deaths=[death(1, ingested_at=utc_now())])
     cli.main(["run", "data_freshness", data, "--save", output_dir])

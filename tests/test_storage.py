@@ -1,14 +1,16 @@
 """Writes are whole, repeatable and never destroy anything."""
 
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import CHECKPOINT_SETTING
 from feedlens.feeds import DEATHS
 from feedlens.sources.tables import literal_table, read_table
-from feedlens.storage.folders import CHECKPOINT_SETTING, Folder, output_folder
+from feedlens.storage.folders import Folder, output_folder
 from feedlens.storage.tables import AppendTable, VersionedTable
 from feedlens.storage.warehouse import open_warehouse
 from tests.building import death
@@ -93,6 +95,13 @@ def test_history_is_linked_and_not_copied(spark, tables, output_dir):
     assert not list(Path(output_dir).rglob("part-*"))
 
 
+def test_a_history_can_have_a_history(spark, tables, tmp_path):
+    folders = [tables(raw_covid_deaths=[death(4, id=70)]), str(tmp_path / "1"), str(tmp_path / "2")]
+    for history, folder in pairwise(folders):
+        facts = open_warehouse(spark, folder, history_dir=history).facts(DEATHS)
+    assert (facts.read().count(), facts.last_id()) == (1, 70)
+
+
 def test_plain_tables_are_not_appended_to(spark, tables):
     with pytest.raises(ValueError, match="plain Parquet"):
         open_warehouse(spark, tables())
