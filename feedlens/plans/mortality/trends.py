@@ -13,18 +13,16 @@ from feedlens.sources.tables import read_table
 SERIES = ("state", "condition")
 
 
-def weekly_state_deaths(rows: DataFrame) -> DataFrame:
-    """Each state's current ``deaths`` over all conditions, per calendar week that has any."""
-    by_week = all_ages_counts(rows).groupBy("state", week_end("end_week").alias("week_end"))
-    return by_week.agg(F.sum("deaths").alias("deaths"))
-
-
 def state_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's deaths for every week from its first to its last, null where none are known.
 
     The average and the change span true calendar weeks, so a gap is never bridged unnoticed.
     """
-    weekly = weekly_state_deaths(read_table(spark, data_dir, DEATHS.table))
+    weekly = (
+        all_ages_counts(read_table(spark, data_dir, DEATHS.table))
+        .groupBy("state", week_end("end_week").alias("week_end"))
+        .agg(F.sum("deaths").alias("deaths"))
+    )
     deaths, four_weeks = F.col("deaths"), trailing(4, "week_end", ["state"])
     week_before = F.lag(deaths).over(in_time_order("week_end", ["state"]))
     return (

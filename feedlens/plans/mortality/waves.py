@@ -8,28 +8,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.feeds import DEATHS
+from feedlens.functions.arithmetic import sum_or_zero
+from feedlens.functions.calendar import week_end
+from feedlens.functions.predicates import present
+from feedlens.labels import ALL_AGES, SUPPRESSED_MAX, SUPPRESSED_MIN
 from feedlens.operators.series import along_series
-from feedlens.plans.mortality.trends import weekly_state_deaths
+from feedlens.plans.mortality.cells import current_cells, is_suppressed
 from feedlens.sources.tables import read_table
 
 # A swing must also exceed this many standard deviations of counting noise.
 _NOISE_DEVIATIONS = 2.0
 
 
-def _level(deaths: np.ndarray) -> np.ndarray:
+def _level(signal: np.ndarray) -> np.ndarray:
     """A five-week median, which ignores stray and half-reported weeks, then a three-week mean."""
-    padded = np.pad(np.maximum(deaths, 0), 3, mode="reflect")
+    padded = np.pad(signal, 3, mode="reflect")
     medians = np.sort(sliding_window_view(padded, 5))[:, 2]
     return (medians[:-2] + medians[1:-1] + medians[2:]) / 3
 
 
-def _wave_numbers(days: np.ndarray, deaths: np.ndarray, min_fall: float) -> np.ndarray:
+def _wave_numbers(days: np.ndarray, signal: np.ndarray, min_fall: float) -> np.ndarray:
     """Number the weeks by wave. A wave ends in a trough that lies well below both neighbours."""
 
     def is_swing(high: float, low: float) -> bool:
         return high - low > max(min_fall * high, _NOISE_DEVIATIONS * high**0.5)
 
-    level = _level(deaths).tolist()
+    level = _level(signal).tolist()
     starts = np.zeros(len(level), np.int32)
     peak = trough = 0
     for week, now in enumerate(level):
@@ -43,18 +47,43 @@ def _wave_numbers(days: np.ndarray, deaths: np.ndarray, min_fall: float) -> np.n
     return 1 + starts.cumsum(dtype=np.int32)
 
 
-def detect_death_waves(spark: SparkSession, data_dir: str, min_fall: float = 0.45) -> DataFrame:
+def _weekly_signal(rows: DataFrame) -> DataFrame:
+    """Each state's published ``deaths`` per week, and a ``signal`` that gaps do not distort.
+
+    A condition that skips a week would look like a trough. The signal therefore compares a week's
+    counts with what is usual for the same conditions, and takes a suppressed count as middling.
+    """
+    totals = rows.where(F.col("age_group") == ALL_AGES).withColumn("suppressed", is_suppressed())
+    middling = F.when(F.col("suppressed"), (SUPPRESSED_MIN + SUPPRESSED_MAX) / 2)
+    usual_week = F.avg("usual").over(Window.partitionBy("state"))
+    signal = F.try_divide("counted", "usual") * usual_week
+    return (
+        current_cells(totals, ["covid_19_deaths", "suppressed"])
+        .where(present("covid_19_deaths") | F.col("suppressed"))
+        .withColumn("counted", F.greatest(F.coalesce("covid_19_deaths", middling), F.lit(0)))
+        .withColumn("usual", F.avg("counted").over(Window.partitionBy("state", "condition")))
+        .groupBy("state", week_end("end_week").alias("week_end"))
+        .agg(
+            sum_or_zero("covid_19_deaths").alias("deaths"),
+            F.sum("counted").alias("counted"),
+            F.sum("usual").alias("usual"),
+        )
+        .select("state", "week_end", "deaths", F.round(F.nvl(signal, F.lit(0)), 3).alias("signal"))
+    )
+
+
+def detect_death_waves(spark: SparkSession, data_dir: str, min_fall: float = 0.3) -> DataFrame:
     """Each state's waves, with their first, deadliest and last week and their toll.
 
     Two waves are apart where the smoothed deaths between them lie below both peaks by the share
     ``min_fall``. Every reported week belongs to one wave, so a state's tolls add up to its deaths.
     Its latest wave may not be over.
     """
-    weekly = weekly_state_deaths(read_table(spark, data_dir, DEATHS.table))
+    weekly = _weekly_signal(read_table(spark, data_dir, DEATHS.table))
     numbering = partial(_wave_numbers, min_fall=min_fall)
     last_wave = F.max("wave_no").over(Window.partitionBy("state"))
     return (
-        along_series(weekly, ["state"], "week_end", ["deaths"], numbering, "wave_no int")
+        along_series(weekly, ["state"], "week_end", ["signal"], numbering, "wave_no int")
         .groupBy("state", "wave_no")
         .agg(
             F.min("week_end").alias("start_week"),

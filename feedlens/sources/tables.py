@@ -21,9 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str = DEATHS.table) ->
 
 
 def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """The Parquet files below ``landing_dir`` as a stream, under the table's declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
-    return reader.parquet(landing_dir)
+    """The Parquet files below ``landing_dir`` as a stream, under the table's declared schema.
+
+    A large backlog is taken in several batches, so that a stop does not cost all of it.
+    """
+    reader = spark.readStream.schema(ddl(TABLES[table]))
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger="1t").parquet(landing_dir)
 
 
 def register_tables(spark: SparkSession, data_dir: str) -> None:

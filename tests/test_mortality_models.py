@@ -123,6 +123,12 @@ def test_planted_waves_are_found_despite_noise_and_gaps(spark, tables):
     assert all(abs((wave.peak_week - week(at)).days) <= 14 for wave, at in zip(waves, peaks))
 
 
+def test_a_condition_that_pauses_makes_no_trough(spark, tables):
+    rows = [death(100, n) for n in range(1, 60)]
+    rows += [death(900, n, condition="paused") for n in range(1, 60) if not 20 <= n < 35]
+    assert detect_death_waves(spark, tables(raw_covid_deaths=rows)).count() == 1
+
+
 def test_waves_divide_up_each_state_s_deaths(spark, data_dir):
     by_state = defaultdict(list)
     for wave in sorted(detect_death_waves(spark, data_dir).collect()):
