@@ -25,10 +25,13 @@ def vaccination_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A week without a reading keeps the counter of the week before and is marked ``is_filled``.
     """
-    readings = daily_readings(read_table(spark, data_dir, VACCINATION.table), "administered_dose1")
-    weekly = readings.groupBy("location", week_end("date").alias("week_end")).agg(
-        F.max_by("administered_dose1", "date").alias("cumulative_doses")
+    readings = (
+        read_table(spark, data_dir, VACCINATION.table)
+        .where(present(*READING, "administered_dose1"))
+        .withColumnRenamed("administered_dose1", "cumulative_doses")
+        .withColumn("week_end", week_end("date"))
     )
+    weekly = latest(readings, ["location", "week_end"], ["date", "id"], ["cumulative_doses"])
     week_before = F.lag("cumulative_doses").over(in_time_order("week_end", ["location"]))
     return (
         fill_weeks(weekly, "week_end", ["location"])

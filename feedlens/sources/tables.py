@@ -26,7 +26,7 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame
     A large backlog is taken in several batches, so that a stop does not cost all of it.
     """
     reader = spark.readStream.schema(ddl(TABLES[table]))
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger="1t").parquet(landing_dir)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=2**40).parquet(landing_dir)
 
 
 def register_tables(spark: SparkSession, data_dir: str) -> None:
