@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.predicates import present
 from feedlens.operators.validation import SOUND, Screening, has_verdict
+from feedlens.schemas import POSITION
 from feedlens.storage.tables import VersionedTable
 
 INSERTED, UPDATED = "inserted", "updated"
@@ -17,19 +18,15 @@ def keyed_records(
     screening: Screening, required: Sequence[str], quarantine: VersionedTable
 ) -> DataFrame:
     """The sound records that have all ``required`` columns. The rest go to ``quarantine``."""
-    feed = screening.feed
-    sound = screening.judged.where(has_verdict(SOUND))
+    feed, usable = screening.feed, has_verdict(SOUND) & present(*required)
     missing = (F.when(F.col(name).isNull(), f"{name}:missing_key") for name in required)
-    keyless = sound.where(~present(*required)).select(
-        F.lit(feed.name).alias("feed_name"),
-        "page_id",
-        "run_id",
-        "src_pos",
-        F.to_json(F.struct(*feed.columns)).alias("record"),
-        F.array_compact(F.array(*missing)).alias("reasons"),
+    unusable = screening.judged.where(present("src_pos") & ~usable).select(
+        *POSITION,
+        F.coalesce("record", F.to_json(F.struct(*feed.columns))).alias("record"),
+        F.coalesce("reasons", F.array_compact(F.array(*missing))).alias("reasons"),
     )
-    quarantine.replace(screening.rejected().unionByName(keyless).hint("rebalance"))
-    return sound.where(present(*required))
+    quarantine.replace(unusable.hint("rebalance"))
+    return screening.judged.where(usable)
 
 
 def start_target(table: VersionedTable, rows: DataFrame) -> None:
