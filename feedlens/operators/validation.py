@@ -27,7 +27,7 @@ NOT_ARRAY_MESSAGE = "The feed answered with JSON that is not an array of records
 
 
 def has_verdict(*verdicts: str) -> Column:
-    """True for rows of :func:`judge` with one of these verdicts."""
+    """True for rows of :func:`validate` with one of these verdicts."""
     return F.col("verdict").isin(*verdicts)
 
 
@@ -68,7 +68,7 @@ def _table_records(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def judge(landed: DataFrame, feed: Feed) -> DataFrame:
+def validate(landed: DataFrame, feed: Feed) -> DataFrame:
     """Convert the feed's records in ``landed``, which holds either pages or text records.
 
     Each row has its origin, the typed columns and a ``verdict``. Unless that is sound it also
@@ -113,9 +113,9 @@ def _verdict_counts() -> list[Column]:
     ]
 
 
-def batch_verdicts(judged: DataFrame, batch_size: int) -> DataFrame:
+def batch_verdicts(validated: DataFrame, batch_size: int) -> DataFrame:
     """How many records of each verdict every batch of every run holds."""
-    return judged.groupBy("run_id", _batch_no(batch_size)).agg(*_verdict_counts())
+    return validated.groupBy("run_id", _batch_no(batch_size)).agg(*_verdict_counts())
 
 
 class Screening:
@@ -140,37 +140,37 @@ class Screening:
         self.feed = feed
         self.batch_size = batch_size
         self.per_page = per_page
-        self.judged = judge(landed, feed)
+        self.validated = validate(landed, feed)
 
     def __enter__(self) -> Self:
-        self.judged.persist()
+        self.validated.persist()
         return self
 
     def __exit__(self, *error) -> None:
-        self.judged.unpersist()
+        self.validated.unpersist()
 
     @cached_property
     def totals(self) -> Row:
         """Records by verdict, and pages that are no array, over the whole input."""
         broken = F.count_if("not_array").alias("n_broken")
-        return self.judged.agg(*_verdict_counts(), broken).first()
+        return self.validated.agg(*_verdict_counts(), broken).first()
 
     def accepted(self) -> DataFrame:
         """The position and typed columns of the records to store."""
-        rows = self.judged.where(has_verdict(SOUND))
+        rows = self.validated.where(has_verdict(SOUND))
         if not self.per_page and self.totals.n_broken:
-            runs = self.judged.where("not_array").select("run_id").distinct()
+            runs = self.validated.where("not_array").select("run_id").distinct()
             rows = rows.join(broadcast_if_small(runs, self.totals.n_broken), "run_id", "left_anti")
         if self.batch_size is not None and self.totals.n_violating:
             batch_no = _batch_no(self.batch_size)
-            batches = self.judged.where(has_verdict(VIOLATING)).select("run_id", batch_no)
+            batches = self.validated.where(has_verdict(VIOLATING)).select("run_id", batch_no)
             failed = broadcast_if_small(batches.distinct(), self.totals.n_violating)
             rows = rows.select("*", batch_no).join(failed, ["run_id", "batch_no"], "left_anti")
         return rows.select("run_id", "src_pos", *self.feed.columns)
 
     def rejected(self, *verdicts: str) -> DataFrame:
         """Quarantine rows for the records with these verdicts, by default all faulty ones."""
-        faulty = self.judged.where(has_verdict(*(verdicts or (MALFORMED, VIOLATING))))
+        faulty = self.validated.where(has_verdict(*(verdicts or (MALFORMED, VIOLATING))))
         feed_name = F.lit(self.feed.name).alias("feed_name")
         return faulty.select(feed_name, "page_id", "run_id", "src_pos", "record", "reasons")
 
@@ -186,7 +186,7 @@ class Screening:
         fetched = F.when(broken, 0).otherwise(F.sum("n_records"))
         inserted = F.when(broken, 0).otherwise(F.sum(stored))
         return (
-            self.judged.groupBy(*groups)
+            self.validated.groupBy(*groups)
             .agg(*source, broken.alias("not_array"), *_verdict_counts())
             .groupBy("run_id", "page_id")
             .agg(

@@ -60,7 +60,7 @@ class PrevalenceSummary:
         with Screening(fresh, CHRONIC) as screening:
             if screening.totals.n_records:
                 added = self._contributions(screening.accepted(), added=True)
-                runs = screening.judged.select("run_id").distinct()
+                runs = screening.validated.select("run_id").distinct()
                 self._publish(self._totals().unionByName(added), applied.unionByName(runs))
 
     def means(self) -> DataFrame:

@@ -20,13 +20,13 @@ def keyed_records(
     """The sound records that have all ``required`` columns. The rest go to ``quarantine``."""
     feed, usable = screening.feed, has_verdict(SOUND) & present(*required)
     missing = (F.when(F.col(name).isNull(), f"{name}:missing_key") for name in required)
-    unusable = screening.judged.where(present("src_pos") & ~usable).select(
+    unusable = screening.validated.where(present("src_pos") & ~usable).select(
         *POSITION,
         F.coalesce("record", F.to_json(F.struct(*feed.columns))).alias("record"),
         F.coalesce("reasons", F.array_compact(F.array(*missing))).alias("reasons"),
     )
     quarantine.replace(unusable.hint("rebalance"))
-    return screening.judged.where(usable)
+    return screening.validated.where(usable)
 
 
 def start_target(table: VersionedTable, rows: DataFrame) -> None:

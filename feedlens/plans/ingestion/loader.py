@@ -38,9 +38,8 @@ def _label(feed: Feed, name: str | None = None) -> str:
     return f"{feed.name}-{name or uuid4().hex}"
 
 
-def _loads_of(table: AppendTable, feed: Feed) -> dict[str, Folder]:
-    loads = table.loads().items()
-    return {label: load for label, load in loads if label.startswith(f"{feed.name}-")}
+def _of_feed(loads: dict[str, Folder], feed: Feed) -> dict[str, Folder]:
+    return {label: load for label, load in loads.items() if label.startswith(f"{feed.name}-")}
 
 
 class Load:
@@ -83,7 +82,7 @@ class Load:
     def _not_yet_in(self, table: AppendTable, rows: DataFrame) -> DataFrame:
         """``rows`` without the runs that a stopped load has already written to ``table``."""
         audited = self.warehouse.audit.loads()
-        loads = _loads_of(table, self.feed)
+        loads = _of_feed(table.loads(), self.feed)
         stopped = [load for label, load in loads.items() if label not in audited]
         if not stopped:
             return rows
@@ -93,7 +92,7 @@ class Load:
 
 def _pending(warehouse: Warehouse, feed: Feed, landed: DataFrame) -> DataFrame | None:
     """The part of ``landed`` whose runs have no audit row, or None if there is none."""
-    finished = list(_loads_of(warehouse.audit, feed).values())
+    finished = list(_of_feed(warehouse.audit.loads(with_history=True), feed).values())
     if not finished:
         return landed
     audited = warehouse.audit.read_loads(finished).select("run_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlens.feeds import BATCH_SIZE, CHRONIC, DEATHS, INTEGERS, VACCINATION, Feed
 from feedlens.functions.coercion import convert, to_decimal, to_integer
-from feedlens.operators.validation import Screening, judge
+from feedlens.operators.validation import Screening, validate
 from feedlens.schemas import PAGES_TABLE, POSITION
 from feedlens.sources.tables import for_each_feed, read_table
 
@@ -36,12 +36,12 @@ def coerce_dates(spark: SparkSession, data_dir: str, feed: Feed = DEATHS) -> Dat
 
 
 def _conform(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    judged = judge(read_table(spark, data_dir, feed.records_table), feed)
-    return judged.select(*POSITION, *feed.columns, "verdict")
+    validated = validate(read_table(spark, data_dir, feed.records_table), feed)
+    return validated.select(*POSITION, *feed.columns, "verdict")
 
 
 def conform_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every mortality record in the warehouse's columns, judged sound, malformed or violating."""
+    """Every mortality record in the warehouse's columns, marked sound, malformed or violating."""
     return _conform(spark, data_dir, DEATHS)
 
 

@@ -12,8 +12,8 @@ from feedlens.operators.validation import (
     Screening,
     batch_verdicts,
     column_quality,
-    judge,
     refused_values,
+    validate,
 )
 from feedlens.schemas import PAGES_TABLE
 from feedlens.sources.pages import object_keys, page_elements
@@ -40,7 +40,7 @@ def reject_batches(spark: SparkSession, data_dir: str, batch_size: int = BATCH_S
 
     def verdicts(feed: Feed) -> DataFrame:
         records = read_table(spark, data_dir, feed.records_table)
-        return batch_verdicts(judge(records, feed), batch_size)
+        return batch_verdicts(validate(records, feed), batch_size)
 
     committed, sound = F.col("n_violating") == 0, F.col("n_sound")
     fate = {

@@ -5,4 +5,4 @@ SELECT feed_name, run_id, src_pos, source_key,
            AS reason,
        source_text
 FROM field_values
-WHERE refused AND record_no IN (SELECT record_no FROM judged WHERE verdict = 'violating')
+WHERE refused AND record_no IN (SELECT record_no FROM validated WHERE verdict = 'violating')

@@ -62,7 +62,7 @@ field_values AS MATERIALIZED (
            END, false) AS refused
     FROM numbers
 ),
-judged AS (
+validated AS (
     SELECT r.* EXCLUDE (element), floor(r.src_pos / 1000)::BIGINT AS batch_no,
            json_type(r.element) IS NOT DISTINCT FROM 'OBJECT' AS is_object,
            CASE WHEN NOT is_object OR infinite THEN 'malformed'
@@ -76,5 +76,5 @@ judged AS (
 batched AS (
     SELECT *, verdict = 'sound' AND NOT bool_or(verdict = 'violating')
                   OVER (PARTITION BY feed_name, run_id, batch_no) AS is_stored
-    FROM judged
+    FROM validated
 )

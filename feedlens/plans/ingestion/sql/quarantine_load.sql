@@ -5,5 +5,5 @@ SELECT feed_name, run_id,
        count(*) FILTER (verdict = 'sound') AS rows_inserted,
        count(*) FILTER (verdict <> 'sound') AS rows_failed,
        if(rows_failed = 0, 'SUCCESS', 'PARTIAL') AS status
-FROM judged
+FROM validated
 GROUP BY feed_name, run_id

@@ -6,6 +6,7 @@ its state, and in all series. The last two show the shared waves with little noi
 date while a series skips weeks.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS
 from feedlens.functions.arithmetic import clamp
+from feedlens.functions.predicates import present
 from feedlens.operators.trends import in_time_order, trailing
 from feedlens.plans.evaluation import report_errors
 from feedlens.plans.mortality.cells import all_ages_counts
@@ -27,10 +29,18 @@ _OWN_FEATURES = [*(f"gap_{span}" for span in _SPANS), "gap_all"]
 _FEATURES = [f"{scope}{name}" for scope in ("", "state_", "overall_") for name in _OWN_FEATURES]
 _RIDGE_PENALTY = 1e-3
 _MAX_LOG_CHANGE = 5.0
+_FUTURE = date.max
+
+
+def _week_after(by: Sequence[str]) -> Column:
+    return F.coalesce(F.lead("end_week").over(in_time_order("end_week", by)), F.lit(_FUTURE))
 
 
 def _origins(rows: DataFrame) -> DataFrame:
-    """Each count with the one that came next, and what was known before that one's week."""
+    """Each count with the one that came next, and what was known before that one's week.
+
+    The last count of a series has no ``next_deaths``, and its ``next_week`` is ``_FUTURE``.
+    """
     weeks, level = in_time_order("end_week", SERIES), F.log1p("deaths")
     frames = [trailing(span, "end_week", SERIES) for span in _SPANS]
     frames.append(weeks.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -39,7 +49,7 @@ def _origins(rows: DataFrame) -> DataFrame:
         .where(F.col("deaths") >= 0)
         .select(
             "*",
-            F.lead("end_week").over(weeks).alias("next_week"),
+            _week_after(SERIES).alias("next_week"),
             F.lead("deaths").over(weeks).alias("next_deaths"),
             *((F.avg(level).over(f) - level).alias(name) for name, f in zip(_OWN_FEATURES, frames)),
         )
@@ -49,8 +59,7 @@ def _origins(rows: DataFrame) -> DataFrame:
         """A scope's weekly means, under the week after, in which they are the latest news."""
         averages = (F.avg(name).alias(f"{scope}_{name}") for name in _OWN_FEATURES)
         weekly = own.groupBy(*by, "end_week").agg(*averages)
-        following = F.lead("end_week").over(in_time_order("end_week", by))
-        return weekly.withColumn("next_week", following).drop("end_week")
+        return weekly.withColumn("next_week", _week_after(by)).drop("end_week")
 
     in_state = own.join(means("state", "state"), ["state", "next_week"])
     return cut_lineage(in_state.join(means("overall"), "next_week"))
@@ -79,7 +88,7 @@ def forecast_weekly_deaths(
     The mean absolute log errors of the model, and of repeating the previous count, are published
     as ``forecast_errors``.
     """
-    origins = _origins(read_table(spark, data_dir, DEATHS.table))
+    origins = _origins(read_table(spark, data_dir, DEATHS.table)).where(present("next_deaths"))
     forecast = _fit(origins.where(F.col("next_week") < cutoff))
     tested = origins.where(F.col("next_week") >= cutoff).select(
         *SERIES,
@@ -94,3 +103,17 @@ def forecast_weekly_deaths(
 
     report_errors(tested, error("forecast"), error("prev_value"), "forecast_errors", output_dir)
     return tested
+
+
+def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all weeks, and forecast every series for the week after the newest in the table."""
+    origins = _origins(read_table(spark, data_dir, DEATHS.table))
+    forecast = _fit(origins.where(present("next_deaths")))
+    newest_week = origins.agg(F.max("end_week")).scalar()
+    return origins.where(~present("next_deaths")).select(
+        *SERIES,
+        F.date_add(newest_week, 7).alias("end_week"),
+        F.col("end_week").alias("prev_week"),
+        F.col("deaths").alias("prev_value"),
+        forecast.alias("forecast"),
+    )

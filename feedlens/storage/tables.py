@@ -46,9 +46,11 @@ class AppendTable:
             self._history_link.write_text(history.uri)
         self.folder.create()
 
-    def loads(self) -> dict[str, Folder]:
+    def loads(self, with_history: bool = False) -> dict[str, Folder]:
         """The folder of each load under its label, oldest first."""
-        return {load.name.partition("-")[2]: load for load in self.folder.glob("load=*")}
+        own = {load.name.partition("-")[2]: load for load in self.folder.glob("load=*")}
+        history = self._history() if with_history else None
+        return history.loads(with_history) | own if history else own
 
     def append(self, rows: DataFrame, label: str, replaced_runs: DataFrame | None = None) -> None:
         """Add ``rows`` as one load, unless a load with this label is already there.

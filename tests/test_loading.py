@@ -84,6 +84,14 @@ def test_later_runs_continue_the_ids(spark, tables, output_dir):
     assert tuples(warehouse.audit.read().orderBy("id").select("run_id")) == [(1,), (2,), (3,), (4,)]
 
 
+def test_runs_in_the_history_are_not_loaded_again(spark, tables, tmp_path, output_dir):
+    data, earlier = tables(feed_pages=[page([{}])]), str(tmp_path / "earlier")
+    ingest_feeds(spark, data, earlier, feeds=[DEATHS])
+    open_warehouse(spark, output_dir, history_dir=earlier)
+    assert ingest_feeds(spark, data, output_dir, feeds=[DEATHS]).count() == 1
+    assert read_table(spark, output_dir, DEATHS.table).count() == 1
+
+
 @pytest.mark.parametrize("stop_before", ["raw_covid_deaths", "quarantine", "load_audit"])
 def test_a_restart_doubles_nothing(spark, tables, output_dir, monkeypatch, stop_before):
     class Stopped(BaseException):

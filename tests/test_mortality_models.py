@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from feedlens.definitions import definition
-from feedlens.plans.mortality.forecast import forecast_weekly_deaths
+from feedlens.plans.mortality.forecast import forecast_next_week, forecast_weekly_deaths
 from feedlens.plans.mortality.nowcast import nowcast_deaths
 from feedlens.plans.mortality.suppression import estimate_suppressed_deaths
 from feedlens.plans.mortality.waves import detect_death_waves
@@ -69,6 +69,26 @@ def test_series_with_little_to_learn_still_get_forecasts(spark, tables, counts,
     assert rows and all(0 <= row.forecast < math.inf for row in rows)
 
 
+def test_next_week_s_forecast_is_the_one_that_a_later_test_scores(spark, tables):
+    random = Random(4)
+    rows = [
+        death(random.randrange(500), n, state=state)
+        for state in "ABC"
+        for n in range(1, 31)
+        if (state, n) != ("C", 29)
+    ]
+    so_far = tables(raw_covid_deaths=[row for row in rows if row["end_week"] < week(30)])
+    scored = forecast_weekly_deaths(spark, tables(raw_covid_deaths=rows), cutoff=week(30))
+    assert_rows(forecast_next_week(spark, so_far).drop("prev_week"), tuples(scored.drop("actual")))
+
+
+def test_every_series_gets_a_forecast_for_next_week(spark, data_dir):
+    rows = forecast_next_week(spark, data_dir).collect()
+    series = over_cells("SELECT DISTINCT state, condition FROM all_ages WHERE deaths >= 0")
+    assert_rows(run_sql(series, data_dir), [row[:2] for row in rows])
+    assert all(row.end_week > row.prev_week and 0 <= row.forecast < math.inf for row in rows)
+
+
 def test_the_nowcast_learns_how_counts_fill_up(spark, tables):
     shares = {0: 0.5, 1: 0.8, 2: 0.9, 3: 1.0}
     rows = [
@@ -144,9 +164,8 @@ def test_waves_divide_up_each_state_s_deaths(spark, data_dir):
 
 def test_every_suppressed_cell_gets_an_estimate(spark, data_dir):
     estimates = estimate_suppressed_deaths(spark, data_dir)
-    cells = """SELECT end_week, state, condition, age_group FROM current_cells
-               WHERE covid_19_deaths IS NULL AND flag = 'suppressed'"""
-    assert_matches_sql(estimates.drop("estimate", "basis"), over_cells(cells), data_dir)
+    cells = estimates.drop("estimate", "basis")
+    assert_matches_sql(cells, definition("suppressed_cells"), data_dir)
     assert all(1 <= estimate <= 9 for (estimate,) in tuples(estimates.select("estimate")))
 
 
