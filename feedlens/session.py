@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load compiles more than the default 100 classes, and the next load can reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

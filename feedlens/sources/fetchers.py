@@ -1,5 +1,6 @@
 """Fetchers answer one request for one page. They run on the executors."""
 
+import re
 import zlib
 from collections.abc import Callable
 from http.client import HTTPException
@@ -37,7 +38,7 @@ Fetcher = Callable[[PageRequest, float], PageResponse]
 
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path for a Hadoop URI, whose path is not percent-encoded."""
-    return FileSystem.from_uri(parse.quote(uri, safe=":/@="))
+    return FileSystem.from_uri(parse.quote(re.sub("^s3a:", "s3:", uri), safe=":/@="))
 
 
 def fetch_over_http(page: PageRequest, timeout: float) -> PageResponse:

@@ -26,6 +26,13 @@ def _weekly_totals(cells: DataFrame) -> DataFrame:
     )
 
 
+def _cells_of_touched_weeks(cells: VersionedTable, rows: DataFrame) -> DataFrame:
+    # Cells are written in week order, so naming the dates lets the scan skip all other weeks.
+    dates = rows.agg(F.collect_set("end_week")).first()[0]
+    touched = cells.read(like=rows, among=rows.select(*_WEEK).distinct())
+    return touched.where(F.col("end_week").isin(dates))
+
+
 def update_weekly_deaths(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
     """Bring each state's weekly deaths, summed over its age bands, up to date with new rows.
 
@@ -39,11 +46,11 @@ def update_weekly_deaths(spark: SparkSession, landing_dir: str, output_dir: str)
     def apply(rows: DataFrame, label: str) -> None:
         candidates = rows.withColumn("is_new", F.lit(True))
         if cells.exists():
-            known = cells.read(like=rows, among=rows.select(*_WEEK).distinct())
+            known = _cells_of_touched_weeks(cells, rows)
             candidates = candidates.unionByName(known.withColumn("is_new", F.lit(False)))
         winners = latest(candidates, CELL, RELEASE_ORDER, [*_FIGURE, "is_new"]).persist()
         try:
-            cells.upsert(winners.where("is_new").drop("is_new"))
+            cells.upsert(winners.where("is_new").drop("is_new").sortWithinPartitions("end_week"))
             totals.upsert(_weekly_totals(winners))
         finally:
             winners.unpersist()
