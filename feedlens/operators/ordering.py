@@ -65,7 +65,8 @@ def with_rank(
 ) -> DataFrame:
     """Add 1 plus the number of rows in the group with a better ``score``, a non-null number.
 
-    Only the distinct scores are ordered, so a tie of any size costs one row.
+    Only the distinct scores are ordered, so a tie of any size costs one row. Ranks are joined back
+    by score, so it must be exact: a sum of doubles can differ from one reading to the next.
     """
     scored = df.withColumn("_score", score)
     band = magnitude_band(F.col("_score"))

@@ -66,7 +66,7 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     is_up = (~is_down).cast("int")
     runs = read_table(spark, data_dir, AUDIT_TABLE).where(present("feed_name"))
     counted = with_running(
-        runs, "ups", is_up, order=["id"], band=F.shiftright("id", 20), by=["feed_name"]
+        runs, "ups", is_up, order=["id"], band=F.shiftright("id", 16), by=["feed_name"]
     )
     # The runs of an outage, and the good run that ends it, have the same good runs before them.
     return (
