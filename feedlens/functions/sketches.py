@@ -9,6 +9,11 @@ from feedlens.functions.predicates import present
 _REGISTER_BITS = 14
 
 
-def distinct_sketch(*columns: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of the value combinations that have no null."""
-    return F.hll_sketch_agg(F.when(present(*columns), F.xxhash64(*columns)), _REGISTER_BITS)
+def fingerprint(*columns: str) -> Column:
+    """A hash of columns of any type, as a sketch takes it. Null if one of them is null."""
+    return F.when(present(*columns), F.xxhash64(*columns))
+
+
+def distinct_sketch(fingerprints: Column | str) -> Column:
+    """Aggregate: a HyperLogLog sketch of the non-null fingerprints."""
+    return F.hll_sketch_agg(fingerprints, _REGISTER_BITS)

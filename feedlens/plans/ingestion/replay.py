@@ -16,7 +16,9 @@ from feedlens.storage.warehouse import Warehouse, open_warehouse
 
 def runs_sending(pages: DataFrame, feed: Feed, key: str) -> DataFrame:
     """The feed's runs in which some record has the top-level ``key``."""
-    elements = page_elements(pages.where(F.col("feed_name") == feed.name))
+    # Only a body that spells the key out, or that has escapes, needs to be parsed.
+    may_send = F.col("body").contains(key) | F.col("body").contains("\\")
+    elements = page_elements(pages.where((F.col("feed_name") == feed.name) & may_send))
     sending = elements.where(F.array_contains(object_keys(F.col("element")), key))
     return sending.select("run_id").distinct()
 

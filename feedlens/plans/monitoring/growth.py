@@ -7,7 +7,7 @@ from feedlens.feeds import DEATHS, Feed
 from feedlens.functions.arithmetic import percent
 from feedlens.functions.calendar import month_start
 from feedlens.functions.predicates import present
-from feedlens.functions.sketches import distinct_sketch
+from feedlens.functions.sketches import distinct_sketch, fingerprint
 from feedlens.plans.mortality.cells import CELL
 from feedlens.sources.tables import for_each_feed, read_table
 
@@ -37,6 +37,9 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def profile(feed: Feed) -> DataFrame:
         rows = read_table(spark, data_dir, feed.table)
+        # The generator keeps the hashing in compiled code, which a sketch aggregation is not.
+        hashes = F.struct(*(fingerprint(name).alias(name) for name in rows.columns))
+        hashed = rows.select(F.inline(F.array(hashes)))
         columns = (
             F.struct(
                 F.lit(name).alias("column_name"),
@@ -46,7 +49,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
             )
             for name in rows.columns
         )
-        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        return hashed.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
     return for_each_feed(profile, "table_name")
 
@@ -62,7 +65,7 @@ def approx_cell_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, DEATHS.table)
         .where(present(*CELL, "ingested_at"))
         .groupBy(month_start("ingested_at").alias("load_month"))
-        .agg(F.count("*").alias("n_rows"), distinct_sketch(*CELL).alias("cells"))
+        .agg(F.count("*").alias("n_rows"), distinct_sketch(fingerprint(*CELL)).alias("cells"))
         .select(
             "load_month",
             "n_rows",

@@ -13,7 +13,7 @@ from feedlens.plans.ingestion import page_loads, record_loads
 from feedlens.plans.ingestion.loader import Load
 from feedlens.plans.ingestion.page_loads import daily_refresh, ingest_feeds
 from feedlens.plans.ingestion.quality import reject_malformed
-from feedlens.plans.ingestion.replay import replay_raw
+from feedlens.plans.ingestion.replay import replay_raw, runs_sending
 from feedlens.sources.tables import read_table
 from feedlens.storage.tables import AppendTable, read_published
 from feedlens.storage.warehouse import open_warehouse
@@ -172,6 +172,12 @@ def test_malformed_elements_are_set_aside_with_their_text(spark, tables, output_
     )
 
 
+def test_affected_runs_have_the_key_at_the_top_of_a_record(spark, tables):
+    bodies = ['[{"unit":null}]', r'[{"\u0075nit":1}]', '[{"a":{"unit":1}}]', '["unit"]', "[{}]"]
+    data = tables(feed_pages=[page(body, run_id=run) for run, body in enumerate(bodies)])
+    assert_rows(runs_sending(read_table(spark, data, "feed_pages"), DEATHS, "unit"), [(0,), (1,)])
+
+
 def test_a_replay_swaps_only_the_affected_runs(spark, tables, output_dir):
     sent = {
         1: [{"datavaluunit": "%"}],
