@@ -41,6 +41,20 @@ def _with_increments(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"prev_date": F.lag("date").over(dates), "new_doses": new_doses})
 
 
+def _readings_in_play(table: VersionedTable, rows: DataFrame) -> DataFrame:
+    """Each location's winning readings from its earliest new date on, and the last one before."""
+    candidates = rows.withColumns({"is_new": F.lit(True), "slot": F.col("date")})
+    if table.exists():
+        starts = rows.groupBy("location").agg(F.min("date").alias("start"))
+        # All earlier dates share the null slot, so the history is reduced before it is shuffled.
+        slot = F.when(F.col("date") >= F.col("start"), F.col("date"))
+        known = table.read(like=rows).join(starts, "location")
+        marked = known.withColumns({"is_new": F.lit(False), "slot": slot})
+        candidates = candidates.unionByName(marked.drop("start"))
+    columns = ["date", "id", "administered_dose1", "is_new"]
+    return latest(candidates, ["location", "slot"], ["date", "id"], columns).drop("slot")
+
+
 def update_dose_increments(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
     """Bring the new first doses per location and date up to date with new rows.
 
@@ -51,11 +65,7 @@ def update_dose_increments(spark: SparkSession, landing_dir: str, output_dir: st
     table = VersionedTable(output, "dose_increments", keys=READING)
 
     def apply(rows: DataFrame, label: str) -> None:
-        candidates = rows.withColumn("is_new", F.lit(True))
-        if table.exists():
-            known = table.read(like=rows, among=rows.select("location").distinct())
-            candidates = candidates.unionByName(known.withColumn("is_new", F.lit(False)))
-        readings = latest(candidates, READING, ["id"], ["id", "administered_dose1", "is_new"])
+        readings = _readings_in_play(table, rows)
         follows_new = F.lag("is_new").over(in_time_order("date", ["location"]))
         marked = _with_increments(readings).withColumn("changed", F.col("is_new") | follows_new)
         table.upsert(marked.where("changed").drop("is_new", "changed"))

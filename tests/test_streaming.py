@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedlens.definitions import definition
 from feedlens.feeds import DEATHS
 from feedlens.storage.folders import Folder
 from feedlens.storage.tables import VersionedTable
@@ -13,9 +14,13 @@ from feedlens.streaming.chronic import update_distinct_chronic
 from feedlens.streaming.deaths import update_weekly_deaths
 from feedlens.streaming.health import update_feed_health
 from feedlens.streaming.ingest import update_warehouse
-from feedlens.streaming.vaccination import update_dose_increments, update_vaccination_progress
+from feedlens.streaming.vaccination import (
+    stream_dose_increments,
+    update_dose_increments,
+    update_vaccination_progress,
+)
 from tests.building import death, named, page, week, write_table
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 DOSES = "id location date administered_dose1"
 RUN = {"feed_name": "f", "completed_at": datetime(2021, 3, 14, 2, 30)}
@@ -99,6 +104,11 @@ def test_a_stopped_stream_loses_and_repeats_nothing(
         assert_rows(warehouse.quarantine.read().select("src_pos", "reasons"), [(2, ["not_object"])])
 
 
+def test_increments_stay_right_over_many_small_deliveries(spark, awkward_dir):
+    increments = stream_dose_increments(spark, awkward_dir, deliveries=8)
+    assert_matches_sql(increments, definition("stream_dose_increments"), awkward_dir)
+
+
 def test_a_late_reading_rewrites_only_itself_and_its_neighbour(spark, landing, output_dir):
     table, *deliveries, _ = CASES[update_dose_increments]
     for number, rows in enumerate(deliveries):
