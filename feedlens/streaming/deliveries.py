@@ -1,6 +1,7 @@
 """Run a stream over what has landed, and feed one from a stored table."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ _STREAM_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_starting = Lock()
+
 # Takes a session, a landing folder and an output folder, and returns the result so far.
 Update = Callable[[SparkSession, str, str], DataFrame]
 
@@ -52,8 +55,8 @@ def process_new(
     settings = dict(_STREAM_SETTINGS)
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    # A stream copies the session's settings when it starts.
-    with overriding(stream.sparkSession, settings):
+    # A stream copies the session's settings when it starts, and must not get another's.
+    with _starting, overriding(stream.sparkSession, settings):
         running = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", (output / "_checkpoints" / name).path)
