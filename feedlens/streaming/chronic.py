@@ -33,8 +33,8 @@ def update_distinct_chronic(spark: SparkSession, landing_dir: str, output_dir: s
 
 
 def stream_distinct_chronic(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Backfill the distinct records from the landed ones, with :func:`update_distinct_chronic`."""
     records = read_table(spark, data_dir, CHRONIC.records_table)
-    return backfill(records, list(POSITION), update_distinct_chronic, deliveries)
+    return backfill(records, list(POSITION), update_distinct_chronic, output_dir, deliveries)

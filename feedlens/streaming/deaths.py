@@ -65,8 +65,8 @@ def update_weekly_deaths(spark: SparkSession, landing_dir: str, output_dir: str)
 
 
 def stream_weekly_deaths(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Backfill the weekly totals from the mortality table, with :func:`update_weekly_deaths`."""
     rows = read_table(spark, data_dir, DEATHS.table).select(*CELL, *_FIGURE)
-    return backfill(rows, ["id"], update_weekly_deaths, deliveries)
+    return backfill(rows, ["id"], update_weekly_deaths, output_dir, deliveries)

@@ -73,22 +73,28 @@ def no_rows(stream: DataFrame) -> DataFrame:
 
 
 def backfill(
-    rows: DataFrame, split_by: Sequence[str], update: Update, deliveries: int = DELIVERIES
+    rows: DataFrame,
+    split_by: Sequence[str],
+    update: Update,
+    output_dir: str | None,
+    deliveries: int,
 ) -> DataFrame:
-    """Land all ``rows`` in a new folder, in parts, and run ``update`` after each.
+    """Land all ``rows`` in ``<output_dir>/landing/<update>`` in parts, and update after each.
 
-    Rows are dealt out by a hash, so the parts are even and arrive in no order of time. Every
-    update is a new start from the stream's checkpoint.
+    Rows are dealt out by a hash, so the parts are even and arrive in no order of time. A stopped
+    backfill goes on where it was, and later updates can follow the same two folders.
     """
     spark = rows.sparkSession
-    work = output_folder(spark)
-    waiting, landing, output = work / "waiting", work / "landing", work / "output"
-    delivery = F.pmod(F.xxhash64(*split_by), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
+    output = output_folder(spark, output_dir)
+    waiting, landing = (output / stage / update.__name__ for stage in ("waiting", "landing"))
+    if not waiting.exists():
+        delivery = F.pmod(F.xxhash64(*split_by), F.lit(deliveries))
+        with waiting.staged() as draft:
+            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft.path)
 
     landing.create()
     result = None
-    for number, part in enumerate(waiting.glob("delivery=*")):
-        part.move_to(landing / f"delivery-{number}")
+    for part in waiting.glob("delivery=*"):
+        part.move_to(landing / part.name.replace("=", "-"))
         result = update(spark, landing.path, output.path)
     return update(spark, landing.path, output.path) if result is None else result

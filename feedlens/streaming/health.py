@@ -46,8 +46,8 @@ def update_feed_health(spark: SparkSession, landing_dir: str, output_dir: str) -
 
 
 def stream_feed_health(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Backfill the seven-day periods from the audit log, with :func:`update_feed_health`."""
     runs = read_table(spark, data_dir, AUDIT_TABLE)
-    return backfill(runs, ["id"], update_feed_health, deliveries)
+    return backfill(runs, ["id"], update_feed_health, output_dir, deliveries)

@@ -33,7 +33,9 @@ def update_warehouse(spark: SparkSession, landing_dir: str, output_dir: str) ->
     )
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def incremental_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Backfill a new warehouse from the kept pages, with :func:`update_warehouse`."""
     pages = read_table(spark, data_dir, PAGES_TABLE)
-    return backfill(pages, ["page_id"], update_warehouse, deliveries)
+    return backfill(pages, ["page_id"], update_warehouse, output_dir, deliveries)

@@ -80,16 +80,16 @@ def update_dose_increments(spark: SparkSession, landing_dir: str, output_dir: st
 
 
 def stream_vaccination_progress(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Backfill the leaderboard from the fact table, with :func:`update_vaccination_progress`."""
     rows = read_table(spark, data_dir, VACCINATION.table)
-    return backfill(rows, ["id"], update_vaccination_progress, deliveries)
+    return backfill(rows, ["id"], update_vaccination_progress, output_dir, deliveries)
 
 
 def stream_dose_increments(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Backfill the increments from the fact table, with :func:`update_dose_increments`."""
     rows = read_table(spark, data_dir, VACCINATION.table)
-    return backfill(rows, ["id"], update_dose_increments, deliveries)
+    return backfill(rows, ["id"], update_dose_increments, output_dir, deliveries)

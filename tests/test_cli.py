@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from feedlens import cli
@@ -20,6 +22,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, purpose in lines] == list(jobs())
 
 
+def test_the_readme_presents_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_load_is_stored_and_shown(spark, tables, output_dir, capsys):
     cli.main(["run", "ingest_feeds", tables(feed_pages=[page([{}])]), "--output-dir", output_dir])
     assert "SUCCESS" in capsys.readouterr().out

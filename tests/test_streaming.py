@@ -1,6 +1,7 @@
 """Streams across deliveries, stops and restarts."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -109,6 +110,17 @@ def test_increments_stay_right_over_many_small_deliveries(spark, awkward_dir):
     assert_matches_sql(increments, definition("stream_dose_increments"), awkward_dir)
 
 
+def test_a_backfill_is_done_once_and_can_be_continued(spark, tables, output_dir):
+    table, first, second, expected = CASES[update_dose_increments]
+    data = tables(**{table: first})
+    for _ in range(2):
+        assert stream_dose_increments(spark, data, output_dir, deliveries=2).count() == len(first)
+    landing = Path(output_dir, "landing", "update_dose_increments")
+    write_table(landing / "later.parquet", table, second)
+    for columns, rows in expected.items():
+        assert_rows(update_dose_increments(spark, str(landing), output_dir).select(*columns), rows)
+
+
 def test_a_late_reading_rewrites_only_itself_and_its_neighbour(spark, landing, output_dir):
     table, *deliveries, _ = CASES[update_dose_increments]
     for number, rows in enumerate(deliveries):
