@@ -7,6 +7,7 @@ from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS
 from feedlens.functions.arithmetic import clamp, sum_or_zero
 from feedlens.labels import ALL_AGES, SUPPRESSED_MAX, SUPPRESSED_MIN
+from feedlens.operators.joins import settled_lookup
 from feedlens.plans.mortality.cells import AGE_BREAKDOWN, CELL, current_cells, is_suppressed
 from feedlens.sources.tables import read_table
 
@@ -46,11 +47,12 @@ def age_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _age_pattern(cells: DataFrame) -> DataFrame:
-    """The usual ``weight`` of each age group in a condition: its mean count per cell."""
+def _with_age_pattern(cells: DataFrame) -> DataFrame:
+    """Add the usual ``weight`` of an age group in a condition: its mean count per cell."""
     count = F.greatest(F.coalesce("covid_19_deaths", F.lit(_TYPICAL_COUNT)), F.lit(0))
-    details = cells.where(_is_detail())
-    return details.groupBy("condition", "age_group").agg(F.avg(count).alias("weight"))
+    keyed = cells.withColumn("pattern_key", F.xxhash64("condition", "age_group"))
+    weights = keyed.where(_is_detail()).groupBy("pattern_key").agg(F.avg(count).alias("weight"))
+    return keyed.join(settled_lookup(weights), "pattern_key", "left")
 
 
 def _with_hidden_deaths(cells: DataFrame) -> DataFrame:
@@ -95,7 +97,6 @@ def estimate_suppressed_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, DEATHS.table).withColumn("suppressed", is_suppressed())
     cells = cut_lineage(current_cells(rows, ["covid_19_deaths", "suppressed"]))
-    weighted = cells.join(_age_pattern(cells), ["condition", "age_group"], "left")
 
     # Each age group has its first death for certain, and bids for every further one.
     further = F.explode(F.sequence(F.lit(SUPPRESSED_MIN + 1), F.lit(SUPPRESSED_MAX)))
@@ -105,7 +106,7 @@ def estimate_suppressed_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     as_total = clamp(F.max(F.col("known") + F.col("hidden_deaths")), SUPPRESSED_MIN, SUPPRESSED_MAX)
     estimate = F.when(_is_detail(), SUPPRESSED_MIN + F.count_if("won")).otherwise(as_total)
     return (
-        _with_hidden_deaths(weighted)
+        _with_hidden_deaths(_with_age_pattern(cells))
         .withColumn("nth", further)
         .withColumn("won", won)
         .where("suppressed")
