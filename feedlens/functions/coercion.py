@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,8 +80,19 @@ class Conversion:
     malformed: Column
 
 
-def _conversion(field: Field, parsed: Column) -> Conversion:
-    text, never = F.col(field.source_key), F.lit(False)
+def _parsed_name(field: Field) -> str:
+    return f"_parsed_{field.name}"
+
+
+# Columns are immutable and take many calls to the JVM to build, so each field's are built once.
+@cache
+def _parsing(field: Field) -> Column:
+    return (to_date if field.dtype == "date" else to_number)(F.col(field.source_key))
+
+
+@cache
+def _conversion(field: Field) -> Conversion:
+    text, parsed, never = F.col(field.source_key), F.col(_parsed_name(field)), F.lit(False)
     if field.dtype == "string":
         if field.limit is None:
             return Conversion(text, never, "too_long", never, never)
@@ -109,11 +121,5 @@ def convert(
     That is ``records`` with every date and number parsed into a column of its own. Written
     inline, Spark would parse the text again for each check.
     """
-    names = {field: f"_parsed_{field.name}" for field in fields}
-    parsed = {
-        name: (to_date if field.dtype == "date" else to_number)(F.col(field.source_key))
-        for field, name in names.items()
-        if field.dtype != "string"
-    }
-    conversions = {field: _conversion(field, F.col(name)) for field, name in names.items()}
-    return records.withColumns(parsed), conversions
+    parsed = {_parsed_name(field): _parsing(field) for field in fields if field.dtype != "string"}
+    return records.withColumns(parsed), {field: _conversion(field) for field in fields}
