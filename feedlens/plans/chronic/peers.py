@@ -1,6 +1,7 @@
 """Group states with similar chronic-disease profiles."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.checkpoints import cut_lineage
@@ -14,7 +15,7 @@ from feedlens.storage.tables import publish
 MAX_CATEGORIES = 2000
 
 
-def _profiles(means: DataFrame, min_categories: int) -> tuple[DataFrame, list[str]]:
+def _profiles(means: DataFrame, min_categories: int) -> tuple[DataFrame, Column]:
     """Each state's standardised category means as a ``profile``, and the categories in order."""
     states = cut_lineage(
         means.groupBy("state")
@@ -34,13 +35,16 @@ def _profiles(means: DataFrame, min_categories: int) -> tuple[DataFrame, list[st
         raise ValueError(f"States cannot be profiled over more than {MAX_CATEGORIES} categories")
 
     # The last digits of a sum depend on the order of its rows, and must not reach the profiles.
-    scores = (
-        F.try_divide(F.col("means")[name] - float(f"{centre:.12g}"), F.lit(float(f"{spread:.10g}")))
-        for name, centre, spread in scales
-    )
-    profile = F.array(*(F.coalesce(score, F.lit(0.0)) for score in scores)).cast("array<double>")
-    profiles = states.select("state", "n_categories", profile.alias("profile"))
-    return profiles, [scale.category for scale in scales]
+    centres = F.lit(np.array([float(f"{centre:.12g}") for _, centre, _ in scales]))
+    spreads = F.lit(np.array([float(f"{spread:.10g}") for _, _, spread in scales]))
+    categories = F.lit([scale.category for scale in scales]).cast("array<string>")
+
+    def score(category: Column, index: Column) -> Column:
+        deviation = F.col("means")[category] - centres[index]
+        return F.coalesce(F.try_divide(deviation, spreads[index]), F.lit(0.0))
+
+    profile = F.transform(categories, score).alias("profile")
+    return states.select("state", "n_categories", profile), categories
 
 
 def cluster_states(
@@ -59,12 +63,14 @@ def cluster_states(
     profiles, categories = _profiles(means, min_categories)
     members = with_cluster(profiles, "cluster_no", "profile", k)
 
-    centre = F.array(*(F.avg(F.col("profile")[index]) for index in range(len(categories))))
-    mean_profile = F.map_from_arrays(
-        F.lit(categories).cast("array<string>"), centre.cast("array<double>")
-    )
-    summary = members.groupBy("cluster_no").agg(
-        F.count("*").alias("n_states"), mean_profile.alias("mean_profile")
+    scores = F.explode(F.map_from_arrays(categories, "profile")).alias("category", "score")
+    mean_profile = F.map_from_entries(F.array_sort(F.collect_list(F.struct("category", "score"))))
+    summary = (
+        members.select("cluster_no", scores)
+        .groupBy("cluster_no", "category")
+        .agg(F.count("*").alias("n_states"), F.avg("score").alias("score"))
+        .groupBy("cluster_no")
+        .agg(F.max("n_states").alias("n_states"), mean_profile.alias("mean_profile"))
     )
     clusters = publish(summary, "state_clusters", output_dir)
     distance = F.sqrt(squared_distance(F.col("profile"), F.map_values("mean_profile")))
