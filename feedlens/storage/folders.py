@@ -111,3 +111,13 @@ def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
     if path:
         return Folder(spark, path)
     return Folder(spark, shared_folder(spark)) / f"output-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder under ``spark.checkpoint.dir`` that is removed when the block ends."""
+    folder = output_folder(spark)
+    try:
+        yield folder
+    finally:
+        folder._files.delete(folder._handle, True)
