@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from math import ceil
 
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 
 def lowered(text: str | None) -> str:
     return (text or "").encode().lower().decode()
@@ -19,7 +21,7 @@ def windows(sequence: list, width: int) -> list[tuple]:
 
 
 def rule_statistics(text: str | None) -> tuple[int, ...]:
-    """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words."""
+    """The values of ``STATISTICS``."""
     found = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]
     triples = windows(found, 3)
