@@ -32,11 +32,14 @@ def build_session(
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[SparkSession]:
     """Apply SQL settings to the session for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield spark
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
