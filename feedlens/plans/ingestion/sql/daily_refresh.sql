@@ -15,8 +15,8 @@ SELECT table_name AS feed_name,
        count(a.feed_name) AS total_runs,
        sum(rows_inserted)::BIGINT AS total_rows_inserted,
        sum(rows_failed)::BIGINT AS total_rows_failed,
-       count(if(status = 'SUCCESS', 1, NULL)) AS successful_runs,
-       count(if(status = 'FAILED', 1, NULL)) AS failed_runs,
+       count(*) FILTER (status = 'SUCCESS') AS successful_runs,
+       count(*) FILTER (status = 'FAILED') AS failed_runs,
        round((total_rows_inserted / nullif(sum(rows_fetched), 0) * 100)::DECIMAL(38, 10), 2)::DOUBLE
            AS success_rate_pct
 FROM sizes LEFT JOIN all_runs a ON a.feed_name = table_name

@@ -4,8 +4,8 @@ SELECT feed_name,
        sum(rows_failed)::BIGINT AS total_rows_failed,
        round((total_rows_inserted / nullif(sum(rows_fetched), 0) * 100)::DECIMAL(38, 10), 2)::DOUBLE
            AS success_rate_pct,
-       count(if(status = 'SUCCESS', 1, NULL)) AS successful_runs,
-       count(if(status = 'FAILED', 1, NULL)) AS failed_runs,
+       count(*) FILTER (status = 'SUCCESS') AS successful_runs,
+       count(*) FILTER (status = 'FAILED') AS failed_runs,
        max(completed_at) AS last_run
 FROM load_audit
 GROUP BY feed_name

@@ -1,9 +1,8 @@
 WITH {{age_band_rows}},
 totals AS (SELECT age_group, sum(covid_19_deaths)::BIGINT AS deaths FROM age_band_rows GROUP BY ALL)
 SELECT *,
-       (SELECT sum(o.deaths) FROM totals o
-        WHERE (-o.deaths, o.age_group) <= (-t.deaths, t.age_group))::BIGINT AS running_total,
-       round((100 * deaths / (SELECT nullif(sum(deaths), 0) FROM totals))
-             ::DECIMAL(38, 10), 2)::DOUBLE AS pct_share
-FROM totals t
-ORDER BY -deaths, age_group
+       (sum(deaths) OVER (ORDER BY deaths DESC, age_group))::BIGINT AS running_total,
+       round((100 * deaths / nullif(sum(deaths) OVER (), 0))::DECIMAL(38, 10), 2)::DOUBLE
+           AS pct_share
+FROM totals
+ORDER BY deaths DESC, age_group

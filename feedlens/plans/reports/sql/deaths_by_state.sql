@@ -1,13 +1,13 @@
 WITH totals AS (
     SELECT state, sum(covid_19_deaths)::BIGINT AS total_deaths
     FROM raw_covid_deaths
+    WHERE covid_19_deaths IS NOT NULL
+      AND state NOT IN ('United States', 'Puerto Rico', 'New York City')
     GROUP BY state
-    HAVING total_deaths IS NOT NULL
-       AND state NOT IN ('United States', 'Puerto Rico', 'New York City')
 )
 SELECT *,
-       1 + (SELECT count(*) FROM totals o WHERE o.total_deaths > t.total_deaths) AS death_rank,
-       round((100 * total_deaths / (SELECT nullif(sum(total_deaths), 0) FROM totals))
-             ::DECIMAL(38, 10), 2)::DOUBLE AS pct_of_total
-FROM totals t
+       rank() OVER (ORDER BY total_deaths DESC) AS death_rank,
+       round((100 * total_deaths / nullif(sum(total_deaths) OVER (), 0))::DECIMAL(38, 10), 2)::DOUBLE
+           AS pct_of_total
+FROM totals
 ORDER BY death_rank, state

@@ -1,6 +1,6 @@
-WITH {{numbered_weeks}}
-SELECT w.end_week, w.weekly_deaths, f.weekly_deaths AS next_week,
-       f.weekly_deaths - w.weekly_deaths AS next_week_change
-FROM numbered_weeks w
-LEFT JOIN numbered_weeks f ON f.n = w.n + 1
-ORDER BY w.n
+WITH {{weekly_totals}}
+SELECT *,
+       lead(weekly_deaths) OVER (ORDER BY end_week) AS next_week,
+       next_week - weekly_deaths AS next_week_change
+FROM weekly_totals
+ORDER BY end_week

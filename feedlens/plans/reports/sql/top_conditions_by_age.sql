@@ -5,9 +5,7 @@ totals AS (
     WHERE condition IS NOT NULL
     GROUP BY ALL
 )
-SELECT t.*, 1 + count(o.condition) AS rnk
-FROM totals t
-LEFT JOIN totals o ON o.age_group = t.age_group AND o.deaths > t.deaths
-GROUP BY ALL
-HAVING count(o.condition) < 3
-ORDER BY t.age_group, rnk, t.condition
+SELECT *, rank() OVER (PARTITION BY age_group ORDER BY deaths DESC) AS rnk
+FROM totals
+QUALIFY rnk <= 3
+ORDER BY age_group, rnk, condition

@@ -1,9 +1,8 @@
-WITH {{numbered_weeks}}
-SELECT w.end_week, w.weekly_deaths,
-       (SELECT round(avg(o.weekly_deaths)) FROM numbered_weeks o
-        WHERE w.n - o.n BETWEEN 0 AND 3)::BIGINT AS moving_avg_4wk,
-       p.weekly_deaths AS prev_week,
-       w.weekly_deaths - p.weekly_deaths AS week_over_week_change
-FROM numbered_weeks w
-LEFT JOIN numbered_weeks p ON p.n = w.n - 1
-ORDER BY w.n
+WITH {{weekly_totals}}
+SELECT *,
+       round(avg(weekly_deaths) OVER (series ROWS 3 PRECEDING))::BIGINT AS moving_avg_4wk,
+       lag(weekly_deaths) OVER series AS prev_week,
+       weekly_deaths - prev_week AS week_over_week_change
+FROM weekly_totals
+WINDOW series AS (ORDER BY end_week)
+ORDER BY end_week
