@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.checkpoints import cut_lineage
-from feedlens.operators.joins import lookup
 
 _BANDS_PER_E_FOLD = 1024
+_WORKING_COLUMNS = ("_band", "_value", "_total", "_is_row")
 
 
 def magnitude_band(number: Column) -> Column:
@@ -22,42 +22,59 @@ def magnitude_band(number: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
 
 
+def _with_openings(
+    rows: DataFrame, by: Sequence[str], aggregate: Callable[[str], Column]
+) -> DataFrame:
+    """Add to each ``_band`` an opening row, which is not ``_is_row``.
+
+    Its ``_value`` is the aggregate of all earlier bands, and its ``_total`` that of the group.
+    """
+    bands = Window.partitionBy(*by).orderBy("_band")
+    earlier = bands.rowsBetween(Window.unboundedPreceding, -1)
+    every = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    openings = (
+        rows.groupBy(*by, "_band")
+        .agg(aggregate("_value").alias("_value"), F.lit(False).alias("_is_row"))
+        .withColumns(
+            {"_value": aggregate("_value").over(earlier), "_total": aggregate("_value").over(every)}
+        )
+    )
+    return rows.withColumn("_is_row", F.lit(True)).unionByName(openings, allowMissingColumns=True)
+
+
 def with_running(
     df: DataFrame,
     name: str,
     value: Column,
     *,
     order: Sequence[Column | str],
-    band: Column,
+    band: Column | None = None,
     by: Sequence[str] = (),
     aggregate: Callable[[str], Column] = F.sum,
     inclusive: bool = True,
+    total: str | None = None,
 ) -> DataFrame:
     """Add the sum (or ``F.max``, ``F.min``) of ``value`` over all rows of the group so far.
 
-    The row's own value counts if ``inclusive``. ``band`` must never fall along ``order``. It
-    should leave both the rows of a band and the bands of a group few enough for one task.
+    The row's own value counts if ``inclusive``. ``total`` names a column for the whole group's.
+
+    ``band`` must never fall along ``order``. It should leave both the rows of a band and the bands
+    of a group few enough for one task. Without it the bands are Spark's range partitions, which are
+    even whatever the values. Their bounds come from a sample, so a checkpoint fixes them.
     """
-    rows = df.withColumns({"_band": band, "_value": value, "_is_row": F.lit(True)})
-    earlier_bands = (
-        Window.partitionBy(*by).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    openings = (
-        rows.groupBy(*by, "_band")
-        .agg(aggregate("_value").alias("_value"))
-        .withColumns({"_value": aggregate("_value").over(earlier_bands), "_is_row": F.lit(False)})
-    )
+    if band is None:
+        sliced = df.repartitionByRange(*by, *order).withColumn("_band", F.spark_partition_id())
+        df, band = cut_lineage(sliced), F.col("_band")
+    rows = _with_openings(df.withColumns({"_band": band, "_value": value}), by, aggregate)
     so_far = (
         Window.partitionBy(*by, "_band")
         .orderBy("_is_row", *order)
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    return (
-        rows.unionByName(openings, allowMissingColumns=True)
-        .withColumn(name, aggregate("_value").over(so_far))
-        .where("_is_row")
-        .drop("_band", "_value", "_is_row")
-    )
+    added = {name: aggregate("_value").over(so_far)}
+    if total:
+        added[total] = F.first("_total").over(so_far)
+    return rows.withColumns(added).where("_is_row").drop(*_WORKING_COLUMNS)
 
 
 def with_rank(
@@ -65,37 +82,15 @@ def with_rank(
 ) -> DataFrame:
     """Add 1 plus the number of rows in the group with a better ``score``, a non-null number.
 
-    Only the distinct scores are ordered, so a tie of any size costs one row. Ranks are joined back
-    by score, so it must be exact: a sum of doubles can differ from one reading to the next.
-    """
-    scored = df.withColumn("_score", score)
-    band = magnitude_band(F.col("_score"))
-    tally = with_running(
-        scored.groupBy(*by, "_score").agg(F.count("*").alias("_ties")),
-        "_better",
-        F.col("_ties"),
-        order=[F.desc("_score") if descending else F.asc("_score")],
-        band=-band if descending else band,
-        by=by,
-        inclusive=False,
-    )
-    ranks = tally.select(*by, "_score", F.coalesce(F.col("_better") + 1, F.lit(1)).alias(name))
-    return lookup(scored, ranks, [*by, "_score"]).drop("_score")
-
-
-def with_row_number(
-    df: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each group from 1 in any total ``order``.
-
-    The bands are Spark's range partitions, which are even whatever the values. Their bounds
-    come from a sample, so they are fixed by a checkpoint before they are used twice.
+    ``df`` is read twice, so the score must be exact: a sum of doubles can differ between readings.
     """
-    sliced = df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    numbered = with_running(
-        cut_lineage(sliced), name, F.lit(1), order=order, band=F.col("_slice"), by=by
-    )
-    return numbered.drop("_slice")
+    band = -magnitude_band(score) if descending else magnitude_band(score)
+    rows = _with_openings(df.withColumns({"_band": band, "_value": F.lit(1)}), by, F.sum)
+    best_first = score.desc() if descending else score.asc()
+    in_band = Window.partitionBy(*by, "_band").orderBy("_is_row", best_first)
+    in_better_bands = F.coalesce(F.first("_value").over(in_band), F.lit(0))
+    ranked = rows.withColumn(name, in_better_bands + F.rank().over(in_band) - 1)
+    return ranked.where("_is_row").drop(*_WORKING_COLUMNS)
 
 
 def with_rising_ids(df: DataFrame, order: Sequence[str], after: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.arithmetic import rounded_percent
 from feedlens.operators.joins import lookup
-from feedlens.operators.ordering import with_row_number
+from feedlens.operators.ordering import with_running
 
 
 def with_share(df: DataFrame, name: str, measure: str, places: int = 2) -> DataFrame:
@@ -34,10 +34,10 @@ def percentile_bands(
     These are SQL's NTILE and PERCENT_RANK, without a task that holds a whole group. Tied rows
     share a percentile, and fall into tiles in the order of ``item``.
     """
-    placed = with_row_number(df, "_place", [measure, F.asc_nulls_last(item)], by)
+    order = [measure, F.asc_nulls_last(item)]
+    placed = with_running(df, "_place", F.lit(1), order=order, by=by, total="_size")
     ties = placed.groupBy(*by, measure).agg((F.min("_place") - 1).alias("_lower"))
-    sizes = placed.groupBy(*by).agg(F.max("_place").alias("_size"))
-    placed = lookup(lookup(placed, ties, [*by, measure]), sizes, by)
+    placed = lookup(placed, ties, [*by, measure])
 
     # The first `spare` tiles hold one row more than the others.
     before, size = F.col("_place") - 1, F.col("_size")
