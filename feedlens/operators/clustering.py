@@ -1,7 +1,9 @@
-"""K-means that gives the same clusters however its input is partitioned.
+"""K-means on sparse points that gives the same clusters however its input is partitioned.
 
-MLlib's seeding depends on the partitioning and it tries one start per fit. Here the starts come
-from a sample chosen by hash, and each pass over the points advances all of them together.
+MLlib's seeding depends on the partitioning and it tries one start per fit. Here many starts are
+seeded by k-means++ from all points, with draws that follow from each point's hash, and every pass
+over the points advances all starts together. Sums are taken in fixed point, so that they do not
+depend on the order of the rows.
 """
 
 from collections.abc import Iterator
@@ -11,90 +13,116 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SAMPLE_POINTS = 1000
-_OUTLYING_POINTS = 20
-_SEEDINGS = 40
-_STARTS = 5
-_MAX_PASSES = 50
-_MIN_GAIN = 1e-3
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
-
-
-def _tally(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre: its number of points, their squared distances to it, and their sum."""
-    distances = _squared_distances(points, centres)
-    membership = np.eye(len(centres))[distances.argmin(axis=1)]
-    return membership.T @ np.column_stack([np.ones(len(points)), distances.min(axis=1), points])
-
-
-def _recentre(centres: np.ndarray, tally: np.ndarray) -> np.ndarray:
-    sizes = tally[..., :1]
-    return np.where(sizes > 0, tally[..., 2:] / np.maximum(sizes, 1), centres)
-
-
-def _starts(sample: np.ndarray, k: int) -> np.ndarray:
-    """The most promising of many k-means++ seedings, each settled on the sample."""
-    random = np.random.default_rng(0)
-    by_cost = {}
-    for _ in range(_SEEDINGS):
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < k:
-            gaps = _squared_distances(sample, centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(_MAX_PASSES):
-            tally = _tally(sample, centres)
-            centres, previous = _recentre(centres, tally), centres
-            if np.array_equal(centres, previous):
-                break
-        by_cost[not tally[:, 0].all(), round(tally[:, 1].sum(), 6)] = centres
-    return np.stack([by_cost[cost] for cost in sorted(by_cost)[:_STARTS]])
-
-
-def _tally_all(points: DataFrame, starts: np.ndarray) -> np.ndarray:
-    """:func:`_tally` of every start over all points, in one pass."""
-
-    def tally_partition(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            matrix = block[0].flatten().to_numpy().reshape(-1, starts.shape[2])
-            totals = np.stack([_tally(matrix, centres) for centres in starts]).ravel()
-            yield pa.record_batch({"slot": np.arange(totals.size), "total": totals})
-
-    slots = points.mapInArrow(tally_partition, "slot bigint, total double")
-    totals = sorted(slots.groupBy("slot").sum("total").collect())
-    return np.array([total for _, total in totals]).reshape(*starts.shape[:2], -1)
-
-
-def squared_distance(point: Column, other: Column) -> Column:
-    """The squared Euclidean distance between two arrays of doubles."""
-    squares = F.zip_with(point, other, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+STARTS = 32
 
+# A start has converged when a pass lowers its cost by less than this share.
+_MIN_GAIN = 1e-3
 
-def with_cluster(df: DataFrame, name: str, vector: str, k: int) -> DataFrame:
-    """Add each row's cluster from 0 to k - 1. ``df`` is read once per pass, so cut its lineage."""
-    points = df.select(vector)
-    distinct = points.distinct()
-    size = F.greatest(F.array_max(vector), -F.array_min(vector))
-    # A far outlier can deserve a cluster of its own, and a plain sample would miss it.
-    typical = distinct.orderBy(F.xxhash64(vector)).limit(_SAMPLE_POINTS)
-    outlying = distinct.orderBy(size.desc(), vector).limit(_OUTLYING_POINTS)
-    sample = sorted({tuple(row[0]) for row in typical.union(outlying).collect()})
-    if not sample:
+# Coordinates are summed in multiples of 2^-30, so their sizes must add up to less than 2^33.
+_FIXED_POINT = 2.0**30
+
+
+class _Points:
+    """A batch of points, each a list of its dimensions and their values."""
+
+    def __init__(self, points: pa.ListArray):
+        self.size = len(points)
+        self.rows = np.repeat(np.arange(self.size), points.value_lengths().to_numpy())
+        self.dimensions, self.values = (field.to_numpy() for field in points.flatten().flatten())
+
+    def squared_distances(self, centres: np.ndarray) -> np.ndarray:
+        """One row per centre, and one column per point."""
+        own = (self.values * (self.values - 2 * centre[self.dimensions]) for centre in centres)
+        sums = np.stack([np.bincount(self.rows, terms, self.size) for terms in own])
+        return np.maximum(sums + (centres**2).sum(axis=1, keepdims=True), 0)
+
+
+def _next_seeds(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each start one more centre, drawn by its squared distance from those that it has.
+
+    Every point waits a random time that is inversely proportional to that, and the first wins.
+    """
+    step = centres.shape[1]
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block, speeds = _Points(batch["point"]), np.ones((STARTS, len(batch)))
+            if step:
+                speeds = np.stack([block.squared_distances(own).min(axis=0) for own in centres])
+            speeds /= batch["waits"].flatten().to_numpy().reshape(-1, STARTS).T
+            winners = batch["point"].take(speeds.argmax(axis=1))
+            fastest = [np.arange(STARTS), speeds.max(axis=1), winners]
+            yield pa.record_batch(fastest, ["start", "speed", "point"])
+
+    def wait(start: Column) -> Column:
+        return -F.log((F.pmod(F.xxhash64("hash", start, F.lit(step)), F.lit(2**50)) + 0.5) / 2**50)
+
+    waits = F.transform(F.sequence(F.lit(1), F.lit(STARTS)), wait)
+    columns = f"start bigint, speed double, point {points.schema['point'].dataType.simpleString()}"
+    winners = points.withColumn("waits", waits).mapInArrow(race, columns).groupBy("start")
+    seeds = np.zeros((STARTS, 1, centres.shape[2]))
+    for start, point in winners.agg(F.max(F.struct("speed", "point"))["point"]).collect():
+        for dimension, value in point:
+            seeds[start, 0, dimension] = value
+    return np.concatenate([centres, seeds], axis=1)
+
+
+def _tally(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number and the sum of the points nearest to each centre of each start, in one pass."""
+    shape = (*centres.shape[:2], centres.shape[2] + 1)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape, np.int64)
+        for batch in batches:
+            block = _Points(batch["point"])
+            fixed = np.rint(block.values * _FIXED_POINT).astype(np.int64)
+            for own, own_totals in zip(centres, totals):
+                nearest = block.squared_distances(own).argmin(axis=0)
+                own_totals[:, -1] += np.bincount(nearest, minlength=len(own))
+                slots = nearest[block.rows] * shape[2] + block.dimensions
+                np.add.at(own_totals.ravel(), slots, fixed)
+        slots = np.flatnonzero(totals)
+        yield pa.record_batch({"slot": slots, "total": totals.ravel()[slots]})
+
+    slots = points.mapInArrow(add_up, "slot bigint, total bigint").groupBy("slot").sum("total")
+    totals = np.zeros(shape, np.int64)
+    totals.put(*(column.to_numpy() for column in slots.toArrow().columns))
+    return totals[..., -1:], totals[..., :-1] / _FIXED_POINT
+
+
+def _fit(points: DataFrame, k: int, n_dimensions: int, total_squares: float) -> np.ndarray:
+    """The centres of the best grouping met before all starts converge. Using all k comes first."""
+    centres = np.zeros((STARTS, 0, n_dimensions))
+    for _ in range(k):
+        centres = _next_seeds(points, centres)
+    previous, found = np.full(STARTS, np.inf), []
+    while len(centres):
+        sizes, sums = _tally(points, centres)
+        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
+        costs = total_squares - (sums * means).sum(axis=(1, 2))
+        found += zip((sizes == 0).sum(axis=(1, 2)), costs, centres)
+        found = [min(found, key=lambda grouping: grouping[:2])]
+        improving = np.abs(costs) < previous * (1 - _MIN_GAIN)
+        centres, previous = means[improving], costs[improving]
+    return found[0][2]
+
+
+def with_cluster(df: DataFrame, name: str, point: str, k: int) -> DataFrame:
+    """Add each row's cluster from 0 to k - 1. ``df`` is read once per pass, so cut its lineage.
+
+    ``point`` is a sorted array of structs: a ``dimension`` from 0, and its ``value`` if not 0.
+    """
+    squares = F.aggregate(f"{point}.value", F.lit(0.0), lambda total, value: total + value * value)
+    last_dimension, total_squares = df.agg(
+        F.max(F.array_max(f"{point}.dimension")), F.sum(squares.cast("decimal(28,9)"))
+    ).first()
+    if last_dimension is None:
         return df.withColumn(name, F.lit(0))
+    points = df.select(F.col(point).alias("point"), F.xxhash64("*").alias("hash"))
+    centres = _fit(points, k, last_dimension + 1, float(total_squares))
+
+    @F.arrow_udf("int")
+    def nearest(batch: pa.Array) -> pa.Array:
+        return pa.array(_Points(batch).squared_distances(centres).argmin(axis=0), pa.int32())
 
-    starts, cost = _starts(np.array(sample), min(k, len(sample))), np.inf
-    for _ in range(_MAX_PASSES):
-        tally = _tally_all(points, starts)
-        costs = tally[..., 1].sum(axis=1).astype(np.float32)
-        best = np.lexsort([costs, ~tally[..., 0].all(axis=1)])[0]
-        centres, previous_cost, cost = starts[best], cost, costs[best]
-        starts = _recentre(starts, tally)
-        if np.allclose(starts[best], centres) or cost >= previous_cost * (1 - _MIN_GAIN):
-            break
-
-    distances = F.array(*(squared_distance(F.col(vector), F.lit(centre)) for centre in centres))
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return df.withColumn(name, nearest.cast("int"))
+    return df.withColumn(name, nearest(point))

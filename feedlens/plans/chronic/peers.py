@@ -1,50 +1,52 @@
 """Group states with similar chronic-disease profiles."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import CHRONIC
-from feedlens.operators.clustering import squared_distance, with_cluster
+from feedlens.operators.clustering import with_cluster
+from feedlens.operators.ordering import with_running
 from feedlens.plans.chronic.prevalence import state_category_means
 from feedlens.sources.tables import read_table
 from feedlens.storage.tables import publish
 
-# A profile has one number per category. Far more than the feed's handful means broken labels.
-MAX_CATEGORIES = 2000
 
+def _steady(statistic: Column) -> Column:
+    """Twelve digits. The last ones of a sum depend on the order of its rows."""
+    return F.format_string("%.11e", statistic).cast("double")
 
-def _profiles(means: DataFrame, min_categories: int) -> tuple[DataFrame, Column]:
-    """Each state's standardised category means as a ``profile``, and the categories in order."""
-    states = cut_lineage(
-        means.groupBy("state")
-        .agg(
-            F.count("*").alias("n_categories"),
-            F.map_from_entries(F.collect_list(F.struct("category", "mean"))).alias("means"),
-        )
-        .where(F.col("n_categories") >= min_categories)
+
+def _scores(means: DataFrame) -> DataFrame:
+    """Each mean as a standard score ``value`` within its category, numbered as ``dimension``."""
+    ranges = means.groupBy("category").agg(F.min("mean").alias("least"))
+    numbered = with_running(ranges, "number", F.lit(1), order=["category"])
+    # Measured from its least mean, a constant category is exactly 0 everywhere, and so its spread.
+    excess = F.col("mean") - F.col("least")
+    excesses = cut_lineage(means.join(numbered, "category").withColumn("mean", excess))
+    scales = excesses.groupBy("number").agg(
+        _steady(F.avg("mean")).alias("centre"), _steady(F.stddev_pop("mean")).alias("spread")
     )
-    scales = sorted(
-        states.select(F.explode("means").alias("category", "mean"))
-        .groupBy("category")
-        .agg(F.avg("mean"), F.stddev_pop("mean"))
-        .take(MAX_CATEGORIES + 1)
+    return excesses.join(scales, "number").selectExpr(
+        "state",
+        "category",
+        "number - 1 AS dimension",
+        "coalesce(try_divide(mean - centre, spread), 0) AS value",
     )
-    if len(scales) > MAX_CATEGORIES:
-        raise ValueError(f"States cannot be profiled over more than {MAX_CATEGORIES} categories")
-
-    # The last digits of a sum depend on the order of its rows, and must not reach the profiles.
-    centres = F.lit(np.array([float(f"{centre:.12g}") for _, centre, _ in scales]))
-    spreads = F.lit(np.array([float(f"{spread:.10g}") for _, _, spread in scales]))
-    categories = F.lit([scale.category for scale in scales]).cast("array<string>")
 
-    def score(category: Column, index: Column) -> Column:
-        deviation = F.col("means")[category] - centres[index]
-        return F.coalesce(F.try_divide(deviation, spreads[index]), F.lit(0.0))
 
-    profile = F.transform(categories, score).alias("profile")
-    return states.select("state", "n_categories", profile), categories
+def _summary(members: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each cluster's size and mean profile. A category that none of its states has is left out."""
+    sizes = members.groupBy("cluster_no").agg(F.count("*").alias("n_states"))
+    mean = F.struct("category", F.col("total") / F.col("n_states"))
+    return (
+        scores.join(members.select("state", "cluster_no"), "state")
+        .groupBy("cluster_no", "category")
+        .agg(F.sum("value").alias("total"))
+        .join(sizes, "cluster_no")
+        .groupBy("cluster_no", "n_states")
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(mean))).alias("mean_profile"))
+    )
 
 
 def cluster_states(
@@ -60,20 +62,22 @@ def cluster_states(
     profile are published as ``state_clusters``.
     """
     means = state_category_means(read_table(spark, data_dir, CHRONIC.table))
-    profiles, categories = _profiles(means, min_categories)
-    members = with_cluster(profiles, "cluster_no", "profile", k)
-
-    scores = F.explode(F.map_from_arrays(categories, "profile")).alias("category", "score")
-    mean_profile = F.map_from_entries(F.array_sort(F.collect_list(F.struct("category", "score"))))
-    summary = (
-        members.select("cluster_no", scores)
-        .groupBy("cluster_no", "category")
-        .agg(F.count("*").alias("n_states"), F.avg("score").alias("score"))
-        .groupBy("cluster_no")
-        .agg(F.max("n_states").alias("n_states"), mean_profile.alias("mean_profile"))
+    counted = means.withColumn("n_categories", F.count("*").over(Window.partitionBy("state")))
+    eligible = cut_lineage(counted.where(F.col("n_categories") >= min_categories))
+    scores = cut_lineage(_scores(eligible))
+    profiles = scores.groupBy("state").agg(
+        F.sort_array(F.collect_list(F.struct("dimension", "value"))).alias("point"),
+        F.sort_array(F.collect_list(F.struct("category", "value"))).alias("profile"),
     )
-    clusters = publish(summary, "state_clusters", output_dir)
-    distance = F.sqrt(squared_distance(F.col("profile"), F.map_values("mean_profile")))
-    return members.join(clusters, "cluster_no", "left").select(
-        "state", "n_categories", "cluster_no", distance.alias("distance")
+    members = cut_lineage(with_cluster(cut_lineage(profiles), "cluster_no", "point", k))
+    clusters = publish(_summary(members, scores), "state_clusters", output_dir)
+
+    def squared_gap(category: Column, own: Column, mean: Column) -> Column:
+        return F.pow(F.coalesce(own, F.lit(0.0)) - mean, 2)
+
+    gaps = F.map_zip_with(F.map_from_entries("profile"), "mean_profile", squared_gap)
+    distance = F.sqrt(F.aggregate(F.map_values(gaps), F.lit(0.0), lambda total, gap: total + gap))
+    n_categories = F.size("profile").cast("bigint").alias("n_categories")
+    return members.join(clusters, "cluster_no").select(
+        "state", n_categories, "cluster_no", distance.alias("distance")
     )

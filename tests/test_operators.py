@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedlens.operators import clustering
+from feedlens.operators import clustering, ordering
 from feedlens.operators.components import connected_components
 from feedlens.operators.correlation import pairwise_correlation
 from feedlens.operators.ordering import with_rank, with_rising_ids, with_running
@@ -61,6 +61,18 @@ def test_running_values_carry_across_bands(many_tasks, aggregate, combine):
     assert_rows(running, list(zip(range(100), values, accumulate(values, combine))))
 
 
+def test_sparse_keys_fall_into_a_few_even_bands(many_tasks, monkeypatch):
+    def with_openings(rows, *arguments, with_openings=ordering._with_openings):
+        sizes.extend(size for _, size in rows.groupBy("_band").count().collect())
+        return with_openings(rows, *arguments)
+
+    sizes, table = [], many_tasks.range(0, 4000 << 20, 1 << 20)
+    monkeypatch.setattr(ordering, "_with_openings", with_openings)
+    numbered = with_running(table, "nth", F.lit(1), order=["id"], total="of")
+    assert_rows(numbered, [(n << 20, n + 1, 4000) for n in range(4000)])
+    assert len(sizes) == 8 and max(sizes) < 1000
+
+
 def test_percentile_bands_equal_the_window_functions(many_tasks):
     random = Random(2)
     rows = [
@@ -115,12 +127,12 @@ def test_correlations_merge_across_blocks(many_tasks):
     assert_rows(pairwise_correlation(table, "subject", "variable", "value"), expected)
 
 
-def test_clusters_are_found_among_more_points_than_are_sampled(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "_SAMPLE_POINTS", 30)
+def test_a_lone_outlier_gets_its_own_cluster(spark):
     random = Random(6)
     centres = [(0, 0), (20, 0), (0, 20)]
-    rows = [(n % 3, [random.gauss(x, 1) for x in centres[n % 3]]) for n in range(900)]
-    table = literal_table(spark, [*rows, (3, [900.0, 900.0])], "truth int, point array<double>")
+    rows = [(n % 3, [random.gauss(x, 1) for x in centres[n % 3]]) for n in range(3000)]
+    rows = [(truth, list(enumerate(point))) for truth, point in [*rows, (3, [900.0, 900.0])]]
+    table = literal_table(spark, rows, "truth int, point array<struct<dimension:int,value:double>>")
     pairs = set(tuples(clustering.with_cluster(table, "found", "point", 4).drop("point")))
     assert len(pairs) == 4 and {found for _, found in pairs} == {0, 1, 2, 3}
 
