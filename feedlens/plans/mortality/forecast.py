@@ -18,6 +18,7 @@ from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS
 from feedlens.functions.arithmetic import clamp
 from feedlens.functions.predicates import present
+from feedlens.operators.joins import lookup
 from feedlens.operators.trends import in_time_order, trailing
 from feedlens.plans.evaluation import report_errors
 from feedlens.plans.mortality.cells import all_ages_counts
@@ -29,17 +30,16 @@ _OWN_FEATURES = [*(f"gap_{span}" for span in _SPANS), "gap_all"]
 _FEATURES = [f"{scope}{name}" for scope in ("", "state_", "overall_") for name in _OWN_FEATURES]
 _RIDGE_PENALTY = 1e-3
 _MAX_LOG_CHANGE = 5.0
-_FUTURE = date.max
 
 
 def _week_after(by: Sequence[str]) -> Column:
-    return F.coalesce(F.lead("end_week").over(in_time_order("end_week", by)), F.lit(_FUTURE))
+    return F.lead("end_week").over(in_time_order("end_week", by))
 
 
 def _origins(rows: DataFrame) -> DataFrame:
     """Each count with the one that came next, and what was known before that one's week.
 
-    The last count of a series has no ``next_deaths``, and its ``next_week`` is ``_FUTURE``.
+    The last count of a series has no ``next_deaths`` and no ``next_week``.
     """
     weeks, level = in_time_order("end_week", SERIES), F.log1p("deaths")
     frames = [trailing(span, "end_week", SERIES) for span in _SPANS]
@@ -61,8 +61,8 @@ def _origins(rows: DataFrame) -> DataFrame:
         weekly = own.groupBy(*by, "end_week").agg(*averages)
         return weekly.withColumn("next_week", _week_after(by)).drop("end_week")
 
-    in_state = own.join(means("state", "state"), ["state", "next_week"])
-    return cut_lineage(in_state.join(means("overall"), "next_week"))
+    in_state = lookup(own, means("state", "state"), ["state", "next_week"])
+    return cut_lineage(lookup(in_state, means("overall"), ["next_week"]))
 
 
 def _fit(training: DataFrame) -> Column:

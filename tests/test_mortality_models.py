@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
 from random import Random
 from statistics import mean
@@ -204,3 +204,10 @@ def test_estimates_are_near_the_withheld_truth(spark, tables):
     estimates = estimate_suppressed_deaths(spark, tables(raw_covid_deaths=rows)).collect()
     pairs = [(row.estimate, truth[row.end_week, row.age_group]) for row in estimates]
     assert mean(abs(guess - n) for guess, n in pairs) < 0.5 * mean(abs(5 - n) for _, n in pairs)
+
+
+def test_the_last_possible_week_repeats_no_key(spark, tables):
+    rows = [death(5 + number % 3, number) for number in range(1, 9)] + [death(4, end_week=date.max)]
+    data = tables(raw_covid_deaths=rows)
+    assert tuples(forecast_weekly_deaths(spark, data).select("end_week")) == [(date.max,)]
+    assert tuples(forecast_next_week(spark, data).select("prev_week")) == [(date.max,)]
