@@ -14,7 +14,10 @@ from feedlens.sources.tables import read_table
 # A curve is (log plateau, log growth rate, midpoint). These bounds keep all of it finite.
 _LOWEST = np.array([-30.0, -25.0, -1e9])
 _HIGHEST = np.array([60.0, 3.5, 1e9])
-_MAX_STEPS = 100
+
+# A fit has converged when a step gains less than this share of its error, or than the floor.
+_MIN_GAIN = 1e-6
+_GAIN_FLOOR = 1e-18
 
 
 def _rise(t: np.ndarray, log_rate: np.ndarray, midpoint: np.ndarray) -> np.ndarray:
@@ -60,7 +63,7 @@ def _refine(t: np.ndarray, y: np.ndarray, curve: np.ndarray) -> tuple[float, np.
         return ((y - fitted) ** 2).sum(), gradients @ gradients.T, gradients @ (y - fitted)
 
     (error, curvature, pull), damping = evaluate(curve), 1e-3
-    for _ in range(_MAX_STEPS):
+    while True:
         step = np.linalg.solve(curvature + np.diag(damping * curvature.diagonal() + 1e-30), pull)
         candidate = np.clip(curve + step, _LOWEST, _HIGHEST)
         outcome = evaluate(candidate)
@@ -68,9 +71,8 @@ def _refine(t: np.ndarray, y: np.ndarray, curve: np.ndarray) -> tuple[float, np.
         if gain > 0:
             curve, (error, curvature, pull) = candidate, outcome
         damping = max(damping / 5, 1e-9) if gain > 0 else damping * 5
-        if 0 <= gain <= 1e-6 * error or damping > 1e9:
-            break
-    return error, curve
+        if 0 <= gain <= _MIN_GAIN * error + _GAIN_FLOOR or damping > 1e9:
+            return error, curve
 
 
 def fit_logistic(t: np.ndarray, counts: np.ndarray) -> tuple[float, float, float, float]:
