@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -16,12 +17,13 @@ from feedlens.llm.words import among
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 
-_CACHE_BYTES = 2**26
-_ENTRY_OVERHEAD_BYTES = 130
+_CACHED_IDS = 2**21
 _PIECES_PER_CALL = 256
 
 # First bytes of UTF-8 characters none of which is white space.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xC3, 0xF5)} - {0xE1, 0xE2, 0xE3}
+_LETTERS = string.ascii_letters.encode()
+_CLOSING_MARKS = b".,:;!?)"
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,8 @@ class Vocabulary:
 def _word_openers(settings: dict) -> set[int]:
     """The bytes that, after a space or line feed, let a text be cut before that white space.
 
-    A plain byte-level tokenizer never merges across such a place. For others there are none.
+    A plain byte-level tokenizer never merges across such a place, nor between a letter and a
+    closing mark. For any other tokenizer there are none, and texts are encoded whole.
     """
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     plain = (
@@ -52,13 +55,14 @@ def _word_openers(settings: dict) -> set[int]:
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or settings["normalizer"])
         and not settings["model"].get("dropout")
-        and not any(t["lstrip"] or t["rstrip"] or {" ", "\n"} & set(t["content"]) for t in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(set(token["content"].encode()) & {*b" \n", *_CLOSING_MARKS} for token in added)
     )
     return _VISIBLE - {token["content"].encode()[0] for token in added} if plain else set()
 
 
 class Encoder:
-    """Gives the ids that the library gives for whole texts, but encodes each word only once."""
+    """Gives the ids that the library gives for whole texts, and remembers those of each word."""
 
     def __init__(self, vocabulary: Vocabulary):
         # Spark runs one task per core already.
@@ -73,8 +77,8 @@ class Encoder:
         for number, token in self.tokenizer.get_added_tokens_decoder().items():
             sizes[number] = len(token.content.encode())
         self.token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
-        self.cache: dict[bytes, bytes] = {}
-        self.cached_bytes = 0
+        self.known = pa.array([], pa.binary())
+        self.known_ids, self.known_bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, each with the end id, and their bounds. Null is empty."""
@@ -87,38 +91,45 @@ class Encoder:
         ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
+    def _opens_word(self, data: bytes) -> np.ndarray:
+        padded = data + b"  "
+        return among(padded, b" \n")[:-1] & among(padded, self.openers)[1:]
+
     def _by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = from_binary(texts, np.uint8)
-        data = content.tobytes() + b"  "
-        is_cut = among(data, b" \n")[:-1] & among(data, self.openers)[1:]
+        data = content.tobytes()
+        is_cut = self._opens_word(data)
+        is_cut[1:-1] |= among(data, _LETTERS)[:-1] & among(data, _CLOSING_MARKS)[1:]
         is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = to_binary(content, cuts).dictionary_encode()
 
-        ids, bounds = from_binary(self._look_up(pieces.dictionary.to_pylist()), np.uint32)
-        numbers = pieces.indices.to_numpy()
-        counts = np.diff(bounds)[numbers]
+        numbers = self._numbers(to_binary(content, cuts))
+        counts = np.diff(self.known_bounds)[numbers]
         by_text = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
-        return ids[ranges(bounds[numbers], counts)], by_text
-
-    def _look_up(self, pieces: list[bytes]) -> pa.BinaryArray:
-        if self.cached_bytes > _CACHE_BYTES:
-            self.cache, self.cached_bytes = {}, 0
-        if new := [piece for piece in pieces if piece not in self.cache]:
-            self._learn(new)
-        return pa.array([self.cache[piece] for piece in pieces], pa.binary())
-
-    def _learn(self, pieces: list[bytes]) -> None:
+        return self.known_ids[ranges(self.known_bounds[numbers], counts)], by_text
+
+    def _numbers(self, pieces: pa.BinaryArray) -> np.ndarray:
+        """The place of each piece among the ``known`` ones, to which new ones are added."""
+        if len(self.known_ids) > _CACHED_IDS:
+            # Common pieces were met early, so it is the later ones that are forgotten.
+            kept = np.searchsorted(self.known_bounds, _CACHED_IDS // 2, "right") - 1
+            self.known, self.known_bounds = self.known[:kept], self.known_bounds[: kept + 1]
+            self.known_ids = self.known_ids[: self.known_bounds[-1]]
+        n_known = len(self.known)
+        numbered = pa.concat_arrays([self.known, pieces]).dictionary_encode()
+        self.known = numbered.dictionary
+        ids, bounds = self._strung(self.known[n_known:])
+        self.known_bounds = np.append(self.known_bounds, bounds[1:] + len(self.known_ids))
+        self.known_ids = np.append(self.known_ids, ids)
+        return numbered.indices.to_numpy()[n_known:]
+
+    def _strung(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """Encode pieces strung together, which is much faster, and part the ids by byte count."""
-        starts = [
-            number
-            for number, piece in enumerate(pieces)
-            if number % _PIECES_PER_CALL == 0
-            or not (len(piece) > 1 and piece[0] in b" \n" and piece[1] in self.openers)
-        ]
-        strung = [b"".join(pieces[a:b]).decode() for a, b in pairwise([*starts, len(pieces)])]
-        ids, piece_bounds = self._whole(strung)[0], bounds_of(list(map(len, pieces)))
-        bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), piece_bounds)
-        self.cache.update(zip(pieces, to_binary(ids, bounds).to_pylist()))
-        self.cached_bytes += piece_bounds[-1] + ids.nbytes + _ENTRY_OVERHEAD_BYTES * len(pieces)
+        content, bounds = from_binary(pieces, np.uint8)
+        data = content.tobytes()
+        starts_string = ~self._opens_word(data)[bounds] | (np.diff(bounds, append=0) == 1)
+        starts_string[::_PIECES_PER_CALL] = True
+        edges = bounds[starts_string].tolist()
+        ids = self._whole([data[start:end].decode() for start, end in pairwise(edges)])[0]
+        return ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)

@@ -42,12 +42,12 @@ def test_ids_are_those_of_the_library_for_whole_texts(name, texts):
     assert found == [library_ids(text, name) for text in texts]
 
 
-def test_a_full_cache_is_emptied(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 1)
+def test_a_full_cache_forgets_its_later_words(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHED_IDS", 2)
     encoder = Encoder(Vocabulary.load())
     for text in ("one two three", "one four"):
         assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(text)
-    assert set(encoder.cache) == {b"one", b" four"}
+    assert encoder.known.to_pylist() == [b"one", b" four"]
 
 
 @pytest.mark.parametrize("n_symbols", [1, 256, 257, 70_000])
