@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feedlens.catalog import jobs
-from feedlens.feeds import FETCH_LIMIT
-from feedlens.functions.calendar import utc_now
 from feedlens.plans.ingestion.fetching import fetch_feeds
 from feedlens.session import build_session
 from feedlens.sources.tables import register_tables
@@ -23,7 +21,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch = commands.add_parser("fetch", help="land one run of all feeds")
     fetch.add_argument("data_dir", help="folder of the landing table")
     fetch.add_argument("--run-id", type=int, help="default: the UTC time as yyyymmddhhmmss")
-    fetch.add_argument("--limit", type=int, default=FETCH_LIMIT, help="records per feed")
+    fetch.add_argument("--limit", type=int, help="records per feed; default: all")
     fetch.set_defaults(command=_fetch)
 
     run = commands.add_parser("run", help="run one job and show its result")
@@ -56,15 +54,15 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _fetch(options: argparse.Namespace) -> None:
-    run_id = int(f"{utc_now():%Y%m%d%H%M%S}") if options.run_id is None else options.run_id
-    fetch_feeds(build_session(), options.data_dir, run_id, options.limit).show(truncate=False)
+    requests = fetch_feeds(build_session(), options.data_dir, options.run_id, options.limit)
+    summary = requests.groupBy("feed_name", "outcome").agg({"*": "count", "n_records": "sum"})
+    summary.orderBy("feed_name", "outcome").show(truncate=False)
 
 
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    parameters = inspect.signature(job).parameters
-    arguments = {"as_of": utc_now()} if "as_of" in parameters else {}
-    if "output_dir" in parameters:
+    arguments = {}
+    if "output_dir" in inspect.signature(job).parameters:
         if not options.output_dir:
             raise SystemExit(f"{options.job} keeps tables, so it needs --output-dir")
         arguments["output_dir"] = options.output_dir

@@ -125,4 +125,4 @@ FEEDS = (DEATHS, CHRONIC, VACCINATION)
 
 # Records that are stored or rolled back together, and records asked for in one request.
 BATCH_SIZE = 1000
-FETCH_LIMIT = 5000
+PAGE_SIZE = 5000

@@ -5,16 +5,17 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The time that jobs assume when given none, so that their results are reproducible.
-# Scheduled runs and the command line pass the clock instead.
-DEFAULT_AS_OF = datetime(2024, 3, 1, 6)
-
 
 def utc_now() -> datetime:
     """The warehouse clock: the present UTC time, without zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def utc_clock() -> Column:
+    """The warehouse clock at the time when a query runs."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_micros(now()) * INTERVAL '0.000001' SECOND")
+
+
 def time_literal(moment: datetime) -> Column:
     """A ``timestamp_ntz`` constant. A time with a zone is converted to UTC."""
     if moment.tzinfo:
@@ -41,3 +42,8 @@ def minute_number(moment: str) -> Column:
     """Whole minutes from the start of 1970 to a zoneless time."""
     day = F.unix_date(F.col(moment).cast("date")).cast("bigint")
     return (day * 24 + F.hour(moment)) * 60 + F.minute(moment)
+
+
+def quarter_number(day: str) -> Column:
+    """The year and quarter of a date as one number that rises with time, such as 20234."""
+    return F.year(day) * 10 + F.quarter(day)

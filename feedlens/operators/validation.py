@@ -5,19 +5,24 @@ It is *violating* if the typed table would refuse one of its values. Otherwise i
 junk in a number field only gives null.
 """
 
+from collections import Counter
 from collections.abc import Iterable
-from functools import cached_property, reduce
+from functools import reduce
 from operator import or_
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import BATCH_SIZE, Feed
+from feedlens.functions.arithmetic import sum_or_zero
 from feedlens.functions.coercion import Conversion, convert, is_missing
 from feedlens.labels import FAILED, NO_DATA, PARTIAL, SUCCESS
 from feedlens.operators.joins import broadcast_if_small
-from feedlens.sources.pages import NOT_ARRAY, page_elements, with_text_values
+from feedlens.schemas import POSITION
+from feedlens.sources.pages import NOT_ARRAY, json_text, page_elements, with_text_values
 
 SOUND, MALFORMED, VIOLATING = "sound", "malformed", "violating"
 
@@ -25,6 +30,8 @@ SOUND, MALFORMED, VIOLATING = "sound", "malformed", "violating"
 NO_DATA_MESSAGE = "No records returned from API"
 NOT_ARRAY_MESSAGE = "The feed answered with JSON that is not an array of records"
 
+_ORIGIN = {*POSITION, "page_id", "source_endpoint", "fetched_at", "not_array", "part", "part_index"}
+
 
 def has_verdict(*verdicts: str) -> Column:
     """True for rows of :func:`validate` with one of these verdicts."""
@@ -49,8 +56,11 @@ def _page_records(pages: DataFrame, feed: Feed) -> DataFrame:
         "run_id",
         "page_id",
         "source_endpoint",
+        "fetched_at",
         "src_pos",
-        "element",
+        F.col("page_id").alias("part"),
+        (F.col("src_pos") - F.col("page_offset")).alias("part_index"),
+        json_text(F.col("element")).alias("_json"),
         (F.col("outcome") == NOT_ARRAY).alias("not_array"),
         values.isNotNull().alias("is_object"),
         *(F.coalesce(*(values[key] for key in keys[name])).alias(name) for name in keys),
@@ -62,7 +72,8 @@ def _table_records(records: DataFrame, feed: Feed) -> DataFrame:
         "*",
         F.lit(None).cast("bigint").alias("page_id"),
         F.lit(feed.endpoint).alias("source_endpoint"),
-        F.struct(*feed.source_keys).alias("element"),
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        F.to_json(F.struct(*feed.source_keys)).alias("_json"),
         F.lit(False).alias("not_array"),
         F.lit(True).alias("is_object"),
     )
@@ -78,10 +89,10 @@ def validate(landed: DataFrame, feed: Feed) -> DataFrame:
     records = (_page_records if "body" in landed.columns else _table_records)(landed, feed)
     records, conversions = convert(records, feed.fields)
     violations = (F.when(c.refused, f"{f.source_key}:{c.reason}") for f, c in conversions.items())
-    origin = ["run_id", "page_id", "source_endpoint", "not_array", "src_pos"]
+    origin = [name for name in records.columns if name in _ORIGIN]
     checked = records.select(
         *origin,
-        "element",
+        "_json",
         *(conversion.value.alias(field.name) for field, conversion in conversions.items()),
         F.when(~F.col("is_object"), "not_object")
         .when(_any_infinite(conversions.values()), "infinite_number")
@@ -100,7 +111,7 @@ def validate(landed: DataFrame, feed: Feed) -> DataFrame:
         *feed.columns,
         verdict.alias("verdict"),
         F.when(verdict != SOUND, reasons).alias("reasons"),
-        F.when(verdict != SOUND, F.to_json("element")).alias("record"),
+        F.when(verdict != SOUND, F.col("_json")).alias("record"),
     )
 
 
@@ -119,13 +130,14 @@ def batch_verdicts(validated: DataFrame, batch_size: int) -> DataFrame:
 
 
 class Screening:
-    """What a load of ``landed`` stores, sets aside and logs.
+    """What a load of ``landed`` pages, or of records from ``read_records``, stores, rejects and logs.
 
     A violation fails its whole batch, the ``batch_size`` positions around it in its run. With
     a size of None it fails only its record. A page whose JSON is no array fails its whole run,
     unless pages stand alone (``per_page``).
 
-    Inside a ``with`` block the records are converted only once.
+    All of that follows from one narrow table of ``pieces``, each the records of one batch in one
+    page or file. So the records themselves are only read and written, and never kept or sorted.
     """
 
     def __init__(
@@ -140,69 +152,91 @@ class Screening:
         self.feed = feed
         self.batch_size = batch_size
         self.per_page = per_page
-        self.validated = validate(landed, feed)
+        batch_no = _batch_no(BATCH_SIZE if batch_size is None else batch_size)
+        self.validated = validate(landed, feed).select("*", batch_no)
+        self.totals: Counter[str] = Counter()
+        self._slice_offset: Column | None = None
+
+        index, has_pages = F.col("part_index"), "body" in landed.columns
+        is_landed_row = F.coalesce(index, F.lit(0)) == 0 if has_pages else F.lit(True)
+        batch = Window.partitionBy("run_id", "batch_no")
+        committed = F.lit(True) if batch_size is None else F.max("n_violating").over(batch) == 0
+        self.pieces = (
+            self.validated.groupBy("run_id", "batch_no", "part", "page_id", "source_endpoint")
+            .agg(
+                *_verdict_counts(),
+                F.count_if("not_array").alias("n_broken"),
+                F.count_if(is_landed_row).alias("n_landed"),
+                F.min("fetched_at").alias("fetched_at"),
+                F.min("src_pos").alias("first_pos"),
+                F.max(index).alias("last_index"),
+                (F.max(index) - F.min(index) + 1).alias("n_ids"),
+            )
+            .repartitionByRange("run_id", "batch_no")
+            .withColumn("committed", committed)
+        )
 
-    def __enter__(self) -> Self:
-        self.validated.persist()
+    def settle(self) -> Self:
+        """Compute the pieces, once, with their ``totals`` and the ids that each may give out.
+
+        Ids are prefix sums: within each range slice by a window, and over the slices here.
+        """
+        in_order = Window.partitionBy("slice").orderBy("run_id", "batch_no", "first_pos", "part")
+        sliced = self.pieces.withColumn("slice", F.spark_partition_id())
+        self.pieces = cut_lineage(sliced.withColumn("ids_so_far", F.sum("n_ids").over(in_order)))
+        sums = (sum_or_zero(n).alias(n) for n in ("n_records", "n_sound", "n_broken", "n_ids"))
+        slices = self.pieces.groupBy("slice").agg(F.count("*").alias("n_pieces"), *sums).collect()
+        offsets = np.zeros(max((row.slice for row in slices), default=0) + 1, np.int64)
+        for row in sorted(slices):
+            counts = row.asDict()
+            offsets[counts.pop("slice")] = self.totals["n_ids"]
+            self.totals.update(counts)
+        self._slice_offset = F.lit(offsets)[F.col("slice")]
         return self
 
-    def __exit__(self, *error) -> None:
-        self.validated.unpersist()
-
-    @cached_property
-    def totals(self) -> Row:
-        """Records by verdict, and pages that are no array, over the whole input."""
-        broken = F.count_if("not_array").alias("n_broken")
-        return self.validated.agg(*_verdict_counts(), broken).first()
-
-    def accepted(self) -> DataFrame:
-        """The position and typed columns of the records to store."""
-        rows = self.validated.where(has_verdict(SOUND))
-        if not self.per_page and self.totals.n_broken:
-            runs = self.validated.where("not_array").select("run_id").distinct()
-            rows = rows.join(broadcast_if_small(runs, self.totals.n_broken), "run_id", "left_anti")
-        if self.batch_size is not None and self.totals.n_violating:
-            batch_no = _batch_no(self.batch_size)
-            batches = self.validated.where(has_verdict(VIOLATING)).select("run_id", batch_no)
-            failed = broadcast_if_small(batches.distinct(), self.totals.n_violating)
-            rows = rows.select("*", batch_no).join(failed, ["run_id", "batch_no"], "left_anti")
-        return rows.select("run_id", "src_pos", *self.feed.columns)
-
-    def rejected(self, *verdicts: str) -> DataFrame:
-        """Quarantine rows for the records with these verdicts, by default all faulty ones."""
-        faulty = self.validated.where(has_verdict(*(verdicts or (MALFORMED, VIOLATING))))
+    def accepted(self, last_id: int = 0) -> DataFrame:
+        """Once settled, the records to store, with ids above ``last_id`` in batch order."""
+        stored = self.pieces.where("committed AND n_sound > 0")
+        if not self.per_page and self.totals["n_broken"]:
+            stored = stored.join(self.pieces.where("n_broken > 0"), "run_id", "left_anti")
+        base = max(last_id, 0) + self._slice_offset + F.col("ids_so_far") - F.col("last_index")
+        bases = stored.select("run_id", "batch_no", "part", base.alias("id_base"))
+        rows = self.validated.where(has_verdict(SOUND)).join(
+            broadcast_if_small(bases, self.totals["n_pieces"]), ["run_id", "batch_no", "part"]
+        )
+        row_id = (F.col("id_base") + F.col("part_index")).alias("id")
+        return rows.select(row_id, *POSITION, *self.feed.columns, self._audited_page())
+
+    def rejected(self) -> DataFrame:
+        """Quarantine rows for the faulty records."""
+        faulty = self.validated.where(has_verdict(MALFORMED, VIOLATING))
         feed_name = F.lit(self.feed.name).alias("feed_name")
-        return faulty.select(feed_name, "page_id", "run_id", "src_pos", "record", "reasons")
+        return faulty.select(feed_name, "page_id", *POSITION, "record", "reasons")
+
+    def _audited_page(self) -> Column:
+        return (F.col("page_id") if self.per_page else F.lit(None).cast("bigint")).alias("page_id")
 
     def outcomes(self) -> DataFrame:
         """The counts, status and error message of each run, or of each page."""
-        page = F.col("page_id") if self.per_page else F.lit(None).cast("bigint").alias("page_id")
-        groups, stored = ["run_id", page], F.col("n_sound")
-        if self.batch_size is not None:
-            groups.append(_batch_no(self.batch_size))
-            stored = F.when(F.col("n_violating") == 0, stored).otherwise(0)
-        source = [F.min("source_endpoint").alias("source_endpoint")]
-        broken = F.bool_or("not_array")
+        broken = F.sum("n_broken") > 0
+        stored = F.when(F.col("committed"), F.col("n_sound")).otherwise(0)
         fetched = F.when(broken, 0).otherwise(F.sum("n_records"))
         inserted = F.when(broken, 0).otherwise(F.sum(stored))
-        return (
-            self.validated.groupBy(*groups)
-            .agg(*source, broken.alias("not_array"), *_verdict_counts())
-            .groupBy("run_id", "page_id")
-            .agg(
-                *source,
-                fetched.alias("rows_fetched"),
-                inserted.alias("rows_inserted"),
-                (fetched - inserted).alias("rows_failed"),
-                F.when(broken, FAILED)
-                .when(fetched == 0, NO_DATA)
-                .when(fetched == inserted, SUCCESS)
-                .otherwise(PARTIAL)
-                .alias("status"),
-                F.when(broken, NOT_ARRAY_MESSAGE)
-                .when(fetched == 0, NO_DATA_MESSAGE)
-                .alias("error_message"),
-            )
+        return self.pieces.groupBy("run_id", self._audited_page()).agg(
+            F.min("source_endpoint").alias("source_endpoint"),
+            F.min("fetched_at").alias("fetched_at"),
+            F.sum("n_landed").alias("n_landed"),
+            fetched.alias("rows_fetched"),
+            inserted.alias("rows_inserted"),
+            (fetched - inserted).alias("rows_failed"),
+            F.when(broken, FAILED)
+            .when(fetched == 0, NO_DATA)
+            .when(fetched == inserted, SUCCESS)
+            .otherwise(PARTIAL)
+            .alias("status"),
+            F.when(broken, NOT_ARRAY_MESSAGE)
+            .when(fetched == 0, NO_DATA_MESSAGE)
+            .alias("error_message"),
         )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import CHRONIC
+from feedlens.functions.arithmetic import sum_or_zero
 from feedlens.operators.clustering import with_cluster
 from feedlens.operators.ordering import with_running
 from feedlens.plans.chronic.prevalence import state_category_means
@@ -35,14 +36,16 @@ def _scores(means: DataFrame) -> DataFrame:
     )
 
 
-def _summary(members: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each cluster's size and mean profile. A category that none of its states has is left out."""
+def _summary(members: DataFrame, k: int) -> DataFrame:
+    """Each cluster's size, and its mean score in every category."""
     sizes = members.groupBy("cluster_no").agg(F.count("*").alias("n_states"))
+    totals = (sum_or_zero(F.when(F.col("cluster_no") == n, F.col("value"))) for n in range(k))
     mean = F.struct("category", F.col("total") / F.col("n_states"))
     return (
-        scores.join(members.select("state", "cluster_no"), "state")
-        .groupBy("cluster_no", "category")
-        .agg(F.sum("value").alias("total"))
+        members.select("cluster_no", F.inline("profile"))
+        .groupBy("category")
+        .agg(F.array(*totals).alias("totals"))
+        .select("category", F.posexplode("totals").alias("cluster_no", "total"))
         .join(sizes, "cluster_no")
         .groupBy("cluster_no", "n_states")
         .agg(F.map_from_entries(F.sort_array(F.collect_list(mean))).alias("mean_profile"))
@@ -70,7 +73,7 @@ def cluster_states(
         F.sort_array(F.collect_list(F.struct("category", "value"))).alias("profile"),
     )
     members = cut_lineage(with_cluster(cut_lineage(profiles), "cluster_no", "point", k))
-    clusters = publish(_summary(members, scores), "state_clusters", output_dir)
+    clusters = publish(_summary(members, k), "state_clusters", output_dir)
 
     def squared_gap(category: Column, own: Column, mean: Column) -> Column:
         return F.pow(F.coalesce(own, F.lit(0.0)) - mean, 2)

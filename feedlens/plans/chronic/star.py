@@ -9,7 +9,7 @@ from feedlens.concurrency import map_concurrently
 from feedlens.feeds import CHRONIC
 from feedlens.sources.tables import read_table
 from feedlens.storage.folders import Folder, output_folder
-from feedlens.storage.tables import VersionedTable
+from feedlens.storage.tables import PublishedTable
 
 DIMENSIONS = {
     "indicator": ("category", "topic", "question", "data_value_type", "data_value_unit"),
@@ -50,7 +50,7 @@ def _write_star(rows: DataFrame, folder: Folder, seed: int) -> None:
     map_concurrently(folder.spark, check, DIMENSIONS)
 
 
-def _publish_star(rows: DataFrame, star: VersionedTable) -> None:
+def _publish_star(rows: DataFrame, star: PublishedTable) -> None:
     """Among billions of labels two can share a hash. Another seed tells them apart."""
     for seed in _SEEDS:
         try:
@@ -71,7 +71,7 @@ def chronic_star_export(
     The three tables are published together, once every fact is known to find exactly one row in
     each dimension.
     """
-    star = VersionedTable(output_folder(spark, output_dir), "chronic_star")
+    star = PublishedTable(output_folder(spark, output_dir), "chronic_star")
     _publish_star(read_table(spark, data_dir, CHRONIC.table), star)
     usage = (
         (star.current() / "fact")

@@ -7,9 +7,9 @@ from feedlens.feeds import CHRONIC
 from feedlens.functions.arithmetic import sum_or_zero
 from feedlens.operators.validation import Screening
 from feedlens.plans.chronic.prevalence import prevalence_values
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import read_records, read_table
 from feedlens.storage.folders import output_folder
-from feedlens.storage.tables import VersionedTable
+from feedlens.storage.tables import PublishedTable
 
 
 def compact_chronic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,12 +28,12 @@ def compact_chronic(spark: SparkSession, data_dir: str, output_dir: str | None =
         )
         .select(*rows.columns, "n_copies")
     )
-    table = VersionedTable(output_folder(spark, output_dir), "compact_chronic")
+    table = PublishedTable(output_folder(spark, output_dir), "compact_chronic")
     with table.new_version() as draft:
         accounted = draft.store(compacted).agg(sum_or_zero("n_copies")).first()[0]
         if accounted != (expected := rows.count()):
             raise RuntimeError(f"The compacted table accounts for {accounted} of {expected} rows")
-    return table.read(like=compacted)
+    return table.read()
 
 
 class PrevalenceSummary:
@@ -45,7 +45,7 @@ class PrevalenceSummary:
     _TOTALS = "state string, category string, n_values bigint, n_added bigint, total decimal(38,8)"
     _RUNS = "run_id bigint"
 
-    def __init__(self, table: VersionedTable):
+    def __init__(self, table: PublishedTable):
         self.table = table
 
     def start(self, facts: DataFrame) -> None:
@@ -57,11 +57,11 @@ class PrevalenceSummary:
         """Add what a load would store of the runs in ``records`` that are not yet covered."""
         applied = (self.table.current() / "runs").read(self._RUNS)
         fresh = records.join(applied, "run_id", "left_anti")
-        with Screening(fresh, CHRONIC) as screening:
-            if screening.totals.n_records:
-                added = self._contributions(screening.accepted(), added=True)
-                runs = screening.validated.select("run_id").distinct()
-                self._publish(self._totals().unionByName(added), applied.unionByName(runs))
+        screening = Screening(fresh, CHRONIC).settle()
+        if screening.totals["n_records"]:
+            added = self._contributions(screening.accepted(), added=True)
+            runs = screening.pieces.select("run_id").distinct()
+            self._publish(self._totals().unionByName(added), applied.unionByName(runs))
 
     def means(self) -> DataFrame:
         mean = F.col("total").cast("double") / F.col("n_values")
@@ -94,9 +94,9 @@ def refresh_prevalence_summary(
 
     ``n_added`` counts the values that came from landed runs and not from the fact table.
     """
-    table = VersionedTable(output_folder(spark, output_dir), "prevalence_summary")
+    table = PublishedTable(output_folder(spark, output_dir), "prevalence_summary")
     summary = PrevalenceSummary(table)
     if not table.exists():
         summary.start(read_table(spark, data_dir, CHRONIC.table))
-    summary.add_runs(read_table(spark, data_dir, CHRONIC.records_table))
+    summary.add_runs(read_records(spark, data_dir, CHRONIC))
     return summary.means()

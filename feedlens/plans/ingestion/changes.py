@@ -6,37 +6,46 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
+from feedlens.feeds import Feed
 from feedlens.functions.predicates import present
-from feedlens.operators.validation import SOUND, Screening, has_verdict
+from feedlens.operators.validation import SOUND, has_verdict, validate
 from feedlens.schemas import POSITION
-from feedlens.storage.tables import VersionedTable
+from feedlens.storage.folders import Folder
+from feedlens.storage.tables import KeyedTable, PublishedTable
 
 INSERTED, UPDATED = "inserted", "updated"
 
 
 def keyed_records(
-    screening: Screening, required: Sequence[str], quarantine: VersionedTable
+    records: DataFrame, feed: Feed, required: Sequence[str], quarantine: PublishedTable
 ) -> DataFrame:
     """The sound records that have all ``required`` columns. The rest go to ``quarantine``."""
-    feed, usable = screening.feed, has_verdict(SOUND) & present(*required)
+    validated, usable = validate(records, feed), has_verdict(SOUND) & present(*required)
     missing = (F.when(F.col(name).isNull(), f"{name}:missing_key") for name in required)
-    unusable = screening.validated.where(present("src_pos") & ~usable).select(
+    unusable = validated.where(present("src_pos") & ~usable).select(
         *POSITION,
         F.coalesce("record", F.to_json(F.struct(*feed.columns))).alias("record"),
         F.coalesce("reasons", F.array_compact(F.array(*missing))).alias("reasons"),
     )
     quarantine.replace(unusable.hint("rebalance"))
-    return screening.validated.where(usable)
+    return validated.where(usable)
 
 
-def start_target(table: VersionedTable, rows: DataFrame) -> None:
-    """Write the first content of a table that :func:`merge_changes` will keep."""
+def merge_target(
+    output: Folder, name: str, first_rows: DataFrame, keys: Sequence[str], part: Column
+) -> KeyedTable:
+    """The table that :func:`merge_changes` keeps. If absent, it starts with ``first_rows``."""
     none_yet = F.lit(None).cast("string")
-    table.replace(rows.withColumns({"merge_id": none_yet, "action": none_yet}))
+    rows = first_rows.withColumns({"merge_id": none_yet, "action": none_yet})
+    table = KeyedTable(output, name, dict(rows.dtypes), keys, part)
+    if not table.exists():
+        table.upsert(rows)
+    return table
 
 
 def merge_changes(
-    table: VersionedTable,
+    table: KeyedTable,
     changes: DataFrame,
     wins: Callable[[Column, Column], Column],
     if_lost: str,
@@ -46,13 +55,14 @@ def merge_changes(
 
     A change to an existing row applies where ``wins(new, old)`` holds for the structs of their
     other columns. The action is inserted, updated, ``if_lost`` for a change that did not apply, or
-    ``if_absent`` for a row without one. Only rows with a change are written, all in one step.
+    ``if_absent`` for a row without one. Only the parts with a change are read and written.
     """
     keys, merge_id = table.keys, uuid4().hex
     figures = F.struct(*(name for name in changes.columns if name not in keys))
     old, new = F.col("old"), F.col("new")
     action = F.when(old.isNull(), INSERTED).when(wins(new, old), UPDATED).otherwise(if_lost)
-    stored = table.read(among=changes.select(keys)).select(*keys, figures.alias("old"))
+    changes = cut_lineage(changes)
+    stored = table.read(near=changes).select(*keys, figures.alias("old"))
     table.upsert(
         changes.select(*keys, figures.alias("new"))
         .join(stored, keys, "left")

@@ -1,21 +1,23 @@
 """Get pages from the feeds, and records out of pages."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.checkpoints import cut_lineage
-from feedlens.feeds import DEATHS, FEEDS, FETCH_LIMIT, Feed
-from feedlens.functions.predicates import present
+from feedlens.concurrency import map_concurrently
+from feedlens.feeds import DEATHS, FEEDS, PAGE_SIZE, Feed
+from feedlens.functions.calendar import utc_now
 from feedlens.operators.joins import settled_lookup
 from feedlens.operators.ordering import with_running
 from feedlens.schemas import PAGES, PAGES_TABLE, POSITION
 from feedlens.sources import paged_feed
 from feedlens.sources.fetchers import ArchiveFetcher, Fetcher, fetch_over_http
 from feedlens.sources.pages import (
+    json_text,
     land_pages,
     page_elements,
     parse_pages,
@@ -24,7 +26,7 @@ from feedlens.sources.pages import (
 )
 from feedlens.sources.tables import read_table
 from feedlens.storage.folders import Folder, output_folder
-from feedlens.storage.tables import AppendTable
+from feedlens.storage.loads import AppendTable
 
 # The keys under which the three feeds send their place and their main figure.
 PLACE_KEYS = ("state", "locationdesc", "location")
@@ -33,7 +35,7 @@ VALUE_KEYS = ("covid_19_deaths", "datavalue", "administered_dose1_recip")
 
 def request_outcomes(pages: DataFrame) -> DataFrame:
     """What each request brought: its outcome, its number of records and their last position."""
-    n_records = F.coalesce(F.array_size("elements"), F.lit(0)).cast("bigint")
+    n_records = F.size("elements").cast("bigint")
     return parse_pages(pages).select(
         "run_id",
         "feed_name",
@@ -45,32 +47,40 @@ def request_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
+def new_run_id() -> int:
+    """The UTC time as yyyymmddhhmmss, so that later runs have greater ids."""
+    return int(f"{utc_now():%Y%m%d%H%M%S}")
+
+
+def land_feed(landing: Folder, feed: Feed, run_id: int, source: str, **options) -> DataFrame:
+    """Fetch a run of one feed through the format ``source``, once, and return its landed pages."""
+    table, label = AppendTable(landing, PAGES_TABLE, PAGES), f"{feed.name}-run-{run_id}"
+    table.create()
+    reader = landing.spark.read.format(source).options(feed_name=feed.name, run_id=run_id)
+    table.append(reader.load(endpoint=feed.endpoint, **options), label)
+    return table.read_loads([table.loads()[label]])
+
+
 def fetch_feeds(
     spark: SparkSession,
     data_dir: str,
-    run_id: int,
-    limit: int = FETCH_LIMIT,
-    page_size: int = FETCH_LIMIT,
-    timeout: float = paged_feed.TIMEOUT_SECONDS,
+    run_id: int | None = None,
+    limit: int | None = None,
     fetcher: Fetcher = fetch_over_http,
     feeds: Sequence[Feed] = FEEDS,
+    **options,
 ) -> DataFrame:
-    """Fetch each feed's first ``limit`` records into the landing table, as the run ``run_id``.
+    """Fetch every feed to its end, or to ``limit`` records, into the landing table as one run.
 
-    The run lands whole and only once. Returns what each of its requests brought.
+    Each feed lands whole and only once, in files of its own. ``options`` are those of the
+    ``paged_feed`` source. Returns what each request brought.
     """
-    paged_feed.register_paged_feed(spark, fetcher)
-    settings = {"run_id": run_id, "limit": limit, "page_size": page_size, "timeout": timeout}
-    fetched = (
-        spark.read.format(paged_feed.FORMAT).load(
-            endpoint=feed.endpoint, feed_name=feed.name, **settings
-        )
-        for feed in feeds
-    )
-    landing, label = AppendTable(Folder(spark, data_dir), PAGES_TABLE, PAGES), f"run-{run_id}"
-    landing.create()
-    landing.append(reduce(DataFrame.unionByName, fetched), label)
-    return request_outcomes(landing.read_loads([landing.loads()[label]]))
+    run_id = new_run_id() if run_id is None else run_id
+    landing, source = Folder(spark, data_dir), paged_feed.private_format(spark, fetcher)
+    if limit is not None:
+        options["limit"] = limit
+    land = partial(land_feed, landing, run_id=run_id, source=source, **options)
+    return request_outcomes(reduce(DataFrame.unionByName, map_concurrently(spark, land, feeds)))
 
 
 def feed_paged_source(
@@ -82,48 +92,44 @@ def feed_paged_source(
     """
     archive = output_folder(spark)
     pages = read_table(spark, data_dir, PAGES_TABLE)
-    paged_feed.register_paged_feed(spark, ArchiveFetcher.record(pages, archive))
-    return request_outcomes(spark.read.format(paged_feed.FORMAT).load(archive.uri, timeout=timeout))
+    source = paged_feed.private_format(spark, ArchiveFetcher.record(pages, archive))
+    return request_outcomes(spark.read.format(source).load(archive.uri, timeout=timeout))
 
 
 def page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of positions that each run did not get, and that have to be fetched again.
 
     A failed page gives no records and so no failed rows, and its run can be audited as a success.
-    Where a run's last request failed, the end and size of the gap are unknown and null.
+    A request that failed after the run's last record leaves a gap too, unless an empty page before
+    it shows that the feed had ended. That gap reaches up to the next empty page. Without one, its
+    end and size are unknown and null.
     """
-    run, offset = ["run_id", "feed_name"], F.col("page_offset")
+    run, offset, last_pos = ["run_id", "feed_name"], F.col("page_offset"), F.col("last_pos")
     requests = cut_lineage(request_outcomes(read_table(spark, data_dir, PAGES_TABLE)))
-    before_pages = with_running(
-        requests.where(present("last_pos")),
-        "reached",
-        F.col("last_pos"),
-        order=[offset],
-        band=F.shiftright(offset, 24),
-        by=run,
-        aggregate=F.max,
-        inclusive=False,
+    reached = with_running(
+        requests, "reached", last_pos, order=[offset], by=run, aggregate=F.max, inclusive=False
     )
-    at_ends = (
-        requests.groupBy(run)
-        .agg(F.max("last_pos").alias("reached"), F.max_by("outcome", offset).alias("outcome"))
-        .where(~F.col("outcome").isin("ok", "empty"))
+    # The requests after one page with records, up to the next such page, have reached the same.
+    outcome, first_missing = F.col("outcome"), F.col("first_missing")
+    next_records = F.min(F.when(last_pos >= first_missing, offset))
+    first_empty = F.min(F.when((outcome == "empty") & (offset >= first_missing), offset))
+    first_failed = F.min(F.when(~outcome.isin("ok", "empty") & (offset >= first_missing), offset))
+    is_gap = F.coalesce(
+        next_records > first_missing, first_failed < first_empty, first_failed.isNotNull()
     )
-    first_missing = F.coalesce(F.col("reached") + 1, F.lit(0))
+    last_missing = F.coalesce(next_records, first_empty) - 1
     return (
-        before_pages.where(first_missing < offset)
-        .unionByName(at_ends, allowMissingColumns=True)
-        .select(
-            *run,
-            first_missing.alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - first_missing).alias("n_missing"),
-        )
+        reached.withColumn("first_missing", F.coalesce(F.col("reached") + 1, F.lit(0)))
+        .groupBy(*run, "first_missing")
+        .agg(is_gap.alias("is_gap"), last_missing.alias("last_missing"))
+        .where("is_gap")
+        .drop("is_gap")
+        .withColumn("n_missing", F.col("last_missing") - first_missing + 1)
     )
 
 
 def feed_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the pages as text files and list every element of their JSON arrays.
+    """Land the pages as files and list every element of their JSON arrays.
 
     Each comes with its position, its JSON text and, if it is an object, its place and main
     figure. An element that is no object costs none of its neighbours.
@@ -139,18 +145,18 @@ def feed_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
         values.isNotNull().alias("is_object"),
         F.coalesce(*(values[key] for key in PLACE_KEYS)).alias("place"),
         F.coalesce(*(values[key] for key in VALUE_KEYS)).alias("value_text"),
-        F.to_json("element").alias("record"),
+        json_text(F.col("element")).alias("record"),
     )
 
 
 def feed_head(
-    spark: SparkSession, data_dir: str, limit: int = FETCH_LIMIT, feed: Feed = DEATHS
+    spark: SparkSession, data_dir: str, limit: int = PAGE_SIZE, feed: Feed = DEATHS
 ) -> DataFrame:
-    """Apply the fetch limit to landed records: each run's first ``limit``, each of them once."""
+    """Apply a fetch limit to landed records: each run's first ``limit``, each of them once."""
     records = read_table(spark, data_dir, feed.records_table)
     # Only the positions are put in order. The text is shuffled once, and only if it is kept.
-    positions, band = records.select(*POSITION).distinct(), F.shiftright("src_pos", 16)
-    numbered = with_running(positions, "nth", F.lit(1), order=["src_pos"], band=band, by=["run_id"])
+    positions = records.select(*POSITION).distinct()
+    numbered = with_running(positions, "nth", F.lit(1), order=["src_pos"], by=["run_id"])
     ends = numbered.where(F.col("nth") == limit + 1).select("run_id", F.col("src_pos").alias("end"))
     return (
         records.join(settled_lookup(ends), "run_id", "left")

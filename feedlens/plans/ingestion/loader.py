@@ -1,8 +1,8 @@
 """The write path that every load shares.
 
-A load writes its facts, then its quarantine rows, then its audit rows, all under one label.
-Each write is atomic, so the warehouse alone tells how far a stopped load came: a run with an
-audit row is finished, and a label without audit rows marks facts that still wait for theirs.
+A load writes its facts and quarantine rows, and then its audit rows, all under one label. Each
+write is atomic, so the warehouse alone tells how far a stopped load came. One without audit rows
+is withdrawn by the next load of its feed, which finds its runs still to be done.
 """
 
 import logging
@@ -10,114 +10,119 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.concurrency import map_concurrently
 from feedlens.feeds import BATCH_SIZE, FEEDS, Feed
 from feedlens.functions.calendar import time_literal, utc_now
 from feedlens.labels import FAILED
 from feedlens.operators.joins import broadcast_if_small
-from feedlens.operators.ordering import with_rising_ids
 from feedlens.operators.validation import Screening
 from feedlens.schemas import STORED_AUDIT, ddl
-from feedlens.storage.folders import Folder
-from feedlens.storage.tables import AppendTable
 from feedlens.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def stamp(rows: DataFrame, last_id: Column, load_time: datetime) -> DataFrame:
-    """Add ids above ``last_id`` that rise with run and position, and the load time."""
-    numbered = with_rising_ids(rows, ["run_id", "src_pos"], last_id)
-    return numbered.withColumn("ingested_at", time_literal(load_time))
-
-
 def _label(feed: Feed, name: str | None = None) -> str:
     return f"{feed.name}-{name or uuid4().hex}"
 
 
-def _of_feed(loads: dict[str, Folder], feed: Feed) -> dict[str, Folder]:
-    return {label: load for label, load in loads.items() if label.startswith(f"{feed.name}-")}
-
-
 class Load:
-    """One load of screened records. Repeating it under the same ``name`` adds nothing."""
+    """One load of screened records. Repeating it under the same ``name`` adds nothing.
+
+    It takes the place of all that the warehouse holds of the ``replaced_runs``. With
+    ``since_fetch`` a run's ``started_at`` is that of its first request, and not that of the load.
+    """
 
-    def __init__(self, warehouse: Warehouse, screening: Screening, name: str | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        screening: Screening,
+        name: str | None = None,
+        replaced_runs: DataFrame | None = None,
+        since_fetch: bool = False,
+    ):
         self.warehouse = warehouse
         self.screening = screening
         self.feed = screening.feed
         self.label = _label(self.feed, name)
-        self.started_at = utc_now()
-
-    def store(self, replaced_runs: DataFrame | None = None) -> None:
-        """Write the facts, in place of those of ``replaced_runs``, and the quarantine rows."""
-        facts, quarantine = self.warehouse.facts(self.feed), self.warehouse.quarantine
-        accepted, rejected = self.screening.accepted(), self.screening.rejected()
-        if replaced_runs is None and not self.screening.per_page:
-            accepted = self._not_yet_in(facts, accepted)
-            rejected = self._not_yet_in(quarantine, rejected)
-        facts.append(stamp(accepted, F.lit(facts.last_id()), utc_now()), self.label, replaced_runs)
-        if self.screening.totals.n_sound < self.screening.totals.n_records:
-            quarantine.append(rejected.hint("rebalance"), self.label)
+        now, feed_name = time_literal(utc_now()), F.lit(self.feed.name)
+        self.replaced = replaced_runs and replaced_runs.withColumn("feed_name", feed_name)
+        self.started_at = F.coalesce("fetched_at", now) if since_fetch else now
+
+    def store(self) -> None:
+        """Write the facts and the quarantine rows."""
+        self.warehouse.withdraw_stopped(self.feed)
+        screening, facts = self.screening.settle(), self.warehouse.facts(self.feed)
+        accepted = screening.accepted(facts.last_id())
+        writes = {facts: accepted.withColumn("ingested_at", time_literal(utc_now()))}
+        if screening.totals["n_sound"] < screening.totals["n_records"] or self.replaced:
+            writes[self.warehouse.quarantine] = screening.rejected().hint("rebalance")
+        map_concurrently(
+            self.warehouse.spark,
+            lambda table: table.append(writes[table], self.label, self.replaced),
+            writes,
+        )
 
     def audit(self) -> None:
         """Write the audit rows, which mark the load as finished."""
         entries = self.screening.outcomes().withColumns(
             {
                 "feed_name": F.lit(self.feed.name),
-                "started_at": time_literal(self.started_at),
+                "started_at": self.started_at,
                 "completed_at": time_literal(utc_now()),
             }
         )
-        self.warehouse.log(entries, self.label)
-        logger.info("Finished load %s: %s", self.label, self.screening.totals.asDict())
-
-    def run(self, replaced_runs: DataFrame | None = None) -> None:
-        self.store(replaced_runs)
-        self.audit()
-
-    def _not_yet_in(self, table: AppendTable, rows: DataFrame) -> DataFrame:
-        """``rows`` without the runs that a stopped load has already written to ``table``."""
-        audited = self.warehouse.audit.loads()
-        loads = _of_feed(table.loads(), self.feed)
-        stopped = [load for label, load in loads.items() if label not in audited]
-        if not stopped:
-            return rows
-        written = table.read_loads(stopped).select("run_id").distinct()
-        return rows.join(broadcast_if_small(written, written.count()), "run_id", "left_anti")
-
-
-def _pending(warehouse: Warehouse, feed: Feed, landed: DataFrame) -> DataFrame | None:
-    """The part of ``landed`` whose runs have no audit row, or None if there is none."""
-    finished = list(_of_feed(warehouse.audit.loads(with_history=True), feed).values())
-    if not finished:
-        return landed
-    audited = warehouse.audit.read_loads(finished).select("run_id")
-    runs = landed.select("run_id").distinct().join(audited, "run_id", "left_anti")
-    n_runs, first_run = runs.agg(F.count("*"), F.min("run_id")).first()
-    if not n_runs:
-        return None
-    # The bound lets the scan skip the payloads of all older runs.
-    recent = landed.where(F.col("run_id") >= first_run)
-    return recent.join(broadcast_if_small(runs, n_runs), "run_id", "left_semi")
+        self.warehouse.log(entries, self.label, self.replaced)
+        logger.info("Finished load %s: %s", self.label, dict(self.screening.totals))
+
+    def run(self) -> None:
+        if self.label not in self.warehouse.audit.loads():
+            self.store()
+            self.audit()
+
+
+def _pending_runs(warehouse: Warehouse, feed: Feed, landed: DataFrame) -> DataFrame:
+    """The runs without an audit row, and those that are ``audited`` but have grown since."""
+    audited = (
+        warehouse.audit.read()
+        .where(F.col("feed_name") == feed.name)
+        .groupBy("run_id")
+        .agg(F.sum("n_landed").alias("n_loaded"), F.lit(True).alias("audited"))
+    )
+    runs = landed.groupBy("run_id").count().join(audited, "run_id", "left")
+    return runs.where("audited IS NULL OR count > n_loaded").select("run_id", "audited")
 
 
 def load_runs(
-    warehouse: Warehouse, feed: Feed, landed: DataFrame, batch_size: int | None = BATCH_SIZE
+    warehouse: Warehouse,
+    feed: Feed,
+    landed: DataFrame,
+    batch_size: int | None = BATCH_SIZE,
+    since_fetch: bool = False,
 ) -> None:
     """Load and audit the feed's runs in ``landed`` (pages or text records) that are not yet in.
 
-    A run must have landed in full, since it is not looked at again once it is audited.
+    A run of which more has landed since its audit is loaded again as a whole, because a late page
+    can fail a batch that was stored. So ``landed`` must keep a run's pages while more can come.
     """
     if "feed_name" in landed.columns:
         landed = landed.where(F.col("feed_name") == feed.name)
-    pending = _pending(warehouse, feed, landed)
-    if pending is not None:
-        with Screening(pending, feed, batch_size) as screening:
-            Load(warehouse, screening).run()
+    grown = None
+    if not warehouse.audit.is_new():
+        runs = cut_lineage(_pending_runs(warehouse, feed, landed))
+        n_runs, n_grown, first = runs.agg(F.count("*"), F.count("audited"), F.min("run_id")).first()
+        if not n_runs:
+            return
+        # The bound lets the scan skip the payloads of all older runs.
+        recent = landed.where(F.col("run_id") >= first)
+        landed = recent.join(broadcast_if_small(runs, n_runs), "run_id", "left_semi")
+        grown = runs.where("audited") if n_grown else None
+    screening = Screening(landed, feed, batch_size)
+    Load(warehouse, screening, replaced_runs=grown, since_fetch=since_fetch).run()
 
 
 def _log_breakdown(warehouse: Warehouse, feed: Feed, started_at: datetime, message: str) -> None:
@@ -140,6 +145,7 @@ def load_feeds(
     read_landed: Callable[[Feed], DataFrame],
     batch_size: int | None = BATCH_SIZE,
     feeds: Sequence[Feed] = FEEDS,
+    since_fetch: bool = False,
 ) -> None:
     """Load all feeds side by side. One whose load breaks down does not stop the others.
 
@@ -149,7 +155,7 @@ def load_feeds(
     def attempt(feed: Feed) -> None:
         started_at = utc_now()
         try:
-            load_runs(warehouse, feed, read_landed(feed), batch_size)
+            load_runs(warehouse, feed, read_landed(feed), batch_size, since_fetch)
         except Exception as failure:
             logger.exception("Feed %s was not loaded", feed.name)
             _log_breakdown(warehouse, feed, started_at, f"{type(failure).__name__}: {failure}")

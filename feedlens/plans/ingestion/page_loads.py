@@ -1,56 +1,111 @@
 """Load landed pages: the regular ingest, its recovery, and the daily run around it."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.feeds import BATCH_SIZE, CHRONIC, DEATHS, FEEDS, Feed
-from feedlens.functions.calendar import utc_now
+from feedlens.functions.calendar import time_literal, utc_now
+from feedlens.operators.joins import settled_lookup
+from feedlens.operators.latest import latest
+from feedlens.operators.ordering import with_running
 from feedlens.operators.validation import Screening
+from feedlens.plans.ingestion.fetching import land_feed, new_run_id, request_outcomes
 from feedlens.plans.ingestion.loader import Load, load_feeds, load_runs
+from feedlens.plans.reports.health import data_freshness
 from feedlens.plans.reports.publishing import run_all_reports
 from feedlens.schemas import AUDIT, PAGES_TABLE
+from feedlens.sources.fetchers import Fetcher, fetch_over_http
+from feedlens.sources.paged_feed import private_format
 from feedlens.sources.tables import for_each_feed, read_table
-from feedlens.storage.tables import VersionedTable
+from feedlens.storage.folders import Folder
+from feedlens.storage.tables import PublishedTable
 from feedlens.storage.warehouse import Warehouse, open_warehouse
 
+_OUTCOME = ("rows_fetched", "rows_inserted", "rows_failed", "status")
+_TIMES = ("started_at", "completed_at")
 
-def ensure_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set up a warehouse on top of the tables in ``data_dir``, creating those that are absent.
 
-    Returns the size of each fact table and of the audit log, and the id that loads continue from.
-    """
-    warehouse = open_warehouse(spark, output_dir, history_dir=data_dir)
+def table_sizes(warehouse: Warehouse) -> DataFrame:
+    """The size of each fact table and of the audit log, and the id that loads continue from."""
     sizes = (
         table.read().agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("n_rows"),
             F.max("id").alias("last_id"),
         )
-        for table in [*map(warehouse.facts, FEEDS), warehouse.audit]
+        for table in warehouse.main_tables()
     )
     return reduce(DataFrame.unionByName, sizes)
 
 
+def ensure_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set up a warehouse on top of the tables in ``data_dir``, and return its tables' sizes.
+
+    Tables that are absent are created.
+    """
+    return table_sizes(open_warehouse(spark, output_dir, history_dir=data_dir))
+
+
 def ingest_feeds(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     batch_size: int | None = BATCH_SIZE,
     feeds: Sequence[Feed] = FEEDS,
+    since_fetch: bool = False,
 ) -> DataFrame:
-    """Load every landed run that the warehouse lacks, and return the audit log.
+    """Load every landed page that the warehouse lacks, and return the audit log.
 
-    The log has one row per run and feed. Starting again after a stop finishes the work.
+    The log has one row per run and feed, also after late pages. With ``since_fetch`` a run starts
+    at its own first request and not with the load. Starting again after a stop finishes the work.
     """
     warehouse = open_warehouse(spark, output_dir, feeds=feeds)
     pages = read_table(spark, data_dir, PAGES_TABLE)
-    load_feeds(warehouse, lambda feed: pages, batch_size, feeds)
+    load_feeds(warehouse, lambda feed: pages, batch_size, feeds, since_fetch)
     return warehouse.audit.read().select("run_id", *AUDIT).drop("id")
 
 
+def fetch_and_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: int | None = None,
+    fetcher: Fetcher = fetch_over_http,
+    **options,
+) -> DataFrame:
+    """The live run: fetch each feed to its end, load it, and show how fresh its table now is.
+
+    The pages are kept in the landing table in ``data_dir``, for replays. A feed that cannot be
+    fetched or loaded stops no other. ``options`` are those of the ``paged_feed`` source.
+    """
+    run_id = new_run_id() if run_id is None else run_id
+    warehouse, source = open_warehouse(spark, output_dir), private_format(spark, fetcher)
+    land = partial(land_feed, Folder(spark, data_dir), run_id=run_id, source=source, **options)
+    load_feeds(warehouse, land, since_fetch=True)
+
+    this_run, checked_at = F.col("run_id") == run_id, utc_now()
+    logged = warehouse.audit.read().where(this_run | F.col("run_id").isNull())
+    requests = request_outcomes(read_table(spark, data_dir, PAGES_TABLE).where(this_run))
+    freshness = data_freshness(spark, warehouse.root.path, checked_at)
+    return (
+        latest(logged, ["feed_name"], ["id"], [*_OUTCOME, *_TIMES])
+        .join(requests.where("n_records > 0").groupBy("feed_name").count(), "feed_name", "left")
+        .join(freshness.withColumnRenamed("table_name", "feed_name"), "feed_name")
+        .select(
+            "feed_name",
+            F.coalesce("count", F.lit(0)).alias("n_pages"),
+            *_OUTCOME,
+            *_TIMES,
+            "last_ingested",
+            time_literal(checked_at).alias("checked_at"),
+            "data_age",
+        )
+    )
+
+
 def run_ledger(warehouse: Warehouse) -> DataFrame:
     """Per run and feed, what the audit log says beside what the fact table holds."""
     logged = (
@@ -82,14 +137,43 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = open_warehouse(spark)
     pages = read_table(spark, data_dir, PAGES_TABLE)
     load_runs(warehouse, DEATHS, pages)
-    with Screening(pages, CHRONIC) as screening:
-        Load(warehouse, screening).store()
+    Load(warehouse, Screening(pages, CHRONIC)).store()
 
     for _ in range(2):
         ingest_feeds(spark, data_dir, warehouse.root.path)
     return run_ledger(warehouse)
 
 
+def ingest_late_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-page drill: hold back every second page of each run, and let it land after the audit.
+
+    In a new warehouse the other pages are loaded first. The next load has to correct the facts and
+    the one audit row of each run with late pages, and a third has to find nothing to do. Returns
+    each run's outcome after the first load beside its final one.
+    """
+    warehouse, run = open_warehouse(spark), ["run_id", "feed_name"]
+    pages = read_table(spark, data_dir, PAGES_TABLE)
+    order = ["fetched_at", "page_id"]
+    late = with_running(pages.select(*run, *order), "nth", F.lit(1), order=order, by=run)
+    late = late.where("nth % 2 = 0")
+    early = pages.join(settled_lookup(late.select("page_id")), "page_id", "left_anti")
+
+    load_feeds(warehouse, lambda feed: early, since_fetch=True)
+    # A scan lists its files when it is made, so this goes on seeing the log of the first load.
+    first = warehouse.audit.read().selectExpr(
+        *run, "status AS first_status", "rows_inserted AS first_inserted"
+    )
+    for _ in range(2):
+        final = ingest_feeds(spark, data_dir, warehouse.root.path, since_fetch=True)
+    return (
+        final.join(first, run)
+        .join(run_ledger(warehouse).select(*run, "stored_rows"), run)
+        .join(late.groupBy(run).agg(F.count("*").alias("late_pages")), run, "left")
+        .fillna({"late_pages": 0})
+        .select(*run, "late_pages", *first.columns[2:], *_OUTCOME, "stored_rows", *_TIMES)
+    )
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The scheduled run: load the new pages, rebuild the reports, and show each feed's health.
 
@@ -97,22 +181,23 @@ def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     which stay unchanged. The reports are published in its folder ``reports``.
     """
     warehouse = open_warehouse(spark, output_dir, history_dir=data_dir)
+    warehouse.withdraw_stopped(*FEEDS)
     # A scan lists its files when it is made, so these go on seeing the tables before the load.
     before = for_each_feed(
         lambda feed: warehouse.facts(feed).read().agg(F.count("*").alias("old_records"))
     )
     pages = read_table(spark, data_dir, PAGES_TABLE)
-    load_feeds(warehouse, lambda feed: pages)
+    load_feeds(warehouse, lambda feed: pages, since_fetch=True)
 
     reports = warehouse.root / "reports"
-    outcomes = run_all_reports(spark, warehouse.root.path, reports.path, as_of=utc_now())
+    outcomes = run_all_reports(spark, warehouse.root.path, reports.path)
     if failed := [row.report for row in outcomes.collect() if not row.succeeded]:
         raise RuntimeError(f"The feeds are loaded, but these reports failed: {', '.join(failed)}")
 
-    sizes = VersionedTable(reports, "data_freshness").read()
+    sizes = PublishedTable(reports, "data_freshness").read()
     return (
         before.join(sizes.withColumnRenamed("table_name", "feed_name"), "feed_name")
-        .join(VersionedTable(reports, "audit_summary").read(), "feed_name", "left")
+        .join(PublishedTable(reports, "audit_summary").read(), "feed_name", "left")
         .fillna(0, ["total_runs", "successful_runs", "failed_runs"])
         .select(
             "feed_name",

@@ -7,7 +7,7 @@ from feedlens.feeds import BATCH_SIZE, CHRONIC, DEATHS, INTEGERS, VACCINATION, F
 from feedlens.functions.coercion import convert, to_decimal, to_integer
 from feedlens.operators.validation import Screening, validate
 from feedlens.schemas import PAGES_TABLE, POSITION
-from feedlens.sources.tables import for_each_feed, read_table
+from feedlens.sources.tables import for_each_feed, read_records, read_table
 
 _COUNTS = ("run_id", "rows_fetched", "rows_inserted", "rows_failed")
 
@@ -61,7 +61,7 @@ def load_counts(
     """How many of each run's text records a load would insert, and how many would fail."""
 
     def counts(feed: Feed) -> DataFrame:
-        records = read_table(spark, data_dir, feed.records_table)
+        records = read_records(spark, data_dir, feed)
         return Screening(records, feed, batch_size).outcomes().select(*_COUNTS)
 
     return for_each_feed(counts)

@@ -9,9 +9,9 @@ from feedlens.feeds import BATCH_SIZE, FEEDS, INTEGERS, Feed
 from feedlens.functions.arithmetic import sum_or_zero
 from feedlens.operators.validation import (
     MALFORMED,
-    Screening,
     batch_verdicts,
     column_quality,
+    has_verdict,
     refused_values,
     validate,
 )
@@ -63,8 +63,8 @@ def reject_malformed(
     def malformed(feed: Feed) -> DataFrame:
         # No other field can make a record malformed, so no other is converted.
         integers = tuple(field for field in feed.fields if field.dtype in INTEGERS)
-        screening = Screening(pages, replace(feed, fields=integers))
-        return screening.rejected(MALFORMED).drop("feed_name")
+        faulty = validate(pages, replace(feed, fields=integers)).where(has_verdict(MALFORMED))
+        return faulty.select("page_id", "run_id", "src_pos", "record", "reasons")
 
     explained = for_each_feed(malformed).withColumn("reason", F.col("reasons")[0]).drop("reasons")
     stored = publish(explained.hint("rebalance"), "malformed_records", output_dir)

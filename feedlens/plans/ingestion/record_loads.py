@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.feeds import BATCH_SIZE, CHRONIC, DEATHS, VACCINATION, Feed
-from feedlens.functions.calendar import DEFAULT_AS_OF
-from feedlens.plans.ingestion.loader import load_feeds, load_runs, stamp
-from feedlens.sources.tables import read_table
+from feedlens.functions.calendar import time_literal, utc_now
+from feedlens.operators.ordering import with_rising_ids
+from feedlens.plans.ingestion.loader import load_feeds, load_runs
+from feedlens.sources.tables import read_records, read_table
 from feedlens.storage.warehouse import Warehouse, open_warehouse
 
 
@@ -19,15 +20,13 @@ def load_records(
 
     Each run's fetched, inserted and failed counts go to the audit log.
     """
-    records = read_table(warehouse.spark, data_dir, feed.records_table)
-    load_runs(warehouse, feed, records, batch_size)
-    return warehouse.facts(feed).read()
+    load_runs(warehouse, feed, read_records(warehouse.spark, data_dir, feed), batch_size)
+    return warehouse.facts(feed).read().drop("page_id")
 
 
 def load_all_records(warehouse: Warehouse, data_dir: str, batch_size: int | None) -> DataFrame:
     """Load the text records of every feed, and return the audit log as stored."""
-    spark = warehouse.spark
-    load_feeds(warehouse, lambda feed: read_table(spark, data_dir, feed.records_table), batch_size)
+    load_feeds(warehouse, lambda feed: read_records(warehouse.spark, data_dir, feed), batch_size)
     return warehouse.audit.read()
 
 
@@ -69,11 +68,13 @@ def append_rows(
 def audit_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append all feeds' records to the existing tables, and return the continued audit log."""
     warehouse = open_warehouse(spark, output_dir, history_dir=data_dir)
-    return load_all_records(warehouse, data_dir, BATCH_SIZE).drop("page_id")
+    return load_all_records(warehouse, data_dir, BATCH_SIZE).drop("page_id", "n_landed")
 
 
-def stamp_rows(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stamp_rows(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Ids that continue the mortality table, and the load time, for every landed record."""
     last_id = read_table(spark, data_dir, DEATHS.table).agg(F.max("id")).scalar()
     positions = read_table(spark, data_dir, DEATHS.records_table).select("run_id", "src_pos")
-    return stamp(positions, last_id, as_of).select("id", "run_id", "src_pos", "ingested_at")
+    numbered = with_rising_ids(positions, positions.columns, last_id)
+    load_time = time_literal(as_of or utc_now()).alias("ingested_at")
+    return numbered.select("id", *positions.columns, load_time)

@@ -28,15 +28,14 @@ def replay_runs(
 ) -> None:
     """Convert ``runs`` again under ``feed``'s mapping, and swap their rows in one step.
 
-    No file of another run is rewritten. The new rows get new ids and audit rows. ``fix`` names
-    the correction, and applying it to the same runs again does nothing.
+    No file of another run is rewritten. The runs' facts, quarantine rows and audit rows are all
+    replaced. ``fix`` names the correction, and applying it to the same pages again does nothing.
     """
     runs = cut_lineage(runs)
-    n_runs, fingerprint = runs.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("run_id")))).first()
-    if n_runs:
-        affected = pages.join(broadcast_if_small(runs, n_runs), "run_id", "left_semi")
-        with Screening(affected, feed) as screening:
-            Load(warehouse, screening, f"replay-{fix}-{fingerprint}").run(replaced_runs=runs)
+    own_pages = pages.where(F.col("feed_name") == feed.name)
+    affected = own_pages.join(broadcast_if_small(runs, runs.count()), "run_id", "left_semi")
+    if fingerprint := affected.agg(F.hex(F.bit_xor(F.xxhash64("page_id")))).first()[0]:
+        Load(warehouse, Screening(affected, feed), f"replay-{fix}-{fingerprint}", runs).run()
 
 
 def replay_raw(

@@ -14,7 +14,16 @@ FROM (
 )
 WHERE n_missing > 0
 UNION ALL
-SELECT run_id, feed_name, coalesce(max(last_pos) + 1, 0), NULL, NULL
-FROM requests
-GROUP BY run_id, feed_name
-HAVING last(outcome ORDER BY page_offset) NOT IN ('ok', 'empty')
+SELECT run_id, feed_name, first_missing, first_empty - 1, first_empty - first_missing
+FROM (
+    SELECT run_id, feed_name, first_missing,
+           min(page_offset) FILTER (outcome = 'empty') AS first_empty
+    FROM (
+        SELECT *, coalesce(max(last_pos) OVER (PARTITION BY run_id, feed_name) + 1, 0)
+                      AS first_missing
+        FROM requests
+    )
+    WHERE page_offset >= first_missing
+    GROUP BY ALL
+    HAVING first(outcome ORDER BY page_offset) <> 'empty'
+)

@@ -4,57 +4,75 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.checkpoints import cut_lineage
-from feedlens.feeds import FEEDS, Feed
+from feedlens.feeds import FEEDS
 from feedlens.functions.arithmetic import percent, sum_or_zero
 from feedlens.functions.calendar import micros_between, minute_number
 from feedlens.functions.predicates import present
 from feedlens.labels import FAILED, NO_DATA
+from feedlens.operators.joins import lookup
 from feedlens.operators.ordering import with_running
 from feedlens.schemas import AUDIT_TABLE
 from feedlens.sources.tables import for_each_feed, read_table
+from feedlens.storage.folders import Folder
+from feedlens.storage.warehouse import Warehouse
 
+# The columns of a fact row that decide which run it belongs to.
+LOAD_KEY = ("ingested_at", "run_id", "page_id")
 
-def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's logged row count beside the fact rows that were loaded while it ran.
 
-    A row belongs to the last run of its feed that had started, unless that had already ended.
-    Rows that belong to no run are counted in one line per feed, without an ``audit_id``.
-    Times cannot tell apart runs that were loaded together; ``run_ledger`` checks those by run id.
-    """
-    runs = (
-        read_table(spark, data_dir, AUDIT_TABLE)
-        .where(F.col("feed_name").isin([feed.name for feed in FEEDS]))
-        .withColumnRenamed("id", "audit_id")
-    )
+def _logged_runs(warehouse: Warehouse) -> DataFrame:
+    runs = warehouse.audit.read().withColumnRenamed("id", "audit_id")
+    return runs.where(F.col("feed_name").isin([feed.name for feed in FEEDS]))
 
-    def load_times(feed: Feed) -> DataFrame:
-        by_time = read_table(spark, data_dir, feed.table).groupBy(F.col("ingested_at").alias("at"))
-        return by_time.agg(F.count("*").alias("n_rows"))
 
-    # Starts and load times share one timeline, along which the latest start is carried forward.
+def _owners_by_time(groups: DataFrame, runs: DataFrame) -> DataFrame:
+    """Starts and load times share one timeline, along which the latest start is carried forward."""
     starts = runs.where(present("started_at")).select(
         "feed_name",
-        F.col("started_at").alias("at"),
+        F.col("started_at").alias("ingested_at"),
         F.struct("started_at", "audit_id", "completed_at").alias("run"),
     )
     timeline = with_running(
-        starts.unionByName(cut_lineage(for_each_feed(load_times)), allowMissingColumns=True),
+        starts.unionByName(groups, allowMissingColumns=True),
         "last_run",
         F.col("run"),
-        order=["at", F.asc_nulls_first("n_rows")],
-        band=minute_number("at"),
+        order=["ingested_at", F.asc_nulls_first("n_rows")],
+        band=minute_number("ingested_at"),
         by=["feed_name"],
         aggregate=F.max,
     )
-    owner = F.when(F.col("at") <= F.col("last_run.completed_at"), F.col("last_run.audit_id"))
-    found = (
-        timeline.where(present("n_rows"))
-        .groupBy("feed_name", owner.alias("audit_id"))
-        .agg(F.sum("n_rows").alias("rows_found"))
-    )
+    owner = F.expr("CASE WHEN ingested_at <= last_run.completed_at THEN last_run.audit_id END")
+    return timeline.where(present("n_rows")).select(*groups.columns, owner.alias("audit_id"))
+
+
+def load_owners(warehouse: Warehouse) -> DataFrame:
+    """The ``n_rows`` of each feed under each ``LOAD_KEY``, and the ``audit_id`` of their run.
+
+    Rows that name their run belong to its audit row. Other rows belong to the last of the other
+    runs of their feed that had started, unless that had already ended.
+    """
+    runs, run = _logged_runs(warehouse), ["feed_name", "run_id", "page_id"]
+    groups = cut_lineage(
+        for_each_feed(lambda feed: warehouse.facts(feed).read().groupBy(*LOAD_KEY).count())
+    ).withColumnRenamed("count", "n_rows")
+    named = runs.where(present("run_id")).groupBy(run).agg(F.max("audit_id").alias("audit_id"))
+    by_time = _owners_by_time(groups.where(~present("run_id")), runs.where(~present("run_id")))
+    return lookup(groups.where(present("run_id")), named, run).unionByName(by_time)
+
+
+def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's logged row count beside the fact rows that belong to it.
+
+    A row that this library loaded names its run. Any other belongs to the last run of its feed
+    that had started, unless that had already ended. Rows that belong to no run are counted in one
+    line per feed, without an ``audit_id``.
+    """
+    warehouse = Warehouse(Folder(spark, data_dir))
+    found = load_owners(warehouse).groupBy("feed_name", "audit_id")
     return (
-        runs.select("feed_name", "audit_id", "status", "rows_inserted")
-        .join(found, ["feed_name", "audit_id"], "full")
+        _logged_runs(warehouse)
+        .select("feed_name", "audit_id", "status", "rows_inserted")
+        .join(found.agg(F.sum("n_rows").alias("rows_found")), ["feed_name", "audit_id"], "full")
         .fillna({"rows_found": 0})
         .withColumn("difference", F.col("rows_found") - F.coalesce("rows_inserted", F.lit(0)))
     )
@@ -65,9 +83,8 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     is_down = F.coalesce(F.col("status").isin(FAILED, NO_DATA), F.lit(False))
     is_up = (~is_down).cast("int")
     runs = read_table(spark, data_dir, AUDIT_TABLE).where(present("feed_name"))
-    counted = with_running(
-        runs, "ups", is_up, order=["id"], band=F.shiftright("id", 16), by=["feed_name"]
-    )
+    runs = runs.select("id", "feed_name", "status", "started_at", "completed_at")
+    counted = with_running(runs, "ups", is_up, order=["id"], by=["feed_name"])
     # The runs of an outage, and the good run that ends it, have the same good runs before them.
     return (
         counted.groupBy("feed_name", (F.col("ups") - is_up).alias("ups_before"))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS
 from feedlens.functions.arithmetic import sum_or_zero
+from feedlens.functions.calendar import quarter_number
 from feedlens.functions.predicates import other_than, present
 from feedlens.labels import ALL_AGES, NON_STATE_AREAS
 from feedlens.operators.latest import latest
 from feedlens.operators.ordering import with_rank
 from feedlens.operators.trends import in_time_order
-from feedlens.operators.validation import Screening
-from feedlens.plans.ingestion.changes import keyed_records, merge_changes, start_target
+from feedlens.plans.ingestion.changes import keyed_records, merge_changes, merge_target
 from feedlens.plans.mortality.cells import (
     AGE_BREAKDOWN,
     CELL,
@@ -25,7 +25,7 @@ from feedlens.plans.mortality.cells import (
 )
 from feedlens.sources.tables import read_table
 from feedlens.storage.folders import output_folder
-from feedlens.storage.tables import VersionedTable, publish
+from feedlens.storage.tables import PublishedTable, publish
 
 FIGURES = ("data_as_of", "covid_19_deaths", "number_of_mentions", "flag")
 
@@ -61,16 +61,14 @@ def merge_death_revisions(
         return old["data_as_of"].isNull() | (new["data_as_of"] > old["data_as_of"])
 
     output = output_folder(spark, output_dir)
-    table = VersionedTable(output, "merged_deaths", keys=CELL)
-    if not table.exists():
-        start_target(table, current_cells(read_table(spark, data_dir, DEATHS.table), FIGURES))
+    cells = current_cells(read_table(spark, data_dir, DEATHS.table), FIGURES)
+    table = merge_target(output, "merged_deaths", cells, CELL, quarter_number("end_week"))
 
     records = read_table(spark, data_dir, DEATHS.records_table)
-    with Screening(records, DEATHS, batch_size=None) as screening:
-        quarantine = VersionedTable(output, "merged_deaths_quarantine")
-        usable = keyed_records(screening, [*CELL, "data_as_of"], quarantine)
-        changes = latest(usable, CELL, ["data_as_of", "run_id", "src_pos"], FIGURES)
-        return merge_changes(table, changes, is_newer, if_lost="stale", if_absent="untouched")
+    quarantine = PublishedTable(output, "merged_deaths_quarantine")
+    usable = keyed_records(records, DEATHS, [*CELL, "data_as_of"], quarantine)
+    changes = latest(usable, CELL, ["data_as_of", "run_id", "src_pos"], FIGURES)
+    return merge_changes(table, changes, is_newer, if_lost="stale", if_absent="untouched")
 
 
 def death_revision_history(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.feeds import Feed
 from feedlens.functions.arithmetic import rounded_percent
-from feedlens.functions.calendar import DEFAULT_AS_OF, micros_between, time_literal
+from feedlens.functions.calendar import micros_between, time_literal, utc_clock
 from feedlens.labels import FAILED, SUCCESS
 from feedlens.schemas import AUDIT_TABLE
 from feedlens.sources.tables import for_each_feed, read_table
@@ -35,16 +35,18 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def data_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """Each fact table's latest load time, its age at ``as_of`` in microseconds, and its size."""
+def data_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Each fact table's latest load time, its age in microseconds, and its size.
+
+    The age is that at ``as_of``, or else by the clock each time that the result is read.
+    """
+    now = time_literal(as_of) if as_of else utc_clock()
 
     def measure(feed: Feed) -> DataFrame:
         last = F.max("ingested_at")
         return read_table(spark, data_dir, feed.table).agg(
             last.alias("last_ingested"),
-            micros_between(last, time_literal(as_of)).alias("data_age"),
+            micros_between(last, now).alias("data_age"),
             F.count("*").alias("total_records"),
         )
 

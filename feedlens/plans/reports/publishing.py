@@ -8,18 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.concurrency import map_concurrently
-from feedlens.functions.calendar import DEFAULT_AS_OF
 from feedlens.plans.reports import chronic, deaths, health, vaccination
 from feedlens.sources.tables import literal_table
 from feedlens.storage.folders import output_folder
-from feedlens.storage.tables import VersionedTable
+from feedlens.storage.tables import PublishedTable
 
 logger = logging.getLogger(__name__)
 
 Report = Callable[[SparkSession, str], DataFrame]
 
 
-def standard_reports(as_of: datetime = DEFAULT_AS_OF) -> dict[str, Report]:
+def standard_reports(as_of: datetime | None = None) -> dict[str, Report]:
     """The eleven standard reports by name, in the order they are presented."""
     return {
         "deaths_by_state": deaths.deaths_by_state,
@@ -40,7 +39,7 @@ def run_all_reports(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Publish every standard report under its name, and tell how each one fared.
 
@@ -52,7 +51,7 @@ def run_all_reports(
 
     def published_rows(name: str) -> int | None:
         try:
-            return VersionedTable(output, name).replace(reports[name](spark, data_dir)).count()
+            return PublishedTable(output, name).replace(reports[name](spark, data_dir)).count()
         except Exception:
             logger.exception("Report %s was not published", name)
             return None
@@ -67,7 +66,7 @@ def run_all_reports(
     )
 
 
-def register_reports(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> None:
+def register_reports(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> None:
     """Offer each standard report to ``spark.sql`` as a temporary view of the same name."""
     for name, report in standard_reports(as_of).items():
         report(spark, data_dir).createOrReplaceTempView(name)

@@ -5,16 +5,24 @@ import operator
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.feeds import VACCINATION
+from feedlens.functions.calendar import quarter_number
 from feedlens.functions.predicates import present
 from feedlens.operators.latest import latest
-from feedlens.operators.validation import Screening
-from feedlens.plans.ingestion.changes import keyed_records, merge_changes, start_target
+from feedlens.plans.ingestion.changes import keyed_records, merge_changes, merge_target
 from feedlens.plans.vaccination.counters import COUNTERS, READING
 from feedlens.sources.tables import read_table
-from feedlens.storage.folders import output_folder
-from feedlens.storage.tables import VersionedTable
+from feedlens.storage.folders import Folder, output_folder
+from feedlens.storage.tables import KeyedTable, PublishedTable
 
 FIGURES = ("mmwr_week", *COUNTERS)
+COLUMNS = ("date", "location", *FIGURES)
+
+
+def current_vaccination(output: Folder, data_dir: str) -> KeyedTable:
+    """The table of one row per location and date. If absent, it starts from the fact table."""
+    rows = read_table(output.spark, data_dir, VACCINATION.table).where(present(*READING))
+    readings = latest(rows, READING, ["id"], FIGURES)
+    return merge_target(output, "current_vaccination", readings, READING, quarter_number("date"))
 
 
 def upsert_vaccination(
@@ -26,15 +34,10 @@ def upsert_vaccination(
     upsert inserted a row, updated it or left it unchanged.
     """
     output = output_folder(spark, output_dir)
-    table = VersionedTable(output, "current_vaccination", keys=READING)
-    if not table.exists():
-        rows = read_table(spark, data_dir, VACCINATION.table).where(present(*READING))
-        start_target(table, latest(rows, READING, ["id"], FIGURES))
-
+    table = current_vaccination(output, data_dir)
     records = read_table(spark, data_dir, VACCINATION.records_table)
-    with Screening(records, VACCINATION, batch_size=None) as screening:
-        quarantine = VersionedTable(output, "current_vaccination_quarantine")
-        usable = keyed_records(screening, READING, quarantine)
-        changes = latest(usable, READING, ["run_id", "src_pos"], FIGURES)
-        stored = merge_changes(table, changes, operator.ne, "unchanged", "unchanged")
-    return stored.select("date", "location", *FIGURES, "action")
+    quarantine = PublishedTable(output, "current_vaccination_quarantine")
+    usable = keyed_records(records, VACCINATION, READING, quarantine)
+    changes = latest(usable, READING, ["run_id", "src_pos"], FIGURES)
+    stored = merge_changes(table, changes, operator.ne, "unchanged", "unchanged")
+    return stored.select(*COLUMNS, "action")

@@ -26,8 +26,9 @@ AUDIT: Schema = {
     "error_message": "string",
 }
 
-# Audit rows written by this library also say which run, or which page of it, they cover.
-STORED_AUDIT: Schema = {**AUDIT, "run_id": "bigint", "page_id": "bigint"}
+# Audit rows written by this library also say which run, or which page of it, they cover, and how
+# many pages or text records of it had landed.
+STORED_AUDIT: Schema = {**AUDIT, "run_id": "bigint", "page_id": "bigint", "n_landed": "bigint"}
 
 REQUESTS: Schema = {
     "page_id": "bigint",
@@ -60,8 +61,8 @@ def fact_schema(feed: Feed) -> Schema:
 
 
 def stored_fact_schema(feed: Feed) -> Schema:
-    """Fact rows written by this library also carry the position they were loaded from."""
-    return {"id": "bigint", **POSITION, **fact_schema(feed)}
+    """Fact rows written by this library also carry their position, and their audit row's page."""
+    return {"id": "bigint", **POSITION, **fact_schema(feed), "page_id": "bigint"}
 
 
 def records_schema(feed: Feed) -> Schema:

@@ -50,7 +50,10 @@ def fetch_over_http(page: PageRequest, timeout: float) -> PageResponse:
         with request.urlopen(page.source_endpoint + separator + query, timeout=timeout) as answer:
             return PageResponse(answer.status, answer.read().decode("utf-8-sig", "replace"))
     except error.HTTPError as refusal:
-        return PageResponse(refusal.code, refusal.read().decode("utf-8-sig", "replace"))
+        try:
+            return PageResponse(refusal.code, refusal.read().decode("utf-8-sig", "replace"))
+        except (HTTPException, OSError):
+            return PageResponse(refusal.code, None)
     except HTTPException as broken:
         raise ConnectionError(str(broken)) from broken
 

@@ -1,72 +1,90 @@
 """The ``paged_feed`` data source: one row per request, fetched in parallel on the executors.
 
-Either name a feed and let the source plan one task per page::
+Either name a feed and let the source page through it::
 
     register_paged_feed(spark)
     pages = (
         spark.read.format("paged_feed")
-        .options(endpoint=url, feed_name="vaccination", run_id=7, limit=50_000)
+        .options(endpoint=url, feed_name="vaccination", run_id=7)
         .load()
     )
 
 or pass ``load`` a folder of Parquet files that list the requests, for one task per file.
 ``page_size`` and ``timeout`` (seconds) apply to both.
+
+A named feed is fetched to its end, or to ``limit`` records if that is given. Its pages are dealt
+in turn to ``connections`` tasks. A task stops at its first empty page, or when ``max_failures``
+requests in a row have failed and the feed must be taken as down.
 """
 
 import hashlib
-from abc import abstractmethod
+import re
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from feedlens.feeds import FETCH_LIMIT
+from feedlens.feeds import PAGE_SIZE
 from feedlens.functions.calendar import utc_now
 from feedlens.schemas import PAGES, REQUESTS, ddl
 from feedlens.sources.fetchers import Fetcher, PageRequest, PageResponse, fetch_over_http, locate
+from feedlens.sources.pages import HTTP_OK
 
 FORMAT = "paged_feed"
 TIMEOUT_SECONDS = 30.0
+CONNECTIONS = 4
+MAX_FAILURES = 5
 
 
 class _PageReader(DataSourceReader):
     def __init__(self, options: dict[str, str], fetcher: Fetcher):
         self.options = options
         self.fetcher = fetcher
-        self.page_size = int(options.get("page_size", FETCH_LIMIT))
+        self.page_size = int(options.get("page_size", PAGE_SIZE))
         self.timeout = float(options.get("timeout", TIMEOUT_SECONDS))
 
-    @abstractmethod
-    def requests(self, partition: InputPartition) -> Iterator[PageRequest]:
-        """The requests that one task makes."""
-
-    def read(self, partition: InputPartition | None) -> Iterator[tuple]:
-        # Spark reads a source without partitions once, with None.
-        for page in self.requests(partition) if partition else ():
-            try:
-                answer = self.fetcher(page, self.timeout)
-            except OSError:
-                answer = PageResponse(None, None)
-            asked = (getattr(page, column) for column in REQUESTS)
-            yield (*asked, answer.http_status, utc_now(), answer.body)
+    def fetch(self, page: PageRequest) -> tuple:
+        """The row for one request, whose time is that when it was made."""
+        asked_at = utc_now()
+        try:
+            answer = self.fetcher(page, self.timeout)
+        except OSError:
+            answer = PageResponse(None, None)
+        asked = (getattr(page, column) for column in REQUESTS)
+        return *asked, answer.http_status, asked_at, answer.body
 
 
 class _EndpointReader(_PageReader):
-    """Asks one endpoint for its first ``limit`` records."""
+    """Pages through one endpoint."""
 
-    def partitions(self) -> list[InputPartition]:
-        limit = int(self.options.get("limit", FETCH_LIMIT))
-        offsets = range(0, limit, self.page_size)
-        return [InputPartition((start, min(self.page_size, limit - start))) for start in offsets]
+    def __init__(self, options: dict[str, str], fetcher: Fetcher):
+        super().__init__(options, fetcher)
+        self.limit = int(options.get("limit") or 2**63 - 1)
+        self.max_failures = int(options.get("max_failures", MAX_FAILURES))
 
-    def requests(self, partition: InputPartition) -> Iterator[PageRequest]:
+    def partitions(self) -> list[InputPartition]:
+        offsets = range(0, self.limit, self.page_size)
+        tasks = int(self.options.get("connections", CONNECTIONS))
+        return [InputPartition(offsets[task::tasks]) for task in range(tasks)]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        failures = 0
+        for offset in partition.value:
+            yield (row := self.fetch(self._request(offset)))
+            *_, status, _, body = row
+            array = status == HTTP_OK and re.match(r"\s*\[\s*(\]\s*\Z)?", body or "")
+            failures = 0 if array and body.rstrip().endswith("]") else failures + 1
+            if (array and array[1]) or failures >= self.max_failures:
+                return
+
+    def _request(self, offset: int) -> PageRequest:
         run_id, feed_name = int(self.options["run_id"]), self.options["feed_name"]
-        offset, size = partition.value
         digest = hashlib.sha256(f"{run_id}/{feed_name}/{offset}".encode()).digest()
-        page_id = int.from_bytes(digest[:8]) >> 1
-        yield PageRequest(page_id, run_id, feed_name, self.options["endpoint"], offset, size)
+        page_id, size = int.from_bytes(digest[:8]) >> 1, min(self.page_size, self.limit - offset)
+        return PageRequest(page_id, run_id, feed_name, self.options["endpoint"], offset, size)
 
 
 class _RequestListReader(_PageReader):
@@ -77,16 +95,21 @@ class _RequestListReader(_PageReader):
         listing = files.get_file_info(FileSelector(path, recursive=True))
         return [InputPartition(f.path) for f in listing if f.is_file and f.extension == "parquet"]
 
-    def requests(self, partition: InputPartition) -> Iterator[PageRequest]:
+    def read(self, partition: InputPartition | None) -> Iterator[tuple]:
+        # Spark reads a source without partitions once, with None.
+        if partition is None:
+            return
         files, _ = locate(self.options["path"])
         with pq.ParquetFile(partition.value, filesystem=files) as listed:
             for batch in listed.iter_batches(columns=list(REQUESTS)):
                 for row in batch.to_pylist():
-                    yield PageRequest(**row, page_size=self.page_size)
+                    yield self.fetch(PageRequest(**row, page_size=self.page_size))
 
 
-def register_paged_feed(spark: SparkSession, fetcher: Fetcher = fetch_over_http) -> None:
-    """Make ``spark.read.format("paged_feed")`` fetch through ``fetcher``.
+def register_paged_feed(
+    spark: SparkSession, fetcher: Fetcher = fetch_over_http, name: str = FORMAT
+) -> None:
+    """Make ``spark.read.format(name)`` fetch through ``fetcher``.
 
     A request is made once. One that fails gives a page without records and stops no other.
     """
@@ -94,7 +117,7 @@ def register_paged_feed(spark: SparkSession, fetcher: Fetcher = fetch_over_http)
     class PagedFeed(DataSource):
         @classmethod
         def name(cls) -> str:
-            return FORMAT
+            return name
 
         def schema(self) -> str:
             return ddl(PAGES)
@@ -104,3 +127,10 @@ def register_paged_feed(spark: SparkSession, fetcher: Fetcher = fetch_over_http)
             return reader(dict(self.options), fetcher)
 
     spark.dataSource.register(PagedFeed)
+
+
+def private_format(spark: SparkSession, fetcher: Fetcher) -> str:
+    """Register ``fetcher`` under a new name, which leaves the session's ``paged_feed`` as it is."""
+    name = f"{FORMAT}_{uuid4().hex}"
+    register_paged_feed(spark, fetcher, name)
+    return name

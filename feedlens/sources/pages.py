@@ -2,29 +2,38 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from feedlens.schemas import PAGES, ddl
+from feedlens.sources.json_text import as_text, parts
 
 HTTP_OK = 200
 NOT_ARRAY = "not_array"
 
+# The end of a bare number that would not be written back as it came: one with a fraction, an
+# exponent or more than 38 digits, or minus zero.
+_FRAGILE_NUMBER = r"[0-9](?:\.[0-9]++|[eE][+-]?+[0-9]++|[0-9]{38}|(?<=-0))\s*+[,\]}]"
+
+_WRITTEN_ELEMENT = pa.struct({"text": pa.string(), "members": pa.map_(pa.string(), pa.string())})
+_SPLIT_BODY = pa.struct({"elements": pa.list_(_WRITTEN_ELEMENT)})
+
 
 def land_pages(pages: DataFrame, folder: str) -> None:
-    """Add pages to a folder of text files, one JSON line per page.
+    """Add pages to a folder of Parquet files in which every column is text.
 
-    Packing pages keeps the files few and splittable, however small the pages are.
+    Packing pages keeps the files few and splittable, however small or large the pages are.
     """
-    as_text = pages.select(*(F.col(name).cast("string") for name in PAGES))
-    as_text.write.mode("append").json(folder)
+    as_strings = pages.select(*(F.col(name).cast("string") for name in PAGES))
+    as_strings.write.mode("append").parquet(folder)
 
 
 def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that :func:`land_pages` put in a folder."""
-    all_text = ddl(dict.fromkeys(PAGES, "string"))
-    lines = spark.read.schema(all_text).json(folder, mode="FAILFAST")
-    return lines.select(*(F.col(name).cast(dtype) for name, dtype in PAGES.items()))
+    as_strings = spark.read.schema(ddl(dict.fromkeys(PAGES, "string"))).parquet(folder)
+    return as_strings.select(*(F.col(name).cast(dtype) for name, dtype in PAGES.items()))
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,43 +55,69 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _split_body(body: str) -> dict | None:
+    """Null unless the body is JSON. For an array, each element's text and an object's members."""
+    try:
+        texts = [text for _, text in parts(body)]
+    except ValueError:
+        return None
+    elements = (
+        (text, {key: as_text(value) for key, value in parts(text)} if text[0] == "{" else None)
+        for text in texts
+    )
+    return {"elements": list(elements) if body.lstrip().startswith("[") else None}
+
+
+@F.arrow_udf(from_arrow_type(_SPLIT_BODY))
+def _split_bodies(bodies: pa.Array) -> pa.Array:
+    split = [_split_body(body) if body else None for body in bodies.to_pylist()]
+    return pa.array(split, _SPLIT_BODY)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Replace each page's body by its ``outcome`` and its array ``elements``, null if it has none.
+    """Replace each page's body by its ``outcome`` and its array ``elements``, if it has any.
 
-    The outcome is no_response, http_error, not_json, not_array, empty or ok. Bodies are parsed
-    once, as variants: unlike ``from_json`` that is strict about syntax, and keeps elements of
-    any kind apart.
+    The outcome is no_response, http_error, not_json, not_array, empty or ok. Ordinary bodies are
+    parsed once, as variants: unlike ``from_json`` that is strict about syntax, and keeps elements
+    of any kind apart. But it refuses very large or deep values and repeated keys, and rewrites
+    some numbers. Only such bodies go to Python, which cuts them into elements as they are written.
     """
-    # A repeated key is valid JSON and its last value counts. By default it voids the whole body.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
     # The parser stops after the first value. Following the body with a seal that has to come out
     # as the next value proves that nothing else stood behind it.
     status, seal = F.col("http_status"), F.xxhash64("body")
     sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_json = F.try_variant_get("_parsed", "$[1]", "bigint").eqNullSafe(seal)
-    elements = F.when(F.col("_is_json"), F.try_variant_get("_parsed", "$[0]", "array<variant>"))
+    parsed = F.when((status == HTTP_OK) & ~F.col("body").rlike(_FRAGILE_NUMBER), sealed)
+    is_sealed = F.try_variant_get("_parsed", "$[1]", "bigint").eqNullSafe(seal)
+    is_ordinary = F.col("_unusual").isNull()
+    variants = F.when(is_ordinary, F.try_variant_get("_parsed", "$[0]", "array<variant>"))
     outcome = (
         F.when(status.isNull(), "no_response")
         .when(status != HTTP_OK, "http_error")
-        .when(~F.col("_is_json"), "not_json")
-        .when(F.col("elements").isNull(), NOT_ARRAY)
+        .when(~is_ordinary & F.col("_split").isNull(), "not_json")
+        .when(F.col("_variants").isNull() & F.col("_split.elements").isNull(), NOT_ARRAY)
         .when(F.size("elements") == 0, "empty")
         .otherwise("ok")
     )
+    elements = F.arrays_zip(
+        F.coalesce("_variants", F.array()).alias("parsed"),
+        F.coalesce("_split.elements", F.array()).alias("written"),
+    )
+    unusual = F.when((status == HTTP_OK) & ~is_sealed, F.coalesce("body", F.lit("")))
     return (
-        pages.withColumn("_parsed", F.try_parse_json(F.when(status == HTTP_OK, sealed)))
-        .withColumn("_is_json", is_json)
+        pages.withColumn("_parsed", F.try_parse_json(parsed))
+        .withColumn("_unusual", unusual)
+        .withColumns({"_variants": variants, "_split": _split_bodies("_unusual")})
         .withColumn("elements", elements)
         .withColumn("outcome", outcome)
-        .drop("body", "_parsed", "_is_json")
+        .drop("body", "_parsed", "_unusual", "_variants", "_split")
     )
 
 
 def page_elements(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
     """One row per array ``element``, with its position ``src_pos`` in the feed.
 
-    With ``keep_empty_pages`` a page without elements gives one row in which both are null.
+    The functions below read an element. With ``keep_empty_pages`` a page without elements gives one
+    row in which both are null.
     """
     # A plain explode would make Spark add a filter that parses every body a second time.
     exploded = parse_pages(pages).select(
@@ -96,7 +131,9 @@ def page_elements(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame
 
 def with_text_values(elements: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``values``, a struct of each object's top-level ``keys`` as text, or else null."""
-    values = F.col("element").try_cast(f"struct<{ddl(dict.fromkeys(keys, 'string'))}>")
+    schema, members = dict.fromkeys(keys, "string"), F.col("element.written.members")
+    written = F.when(members.isNotNull(), F.struct(*(members[key].alias(key) for key in schema)))
+    values = written.otherwise(F.col("element.parsed").try_cast(f"struct<{ddl(schema)}>"))
     # No filter is pushed through a generator. Below a projection, one would repeat this costly
     # cast for every key that it mentions.
     return elements.withColumn("values", F.explode(F.array(values)))
@@ -104,4 +141,10 @@ def with_text_values(elements: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def object_keys(element: Column) -> Column:
     """The top-level keys of an object. Null if the element is no object."""
-    return F.map_keys(element.try_cast("map<string,string>"))
+    members = element["parsed"].try_cast("map<string,string>")
+    return F.map_keys(F.coalesce(element["written"]["members"], members))
+
+
+def json_text(element: Column) -> Column:
+    """The element as JSON text, with every number as it was sent."""
+    return F.coalesce(element["written"]["text"], F.to_json(element["parsed"]))

@@ -10,9 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedlens.feeds import DEATHS, FEEDS, Feed
-from feedlens.schemas import QUARANTINE, QUARANTINE_TABLE, TABLES, ddl
+from feedlens.schemas import QUARANTINE, QUARANTINE_TABLE, TABLES, ddl, records_schema
 from feedlens.storage.folders import Folder
-from feedlens.storage.tables import AppendTable
+from feedlens.storage.loads import AppendTable
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = DEATHS.table) -> DataFrame:
@@ -20,6 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str = DEATHS.table) ->
     return AppendTable(Folder(spark, data_dir), name, TABLES[name]).read()
 
 
+def read_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's text records, with the file ``part`` and ``part_index`` that tell copies apart."""
+    table = AppendTable(Folder(spark, data_dir), feed.records_table, records_schema(feed))
+    file, row = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+    return table.read(file.alias("part"), row.alias("part_index"))
+
+
 def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """The Parquet files below ``landing_dir`` as a stream, under the table's declared schema.
 
@@ -33,7 +40,7 @@ def register_tables(spark: SparkSession, data_dir: str) -> None:
     """Offer each table in ``data_dir`` to ``spark.sql`` as a temporary view of the same name."""
     for name, schema in {**TABLES, QUARANTINE_TABLE: QUARANTINE}.items():
         table = AppendTable(Folder(spark, data_dir), name, schema)
-        if table.folder.exists():
+        if table.exists():
             table.read().createOrReplaceTempView(name)
 
 

@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 from feedlens.checkpoints import shared_folder
 
 
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path, with the few file-system calls that Spark's readers and writers do not offer."""
@@ -25,7 +29,7 @@ class Folder:
 
     @cached_property
     def _handle(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return _hadoop_class(self.spark, "fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -55,9 +59,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list["Folder"]:
         """The entries below this folder that match ``pattern``, sorted by path."""
-        matches = self._files.globStatus((self / pattern)._handle) or []
-        paths = sorted(match.getPath().toString() for match in matches)
-        return [Folder(self.spark, path) for path in paths]
+        matches = self._files.globStatus((self / pattern)._handle)
+        if not matches:
+            return []
+        # The paths cross from the JVM as one string, so a long listing takes no more calls.
+        paths = _hadoop_class(self.spark, "fs.FileUtil").stat2Paths(matches)
+        joined = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [Folder(self.spark, path) for path in sorted(joined.split("\0"))]
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The Parquet rows in this folder. Giving their schema saves looking it up."""

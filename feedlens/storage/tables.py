@@ -1,202 +1,123 @@
-"""Two ways to keep a table in Parquet folders without ever changing a written file.
+"""Results that are kept as plain Parquet folders, which any tool can read by their path alone.
 
-Every write adds one folder with a single rename. A job that stops leaves the table as it was,
-and a reader that has started is not disturbed. Each table expects one writer at a time.
+New content is written aside and swapped in by renames. What it replaces is moved to ``_retired``
+beside the table, for the storage's lifecycle rules to expire. A table has one writer at a time.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from feedlens.operators.latest import latest
+from feedlens.checkpoints import cut_lineage
 from feedlens.schemas import Schema, ddl
 from feedlens.storage.folders import Folder, output_folder
 
-_UPSERTS = "_upserts/[0-9]*"
 
+class PublishedTable:
+    """The folder ``<root>/<name>``, which is replaced as a whole."""
 
-class AppendTable:
-    """A table that grows by loads, each in a folder ``load=<number>-<label>``.
-
-    A plain Parquet file or folder can be read as such a table too.
-    """
-
-    def __init__(self, root: Folder, name: str, schema: Schema):
-        self.name = name
-        self.folder = root / f"{name}.parquet"
-        self.schema = schema
-        self._history_link = self.folder / "_history"
-
-    def create(self, history: Folder | None = None) -> None:
-        """Create the table if absent.
-
-        The table of the same name in the folder ``history`` becomes its first rows. That one is
-        linked and not copied, so it must stay where it is and take no more rows.
-        """
-        if self._is_plain():
-            raise ValueError(f"{self.folder.path} is plain Parquet; continue it as a history")
-        earlier = history and history / self.folder.name
-        adoptable = earlier and earlier.exists() and earlier.uri != self.folder.uri
-        if adoptable and not self._history_link.exists():
-            if self.loads():
-                raise ValueError(f"{self.folder.path} has ids of its own and cannot take a history")
-            self._history_link.write_text(history.uri)
-        self.folder.create()
-
-    def loads(self, with_history: bool = False) -> dict[str, Folder]:
-        """The folder of each load under its label, oldest first."""
-        own = {load.name.partition("-")[2]: load for load in self.folder.glob("load=*")}
-        history = self._history() if with_history else None
-        return history.loads(with_history) | own if history else own
-
-    def append(self, rows: DataFrame, label: str, replaced_runs: DataFrame | None = None) -> None:
-        """Add ``rows`` as one load, unless a load with this label is already there.
-
-        Earlier rows whose ``run_id`` is in ``replaced_runs`` leave the table in the same step.
-        """
-        loads = self.loads()
-        if label in loads:
-            return
-        load = f"{len(loads) + 1:08d}-{label}"
-        with (self.folder / f"load={load}").staged() as draft:
-            rows.select(*self.schema).write.parquet(draft.path)
-            if replaced_runs is not None:
-                replaced = replaced_runs.select("run_id", F.lit(load).alias("load"))
-                replaced.write.parquet((draft / "_replaces/runs").path)
-
-    def read(self) -> DataFrame:
-        """All rows that the table holds now."""
-        rows = self._scan([self.folder])
-        if replacements := self.folder.glob("load=*/_replaces/runs"):
-            replaced = self._scan(replacements)
-            outdated = (rows["run_id"] == replaced["run_id"]) & (rows["load"] < replaced["load"])
-            rows = rows.join(replaced, outdated, "left_anti")
-        if history := self._history():
-            return rows.select(*self.schema).unionByName(history.read())
-        return rows.select(*self.schema)
-
-    def read_loads(self, loads: Sequence[Folder]) -> DataFrame:
-        """The rows of some loads, as they were written."""
-        return self._scan(loads).select(*self.schema)
-
-    def last_id(self) -> int:
-        """The greatest id so far. Ids rise with each load, so only the newest rows are read."""
-        for load in reversed(self.loads().values()):
-            if (last := self._max_id(load)) is not None:
-                return last
-        if history := self._history():
-            return history.last_id()
-        return (self._max_id(self.folder) or 0) if self._is_plain() else 0
-
-    def _max_id(self, folder: Folder) -> int | None:
-        return self._scan([folder]).agg(F.max("id")).first()[0]
-
-    def _is_plain(self) -> bool:
-        return self.folder.is_file() or any(
-            not entry.name.startswith("load=") for entry in self.folder.glob("[!_.]*")
-        )
-
-    def _history(self) -> "AppendTable | None":
-        link = self._history_link
-        if not link.exists():
-            return None
-        return AppendTable(Folder(link.spark, link.read_text()), self.name, self.schema)
-
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        schema = ddl({**self.schema, "run_id": "bigint", "load": "string"})
-        return self.folder.spark.read.schema(schema).parquet(*(part.path for part in folders))
-
-
-class VersionedTable:
-    """A table whose content is its newest ``version=<number>`` folder.
-
-    With ``keys`` it also takes upserts. They write only the changed rows, which override the
-    version's rows when read, and are folded into a new version once there are ``max_upserts``.
-    """
-
-    def __init__(self, root: Folder, name: str, keys: Sequence[str] = (), max_upserts: int = 16):
+    def __init__(self, root: Folder, name: str):
         self.folder = root / name
-        self.keys = list(keys)
-        self.max_upserts = max_upserts
-
-    def versions(self) -> list[Folder]:
-        """All versions, oldest first. Any but the last may be expired."""
-        return self.folder.glob("version=*")
+        self._ready = root / f"_ready-{name}"
+        self._retired = root / "_retired" / name
+
+    def retire(self, folder: Folder) -> Folder:
+        """Move a folder of this table out of its readers' sight, and return where it is now."""
+        self._retired.create()
+        folder.move_to(retired := self._retired / f"{uuid4().hex}-{folder.name}")
+        return retired
+
+    def _swap_in(self, new: Folder, target: Folder) -> None:
+        old = self.retire(target) if target.exists() else None
+        try:
+            new.move_to(target)
+        finally:
+            if old and not target.exists():
+                old.move_to(target)
+
+    def _finish(self) -> None:
+        """Swap in the content that is ready, also if the job that wrote it has stopped."""
+        if self._ready.exists():
+            self._swap_in(self._ready, self.folder)
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        if not self.folder.exists():
+            self._finish()
+        return self.folder.exists()
 
     def current(self) -> Folder:
-        """The newest version."""
-        versions = self.versions()
-        if not versions:
+        if not self.exists():
             raise FileNotFoundError(f"Nothing has been published at {self.folder.path}")
-        return versions[-1]
+        return self.folder
 
     @contextmanager
     def new_version(self) -> Iterator[Folder]:
         """Yield a draft folder to write and check. It becomes current if the block ends well."""
-        last = max((int(old.name.partition("=")[2]) for old in self.versions()), default=0)
-        with (self.folder / f"version={last + 1:08d}").staged() as draft:
+        self._finish()
+        with self._ready.staged() as draft:
             yield draft
+        self._finish()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
         with self.new_version() as draft:
             rows.write.parquet(draft.path)
-        return self.read(like=rows)
+        return self.folder.read(rows.schema)
+
+    def read(self) -> DataFrame:
+        return self.current().read()
+
+
+class KeyedTable(PublishedTable):
+    """A table with one row per key, in folders ``part=<number>`` that are replaced one by one.
+
+    ``part`` is an integer that follows from the keys, and must never change for a table. It should
+    put the rows that change together in the same folder, and give at most some thousand folders.
+    """
+
+    def __init__(self, root: Folder, name: str, schema: Schema, keys: Sequence[str], part: Column):
+        super().__init__(root, name)
+        self.schema, self.keys, self.part = schema, list(keys), part
+
+    def _finish(self) -> None:
+        if self._ready.exists() and not self.folder.exists():
+            self._ready.move_to(self.folder)
+        elif self._ready.exists():
+            for part in self._ready.glob("part=*"):
+                self._swap_in(part, self.folder / part.name)
+            self.retire(self._ready)
+
+    def exists(self) -> bool:
+        self._finish()
+        return self.folder.exists()
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only those of the parts that the keys in ``near`` belong to."""
+        folders = [self.folder] if self.exists() else []
+        if near is not None and folders:
+            wanted = {f"part={number}" for (number,) in near.select(self.part).distinct().collect()}
+            folders = [part for part in self.folder.glob("part=*") if part.name in wanted]
+        reader = self.folder.spark.read.schema(ddl(self.schema))
+        return reader.parquet(*(folder.path for folder in folders)).select(*self.schema)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or overwrite rows by key. ``changes`` has no key twice, and no null in one."""
-        if not self.keys:
-            raise ValueError(f"{self.folder.path} has no keys to upsert by")
-        if not self.exists():
-            self.replace(changes)
-            return
-        if not (self.folder / "_keys").exists():
-            (self.folder / "_keys").write_text("\n".join(self.keys))
-        version = self.current()
-        number = len(version.glob(_UPSERTS)) + 1
-        with (version / f"_upserts/{number:08d}").staged() as draft:
-            changes.write.parquet(draft.path)
-        if number >= self.max_upserts:
-            self.replace(self.read(like=changes))
-
-    def read(self, like: DataFrame | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table's content, or only the rows that match one of ``among`` in its key columns.
-
-        ``like`` lends its schema, which saves looking it up.
-        """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if among is None else rows.join(among, among.columns, "left_semi")
-
-        version = self.current()
-        base = version.read(None if like is None else like.schema)
-        upserts = version.glob(_UPSERTS)
-        if not upserts:
-            return wanted(base).select(base.columns)
-
-        keys = (self.folder / "_keys").read_text().split()
-        layers = (
-            upsert.read(base.schema).withColumn("_layer", F.lit(number))
-            for number, upsert in enumerate(upserts)
-        )
-        changes = reduce(DataFrame.unionByName, layers)
-        values = [name for name in base.columns if name not in keys]
-        unchanged = wanted(base).join(changes, keys, "left_anti")
-        changed = latest(wanted(changes), keys, ["_layer"], values)
-        return unchanged.unionByName(changed).select(base.columns)
+        rows = changes.select(*self.schema)
+        if self.exists():
+            rows = cut_lineage(rows)
+            rows = rows.unionByName(self.read(near=rows).join(rows, self.keys, "left_anti"))
+        with self.new_version() as draft:
+            by_part = rows.withColumn("part", self.part).hint("rebalance", "part")
+            by_part.write.partitionBy("part").parquet(draft.path)
 
 
 def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
-    """Store ``rows`` as the current version of the table ``name``, and return them as stored."""
-    return VersionedTable(output_folder(rows.sparkSession, output_dir), name).replace(rows)
+    """Make ``rows`` the content of the table ``name``, and return them as stored."""
+    return PublishedTable(output_folder(rows.sparkSession, output_dir), name).replace(rows)
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The current content of a table that a job keeps in ``output_dir``."""
-    return VersionedTable(Folder(spark, output_dir), name).read()
+    """The content of a table that a job keeps in ``output_dir``."""
+    return PublishedTable(Folder(spark, output_dir), name).read()

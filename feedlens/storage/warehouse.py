@@ -10,7 +10,7 @@ from feedlens import schemas
 from feedlens.feeds import FEEDS, Feed
 from feedlens.operators.ordering import with_rising_ids
 from feedlens.storage.folders import Folder, output_folder
-from feedlens.storage.tables import AppendTable
+from feedlens.storage.loads import AppendTable
 
 
 class Warehouse:
@@ -29,11 +29,25 @@ class Warehouse:
     def facts(self, feed: Feed) -> AppendTable:
         return AppendTable(self.root, feed.table, schemas.stored_fact_schema(feed))
 
-    def log(self, entries: DataFrame, label: str) -> None:
+    def main_tables(self, feeds: Sequence[Feed] = FEEDS) -> list[AppendTable]:
+        """The fact tables and the audit log."""
+        return [*map(self.facts, feeds), self.audit]
+
+    def log(self, entries: DataFrame, label: str, replaced_runs: DataFrame | None = None) -> None:
         """Append audit rows, with ids that continue the log in run order."""
         with self._audit_lock:
-            last_id = F.lit(self.audit.last_id())
-            self.audit.append(with_rising_ids(entries, ["run_id", "page_id"], last_id), label)
+            numbered = with_rising_ids(entries, ["run_id", "page_id"], F.lit(self.audit.last_id()))
+            self.audit.append(numbered, label, replaced_runs)
+
+    def withdraw_stopped(self, *feeds: Feed) -> None:
+        """Take back each feed's last load, if it stopped before writing its audit rows."""
+        finished = self.audit.loads()
+        for feed in feeds:
+            for table in (self.facts(feed), self.quarantine):
+                loads = table.loads()
+                labels = [label for label in loads if label.startswith(f"{feed.name}-")]
+                if labels and labels[-1] not in finished:
+                    table.withdraw(loads[labels[-1]])
 
 
 def open_warehouse(
@@ -48,7 +62,7 @@ def open_warehouse(
     not copied, and are never written to.
     """
     warehouse = Warehouse(output_folder(spark, path))
-    for table in [*map(warehouse.facts, feeds), warehouse.audit]:
+    for table in warehouse.main_tables(feeds):
         table.create(Folder(spark, history_dir) if history_dir else None)
     warehouse.quarantine.create()
     return warehouse

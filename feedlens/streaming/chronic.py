@@ -7,7 +7,7 @@ from feedlens.feeds import CHRONIC
 from feedlens.schemas import POSITION
 from feedlens.sources.tables import read_landing, read_table
 from feedlens.storage.folders import Folder
-from feedlens.storage.tables import AppendTable
+from feedlens.storage.loads import AppendTable
 from feedlens.streaming.deliveries import DELIVERIES, backfill, process_new
 
 

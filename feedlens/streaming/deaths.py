@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS
 from feedlens.functions.arithmetic import sum_or_zero
+from feedlens.functions.calendar import quarter_number
 from feedlens.functions.predicates import other_than, present
 from feedlens.labels import NON_AGE_BANDS
 from feedlens.operators.latest import latest
 from feedlens.plans.mortality.cells import CELL, RELEASE_ORDER
 from feedlens.sources.tables import read_landing, read_table
 from feedlens.storage.folders import Folder
-from feedlens.storage.tables import VersionedTable
-from feedlens.streaming.deliveries import DELIVERIES, backfill, no_rows, process_new
+from feedlens.storage.tables import KeyedTable
+from feedlens.streaming.deliveries import DELIVERIES, backfill, process_new
 
 _WEEK = ("state", "end_week")
 _FIGURE = ("id", "data_as_of", "covid_19_deaths")
@@ -26,42 +28,32 @@ def _weekly_totals(cells: DataFrame) -> DataFrame:
     )
 
 
-def _cells_of_touched_weeks(cells: VersionedTable, rows: DataFrame) -> DataFrame:
-    # Cells are written in week order, so naming the dates lets the scan skip all other weeks.
-    dates = rows.agg(F.collect_set("end_week")).first()[0]
-    touched = cells.read(like=rows, among=rows.select(*_WEEK).distinct())
-    return touched.where(F.col("end_week").isin(dates))
-
-
 def update_weekly_deaths(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
     """Bring each state's weekly deaths, summed over its age bands, up to date with new rows.
 
     A revision may come years late, so no watermark could ever drop a cell. The current cells are
-    kept in a table, and only the weeks that a delivery touches are summed and written again.
+    kept in a table by quarter, and only the weeks that a delivery touches are summed again.
     """
     output = Folder(spark, output_dir)
-    cells = VersionedTable(output, "weekly_death_cells", keys=CELL)
-    totals = VersionedTable(output, "weekly_deaths", keys=_WEEK)
-
-    def apply(rows: DataFrame, label: str) -> None:
-        candidates = rows.withColumn("is_new", F.lit(True))
-        if cells.exists():
-            known = _cells_of_touched_weeks(cells, rows)
-            candidates = candidates.unionByName(known.withColumn("is_new", F.lit(False)))
-        winners = latest(candidates, CELL, RELEASE_ORDER, [*_FIGURE, "is_new"]).persist()
-        try:
-            cells.upsert(winners.where("is_new").drop("is_new").sortWithinPartitions("end_week"))
-            totals.upsert(_weekly_totals(winners))
-        finally:
-            winners.unpersist()
-
     arrivals = (
         read_landing(spark, landing_dir, DEATHS.table)
         .where(present(*CELL) & other_than("age_group", NON_AGE_BANDS))
         .select(*CELL, *_FIGURE)
     )
+    quarter, total_columns = quarter_number("end_week"), dict(_weekly_totals(arrivals).dtypes)
+    cells = KeyedTable(output, "weekly_death_cells", dict(arrivals.dtypes), CELL, quarter)
+    totals = KeyedTable(output, "weekly_deaths", total_columns, _WEEK, quarter)
+
+    def apply(rows: DataFrame, label: str) -> None:
+        known = cells.read(near=rows).join(rows.select(*_WEEK).distinct(), [*_WEEK], "left_semi")
+        candidates = rows.withColumn("is_new", F.lit(True))
+        candidates = candidates.unionByName(known.withColumn("is_new", F.lit(False)))
+        winners = cut_lineage(latest(candidates, CELL, RELEASE_ORDER, [*_FIGURE, "is_new"]))
+        cells.upsert(winners.where("is_new"))
+        totals.upsert(_weekly_totals(winners))
+
     process_new(arrivals, output, "weekly_deaths", apply)
-    return totals.read() if totals.exists() else _weekly_totals(no_rows(arrivals))
+    return totals.read()
 
 
 def stream_weekly_deaths(

@@ -40,13 +40,15 @@ def process_new(
     ``handle`` also gets a label for its batch. After a stop the unfinished batch comes again
     under the same label, so ``handle`` must be safe to repeat. ``state_partitions`` replaces the
     session's number of shuffle partitions, for state that is far smaller than its input.
+    A stream in ``mode`` append must have no state, and its batches are not cached.
     """
 
     def handle_batch(batch: DataFrame, batch_no: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Every partition has to be computed for its state to be committed, also when a repeated
-        # batch turns out to need no write.
-        batch.persist().count()
+        if mode != "append":
+            # Every partition has to be computed for its state to be committed, also when a
+            # repeated batch turns out to need no write.
+            batch.persist().count()
         try:
             handle(batch, f"{stream_id}-{batch_no}")
         finally:

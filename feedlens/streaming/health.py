@@ -9,8 +9,8 @@ from feedlens.labels import FAILED, NO_DATA, PARTIAL, SUCCESS
 from feedlens.schemas import AUDIT_TABLE
 from feedlens.sources.tables import read_landing, read_table
 from feedlens.storage.folders import Folder
-from feedlens.storage.tables import VersionedTable
-from feedlens.streaming.deliveries import DELIVERIES, backfill, no_rows, process_new
+from feedlens.storage.tables import KeyedTable
+from feedlens.streaming.deliveries import DELIVERIES, backfill, process_new
 
 
 def update_feed_health(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
@@ -19,7 +19,6 @@ def update_feed_health(spark: SparkSession, landing_dir: str, output_dir: str) -
     There is no watermark, so no run is too late. The state is one row per feed and day.
     """
     output = Folder(spark, output_dir)
-    table = VersionedTable(output, "feed_health", keys=["feed_name", "period_start"])
     measures = {
         "n_runs": F.count("*"),
         **{
@@ -37,12 +36,14 @@ def update_feed_health(spark: SparkSession, landing_dir: str, output_dir: str) -
         .select("feed_name", F.col("window.start").cast("date").alias("period_start"), *measures)
         .withColumn("success_rate_pct", percent(F.col("rows_inserted"), F.col("rows_fetched")))
     )
+    keys, year = ["feed_name", "period_start"], F.year("period_start")
+    table = KeyedTable(output, "feed_health", dict(periods.dtypes), keys, year)
 
     def upsert(changed: DataFrame, label: str) -> None:
         table.upsert(changed)
 
     process_new(periods, output, "feed_health", upsert, mode="update", state_partitions=4)
-    return table.read() if table.exists() else no_rows(periods)
+    return table.read()
 
 
 def stream_feed_health(

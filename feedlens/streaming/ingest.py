@@ -22,8 +22,7 @@ def update_warehouse(spark: SparkSession, landing_dir: str, output_dir: str) ->
 
     def load_pages(pages: DataFrame, label: str) -> None:
         def load(feed: Feed) -> None:
-            with Screening(pages, feed, batch_size=None, per_page=True) as screening:
-                Load(warehouse, screening, label).run()
+            Load(warehouse, Screening(pages, feed, batch_size=None, per_page=True), label).run()
 
         map_concurrently(pages.sparkSession, load, FEEDS)
 

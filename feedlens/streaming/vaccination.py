@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import VACCINATION
+from feedlens.functions.calendar import quarter_number
 from feedlens.functions.predicates import present
 from feedlens.operators.latest import latest
 from feedlens.operators.trends import in_time_order
@@ -11,9 +13,14 @@ from feedlens.plans.reports.vaccination import leaderboard, peak_counters
 from feedlens.plans.vaccination.counters import READING
 from feedlens.sources.tables import read_landing, read_table
 from feedlens.storage.folders import Folder
-from feedlens.storage.tables import VersionedTable
+from feedlens.storage.tables import KeyedTable, PublishedTable
 from feedlens.streaming.deliveries import DELIVERIES, backfill, no_rows, process_new
 
+_FIGURE = ("id", "administered_dose1")
+
+# A location, and the first day of a quarter in which it has a reading.
+_QUARTERS = {"location": "string", "date": "date"}
+
 
 def update_vaccination_progress(
     spark: SparkSession, landing_dir: str, output_dir: str
@@ -24,7 +31,7 @@ def update_vaccination_progress(
     leaderboard is published whole.
     """
     output = Folder(spark, output_dir)
-    table = VersionedTable(output, "vaccination_leaderboard")
+    table = PublishedTable(output, "vaccination_leaderboard")
     peaks = peak_counters(read_landing(spark, landing_dir, VACCINATION.table))
 
     def publish(all_peaks: DataFrame, label: str) -> None:
@@ -41,42 +48,53 @@ def _with_increments(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"prev_date": F.lag("date").over(dates), "new_doses": new_doses})
 
 
-def _readings_in_play(table: VersionedTable, rows: DataFrame) -> DataFrame:
-    """Each location's winning readings from its earliest new date on, and the last one before."""
-    candidates = rows.withColumns({"is_new": F.lit(True), "slot": F.col("date")})
-    if table.exists():
-        starts = rows.groupBy("location").agg(F.min("date").alias("start"))
-        # All earlier dates share the null slot, so the history is reduced before it is shuffled.
-        slot = F.when(F.col("date") >= F.col("start"), F.col("date"))
-        known = table.read(like=rows).join(starts, "location")
-        marked = known.withColumns({"is_new": F.lit(False), "slot": slot})
-        candidates = candidates.unionByName(marked.drop("start"))
-    columns = ["date", "id", "administered_dose1", "is_new"]
-    return latest(candidates, ["location", "slot"], ["date", "id"], columns).drop("slot")
+def _quarters_in_play(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Each location's quarters with new readings, and the nearest with readings on either side."""
+    order = in_time_order("date", ["location"])
+    touched = F.bool_or("arrived").over(order.rowsBetween(-1, 1))
+    marked = known.join(arrived.withColumn("arrived", F.lit(True)), [*READING], "left")
+    return marked.withColumn("touched", touched).where("touched").select(*READING)
 
 
-def update_dose_increments(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
+def update_dose_increments(
+    spark: SparkSession, landing_dir: str, output_dir: str, location_buckets: int = 4
+) -> DataFrame:
     """Bring the new first doses per location and date up to date with new rows.
 
-    A late or corrected reading changes its own increment and that of the next date. Only those
-    rows are written.
+    A late or corrected reading changes its own increment and that of the next date. The table is
+    parted by quarter and by a hash of the location, and a small second table lists the quarters in
+    which each location has readings. So a delivery reads only its own parts and their neighbours.
+    ``location_buckets`` must stay the same for an ``output_dir``.
     """
     output = Folder(spark, output_dir)
-    table = VersionedTable(output, "dose_increments", keys=READING)
+    arrivals = (
+        read_landing(spark, landing_dir, VACCINATION.table)
+        .where(present(*READING, "administered_dose1"))
+        .select(*READING, *_FIGURE)
+    )
+    bucket = F.pmod(F.xxhash64("location"), F.lit(location_buckets))
+    part, columns = quarter_number("date") * location_buckets + bucket, _with_increments(arrivals)
+    table = KeyedTable(output, "dose_increments", dict(columns.dtypes), READING, part)
+    quarters = KeyedTable(output, "dose_quarters", _QUARTERS, READING, bucket)
+    quarter = F.trunc("date", "quarter")
 
     def apply(rows: DataFrame, label: str) -> None:
-        readings = _readings_in_play(table, rows)
+        arrived = rows.select("location", quarter.alias("date")).distinct()
+        quarters.upsert(arrived)
+        in_play = cut_lineage(_quarters_in_play(arrived, quarters.read(near=arrived)))
+        known = (
+            table.read(near=in_play)
+            .select(*rows.columns, F.lit(False).alias("is_new"), quarter.alias("quarter"))
+            .join(in_play.withColumnRenamed("date", "quarter"), ["location", "quarter"], "semi")
+        )
+        candidates = rows.withColumn("is_new", F.lit(True)).unionByName(known.drop("quarter"))
+        readings = latest(candidates, READING, ["id", "is_new"], [*_FIGURE, "is_new"])
         follows_new = F.lag("is_new").over(in_time_order("date", ["location"]))
         marked = _with_increments(readings).withColumn("changed", F.col("is_new") | follows_new)
-        table.upsert(marked.where("changed").drop("is_new", "changed"))
+        table.upsert(marked.where("changed"))
 
-    arrivals = (
-        read_landing(spark, landing_dir, VACCINATION.table)
-        .where(present(*READING, "administered_dose1"))
-        .select(*READING, "id", "administered_dose1")
-    )
     process_new(arrivals, output, "dose_increments", apply)
-    return (table.read() if table.exists() else _with_increments(no_rows(arrivals))).drop("id")
+    return table.read().drop("id")
 
 
 def stream_vaccination_progress(

@@ -12,6 +12,9 @@ import pyarrow.parquet as pq
 from feedlens.labels import AGE_ADJUSTED
 from feedlens.schemas import TABLES
 
+# The present time that the SQL definitions and the worked examples assume.
+AS_OF = datetime(2024, 3, 1, 6)
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state returns exactly what its SQL definition gives."""
 
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import feedlens
 from feedlens.catalog import jobs
 from feedlens.definitions import definition
 from feedlens.sources.tables import read_table
+from tests.building import AS_OF
 from tests.comparing import assert_matches_sql
 
 _DEFINED = {path.stem for path in Path(feedlens.__file__).parent.rglob("*.sql")}
@@ -17,6 +19,7 @@ _PARTLY_DEFINED = {
     "load_deaths": ("loaded_deaths", "id", "ingested_at"),
     "load_chronic": ("loaded_chronic", "id", "ingested_at"),
     "load_vaccination": ("loaded_vaccination", "id", "ingested_at"),
+    "ingest_late_pages": ("ingest_late_pages", "completed_at"),
     "feed_scan": ("scanned_elements", "record"),
     "chronic_star_export": ("indicator_usage", "indicator_key"),
     "stream_vaccination_progress": ("vaccination_progress",),
@@ -28,7 +31,8 @@ def test_job_matches_its_definition(spark, data_dir, name):
     job = jobs()[name]
     sql_name, *open_columns = _PARTLY_DEFINED.get(name, [name])
     is_report = job.__module__.startswith("feedlens.plans.reports")
-    result = job(spark, data_dir).drop(*open_columns)
+    options = {"as_of": AS_OF} if "as_of" in signature(job).parameters else {}
+    result = job(spark, data_dir, **options).drop(*open_columns)
     assert_matches_sql(result, definition(sql_name), data_dir, ordered=is_report)
 
 

@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -15,9 +14,10 @@ from feedlens.plans.ingestion.page_loads import daily_refresh, ingest_feeds
 from feedlens.plans.ingestion.quality import reject_malformed
 from feedlens.plans.ingestion.replay import replay_raw, runs_sending
 from feedlens.sources.tables import read_table
-from feedlens.storage.tables import AppendTable, read_published
+from feedlens.storage.loads import AppendTable
+from feedlens.storage.tables import read_published
 from feedlens.storage.warehouse import open_warehouse
-from tests.building import death, page
+from tests.building import AS_OF, death, page
 from tests.comparing import assert_matches_sql, assert_rows, run_sql, tuples
 
 COUNTS = ("rows_fetched", "rows_inserted", "rows_failed", "status")
@@ -233,9 +233,9 @@ def test_appended_audit_rows_follow_the_existing_ones(spark, data_dir):
 
 
 def test_stamped_ids_continue_the_table_in_load_order(spark, data_dir):
-    stamped = sorted(tuples(record_loads.stamp_rows(spark, data_dir)))
+    stamped = sorted(tuples(record_loads.stamp_rows(spark, data_dir, AS_OF)))
     positions = tuples(run_sql("SELECT run_id, src_pos FROM deaths_records", data_dir))
     [(last_id,)] = tuples(run_sql("SELECT max(id) FROM raw_covid_deaths", data_dir))
     assert [row[1:3] for row in stamped] == sorted(positions)
-    assert all(row[3] == datetime(2024, 3, 1, 6) for row in stamped)
+    assert all(row[3] == AS_OF for row in stamped)
     assert all(n == 1 and row_id > last_id for row_id, n in Counter(r[0] for r in stamped).items())

@@ -4,6 +4,8 @@ import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime
 
+import pytest
+
 from feedlens.feeds import FEEDS
 from feedlens.plans.ingestion.fetching import page_gaps
 from feedlens.plans.monitoring.runs import audit_reconciliation, feed_outages
@@ -54,6 +56,23 @@ def test_failed_pages_leave_gaps(spark, tables):
     assert_rows(gaps, [(2, 5, 4), (8, None, None)])
 
 
+@pytest.mark.parametrize(
+    "bodies, gaps",
+    [
+        ([[{}, {}], None, []], [(2, 3, 2)]),
+        ([None, "[{", [], None], [(0, 3, 4)]),
+        ([[{}, {}], [], None], []),
+        ([[{}], [], []], []),
+    ],
+)
+def test_a_failed_last_page_is_a_gap_unless_the_feed_had_ended(spark, tables, bodies, gaps):
+    pages = [
+        page(body, page_offset=2 * number, http_status=500 if body is None else 200)
+        for number, body in enumerate(bodies)
+    ]
+    assert_rows(page_gaps(spark, tables(feed_pages=pages)).drop("run_id", "feed_name"), gaps)
+
+
 def test_every_rarer_spelling_of_a_label_is_listed(spark, data_dir):
     alike = defaultdict(list)
     for feed in FEEDS:

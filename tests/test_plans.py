@@ -5,13 +5,12 @@ import re
 import pytest
 
 from feedlens.catalog import jobs
-from feedlens.concurrency import map_concurrently
-from feedlens.feeds import DEATHS, FEEDS
+from feedlens.feeds import DEATHS
 from feedlens.operators import joins
 from feedlens.operators.validation import Screening
 from feedlens.plans.mortality.cells import all_ages_counts
 from feedlens.plans.reports.publishing import standard_reports
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import read_records, read_table
 
 
 def plan(df) -> str:
@@ -26,9 +25,7 @@ def plan(df) -> str:
         "check_constraints",
         "deaths_with_vaccination",
         "estimate_suppressed_deaths",
-        "feed_key_drift",
         "place_freshness",
-        "run_status",
         "stamp_rows",
     ],
 )
@@ -57,17 +54,30 @@ def test_top_k_is_cut_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", plan(jobs()["state_burden"](spark, sample_dir)))
 
 
+@pytest.mark.parametrize("name", ["feed_key_drift", "run_status"])
+def test_only_unusual_pages_go_to_python(spark, sample_dir, name):
+    shape = plan(jobs()[name](spark, sample_dir))
+    calls = re.findall(r"(?:Python|InArrow|InPandas) \W*(\w+\(\w+)", shape)
+    assert set(calls) == {"_split_bodies(_unusual"} and not re.search("Cartesian|NestedLoop", shape)
+
+
 def test_a_filter_on_verdicts_does_not_repeat_the_parsing(spark, sample_dir):
     shape = plan(Screening(read_table(spark, sample_dir, "feed_pages"), DEATHS).rejected())
     assert shape.count("parseJson") == shape.count("try_cast(element") == 1
 
 
-def test_concurrent_loads_convert_their_pages_once(spark, sample_dir):
-    def reads_its_cache(feed) -> bool:
-        with Screening(read_table(spark, sample_dir, "feed_pages"), feed) as screening:
-            return "InMemoryTableScan" in plan(screening.rejected())
+def test_a_load_neither_shuffles_nor_sorts_nor_caches_its_records(spark, sample_dir):
+    pages = read_table(spark, sample_dir, "feed_pages")
+    for landed in (pages, read_records(spark, sample_dir, DEATHS)):
+        screening = Screening(landed, DEATHS).settle()
+        shape = plan(screening.accepted())
+        assert shape.count("FileScan") == 1
+        assert not re.search(r"\bExchange|Sort|InMemoryTableScan", shape)
+        assert "FileScan" not in plan(screening.outcomes())
+
 
-    assert all(map_concurrently(spark, reads_its_cache, FEEDS))
+def test_a_rank_needs_no_join(spark, sample_dir):
+    assert "Join" not in plan(jobs()["deaths_by_state"](spark, sample_dir))
 
 
 def test_only_few_rows_are_broadcast(spark):

@@ -10,7 +10,7 @@ from feedlens.plans.reports.chronic import prevalence_yoy, state_burden
 from feedlens.plans.reports.deaths import deaths_by_state
 from feedlens.plans.reports.publishing import register_reports, run_all_reports, standard_reports
 from feedlens.storage.tables import read_published
-from tests.building import death, named, prevalence, week, write_tables
+from tests.building import AS_OF, death, named, prevalence, week, write_tables
 from tests.comparing import assert_rows, run_sql, tuples
 
 DAY = 86_400_000_000
@@ -140,7 +140,7 @@ def test_exact_halves_of_recurring_means_round_up(spark, tables):
 
 def test_all_reports_are_published(spark, data_dir, output_dir):
     expected = {name: tuples(run_sql(definition(name), data_dir)) for name in RESULTS}
-    assert tuples(run_all_reports(spark, data_dir, output_dir)) == [
+    assert tuples(run_all_reports(spark, data_dir, output_dir, AS_OF)) == [
         (name, number, True, len(rows)) for number, (name, rows) in enumerate(expected.items(), 1)
     ]
     for name, rows in expected.items():

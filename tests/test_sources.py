@@ -2,16 +2,27 @@
 
 import io
 import json
+from datetime import timedelta
+from http.client import IncompleteRead
 from urllib import error, parse, request
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from feedlens.feeds import DEATHS
+from feedlens.functions.calendar import utc_now
 from feedlens.plans.ingestion.fetching import (
     feed_head,
+    feed_paged_source,
     feed_scan,
     fetch_feeds,
+    page_gaps,
     request_outcomes,
 )
-from feedlens.plans.ingestion.page_loads import ingest_feeds
+from feedlens.plans.ingestion.page_loads import fetch_and_load, ingest_feeds
 from feedlens.sources.fetchers import PageRequest, PageResponse, fetch_over_http
+from feedlens.sources.json_text import parts
 from feedlens.sources.paged_feed import FORMAT, register_paged_feed
 from feedlens.sources.pages import page_elements, read_page_files
 from feedlens.sources.tables import read_table
@@ -19,6 +30,7 @@ from tests.building import named, page
 from tests.comparing import assert_rows, tuples
 
 REQUEST = PageRequest(1, 1, "vaccination", "https://feeds.example/v.json", 10, 5)
+JSON_FRAGMENTS = [*'[]{},:" 10-.e\\', '"a"', '{"a":', "null", "[1,", "{}", "1]", "[]}"]
 
 
 def test_only_a_body_that_is_json_as_a_whole_counts(spark, tables):
@@ -53,6 +65,49 @@ def test_scanned_elements_are_the_ones_that_were_sent(spark, tables):
     ]
 
 
+def test_an_extreme_element_keeps_its_text_and_its_neighbours(spark, tables):
+    numbers = ["1" * 1001, "1" * 40, "1e400", "1.50", "-0", "2E+3"]
+    extremes = {f'{{"covid_19_deaths": {number}}}': number for number in numbers} | {
+        "[" * 50_000 + "]" * 50_000: None,
+        f'{{"{"k" * 50_001}":1,"datavalue":"\\u00e9"}}': "é",
+        f'{{"topic":"{"x" * 21_000_000}"}}': None,
+        '{"datavalue":"first","datavalue":"last"}': "last",
+    }
+    data = tables(feed_pages=[page(f'[{{"state":"A"}}, {text} ,7]') for text in extremes])
+    expected = [
+        row
+        for text, value in extremes.items()
+        for row in [("A", None, '{"state":"A"}'), (None, value, text), (None, None, "7")]
+    ]
+    options = spark.conf.getAll
+    assert [row[5:] for row in sorted(tuples(feed_scan(spark, data)))] == expected
+    assert spark.conf.getAll == options
+
+
+def test_an_extreme_element_fails_alone_in_a_load(spark, tables, output_dir):
+    body = f'[{{"state":1.50}},{{"covid_19_deaths":{"1" * 1001}}},{{"covid_19_deaths":7.9}}]'
+    audit = ingest_feeds(spark, tables(feed_pages=[page(body)]), output_dir, feeds=[DEATHS])
+    assert_rows(audit.select("rows_inserted", "rows_failed"), [(2, 1)])
+    stored = read_table(spark, output_dir, DEATHS.table).select("state", "covid_19_deaths")
+    assert_rows(stored, [("1.50", None), (None, 7)])
+
+
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(JSON_FRAGMENTS)).map("".join))
+def test_json_is_cut_as_the_standard_library_reads_it(text):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        with pytest.raises(ValueError):
+            parts(text)
+        return
+    found = [(key, json.loads(part)) for key, part in parts(text)]
+    if isinstance(value, dict):
+        assert dict(found) == value
+    else:
+        assert found == ([(None, part) for part in value] if isinstance(value, list) else [])
+
+
 def test_pages_can_be_single_files(spark, tmp_path):
     folder = tmp_path / "feed_name=vaccination" / "run_id=3" / "page_offset=100"
     folder.mkdir(parents=True)
@@ -99,6 +154,32 @@ def test_a_fetched_run_lands_once_and_loads(spark, tmp_path, output_dir):
     assert_rows(audit, [(8, 6, "SUCCESS")] * 3)
 
 
+def test_whole_feeds_are_fetched_and_loaded_by_default(spark, tmp_path, output_dir):
+    def fetcher(asked, timeout):
+        if asked.feed_name == "chronic_disease":
+            raise RuntimeError("no fetcher for this feed")
+        if asked.feed_name == "vaccination":
+            raise TimeoutError
+        left = 12_000 - asked.page_offset
+        return PageResponse(200, json.dumps([{}] * min(asked.page_size, left)))
+
+    landing, began = str(tmp_path / "landing"), utc_now()
+    outcomes = fetch_and_load(spark, landing, output_dir, run_id=1, fetcher=fetcher)
+    broken, deaths, silent = sorted(outcomes.collect())
+    assert deaths[:6] == ("covid_deaths", 3, 12_000, 12_000, 0, "SUCCESS")
+    assert began < deaths.started_at < deaths.last_ingested < deaths.completed_at
+    assert timedelta(microseconds=deaths.data_age) == deaths.checked_at - deaths.last_ingested
+    assert (broken.status, silent.status, silent.data_age) == ("FAILED", "NO_DATA", None)
+    assert_rows(page_gaps(spark, landing), [(1, "vaccination", 0, None, None)])
+
+
+def test_a_rehearsal_leaves_the_live_source_as_it_was(spark, tables):
+    register_paged_feed(spark, lambda asked, timeout: PageResponse(200, "live"))
+    feed_paged_source(spark, tables(feed_pages=[page([])]))
+    pages = spark.read.format(FORMAT).load(endpoint="e", feed_name="f", run_id=1, limit=1)
+    assert_rows(pages.select("body"), [("live",)])
+
+
 def test_an_http_request_names_its_page_and_timeout(monkeypatch):
     def urlopen(url, timeout):
         query = parse.parse_qs(parse.urlsplit(url).query)
@@ -117,3 +198,15 @@ def test_an_http_error_is_an_answer(monkeypatch):
 
     monkeypatch.setattr(request, "urlopen", urlopen)
     assert fetch_over_http(REQUEST, 7) == (429, "slow down")
+
+
+def test_an_http_error_with_a_cut_off_body_keeps_its_status(monkeypatch):
+    class CutOff(io.BytesIO):
+        def read(self, *size):
+            raise IncompleteRead(b"Bad Gate")
+
+    def urlopen(url, timeout):
+        raise error.HTTPError(url, 502, "Bad Gateway", {}, CutOff())
+
+    monkeypatch.setattr(request, "urlopen", urlopen)
+    assert fetch_over_http(REQUEST, 7) == (502, None)

@@ -1,6 +1,6 @@
 """Writes are whole, repeatable and never destroy anything."""
 
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from feedlens.checkpoints import CHECKPOINT_SETTING
 from feedlens.feeds import DEATHS
 from feedlens.sources.tables import literal_table, read_table
-from feedlens.storage.folders import Folder, output_folder
-from feedlens.storage.tables import AppendTable, VersionedTable
+from feedlens.storage.folders import Folder, output_folder, scratch_folder
+from feedlens.storage.loads import AppendTable
+from feedlens.storage.tables import KeyedTable, PublishedTable
 from feedlens.storage.warehouse import open_warehouse
 from tests.building import death
 from tests.comparing import assert_rows
@@ -61,30 +62,63 @@ def test_the_last_id_is_found_behind_empty_loads(log, rows):
 
 def test_replacing_runs_spares_other_runs_and_later_loads(log, rows):
     log.append(rows((1, 1), (2, 2), (3, 3)), "first")
-    log.append(rows((4, 2)), "fix", replaced_runs=rows((0, 2), (0, 3)))
+    log.append(rows((4, 2)), "fix", rows((0, 2), (0, 3)).withColumn("feed_name", F.lit("f")))
     log.append(rows((5, 3)), "after")
     assert_rows(log.read(), [(1, 1), (4, 2), (5, 3)])
 
 
 def test_a_stopped_replacement_leaves_the_old_version(spark, root, rows):
-    table = VersionedTable(root, "result")
-    first = table.replace(rows((1, 1)))
+    table = PublishedTable(root, "result")
+    table.replace(rows((1, 1)))
     table.replace(rows((2, 2)))
     with pytest.raises(Exception, match="stopped"):
         table.replace(failing_midway(spark))
+    assert_rows(spark.read.parquet(table.folder.path), [(2, 2)])
+    (first,) = root.glob("_retired/result/*")
+    assert_rows(first.read(), [(1, 1)])
+
+
+@pytest.mark.parametrize("renames", range(5))
+def test_a_stop_at_any_rename_leaves_a_whole_table(spark, root, rows, monkeypatch, renames):
+    def move_to(folder, target, move_to=Folder.move_to):
+        if next(done) == renames:
+            raise OSError("stopped")
+        move_to(folder, target)
+
+    table = KeyedTable(root, "result", {"id": "bigint", "run_id": "bigint"}, ["id"], F.col("id"))
+    table.upsert(rows((1, 1), (2, 1)))
+    done = count()
+    monkeypatch.setattr(Folder, "move_to", move_to)
+    with pytest.raises(OSError, match="stopped"):
+        table.upsert(rows((1, 2), (2, 2)))
+    assert_rows(spark.read.parquet(table.folder.path).select("id"), [(1,), (2,)])
+    assert_rows(table.read().select("run_id"), [(2 if renames else 1,)] * 2)
+
+
+def test_a_swap_that_was_killed_halfway_is_finished(root, rows):
+    table = PublishedTable(root, "result")
+    table.replace(rows((1, 1)))
+    (root / "_ready-result").store(rows((2, 2)))
+    table.retire(table.folder)
     assert_rows(table.read(), [(2, 2)])
-    assert_rows(first, [(1, 1)])
 
 
-def test_upserts_override_by_key_and_are_folded_in(root, rows):
-    table = VersionedTable(root, "result", keys=["id"], max_upserts=3)
-    expected = {}
+def test_upserts_override_by_key_for_any_reader(spark, root, rows):
+    schema, expected = {"id": "bigint", "run_id": "bigint"}, {}
+    table = KeyedTable(root, "result", schema, ["id"], F.col("id") % 2)
+    assert_rows(table.read(), [])
     for changes in [{1: 1, 2: 1}, {2: None}, {3: 3, 1: 3}, {}, {1: 5}]:
         table.upsert(rows(*changes.items()))
         expected |= changes
         assert_rows(table.read(), list(expected.items()))
-    assert len(table.versions()) == 2
-    assert_rows(table.read(among=rows((1, 0)).select("id")), [(1, 5)])
+        assert_rows(spark.read.parquet(table.folder.path).drop("part"), list(expected.items()))
+    assert_rows(table.read(near=rows((1, 0))), [(1, 5), (3, 3)])
+
+
+def test_a_scratch_folder_is_gone_after_its_block(spark, rows):
+    with scratch_folder(spark) as folder:
+        assert folder.store(rows((1, 1))).count() == 1
+    assert not folder.exists()
 
 
 def test_history_is_linked_and_not_copied(spark, tables, output_dir):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from feedlens.definitions import definition
 from feedlens.feeds import DEATHS
 from feedlens.storage.folders import Folder
-from feedlens.storage.tables import VersionedTable
+from feedlens.storage.tables import KeyedTable
 from feedlens.storage.warehouse import open_warehouse
 from feedlens.streaming.chronic import update_distinct_chronic
 from feedlens.streaming.deaths import update_weekly_deaths
@@ -121,11 +121,28 @@ def test_a_backfill_is_done_once_and_can_be_continued(spark, tables, output_dir)
         assert_rows(update_dose_increments(spark, str(landing), output_dir).select(*columns), rows)
 
 
-def test_a_late_reading_rewrites_only_itself_and_its_neighbour(spark, landing, output_dir):
-    table, *deliveries, _ = CASES[update_dose_increments]
-    for number, rows in enumerate(deliveries):
-        write_table(landing / f"{number}.parquet", table, rows)
-        update_dose_increments(spark, str(landing), output_dir)
-    version = VersionedTable(Folder(spark, output_dir), "dose_increments").current()
-    (upsert,) = version.glob("_upserts/[0-9]*")
-    assert_rows(upsert.read().select("date"), [(week(2),), (week(3),)])
+def test_a_late_reading_touches_only_its_part_and_its_neighbours(
+    spark, landing, output_dir, monkeypatch
+):
+    def read(table, near=None, read=KeyedTable.read):
+        rows = read(table, near)
+        if near and table.folder.name == "dose_increments":
+            opened.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    def files() -> set[Path]:
+        return set(Path(output_dir, "dose_increments").rglob("*.parquet"))
+
+    weeks = (1, 15, 30, 70, 85, 100)
+    history = [(n, place, week(n), n) for n in weeks for place in "ABCDEFGH"]
+    write_table(landing / "1.parquet", "raw_vaccination", named(DOSES, history))
+    update_dose_increments(spark, str(landing), output_dir)
+    before, opened = files(), set()
+    monkeypatch.setattr(KeyedTable, "read", read)
+
+    write_table(landing / "2.parquet", "raw_vaccination", named(DOSES, [(0, "A", week(45), 40)]))
+    result = update_dose_increments(spark, str(landing), output_dir).where("location = 'A'")
+    increments = [row.new_doses for row in result.orderBy("date").collect()]
+    assert increments == [None, 14, 15, 10, 30, 15, 15]
+    assert len(before) > 12 and len(opened) == 2
+    assert len(before - files()) == 1 and len(files() - before) == 2

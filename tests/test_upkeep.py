@@ -18,7 +18,7 @@ from feedlens.plans.mortality.revisions import (
 from feedlens.plans.vaccination.upsert import upsert_vaccination
 from feedlens.sources.tables import read_table
 from feedlens.storage.folders import Folder
-from feedlens.storage.tables import VersionedTable, read_published
+from feedlens.storage.tables import PublishedTable, read_published
 from tests.building import death, named, prevalence, week, write_table
 from tests.comparing import assert_rows, tuples
 
@@ -108,7 +108,7 @@ def test_the_summary_takes_each_run_once_without_the_facts(spark, tables, tmp_pa
 
 def test_the_star_schema_gives_back_the_table(spark, awkward_dir, output_dir):
     star.chronic_star_export(spark, awkward_dir, output_dir)
-    export = VersionedTable(Folder(spark, output_dir), "chronic_star").current()
+    export = PublishedTable(Folder(spark, output_dir), "chronic_star").current()
     joined = (export / "fact").read()
     for name in star.DIMENSIONS:
         joined = joined.join((export / name).read(), f"{name}_key")
@@ -125,7 +125,7 @@ def test_a_star_with_ambiguous_keys_is_not_published(spark, tables, output_dir,
     good_seed = None
     with pytest.raises(star.BrokenKeys):
         star.chronic_star_export(spark, data, output_dir)
-    assert not VersionedTable(Folder(spark, output_dir), "chronic_star").exists()
+    assert not PublishedTable(Folder(spark, output_dir), "chronic_star").exists()
 
     good_seed = 1
     assert star.chronic_star_export(spark, data, output_dir).count() == 2
