@@ -41,12 +41,13 @@ def choose_matches(
     """For each set, the number of prefix matches, from 1 to ``most``, that is cheapest to demand.
 
     ``frequencies`` are those of the sets' shared shingles, rising within ``bounds``. A prefix
-    that meets p postings has at most p / m candidates with m matches, each to be verified.
+    that meets p postings has at most p / m candidates with m matches, each to be verified. Only
+    the part of the prefix that the positional filter leaves for a partner of equal size is counted.
     """
-    overlaps = jaccard.least_overlap(sizes)[:, None]
-    options = np.minimum(np.arange(1, most + 1), overlaps)
-    met = bounds_of(frequencies - 1)
-    postings = met[bounds[1:, None] - overlaps + options] - met[bounds[:-1, None]]
+    options = np.minimum(np.arange(1, most + 1), jaccard.least_overlap(sizes)[:, None])
+    starts, met = bounds[:-1, None], bounds_of(frequencies - 1)
+    ends = (bounds[1:] - jaccard.overlap_with_equal(sizes))[:, None] + options
+    postings = 1 + met[np.maximum(ends, starts)] - met[starts]
     costs = postings + postings / options * sizes[:, None] / _SHINGLES_PER_POSTING
     return costs.argmin(axis=1) + 1
 

@@ -32,6 +32,10 @@ class Jaccard:
         """How many tokens a set shares with any similar one, which is also its least size."""
         return -(-sizes * self.part // self.whole)
 
+    def overlap_with_equal(self, sizes: np.ndarray) -> np.ndarray:
+        """How many tokens a set shares with a similar one of its own size."""
+        return -(-2 * sizes * self.part // (self.part + self.whole))
+
     def largest_partner(self, sizes: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
         """The size of the largest set that is similar while sharing only ``overlaps`` tokens."""
         return overlaps * (self.part + self.whole) // self.part - sizes
