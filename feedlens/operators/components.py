@@ -17,15 +17,25 @@ def _from_both_ends(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(*views)))
 
 
+def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
+    """Each node, named ``key``, with the ``least`` of its lesser neighbours.
+
+    Spark splits a hub's share of a join only if both sides come straight from a shuffle. Taking
+    the key as an aggregate, and not from the grouping, puts one on this side too.
+    """
+    least = links.groupBy("high").agg(F.min("high").alias("node"), F.min("low").alias("least"))
+    return least.select(F.col("node").alias(key), "least")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour, or leave them with it."""
-    least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+    least = _least_neighbours(links, "low")
     return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    least = _least_neighbours(links, "high")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return links.join(least, "high").select(moved.alias("high"), F.col("least").alias("low"))
 

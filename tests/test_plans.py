@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.catalog import jobs
 from feedlens.feeds import DEATHS
-from feedlens.operators import joins
+from feedlens.operators import components, joins
 from feedlens.operators.validation import Screening
 from feedlens.plans.mortality.cells import all_ages_counts
 from feedlens.plans.reports.publishing import standard_reports
+from feedlens.session import overriding
 from feedlens.sources.tables import read_records, read_table
 
 
@@ -85,3 +87,17 @@ def test_only_few_rows_are_broadcast(spark):
     for count, expected in [(10, True), (joins.BROADCAST_ROW_LIMIT + 1, False)]:
         joined = rows.join(joins.broadcast_if_small(rows, count), "id")
         assert ("BroadcastHashJoin" in plan(joined)) == expected
+
+
+@pytest.mark.parametrize("step", [components._large_star, components._small_star])
+def test_the_links_of_a_hub_are_split_over_tasks(spark, step):
+    small_skew = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    ends = F.greatest("id", F.lit(20_000)).alias("high"), F.least("id", F.lit(20_000)).alias("low")
+    with overriding(spark, small_skew):
+        links = step(spark.range(40_000, numPartitions=16).select(*ends))
+        links.collect()
+    assert "skew=true" in plan(links)
