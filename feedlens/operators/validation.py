@@ -130,7 +130,7 @@ def batch_verdicts(validated: DataFrame, batch_size: int) -> DataFrame:
 
 
 class Screening:
-    """What a load of ``landed`` pages, or of records from ``read_records``, stores, rejects and logs.
+    """What a load stores, rejects and logs of ``landed`` pages, or of ``read_records``.
 
     A violation fails its whole batch, the ``batch_size`` positions around it in its run. With
     a size of None it fails only its record. A page whose JSON is no array fails its whole run,

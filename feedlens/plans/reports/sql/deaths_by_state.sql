@@ -7,7 +7,7 @@ WITH totals AS (
 )
 SELECT *,
        rank() OVER (ORDER BY total_deaths DESC) AS death_rank,
-       round((100 * total_deaths / nullif(sum(total_deaths) OVER (), 0))::DECIMAL(38, 10), 2)::DOUBLE
-           AS pct_of_total
+       round((100 * total_deaths / nullif(sum(total_deaths) OVER (), 0))::DECIMAL(38, 10), 2)
+           ::DOUBLE AS pct_of_total
 FROM totals
 ORDER BY death_rank, state
