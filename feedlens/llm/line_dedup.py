@@ -33,6 +33,7 @@ RANKED_WORDS = 2**20
 
 POSTINGS_PER_BUCKET = 300_000
 
+_LINE, _EARLIER = ["doc_id", "line_no"], ["earlier_doc_id", "earlier_line_no"]
 _SIGN_BIT = np.int64(-(2**63))
 
 
@@ -44,16 +45,19 @@ def has_words(text: Column) -> Column:
 def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [Words(part["text"], lower=True).hashes() for part in small_batches([batch])]
-            tokens, counts = np.unique(np.concatenate(hashes), return_counts=True)
-            yield pa.record_batch({"token": tokens.view(np.int64), "count": counts})
+            hashes = (Words(part["text"], lower=True).hashes() for part in small_batches([batch]))
+            tokens, counts = map(np.concatenate, zip(*map(np.unique_counts, hashes)))
+            order = np.argsort(tokens, kind="stable")
+            tokens, starts = np.unique(tokens[order], return_index=True)
+            totals = np.add.reduceat(counts[order], starts)
+            yield pa.record_batch({"token": tokens.view(np.int64), "count": totals})
 
     counts = docs.select("text").mapInArrow(count, "token long, count long")
     return counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def _distinct_sets(docs: DataFrame, ranked: Broadcast) -> DataFrame:
-    """Each distinct set of words as ``tokens``, rarest first, with the first ``line`` that has it.
+    """Each distinct set of words as ``tokens``, rarest first, with the first line that has it.
 
     A ranked word's token is its rank, and any other word's is its hash made negative.
     """
@@ -78,47 +82,50 @@ def _distinct_sets(docs: DataFrame, ranked: Broadcast) -> DataFrame:
         docs.mapInArrow(split, "doc_id long, line_no int, tokens binary")
         .groupBy("tokens")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("line"))
-        .withColumn("size", F.expr("length(tokens) DIV 8"))
+        .selectExpr("line.*", "tokens", "length(tokens) DIV 8 AS size")
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Each ``line`` that is similar to an ``earlier`` one beside it, perhaps several times."""
+    """Each line that is similar to the earlier one beside it, perhaps several times."""
 
-    @F.arrow_udf("boolean")
-    def similar(one: pa.Array, other: pa.Array) -> pa.Array:
-        one, other = from_binary(one, np.int64), from_binary(other, np.int64)
-        overlaps = line_filters.overlaps(*one, *other)
-        return pa.array(jaccard.reached(overlaps, np.diff(one[1]), np.diff(other[1])))
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "tokens"):
+            one, other = (from_binary(batch[name], np.int64) for name in ("tokens", "others"))
+            overlaps = line_filters.overlaps(*one, *other)
+            similar = jaccard.reached(overlaps, np.diff(one[1]), np.diff(other[1]))
+            yield batch.select(_LINE).filter(similar)
 
-    sets = sets.select("line", "tokens")
-    both = pairs.distinct().join(sets, "line").join(sets.toDF("earlier", "others"), "earlier")
-    return both.where(similar("tokens", "others")).select("line")
+    sets = sets.select(*_LINE, "tokens")
+    both = pairs.join(sets, _LINE).join(sets.toDF(*_EARLIER, "others"), _EARLIER)
+    return both.drop(*_EARLIER).mapInArrow(verify, "doc_id long, line_no int")
 
 
 def _remaining_candidates(postings: DataFrame, matched: DataFrame, jaccard: Jaccard) -> DataFrame:
     """All candidates of the lines whose search was left unfinished and has found no match."""
-    undecided = postings.where("unfinished").join(matched, "line", "anti").alias("one")
+    undecided = postings.where("unfinished").join(matched, _LINE, "anti").alias("one")
     pairs = undecided.join(postings.where("crowded").alias("other"), "token")
+    ends = (f"{side}.{name}" for side in ("one", "other") for name in _LINE)
     passing = pairs.where(line_filters.passes("one", "other", jaccard))
-    return passing.select("one.line", F.col("other.line").alias("earlier"))
+    return passing.select(*ends).toDF(*_LINE, *_EARLIER)
 
 
 def _near_copies(sets: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
-    """The ``line`` of every set that is similar to an earlier one."""
+    """The line of every set that is similar to an earlier one."""
     prefix_length = F.col("size") * (1 - jaccard.part / jaccard.whole) + 1
     buckets = ceil((sets.agg(F.sum(prefix_length)).first()[0] or 1) / POSTINGS_PER_BUCKET)
     postings = store(
-        sets.select("line.*", "tokens")
-        .mapInArrow(partial(line_filters.post, jaccard, buckets), line_filters.PACKED)
+        sets.mapInArrow(partial(line_filters.post, jaccard, buckets), line_filters.PACKED)
         .groupBy("bucket")
         .applyInArrow(lambda bucket: line_filters.search(jaccard, bucket), line_filters.SEARCHED)
     )
-    mentioned = postings.select(F.explode(F.array_append("earlier", F.col("line"))).alias("line"))
-    suspects = store(sets.join(mentioned.distinct(), "line", "semi"))
-    offered = postings.select("line", F.explode("earlier").alias("earlier"))
+    offered = store(postings.select(*_LINE, F.inline("earlier").alias(*_EARLIER)).distinct())
+    mentioned = postings.select(_LINE).union(offered.select(_EARLIER)).distinct()
+    suspects = store(sets.join(mentioned.hint("shuffle_hash"), _LINE, "semi"))
     matched = store(_verified(offered, suspects, jaccard))
-    remaining = _remaining_candidates(postings, matched, jaccard)
+    remaining = store(_remaining_candidates(postings, matched, jaccard).distinct())
+    if remaining.isEmpty():
+        return matched
     return matched.union(_verified(remaining, suspects, jaccard))
 
 
@@ -134,7 +141,7 @@ def first_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         ranked = spark.sparkContext.broadcast(commonest(recurring, RANKED_WORDS).index)
         sets = store(_distinct_sets(docs, ranked))
         later = _near_copies(sets, jaccard, store)
-        return stored(sets.select("line").join(later, "line", "anti").select("line.*"))
+        return stored(sets.select(_LINE).join(later, _LINE, "anti"))
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -46,10 +46,9 @@ _FIELDS = {
 }
 PACKED = ", ".join(["bucket long", *(f"{name} binary" for name in [*_FIELDS, "signature"])])
 
-_LINE = "struct<doc_id: long, line_no: int>"
 SEARCHED = (
-    f"token long, line {_LINE}, size long, reach long, folded long, "
-    f"earlier array<{_LINE}>, unfinished boolean, crowded boolean"
+    "token long, doc_id long, line_no int, size long, reach long, folded long, "
+    "earlier array<struct<doc_id: long, line_no: int>>, unfinished boolean, crowded boolean"
 )
 
 
@@ -208,7 +207,8 @@ def search(jaccard: Jaccard, bucket: pa.Table) -> pa.Table:
     return pa.table(
         {
             "token": lists.token[kept],
-            "line": lists.lines(kept),
+            "doc_id": lists.doc_id[kept],
+            "line_no": lists.line_no[kept],
             "size": lists.size[kept],
             "reach": lists.reach[kept],
             "folded": lists.folded[kept].view(np.int64),
@@ -227,7 +227,7 @@ def passes(one: str, other: str, jaccard: Jaccard) -> Column:
         (sizes[0] <= F.col(f"{other}.reach"))
         & (sizes[1] <= F.col(f"{one}.reach"))
         & jaccard.reached(F.shiftright(sizes[0] + sizes[1] - differences, 1), *sizes)
-        & (F.col(f"{other}.line") < F.col(f"{one}.line"))
+        & F.expr(f"({other}.doc_id, {other}.line_no) < ({one}.doc_id, {one}.line_no)")
     )
 
 

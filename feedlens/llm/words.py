@@ -31,10 +31,12 @@ def text_slices(texts: pa.Array, most_texts: int = 2**14) -> Iterator[slice]:
     return portions(np.maximum(sizes, SLICE_BYTES // most_texts), SLICE_BYTES)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a bounded amount of ``text``."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with a bounded number of bytes in ``column``."""
     for batch in batches:
-        for part in text_slices(batch["text"]):
+        for part in text_slices(batch[column]):
             yield batch[part]
 
 
