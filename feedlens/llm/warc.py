@@ -196,4 +196,5 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
 
     # Without their content column the files are only listed, and dealt to tasks by size.
     reader = spark.read.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    return reader.load(path, "binaryFile").select("path").mapInArrow(read, from_arrow_schema(RECORDS))
+    files = reader.load(path, "binaryFile").select("path")
+    return files.mapInArrow(read, from_arrow_schema(RECORDS))
