@@ -68,7 +68,6 @@ def _split_body(body: str) -> dict | None:
     return {"elements": list(elements) if body.lstrip().startswith("[") else None}
 
 
-@F.arrow_udf(from_arrow_type(_SPLIT_BODY))
 def _split_bodies(bodies: pa.Array) -> pa.Array:
     split = [_split_body(body) if body else None for body in bodies.to_pylist()]
     return pa.array(split, _SPLIT_BODY)
@@ -103,10 +102,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.coalesce("_split.elements", F.array()).alias("written"),
     )
     unusual = F.when((status == HTTP_OK) & ~is_sealed, F.coalesce("body", F.lit("")))
+    split = F.arrow_udf(_split_bodies, from_arrow_type(_SPLIT_BODY))
     return (
         pages.withColumn("_parsed", F.try_parse_json(parsed))
         .withColumn("_unusual", unusual)
-        .withColumns({"_variants": variants, "_split": _split_bodies("_unusual")})
+        .withColumns({"_variants": variants, "_split": split("_unusual")})
         .withColumn("elements", elements)
         .withColumn("outcome", outcome)
         .drop("body", "_parsed", "_unusual", "_variants", "_split")
