@@ -21,8 +21,8 @@ from feedlens.functions.arithmetic import sum_or_zero
 from feedlens.functions.coercion import Conversion, convert, is_missing
 from feedlens.labels import FAILED, NO_DATA, PARTIAL, SUCCESS
 from feedlens.operators.joins import broadcast_if_small
-from feedlens.schemas import POSITION
-from feedlens.sources.pages import NOT_ARRAY, json_text, page_elements, with_text_values
+from feedlens.schemas import PAGES, POSITION
+from feedlens.sources.pages import NOT_ARRAY, is_unusual, json_text, page_elements, with_text_values
 
 SOUND, MALFORMED, VIOLATING = "sound", "malformed", "violating"
 
@@ -30,7 +30,7 @@ SOUND, MALFORMED, VIOLATING = "sound", "malformed", "violating"
 NO_DATA_MESSAGE = "No records returned from API"
 NOT_ARRAY_MESSAGE = "The feed answered with JSON that is not an array of records"
 
-_ORIGIN = {*POSITION, "page_id", "source_endpoint", "fetched_at", "not_array", "part", "part_index"}
+_ORIGIN = {*PAGES, *POSITION, "not_array", "unusual", "part", "part_index"}
 
 
 def has_verdict(*verdicts: str) -> Column:
@@ -48,9 +48,10 @@ def _batch_no(batch_size: int) -> Column:
     return F.expr(f"(src_pos - pmod(src_pos, {batch_size:d})) div {batch_size:d} AS batch_no")
 
 
-def _page_records(pages: DataFrame, feed: Feed) -> DataFrame:
+def _page_records(pages: DataFrame, feed: Feed, all_ordinary: bool) -> DataFrame:
     keys = {field.source_key: (field.source_key, *field.fallback_keys) for field in feed.fields}
-    elements = page_elements(pages.where(F.col("feed_name") == feed.name), keep_empty_pages=True)
+    pages = pages.where(F.col("feed_name") == feed.name)
+    elements = page_elements(pages, keep_empty_pages=True, all_ordinary=all_ordinary)
     values = F.col("values")
     return with_text_values(elements, sum(keys.values(), ())).select(
         "run_id",
@@ -61,6 +62,7 @@ def _page_records(pages: DataFrame, feed: Feed) -> DataFrame:
         F.col("page_id").alias("part"),
         (F.col("src_pos") - F.col("page_offset")).alias("part_index"),
         json_text(F.col("element")).alias("_json"),
+        is_unusual(F.col("element")).alias("unusual"),
         (F.col("outcome") == NOT_ARRAY).alias("not_array"),
         values.isNotNull().alias("is_object"),
         *(F.coalesce(*(values[key] for key in keys[name])).alias(name) for name in keys),
@@ -74,19 +76,23 @@ def _table_records(records: DataFrame, feed: Feed) -> DataFrame:
         F.lit(feed.endpoint).alias("source_endpoint"),
         F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
         F.to_json(F.struct(*feed.source_keys)).alias("_json"),
+        F.lit(False).alias("unusual"),
         F.lit(False).alias("not_array"),
         F.lit(True).alias("is_object"),
     )
 
 
-def validate(landed: DataFrame, feed: Feed) -> DataFrame:
+def validate(landed: DataFrame, feed: Feed, all_ordinary: bool = False) -> DataFrame:
     """Convert the feed's records in ``landed``, which holds either pages or text records.
 
     Each row has its origin, the typed columns and a ``verdict``. Unless that is sound it also
     has its ``reasons`` and the ``record`` as JSON text. A page without records gives one row
     whose ``src_pos`` and verdict are null, so that it can still be audited.
     """
-    records = (_page_records if "body" in landed.columns else _table_records)(landed, feed)
+    if "body" in landed.columns:
+        records = _page_records(landed, feed, all_ordinary)
+    else:
+        records = _table_records(landed, feed)
     records, conversions = convert(records, feed.fields)
     violations = (F.when(c.refused, f"{f.source_key}:{c.reason}") for f, c in conversions.items())
     origin = [name for name in records.columns if name in _ORIGIN]
@@ -106,13 +112,15 @@ def validate(landed: DataFrame, feed: Feed) -> DataFrame:
         .otherwise(SOUND)
     )
     reasons = F.split(F.coalesce("_defect", "_violations"), "\n")
-    return checked.select(
+    judged = checked.select(
         *origin,
         *feed.columns,
         verdict.alias("verdict"),
         F.when(verdict != SOUND, reasons).alias("reasons"),
         F.when(verdict != SOUND, F.col("_json")).alias("record"),
     )
+    # A filter on the verdict would be pushed down, and convert each value several times over.
+    return judged.withColumn("verdict", F.explode(F.array("verdict")))
 
 
 def _verdict_counts() -> list[Column]:
@@ -152,8 +160,8 @@ class Screening:
         self.feed = feed
         self.batch_size = batch_size
         self.per_page = per_page
-        batch_no = _batch_no(BATCH_SIZE if batch_size is None else batch_size)
-        self.validated = validate(landed, feed).select("*", batch_no)
+        self._landed = landed
+        self._batch_no = _batch_no(BATCH_SIZE if batch_size is None else batch_size)
         self.totals: Counter[str] = Counter()
         self._slice_offset: Column | None = None
 
@@ -162,10 +170,12 @@ class Screening:
         batch = Window.partitionBy("run_id", "batch_no")
         committed = F.lit(True) if batch_size is None else F.max("n_violating").over(batch) == 0
         self.pieces = (
-            self.validated.groupBy("run_id", "batch_no", "part", "page_id", "source_endpoint")
+            validate(landed, feed)
+            .groupBy("run_id", self._batch_no, "part", "page_id", "source_endpoint")
             .agg(
                 *_verdict_counts(),
                 F.count_if("not_array").alias("n_broken"),
+                F.count_if("unusual").alias("n_unusual"),
                 F.count_if(is_landed_row).alias("n_landed"),
                 F.min("fetched_at").alias("fetched_at"),
                 F.min("src_pos").alias("first_pos"),
@@ -184,8 +194,10 @@ class Screening:
         in_order = Window.partitionBy("slice").orderBy("run_id", "batch_no", "first_pos", "part")
         sliced = self.pieces.withColumn("slice", F.spark_partition_id())
         self.pieces = cut_lineage(sliced.withColumn("ids_so_far", F.sum("n_ids").over(in_order)))
-        sums = (sum_or_zero(n).alias(n) for n in ("n_records", "n_sound", "n_broken", "n_ids"))
-        slices = self.pieces.groupBy("slice").agg(F.count("*").alias("n_pieces"), *sums).collect()
+        summed = ("n_records", "n_sound", "n_broken", "n_unusual", "n_ids")
+        sums = (sum_or_zero(name).alias(name) for name in summed)
+        sizes = F.count("*").alias("n_pieces"), F.expr("count_if(n_sound < n_records) AS n_flawed")
+        slices = self.pieces.groupBy("slice").agg(*sizes, *sums).collect()
         offsets = np.zeros(max((row.slice for row in slices), default=0) + 1, np.int64)
         for row in sorted(slices):
             counts = row.asDict()
@@ -201,18 +213,30 @@ class Screening:
             stored = stored.join(self.pieces.where("n_broken > 0"), "run_id", "left_anti")
         base = max(last_id, 0) + self._slice_offset + F.col("ids_so_far") - F.col("last_index")
         bases = stored.select("run_id", "batch_no", "part", base.alias("id_base"))
-        rows = self.validated.where(has_verdict(SOUND)).join(
-            broadcast_if_small(bases, self.totals["n_pieces"]), ["run_id", "batch_no", "part"]
-        )
+        bases = broadcast_if_small(bases, self.totals["n_pieces"])
+        sound = self._records(self._landed, SOUND).select("*", self._batch_no)
+        rows = sound.join(bases, ["run_id", "batch_no", "part"])
         row_id = (F.col("id_base") + F.col("part_index")).alias("id")
         return rows.select(row_id, *POSITION, *self.feed.columns, self._audited_page())
 
     def rejected(self) -> DataFrame:
-        """Quarantine rows for the faulty records."""
-        faulty = self.validated.where(has_verdict(MALFORMED, VIOLATING))
+        """Once settled, quarantine rows for the faulty records.
+
+        Only the pages or batches that have any are converted again.
+        """
+        landed, unit = self._landed, ["page_id"]
+        if "body" not in landed.columns:
+            landed, unit = landed.select("*", self._batch_no), ["run_id", "batch_no"]
+        flawed = self.pieces.where("n_sound < n_records").select(unit)
+        flawed = broadcast_if_small(flawed, self.totals["n_flawed"])
+        faulty = self._records(landed.join(flawed, unit, "left_semi"), MALFORMED, VIOLATING)
         feed_name = F.lit(self.feed.name).alias("feed_name")
         return faulty.select(feed_name, "page_id", *POSITION, "record", "reasons")
 
+    def _records(self, landed: DataFrame, *verdicts: str) -> DataFrame:
+        validated = validate(landed, self.feed, all_ordinary=not self.totals["n_unusual"])
+        return validated.where(has_verdict(*verdicts))
+
     def _audited_page(self) -> Column:
         return (F.col("page_id") if self.per_page else F.lit(None).cast("bigint")).alias("page_id")
 

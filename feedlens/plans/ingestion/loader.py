@@ -56,16 +56,20 @@ class Load:
     def store(self) -> None:
         """Write the facts and the quarantine rows."""
         self.warehouse.withdraw_stopped(self.feed)
-        screening, facts = self.screening.settle(), self.warehouse.facts(self.feed)
-        accepted = screening.accepted(facts.last_id())
-        writes = {facts: accepted.withColumn("ingested_at", time_literal(utc_now()))}
-        if screening.totals["n_sound"] < screening.totals["n_records"] or self.replaced:
-            writes[self.warehouse.quarantine] = screening.rejected().hint("rebalance")
-        map_concurrently(
-            self.warehouse.spark,
-            lambda table: table.append(writes[table], self.label, self.replaced),
-            writes,
-        )
+        totals, writes = self.screening.settle().totals, [self._store_facts]
+        if totals["n_flawed"] or self.replaced:
+            writes.append(self._store_rejects)
+        map_concurrently(self.warehouse.spark, lambda write: write(), writes)
+
+    def _store_facts(self) -> None:
+        facts = self.warehouse.facts(self.feed)
+        rows = self.screening.accepted(facts.last_id())
+        stamped = rows.withColumn("ingested_at", time_literal(utc_now()))
+        facts.append(stamped, self.label, self.replaced)
+
+    def _store_rejects(self) -> None:
+        rows = self.screening.rejected().hint("rebalance")
+        self.warehouse.quarantine.append(rows, self.label, self.replaced)
 
     def audit(self) -> None:
         """Write the audit rows, which mark the load as finished."""

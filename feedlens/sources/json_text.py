@@ -23,6 +23,8 @@ def parts(text: str) -> list[tuple[str | None, str]]:
 
     Raises ValueError unless all of ``text`` is one JSON value, which may be of any size and depth.
     """
+    if not text.rstrip().endswith(_CLOSERS.get(text.lstrip()[:1], "")):
+        raise ValueError("The JSON is cut off")
     found, closers, position, key, start = [], [], 0, None, 0
     while True:
         name = _expect(_KEY, text, position) if closers[-1:] == ["}"] else None

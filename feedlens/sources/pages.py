@@ -13,9 +13,11 @@ from feedlens.sources.json_text import as_text, parts
 HTTP_OK = 200
 NOT_ARRAY = "not_array"
 
-# The end of a bare number that would not be written back as it came: one with a fraction, an
-# exponent or more than 38 digits, or minus zero.
-_FRAGILE_NUMBER = r"[0-9](?:\.[0-9]++|[eE][+-]?+[0-9]++|[0-9]{38}|(?<=-0))\s*+[,\]}]"
+# The end of a bare number that might not be written back as it came: a fraction that ends in a zero
+# or starts with six, an exponent, twenty digits in a row, or minus zero.
+_FRAGILE_NUMBER = (
+    r"\d(?:\.\d++(?<=0)|\.0{6}\d*+|[eE][+-]?+\d++|\d{19}(?:\.\d++)?+|(?<=-0))\s*+[,\]}]"
+)
 
 _WRITTEN_ELEMENT = pa.struct({"text": pa.string(), "members": pa.map_(pa.string(), pa.string())})
 _SPLIT_BODY = pa.struct({"elements": pa.list_(_WRITTEN_ELEMENT)})
@@ -73,13 +75,14 @@ def _split_bodies(bodies: pa.Array) -> pa.Array:
     return pa.array(split, _SPLIT_BODY)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, all_ordinary: bool = False) -> DataFrame:
     """Replace each page's body by its ``outcome`` and its array ``elements``, if it has any.
 
     The outcome is no_response, http_error, not_json, not_array, empty or ok. Ordinary bodies are
     parsed once, as variants: unlike ``from_json`` that is strict about syntax, and keeps elements
     of any kind apart. But it refuses very large or deep values and repeated keys, and rewrites
     some numbers. Only such bodies go to Python, which cuts them into elements as they are written.
+    A caller who knows that none of those is JSON can leave that step out with ``all_ordinary``.
     """
     # The parser stops after the first value. Following the body with a seal that has to come out
     # as the next value proves that nothing else stood behind it.
@@ -102,25 +105,29 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.coalesce("_split.elements", F.array()).alias("written"),
     )
     unusual = F.when((status == HTTP_OK) & ~is_sealed, F.coalesce("body", F.lit("")))
-    split = F.arrow_udf(_split_bodies, from_arrow_type(_SPLIT_BODY))
+    split = F.lit(None).cast(from_arrow_type(_SPLIT_BODY))
+    if not all_ordinary:
+        split = F.arrow_udf(_split_bodies, from_arrow_type(_SPLIT_BODY))("_unusual")
     return (
         pages.withColumn("_parsed", F.try_parse_json(parsed))
         .withColumn("_unusual", unusual)
-        .withColumns({"_variants": variants, "_split": split("_unusual")})
+        .withColumns({"_variants": variants, "_split": split})
         .withColumn("elements", elements)
         .withColumn("outcome", outcome)
         .drop("body", "_parsed", "_unusual", "_variants", "_split")
     )
 
 
-def page_elements(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
+def page_elements(
+    pages: DataFrame, keep_empty_pages: bool = False, all_ordinary: bool = False
+) -> DataFrame:
     """One row per array ``element``, with its position ``src_pos`` in the feed.
 
     The functions below read an element. With ``keep_empty_pages`` a page without elements gives one
     row in which both are null.
     """
     # A plain explode would make Spark add a filter that parses every body a second time.
-    exploded = parse_pages(pages).select(
+    exploded = parse_pages(pages, all_ordinary).select(
         "*", F.posexplode_outer("elements").alias("_index", "element")
     )
     if not keep_empty_pages:
@@ -145,6 +152,11 @@ def object_keys(element: Column) -> Column:
     return F.map_keys(F.coalesce(element["written"]["members"], members))
 
 
+def is_unusual(element: Column) -> Column:
+    """True if the element comes from a body that Spark's own parser could not take."""
+    return element["written"].isNotNull()
+
+
 def json_text(element: Column) -> Column:
     """The element as JSON text, with every number as it was sent."""
     return F.coalesce(element["written"]["text"], F.to_json(element["parsed"]))

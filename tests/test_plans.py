@@ -64,8 +64,9 @@ def test_only_unusual_pages_go_to_python(spark, sample_dir, name):
 
 
 def test_a_filter_on_verdicts_does_not_repeat_the_parsing(spark, sample_dir):
-    shape = plan(Screening(read_table(spark, sample_dir, "feed_pages"), DEATHS).rejected())
+    shape = plan(Screening(read_table(spark, sample_dir, "feed_pages"), DEATHS).settle().rejected())
     assert shape.count("parseJson") == shape.count("try_cast(element") == 1
+    assert shape.index("parseJson") < shape.index("LeftSemi")
 
 
 def test_a_load_neither_shuffles_nor_sorts_nor_caches_its_records(spark, sample_dir):
@@ -74,7 +75,7 @@ def test_a_load_neither_shuffles_nor_sorts_nor_caches_its_records(spark, sample_
         screening = Screening(landed, DEATHS).settle()
         shape = plan(screening.accepted())
         assert shape.count("FileScan") == 1
-        assert not re.search(r"\bExchange|Sort|InMemoryTableScan", shape)
+        assert not re.search(r"\bExchange|Sort|InMemoryTableScan|Python", shape)
         assert "FileScan" not in plan(screening.outcomes())
 
 

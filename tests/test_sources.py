@@ -84,6 +84,15 @@ def test_an_extreme_element_keeps_its_text_and_its_neighbours(spark, tables):
     assert spark.conf.getAll == options
 
 
+def test_a_bare_number_is_read_as_it_was_written(spark, tables):
+    wholes = ["0", "-0", "7", "-120", "9" * 19, "9" * 20, "1" + "0" * 38]
+    fractions = ["", ".0", ".5", ".50", ".000001", ".0000001", "." + "3" * 19, "." + "3" * 39]
+    numbers = [whole + fraction for whole in wholes for fraction in fractions]
+    data = tables(feed_pages=[page(f'[{{"datavalue":{number}}}]') for number in numbers])
+    expected = [(number, f'{{"datavalue":{number}}}') for number in numbers]
+    assert_rows(feed_scan(spark, data).select("value_text", "record"), expected)
+
+
 def test_an_extreme_element_fails_alone_in_a_load(spark, tables, output_dir):
     body = f'[{{"state":1.50}},{{"covid_19_deaths":{"1" * 1001}}},{{"covid_19_deaths":7.9}}]'
     audit = ingest_feeds(spark, tables(feed_pages=[page(body)]), output_dir, feeds=[DEATHS])
