@@ -10,7 +10,7 @@ settles any flood of near copies at linear cost, and only the lines that these l
 are compared with all their other candidates.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from math import ceil
 
@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm import line_filters
-from feedlens.llm.arrays import distinct_each, from_binary, owners, to_binary
+from feedlens.llm.arrays import distinct_each, from_binary, owners
 from feedlens.llm.documents import id_and_text, one_row_per_id, private_name, with_text
-from feedlens.llm.postings import Jaccard, commonest
+from feedlens.llm.postings import Jaccard, Scatter, commonest, dealt_out, shuffle_partitions
 from feedlens.llm.stages import Store, scratch_tables, stored
 from feedlens.llm.words import Words, small_batches
 
@@ -34,7 +34,6 @@ RANKED_WORDS = 2**20
 POSTINGS_PER_BUCKET = 300_000
 
 _LINE, _EARLIER = ["doc_id", "line_no"], ["earlier_doc_id", "earlier_line_no"]
-_SIGN_BIT = np.int64(-(2**63))
 
 
 def has_words(text: Column) -> Column:
@@ -42,47 +41,62 @@ def has_words(text: Column) -> Column:
     return text.rlike(r"[^\x20\x09-\x0D]")
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
+def _summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several lists of tokens and their counts as one, with each token once."""
+    tokens, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(tokens, kind="stable")
+    tokens, starts = np.unique(tokens[order], return_index=True)
+    return tokens, np.add.reduceat(counts[order], starts)
+
+
+def _recurring_words(docs: DataFrame) -> DataFrame:
+    """The ``token`` and ``count`` of every word that occurs more than once.
+
+    The vocabulary is split over the shuffle partitions, and a task holds only its own share.
+    """
+    buckets = shuffle_partitions(docs)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = (Words(part["text"], lower=True).hashes() for part in small_batches([batch]))
-            tokens, counts = map(np.concatenate, zip(*map(np.unique_counts, hashes)))
-            order = np.argsort(tokens, kind="stable")
-            tokens, starts = np.unique(tokens[order], return_index=True)
-            totals = np.add.reduceat(counts[order], starts)
-            yield pa.record_batch({"token": tokens.view(np.int64), "count": totals})
+            tokens, counts = _summed(map(np.unique_counts, hashes))
+            yield Scatter(tokens, buckets).rows(token=tokens, count=counts)
 
-    counts = docs.select("text").mapInArrow(count, "token long, count long")
-    return counts.groupBy("token").agg(F.sum("count").alias("count"))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            more = from_binary(batch["token"], np.uint64), from_binary(batch["count"], np.int64)
+            tokens, counts = _summed([(tokens, counts), [values for values, _ in more]])
+        yield pa.record_batch({"token": tokens.view(np.int64), "count": counts}).filter(counts > 1)
 
+    counted = docs.select("text").mapInArrow(count, "bucket int, token binary, count binary")
+    return dealt_out(counted, buckets).mapInArrow(add_up, "token long, count long")
 
-def _distinct_sets(docs: DataFrame, ranked: Broadcast) -> DataFrame:
-    """Each distinct set of words as ``tokens``, rarest first, with the first line that has it.
 
-    A ranked word's token is its rank, and any other word's is its hash made negative.
-    """
+def _distinct_sets(docs: DataFrame, ranked: Broadcast) -> DataFrame:
+    """Each distinct set of words as ``tokens``, rarest first, with the first line that has it."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words(batch["text"], lower=True)
             hashes, line_bounds = words.hashes().view(np.int64), words.line_bounds()
-            ranks = ranked.value.get_indexer(hashes)
-            tokens = np.where(ranks < 0, hashes | _SIGN_BIT, ranks)
+            tokens = line_filters.as_tokens(hashes, ranked.value.get_indexer(hashes))
             tokens, bounds = distinct_each(tokens, np.searchsorted(words.starts, line_bounds))
             first_lines = np.searchsorted(line_bounds, words.text_bounds)
             rows = owners(first_lines)
             lines = {
                 "doc_id": batch["doc_id"].take(rows),
                 "line_no": (np.arange(len(rows)) - first_lines[rows]).astype(np.int32),
-                "tokens": to_binary(tokens, bounds),
+                "tokens": line_filters.pack_sets(tokens, bounds),
+                "size": np.diff(bounds),
             }
-            yield pa.record_batch(lines).filter(np.diff(bounds) > 0)
+            yield pa.record_batch(lines).filter(lines["size"] > 0)
 
     return (
-        docs.mapInArrow(split, "doc_id long, line_no int, tokens binary")
-        .groupBy("tokens")
-        .agg(F.min(F.struct("doc_id", "line_no")).alias("line"))
-        .selectExpr("line.*", "tokens", "length(tokens) DIV 8 AS size")
+        docs.mapInArrow(split, "doc_id long, line_no int, tokens binary, size long")
+        .groupBy(F.xxhash64("tokens"), "tokens", "size")
+        .agg(F.min(F.struct(*_LINE)).alias("line"))
+        .select("line.*", "tokens", "size")
     )
 
 
@@ -91,7 +105,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "tokens"):
-            one, other = (from_binary(batch[name], np.int64) for name in ("tokens", "others"))
+            one, other = (line_filters.unpack_sets(batch[name]) for name in ("tokens", "others"))
             overlaps = line_filters.overlaps(*one, *other)
             similar = jaccard.reached(overlaps, np.diff(one[1]), np.diff(other[1]))
             yield batch.select(_LINE).filter(similar)
@@ -101,13 +115,18 @@ def _verified(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     return both.drop(*_EARLIER).mapInArrow(verify, "doc_id long, line_no int")
 
 
-def _remaining_candidates(postings: DataFrame, matched: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """All candidates of the lines whose search was left unfinished and has found no match."""
-    undecided = postings.where("unfinished").join(matched, _LINE, "anti").alias("one")
-    pairs = undecided.join(postings.where("crowded").alias("other"), "token")
+def _remaining_candidates(
+    undecided: DataFrame, postings: DataFrame, sets: DataFrame, jaccard: Jaccard, store: Store
+) -> DataFrame:
+    """All candidates of the ``undecided`` postings, among the other ``postings`` of their lists."""
+    signature = F.arrow_udf(line_filters.wide_signatures, "array<long>")
+    wide = sets.select(*_LINE, signature("tokens").alias("wide"))
+    rivals = store(postings.join(undecided, "token", "semi").join(wide, _LINE))
+    probes = rivals.join(undecided, ["token", *_LINE], "semi")
+    pairs = probes.alias("one").join(rivals.alias("other"), "token")
     ends = (f"{side}.{name}" for side in ("one", "other") for name in _LINE)
     passing = pairs.where(line_filters.passes("one", "other", jaccard))
-    return passing.select(*ends).toDF(*_LINE, *_EARLIER)
+    return passing.select(*ends).toDF(*_LINE, *_EARLIER).distinct()
 
 
 def _near_copies(sets: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
@@ -116,6 +135,7 @@ def _near_copies(sets: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     buckets = ceil((sets.agg(F.sum(prefix_length)).first()[0] or 1) / POSTINGS_PER_BUCKET)
     postings = store(
         sets.mapInArrow(partial(line_filters.post, jaccard, buckets), line_filters.PACKED)
+        .transform(dealt_out, buckets)
         .groupBy("bucket")
         .applyInArrow(lambda bucket: line_filters.search(jaccard, bucket), line_filters.SEARCHED)
     )
@@ -123,9 +143,10 @@ def _near_copies(sets: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     mentioned = postings.select(_LINE).union(offered.select(_EARLIER)).distinct()
     suspects = store(sets.join(mentioned.hint("shuffle_hash"), _LINE, "semi"))
     matched = store(_verified(offered, suspects, jaccard))
-    remaining = store(_remaining_candidates(postings, matched, jaccard).distinct())
-    if remaining.isEmpty():
+    undecided = store(postings.where("unfinished").join(matched, _LINE, "anti"))
+    if undecided.isEmpty():
         return matched
+    remaining = store(_remaining_candidates(undecided, postings, suspects, jaccard, store))
     return matched.union(_verified(remaining, suspects, jaccard))
 
 
@@ -137,7 +158,7 @@ def first_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     jaccard, spark = Jaccard(threshold), docs.sparkSession
     docs = id_and_text(docs).where("doc_id IS NOT NULL")
     with scratch_tables(spark) as store:
-        recurring = store(_word_counts(docs).where("count > 1"))
+        recurring = store(_recurring_words(docs))
         ranked = spark.sparkContext.broadcast(commonest(recurring, RANKED_WORDS).index)
         sets = store(_distinct_sets(docs, ranked))
         later = _near_copies(sets, jaccard, store)

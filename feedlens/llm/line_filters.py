@@ -31,8 +31,10 @@ from feedlens.llm.postings import Jaccard, Scatter
 # A posting's search pauses at this many candidates. It is taken up again if all of them fail.
 FIRST_CANDIDATES = 3
 
+_SIGN_BITS = np.int64(2**31 - 2**63)
 _WORDS_PER_BLOCK = 48
 _MAX_BLOCKS = 64
+_WIDE_BLOCKS = 16
 _PAIRS_AT_ONCE = 2**18
 
 # ``reach`` is the size of the largest partner whose first shared word can be this posting's.
@@ -44,23 +46,45 @@ _FIELDS = {
     "reach": np.int32,
     "salted": np.bool_,
 }
-PACKED = ", ".join(["bucket long", *(f"{name} binary" for name in [*_FIELDS, "signature"])])
+PACKED = ", ".join(["bucket int", *(f"{name} binary" for name in [*_FIELDS, "signature"])])
 
 SEARCHED = (
-    "token long, doc_id long, line_no int, size long, reach long, folded long, "
+    "token long, doc_id long, line_no int, size long, reach long, "
     "earlier array<struct<doc_id: long, line_no: int>>, unfinished boolean, crowded boolean"
 )
 
 
+def as_tokens(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """A word's token is its rank or, if that is -1, its hash with both halves made negative."""
+    return np.where(ranks < 0, hashes | _SIGN_BITS, ranks)
+
+
+def pack_sets(tokens: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each set as the 32-bit halves of its tokens, without the empty upper half of a rank."""
+    hashed = np.flatnonzero(tokens < 0)
+    halves = np.insert(tokens.astype(np.int32), hashed + 1, tokens[hashed] >> 32)
+    return to_binary(halves, bounds + np.searchsorted(hashed, bounds))
+
+
+def unpack_sets(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens and bounds that ``pack_sets`` was given."""
+    halves, bounds = from_binary(sets, np.int32)
+    hashed = np.flatnonzero(halves < 0)
+    tokens = np.delete(halves, hashed[1::2]).astype(np.int64)
+    tokens[tokens < 0] = halves[hashed].view(np.int64)
+    return tokens, bounds - np.searchsorted(hashed[1::2], bounds)
+
+
 def _blocks(sizes: np.ndarray) -> np.ndarray:
     """The length of the signatures of lines of these sizes: a power of two."""
     wanted = np.clip(sizes / _WORDS_PER_BLOCK, 1, _MAX_BLOCKS)
     return 1 << np.ceil(np.log2(wanted)).astype(np.int64)
 
 
-def _signatures(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    blocks, hashes = _blocks(sizes), mix(tokens)
-    bounds = bounds_of(blocks)
+def _signatures(
+    tokens: np.ndarray, sizes: np.ndarray, blocks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    bounds, hashes = bounds_of(blocks), mix(tokens)
     places = (hashes >> 32).view(np.int64) * np.repeat(blocks, sizes) >> 32
     signatures = np.zeros(bounds[-1], np.uint64)
     np.bitwise_xor.at(signatures, np.repeat(bounds[:-1], sizes) + places, 1 << (hashes & 63))
@@ -85,7 +109,7 @@ def post(
 ) -> Iterator[pa.RecordBatch]:
     """The prefix filter: packed postings for only the rarest words of each line."""
     for batch in batches:
-        tokens, bounds = from_binary(batch["tokens"], np.int64)
+        tokens, bounds = unpack_sets(batch["tokens"])
         sizes = np.diff(bounds)
         prefix_lengths = sizes - jaccard.least_overlap(sizes) + 1
         lines, positions = owners(bounds_of(prefix_lengths)), ranges(0, prefix_lengths)
@@ -101,7 +125,7 @@ def post(
             reach=jaccard.largest_partner(size, size - positions).clip(0, 2**31 - 1).astype("i4"),
             salted=salted,
         )
-        signatures, signature_bounds = _signatures(tokens, sizes)
+        signatures, signature_bounds = _signatures(tokens, sizes, _blocks(sizes))
         sent = lines[scatter.order]
         blocks = np.diff(signature_bounds)[sent]
         copies = signatures[ranges(signature_bounds[sent], blocks)]
@@ -211,7 +235,6 @@ def search(jaccard: Jaccard, bucket: pa.Table) -> pa.Table:
             "line_no": lists.line_no[kept],
             "size": lists.size[kept],
             "reach": lists.reach[kept],
-            "folded": lists.folded[kept].view(np.int64),
             "earlier": to_lists(lists.lines(candidates), bounds_of(found[kept])),
             "unfinished": unfinished[kept],
             "crowded": crowded[kept],
@@ -219,10 +242,18 @@ def search(jaccard: Jaccard, bucket: pa.Table) -> pa.Table:
     )
 
 
+def wide_signatures(sets: pa.Array) -> pa.Array:
+    """A signature of one generous length for every set, which Spark can compare by itself."""
+    tokens, bounds = unpack_sets(sets)
+    signatures, bounds = _signatures(tokens, np.diff(bounds), np.full(len(sets), _WIDE_BLOCKS))
+    return to_lists(signatures.view(np.int64), bounds)
+
+
 def passes(one: str, other: str, jaccard: Jaccard) -> Column:
-    """The same filters as a join condition on two aliases of what ``search`` returns."""
+    """The same filters as a join condition on two aliases of postings with a ``wide`` signature."""
     sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
-    differences = F.bit_count(F.col(f"{one}.folded").bitwiseXOR(F.col(f"{other}.folded")))
+    blocks = range(_WIDE_BLOCKS)
+    differences = sum(F.expr(f"bit_count({one}.wide[{n}] ^ {other}.wide[{n}])") for n in blocks)
     return (
         (sizes[0] <= F.col(f"{other}.reach"))
         & (sizes[1] <= F.col(f"{one}.reach"))

@@ -55,13 +55,22 @@ def commonest(counts: DataFrame, most: int) -> pd.Series:
     return pd.Series(table["count"].to_numpy(), table["token"].to_numpy())
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def dealt_out(rows: DataFrame, buckets: int) -> DataFrame:
+    """Give the ``bucket`` values to tasks in turn. Hashing so few keys would be uneven."""
+    return rows.repartitionById(min(buckets, shuffle_partitions(rows)), "bucket")
+
+
 class Scatter:
     """Deals postings out to ``buckets`` by the high bits of their ``hashes``."""
 
     def __init__(self, hashes: np.ndarray, buckets: int):
         targets = ((hashes.view(np.uint64) >> 32) % buckets).astype(np.min_scalar_type(buckets))
         self.order = np.argsort(targets, kind="stable")
-        targets = targets[self.order].astype(np.int64)
+        targets = targets[self.order].astype(np.int32)
         starts = np.flatnonzero(np.diff(targets, prepend=-1))
         self.buckets, self.bounds = targets[starts], np.append(starts, len(targets))
 
