@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.arrays import distinct_each, from_binary, mix
-from feedlens.llm.postings import Scatter, commonest
+from feedlens.llm.postings import Scatter, commonest, dealt_out
 from feedlens.llm.stages import Store
 from feedlens.llm.words import Words, small_batches
 
@@ -96,10 +96,12 @@ class ShingleCounts:
 
         shared = (
             self.docs.where("doc_id IS NOT NULL")
-            .mapInArrow(post, "bucket long, doc_id binary, token binary")
+            .mapInArrow(post, "bucket int, doc_id binary, token binary")
+            .transform(dealt_out, buckets)
             .groupBy("bucket")
-            .applyInArrow(count, "bucket long, doc_id binary, token binary, count binary")
+            .applyInArrow(count, "bucket int, doc_id binary, token binary, count binary")
         )
         sizes = self.sizes.where("doc_id IS NOT NULL AND n_shingles > 0")
-        homes = sizes.withColumn("bucket", F.col("id_hash") % buckets).groupBy("bucket")
-        return homes.cogroup(shared.groupBy("bucket")).applyInArrow(finish, columns)
+        homes = sizes.withColumn("bucket", (F.col("id_hash") % buckets).cast("int"))
+        homes, shared = (dealt_out(rows, buckets).groupBy("bucket") for rows in (homes, shared))
+        return homes.cogroup(shared).applyInArrow(finish, columns)
