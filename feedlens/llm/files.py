@@ -32,8 +32,13 @@ def created(uri: str) -> Iterator[pa.NativeFile]:
     """
     files, path = locate(uri)
     draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
-    with files.open_output_stream(draft, compression=None) as stream:
-        yield stream
+    stream = files.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        files.delete_file(draft)
+        raise
     files.move(draft, path)
 
 

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from feedlens.llm import tokenizing, words
 from feedlens.llm.direct_codes import Segment, encode_segment
+from feedlens.llm.files import created
 from feedlens.llm.token_store import TokenStore, write_tokens
 from feedlens.llm.tokenizing import DEFAULT_VOCABULARY, END_ID, Encoder, Vocabulary
 from feedlens.sources.tables import literal_table
@@ -95,6 +96,18 @@ def test_the_store_gives_back_every_document_and_position(spark, output_dir, mon
     assert_rows(store.tokens_at(literal_table(spark, asked, "position long, start long")), asked)
 
 
+def test_a_failed_task_leaves_no_file_and_its_repeat_replaces_one(tmp_path):
+    uri = f"file:{tmp_path}/tokens.dac"
+    with pytest.raises(OSError, match="lost"), created(uri) as file:
+        file.write(b"half")
+        raise OSError("lost")
+    assert list(tmp_path.iterdir()) == []
+    for _ in range(2):
+        with created(uri) as file:
+            file.write(b"whole")
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"whole"]
+
+
 def test_an_empty_store_and_a_folder_in_use(spark, output_dir):
     assert_rows(write_tokens(documents(spark, []), Vocabulary.load(), output_dir).documents(), [])
     with pytest.raises(FileExistsError):
