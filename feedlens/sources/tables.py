@@ -36,6 +36,17 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=2**40).parquet(landing_dir)
 
 
+def read_delivery(files: DataFrame, landing_dir: str, table: str) -> DataFrame:
+    """The rows of the landed files that a batch of a stream names in ``file_path``.
+
+    No filter reaches the scan behind a stream's own batch. Read like this, each feed skips the
+    files and row groups of the others.
+    """
+    paths = [path for (path,) in files.select("file_path").distinct().collect()]
+    reader = files.sparkSession.read.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
+    return reader.parquet(landing_dir).where(F.col("_metadata.file_path").isin(paths))
+
+
 def register_tables(spark: SparkSession, data_dir: str) -> None:
     """Offer each table in ``data_dir`` to ``spark.sql`` as a temporary view of the same name."""
     for name, schema in {**TABLES, QUARANTINE_TABLE: QUARANTINE}.items():

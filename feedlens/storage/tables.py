@@ -49,7 +49,7 @@ class PublishedTable:
 
     def current(self) -> Folder:
         if not self.exists():
-            raise FileNotFoundError(f"Nothing has been published at {self.folder.path}")
+            raise FileNotFoundError(f"There is no table at {self.folder.path}")
         return self.folder
 
     @contextmanager
@@ -111,6 +111,9 @@ class KeyedTable(PublishedTable):
         with self.new_version() as draft:
             by_part = rows.withColumn("part", self.part).hint("rebalance", "part")
             by_part.write.partitionBy("part").parquet(draft.path)
+            if not (draft.glob("part=*") or self.folder.exists()):
+                # Other tools learn the columns from a file, so an empty table has one too.
+                (draft / "part=0").store(rows.limit(0))
 
 
 def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from feedlens.feeds import FEEDS, Feed
 from feedlens.operators.validation import Screening
 from feedlens.plans.ingestion.loader import Load
 from feedlens.schemas import PAGES_TABLE
-from feedlens.sources.tables import read_landing, read_table
+from feedlens.sources.tables import read_delivery, read_landing, read_table
 from feedlens.storage.warehouse import open_warehouse
 from feedlens.streaming.deliveries import backfill, process_new
 
@@ -20,13 +20,16 @@ def update_warehouse(spark: SparkSession, landing_dir: str, output_dir: str) ->
     """
     warehouse = open_warehouse(spark, output_dir)
 
-    def load_pages(pages: DataFrame, label: str) -> None:
+    def load_pages(delivery: DataFrame, label: str) -> None:
+        pages = read_delivery(delivery, landing_dir, PAGES_TABLE)
+
         def load(feed: Feed) -> None:
             Load(warehouse, Screening(pages, feed, batch_size=None, per_page=True), label).run()
 
         map_concurrently(pages.sparkSession, load, FEEDS)
 
-    process_new(read_landing(spark, landing_dir, PAGES_TABLE), warehouse.root, "pages", load_pages)
+    new_files = read_landing(spark, landing_dir, PAGES_TABLE).select("_metadata.file_path")
+    process_new(new_files, warehouse.root, "pages", load_pages)
     return warehouse.audit.read().select(
         "page_id", "run_id", "feed_name", "rows_fetched", "rows_inserted", "rows_failed", "status"
     )

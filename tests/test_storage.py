@@ -107,7 +107,7 @@ def test_upserts_override_by_key_for_any_reader(spark, root, rows):
     schema, expected = {"id": "bigint", "run_id": "bigint"}, {}
     table = KeyedTable(root, "result", schema, ["id"], F.col("id") % 2)
     assert_rows(table.read(), [])
-    for changes in [{1: 1, 2: 1}, {2: None}, {3: 3, 1: 3}, {}, {1: 5}]:
+    for changes in [{}, {1: 1, 2: 1}, {2: None}, {3: 3, 1: 3}, {}, {1: 5}]:
         table.upsert(rows(*changes.items()))
         expected |= changes
         assert_rows(table.read(), list(expected.items()))
