@@ -27,14 +27,14 @@ from feedlens.llm.arrays import (
     to_lists,
 )
 from feedlens.llm.postings import Jaccard, Scatter
+from feedlens.llm.words import small_batches
 
 # A posting's search pauses at this many candidates. It is taken up again if all of them fail.
 FIRST_CANDIDATES = 3
 
 _SIGN_BITS = np.int64(2**31 - 2**63)
 _WORDS_PER_BLOCK = 48
-_MAX_BLOCKS = 64
-_WIDE_BLOCKS = 16
+_MAX_BLOCKS = 16
 _PAIRS_AT_ONCE = 2**18
 
 # ``reach`` is the size of the largest partner whose first shared word can be this posting's.
@@ -50,7 +50,7 @@ PACKED = ", ".join(["bucket int", *(f"{name} binary" for name in [*_FIELDS, "sig
 
 SEARCHED = (
     "token long, doc_id long, line_no int, size long, reach long, "
-    "earlier array<struct<doc_id: long, line_no: int>>, unfinished boolean, crowded boolean"
+    "earlier array<struct<doc_id: long, line_no: int>>, unfinished boolean"
 )
 
 
@@ -108,7 +108,7 @@ def post(
     jaccard: Jaccard, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The prefix filter: packed postings for only the rarest words of each line."""
-    for batch in batches:
+    for batch in small_batches(batches, "tokens"):
         tokens, bounds = unpack_sets(batch["tokens"])
         sizes = np.diff(bounds)
         prefix_lengths = sizes - jaccard.least_overlap(sizes) + 1
@@ -191,6 +191,13 @@ class _Lists:
         lists = self.keys >> 32
         return np.bincount(lists, flags)[lists] > 0
 
+    def in_range_of(self, flags: np.ndarray) -> np.ndarray:
+        """Whether each posting lies in the partner range of a flagged one."""
+        starts, ends = (edges[flags] for edges in self.partner_ranges())
+        furthest = np.zeros(len(flags) + 1, np.int64)
+        np.maximum.at(furthest, starts, ends)
+        return np.maximum.accumulate(furthest)[:-1] > np.arange(len(flags))
+
     def lines(self, postings: np.ndarray) -> pa.StructArray:
         fields = [self.doc_id[postings], self.line_no[postings]]
         return pa.StructArray.from_arrays(fields, ["doc_id", "line_no"])
@@ -220,14 +227,13 @@ def search(jaccard: Jaccard, bucket: pa.Table) -> pa.Table:
     """The postings of a bucket that matter, each with its first candidates as ``earlier``.
 
     A posting is ``unfinished`` if it may have more: its search paused, or its list is salted.
-    All postings of a list with such a one are ``crowded``, and are returned for that later search.
+    All postings in the range of such a one are returned too, for that later search.
     """
     # A repeated task gets its rows in another order, and must still offer the same candidates.
     lists = _Lists(bucket.sort_by([(name, "ascending") for name in _FIELDS]), jaccard)
     candidates, found = _first_candidates(lists)
     unfinished = (found == FIRST_CANDIDATES) | lists.any_in_list(lists.salted)
-    crowded = lists.any_in_list(unfinished)
-    kept = np.flatnonzero(crowded | (found > 0))
+    kept = np.flatnonzero((found > 0) | unfinished | lists.in_range_of(unfinished))
     return pa.table(
         {
             "token": lists.token[kept],
@@ -237,22 +243,21 @@ def search(jaccard: Jaccard, bucket: pa.Table) -> pa.Table:
             "reach": lists.reach[kept],
             "earlier": to_lists(lists.lines(candidates), bounds_of(found[kept])),
             "unfinished": unfinished[kept],
-            "crowded": crowded[kept],
         }
     )
 
 
 def wide_signatures(sets: pa.Array) -> pa.Array:
-    """A signature of one generous length for every set, which Spark can compare by itself."""
+    """A signature of the greatest length for every set, which Spark can compare by itself."""
     tokens, bounds = unpack_sets(sets)
-    signatures, bounds = _signatures(tokens, np.diff(bounds), np.full(len(sets), _WIDE_BLOCKS))
+    signatures, bounds = _signatures(tokens, np.diff(bounds), np.full(len(sets), _MAX_BLOCKS))
     return to_lists(signatures.view(np.int64), bounds)
 
 
 def passes(one: str, other: str, jaccard: Jaccard) -> Column:
     """The same filters as a join condition on two aliases of postings with a ``wide`` signature."""
     sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
-    blocks = range(_WIDE_BLOCKS)
+    blocks = range(_MAX_BLOCKS)
     differences = sum(F.expr(f"bit_count({one}.wide[{n}] ^ {other}.wide[{n}])") for n in blocks)
     return (
         (sizes[0] <= F.col(f"{other}.reach"))
