@@ -15,9 +15,11 @@ from feedlens.sources.tables import read_table
 _LOWEST = np.array([-30.0, -25.0, -1e9])
 _HIGHEST = np.array([60.0, 3.5, 1e9])
 
-# A fit has converged when a step gains less than this share of its error, or than the floor.
-_MIN_GAIN = 1e-6
-_GAIN_FLOOR = 1e-18
+# A fit has converged when a step gains less than a share of its squared error. Some counters are
+# only approached, by ever steeper or higher curves. So once the error is a negligible part of the
+# peak, it takes a much greater share to go on.
+_MIN_GAIN, _MIN_GAIN_WHEN_CLOSE = 1e-3, 0.1
+_NEGLIGIBLE = 5e-4
 
 
 def _rise(t: np.ndarray, log_rate: np.ndarray, midpoint: np.ndarray) -> np.ndarray:
@@ -30,7 +32,13 @@ def _best_of(t: np.ndarray, y: np.ndarray, *grid: ArrayLike) -> np.ndarray:
     Leads are in units of 1 / rate, so they reach the foot and the shoulder of any curve.
     """
     log_rate, day, lead = (axis.ravel() for axis in np.meshgrid(*grid))
-    midpoint = day + lead / np.exp(log_rate)
+    return _with_plateau(t, y, log_rate, day + lead / np.exp(log_rate))
+
+
+def _with_plateau(
+    t: np.ndarray, y: np.ndarray, log_rate: np.ndarray, midpoint: np.ndarray
+) -> np.ndarray:
+    """The closest curve that has one of these shapes."""
     shapes = _rise(t, log_rate[:, None], midpoint[:, None])
     # For a given shape the best plateau is a plain regression through the origin.
     plateau = np.clip(shapes @ y / (shapes**2).sum(axis=1), 1e-12, 1e24)
@@ -39,7 +47,7 @@ def _best_of(t: np.ndarray, y: np.ndarray, *grid: ArrayLike) -> np.ndarray:
 
 
 def _first_guesses(t: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
-    """One curve for each range of steepness, and one for the best sudden step."""
+    """One curve for the best sudden step, and one for each range of steepness."""
     # From nearly flat over the whole span to a rise between two neighbouring dates.
     log_rates = np.arange(np.log(0.25 / np.ptp(t)), np.log(2 / np.diff(t).min()), 0.75)
     days = np.unique(np.quantile(t, np.linspace(0, 1, 20), method="nearest"))
@@ -49,7 +57,7 @@ def _first_guesses(t: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     tail_sums = np.maximum(np.cumsum(y[::-1]), 0)
     step = len(t) - 1 - np.argmax(tail_sums**2 / np.arange(1, len(t) + 1))
     around_step = np.linspace(t[max(step - 1, 0)], t[step], 3)
-    return [*guesses, _best_of(t, y, [0, 3], around_step, range(-6, 7))]
+    return [_best_of(t, y, [0, 3], around_step, range(-6, 7)), *guesses]
 
 
 def _refine(t: np.ndarray, y: np.ndarray, curve: np.ndarray) -> tuple[float, np.ndarray]:
@@ -65,20 +73,26 @@ def _refine(t: np.ndarray, y: np.ndarray, curve: np.ndarray) -> tuple[float, np.
     (error, curvature, pull), damping = evaluate(curve), 1e-3
     while True:
         step = np.linalg.solve(curvature + np.diag(damping * curvature.diagonal() + 1e-30), pull)
-        candidate = np.clip(curve + step, _LOWEST, _HIGHEST)
+        # With the best plateau for its shape, a step stays in the curved valley of the error.
+        candidate = _with_plateau(t, y, *np.clip(curve + step, _LOWEST, _HIGHEST)[1:, None])
         outcome = evaluate(candidate)
         gain = error - outcome[0]
         if gain > 0:
             curve, (error, curvature, pull) = candidate, outcome
         damping = max(damping / 5, 1e-9) if gain > 0 else damping * 5
-        if 0 <= gain <= _MIN_GAIN * error + _GAIN_FLOOR or damping > 1e9:
+        share = _MIN_GAIN_WHEN_CLOSE if error <= len(t) * _NEGLIGIBLE**2 else _MIN_GAIN
+        if 0 <= gain <= share * error or damping > 1e9:
             return error, curve
 
 
 def fit_logistic(t: np.ndarray, counts: np.ndarray) -> tuple[float, float, float, float]:
     """The plateau, growth rate, midpoint and RMSE of the least-squares logistic curve."""
     scale = np.abs(counts).max()
-    fits = (_refine(t, counts / scale, guess) for guess in _first_guesses(t, counts / scale))
+    y, fits = counts / scale, []
+    for guess in _first_guesses(t, y):
+        fits.append(_refine(t, y, guess))
+        if fits[-1][0] <= len(t) * _NEGLIGIBLE**2:
+            break
     error, (log_plateau, log_rate, midpoint) = min(fits, key=lambda fit: fit[0])
     return scale * np.exp(log_plateau), np.exp(log_rate), midpoint, scale * np.sqrt(error / len(t))
 
