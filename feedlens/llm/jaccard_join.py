@@ -26,6 +26,7 @@ from feedlens.llm.postings import Jaccard
 from feedlens.llm.shingles import ShingleCounts
 from feedlens.llm.stages import Store, scratch_tables, stored
 from feedlens.operators.components import connected_components
+from feedlens.operators.joins import settled_lookup
 
 # Verifying this many shingles costs about as much as joining and counting one posting.
 _SHINGLES_PER_POSTING = 16
@@ -210,4 +211,4 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Rows without id stay.
     """
     later = near_duplicate_groups(docs, **options).where("doc_id != component_id").select("doc_id")
-    return one_row_per_id(docs).join(later, "doc_id", "anti")
+    return one_row_per_id(docs).join(settled_lookup(later), "doc_id", "anti")
