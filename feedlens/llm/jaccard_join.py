@@ -6,7 +6,7 @@ prefix meets more postings but leaves fewer candidates to verify, and each docum
 with the least estimated cost. A pair must then match as often as the lesser m of the two.
 
 Groups need no link between documents that are connected already, so the join has two passes.
-The first compares each posting only with the leader of its list, which unites any flood of near
+The first compares each posting only with the leaders of its list, which unites any flood of near
 copies at linear cost. The second compares all that the first left in different groups.
 """
 
@@ -30,6 +30,7 @@ from feedlens.operators.joins import settled_lookup
 
 # Verifying this many shingles costs about as much as joining and counting one posting.
 _SHINGLES_PER_POSTING = 16
+_SHORT_LIST = 16
 
 _SETS = (
     "doc_id long, size long, matches long, prefix_length long, digest binary, shared array<long>"
@@ -137,11 +138,17 @@ def _links(meetings: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 
 def _meet_leaders(prefixes: DataFrame, store: Store) -> DataFrame:
-    """Each posting beside its list's leader: the set with the fewest rarer shingles."""
-    postings = _postings(prefixes, "one")
-    lists = postings.groupBy("token").agg(F.min("one").alias("other"), F.count("*").alias("length"))
-    leaders = store(lists.where("length > 1").drop("length"))
-    return postings.join(leaders, "token").where("one.doc_id != other.doc_id")
+    """Each posting beside the leaders of its list.
+
+    One is the set with the fewest rarer shingles, most likely the original of the others. In case
+    that is like none of them, a longer list also gets a leader at random.
+    """
+    postings, length = _postings(prefixes, "one"), F.count("*")
+    at_random = F.when(length > _SHORT_LIST, F.min_by("one", F.xxhash64("one.doc_id")))
+    leaders = F.array_distinct(F.array_compact(F.array(F.min("one"), at_random)))
+    lists = postings.groupBy("token").agg(F.when(length > 1, leaders).alias("leaders"))
+    led = store(lists.select("token", F.explode("leaders").alias("other")))
+    return postings.join(led, "token").where("one.doc_id != other.doc_id")
 
 
 def _meet_strangers(prefixes: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:

@@ -40,7 +40,8 @@ def test_the_threshold_is_inclusive_and_long_texts_count_in_full(spark):
     assert_rows(groups, [(0, 100, 0), (1, 75, 0), (2, 74, 2), (3, 59_996, 3), (4, 59_996, 4)])
 
 
-def test_a_flood_of_near_copies_is_joined_at_linear_cost(spark, monkeypatch):
+@pytest.mark.parametrize("n_notices", [0, 3000])
+def test_a_flood_of_near_copies_is_joined_at_linear_cost(spark, monkeypatch, n_notices):
     def links(meetings, *arguments, links=jaccard_join._links):
         met.append(meetings.count())
         return links(meetings, *arguments)
@@ -48,9 +49,12 @@ def test_a_flood_of_near_copies_is_joined_at_linear_cost(spark, monkeypatch):
     met, original, copies = [], prose(120, 1), 1500
     monkeypatch.setattr(jaccard_join, "_links", links)
     texts = [f"{edited(original, 1, copy)} copy{copy}" for copy in range(copies)]
-    groups = near_duplicate_groups(documents(spark, texts))
+    # Followed by a still commoner notice, the original leads its lists but is like no copy.
+    notice = prose(100, 2)
+    texts += [f"{original} {notice}", *(f"{original[-40:]} {notice}" for _ in range(n_notices))]
+    groups = near_duplicate_groups(documents(spark, texts)).where(f"doc_id < {copies}")
     assert_rows(groups.groupBy("component_id").count(), [(0, copies)])
-    assert sum(met) < 50 * copies
+    assert sum(met) < 150 * copies
 
 
 def test_a_prefix_is_lengthened_only_while_that_is_cheap():
