@@ -133,8 +133,11 @@ def _links(meetings: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
         named = sets.select("doc_id", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared")
         candidates = candidates.join(named, end)
     overlap = F.size(F.array_intersect("low_shared", "high_shared")).cast("bigint")
-    similar = jaccard.reached(overlap, F.col("low_size"), F.col("high_size"))
-    return candidates.where(similar).select("high", "low")
+    # Past a generator, the filter cannot be pushed down to compute the overlap a second time.
+    measured = candidates.withColumn("overlap", F.explode(F.array(overlap)))
+    similar = jaccard.reached(F.col("overlap"), F.col("low_size"), F.col("high_size"))
+    similarity = "overlap / (low_size + high_size - overlap) AS similarity"
+    return measured.where(similar).selectExpr("high", "low", similarity)
 
 
 def _meet_leaders(prefixes: DataFrame, store: Store) -> DataFrame:
@@ -178,6 +181,21 @@ def _with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return grouped.withColumn("group", F.coalesce("group", key))
 
 
+class _Index:
+    """The ``sizes`` of all sets, the ``sets`` that may match, their ``copies`` and ``prefixes``."""
+
+    def __init__(
+        self, docs: DataFrame, jaccard: Jaccard, width: int, max_matches: int, store: Store
+    ):
+        if width < 1 or max_matches < 1:
+            raise ValueError("width and max_matches must be at least 1")
+        counts = ShingleCounts(one_row_per_id(id_and_text(docs)), width, store)
+        self.sizes = counts.sizes
+        self.sets = store(counts.summarise(partial(_ordered_sets, jaccard, max_matches), _SETS))
+        self.copies = store(_copies(self.sets, store))
+        self.prefixes = store(_prefixes(self.sets).join(self.copies, "doc_id", "anti"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, width: int = 5, max_matches: int = 8
 ) -> DataFrame:
@@ -191,27 +209,43 @@ def near_duplicate_groups(
     that share an id are one document, with their greatest text. A row without id is linked with
     nothing and has a null group. Other columns are ignored, and no rows give no rows.
     """
-    if width < 1 or max_matches < 1:
-        raise ValueError("width and max_matches must be at least 1")
     jaccard = Jaccard(threshold)
     with scratch_tables(docs.sparkSession) as store:
-        counts = ShingleCounts(one_row_per_id(id_and_text(docs)), width, store)
-        sets = store(counts.summarise(partial(_ordered_sets, jaccard, max_matches), _SETS))
-        copies = store(_copies(sets, store))
-        prefixes = store(_prefixes(sets).join(copies, "doc_id", "anti"))
+        index = _Index(docs, jaccard, width, max_matches, store)
+
+        def links(meetings: DataFrame) -> DataFrame:
+            return store(_links(meetings, index.sets, jaccard).drop("similarity"))
 
-        groups = connected_components(store(_links(_meet_leaders(prefixes, store), sets, jaccard)))
-        strangers = _meet_strangers(_with_group(prefixes, groups, "doc_id"), jaccard, store)
-        bridges = store(_links(strangers, sets, jaccard))
+        groups = connected_components(links(_meet_leaders(index.prefixes, store)))
+        grouped_prefixes = _with_group(index.prefixes, groups, "doc_id")
+        bridges = links(_meet_strangers(grouped_prefixes, jaccard, store))
         if not bridges.isEmpty():
             groups = connected_components(groups.union(bridges))
 
-        members = counts.sizes.join(copies, "doc_id", "left")
+        members = index.sizes.join(index.copies, "doc_id", "left")
         members = members.withColumn("original", F.coalesce("original", "doc_id"))
         grouped = _with_group(members, groups, "original")
         return stored(grouped.select("doc_id", "n_shingles", F.col("group").alias("component_id")))
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.75, width: int = 5, max_matches: int = 8
+) -> DataFrame:
+    """Every link of ``near_duplicate_groups``: ``doc_id``, a lesser ``other_id``, ``similarity``.
+
+    Documents with equal sets are each paired with the least of them, which stands for them in all
+    other pairs. The links among n near copies still number up to n^2 / 2, so ask for the groups
+    wherever they will do.
+    """
+    jaccard = Jaccard(threshold)
+    with scratch_tables(docs.sparkSession) as store:
+        index = _Index(docs, jaccard, width, max_matches, store)
+        apart = index.prefixes.withColumn("group", F.col("doc_id"))
+        links = _links(_meet_strangers(apart, jaccard, store), index.sets, jaccard)
+        pairs = links.union(index.copies.withColumn("similarity", F.lit(1.0)))
+        return stored(pairs.toDF("doc_id", "other_id", "similarity"))
+
+
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The document with the least id of each of the ``near_duplicate_groups``, in all columns.
 

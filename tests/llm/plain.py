@@ -32,6 +32,11 @@ def rule_statistics(text: str | None) -> tuple[int, ...]:
     return len(found), sum(map(len, found)), len(symbols), duplicates, len(repeated)
 
 
+def shingles(text: str | None, width: int = 5) -> frozenset[tuple]:
+    found = words(lowered(text))
+    return frozenset(windows(found, min(width, len(found))) if found else ())
+
+
 def similar_pairs(sets: list[set], threshold: float) -> list[tuple[int, int]]:
     """Every earlier and later number of similar sets, from the overlaps of all pairs."""
     part, whole = Fraction(str(threshold)).as_integer_ratio()
@@ -51,8 +56,7 @@ def near_duplicate_groups(
 ) -> list[tuple[int, int, int]]:
     """doc_id, n_shingles and component_id."""
     ids = sorted(texts)
-    split = (words(lowered(texts[doc_id])) for doc_id in ids)
-    sets = [set(windows(found, min(width, len(found)))) if found else set() for found in split]
+    sets = [shingles(texts[doc_id], width) for doc_id in ids]
     parents = list(range(len(ids)))
 
     def root(number: int) -> int:

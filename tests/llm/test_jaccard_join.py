@@ -33,6 +33,18 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, threshold, width, max
     assert_rows(groups, plain.near_duplicate_groups(texts, threshold, width))
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    texts, originals, expected = families(), {}, []
+    for doc_id in sorted(texts):
+        if (own := plain.shingles(texts[doc_id])) in originals:
+            expected.append((doc_id, originals[own], 1.0))
+        elif own:
+            links = ((doc_id, i, len(own & s) / len(own | s)) for s, i in originals.items())
+            expected += [link for link in links if link[2] >= 0.75]
+            originals[own] = doc_id
+    assert_rows(jaccard_join.similar_pairs(documents(spark, texts)), expected)
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_in_full(spark):
     words = [f"w{number}" for number in range(60_000)]
     texts = [words[:104], words[:79], words[26:104], words, words[:30_000] + words[:29_999:-1]]
