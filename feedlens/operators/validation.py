@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import BATCH_SIZE, Feed
-from feedlens.functions.arithmetic import sum_or_zero
 from feedlens.functions.coercion import Conversion, convert, is_missing
 from feedlens.labels import FAILED, NO_DATA, PARTIAL, SUCCESS
 from feedlens.operators.joins import broadcast_if_small
@@ -32,6 +31,13 @@ NOT_ARRAY_MESSAGE = "The feed answered with JSON that is not an array of records
 
 _ORIGIN = {*PAGES, *POSITION, "not_array", "unusual", "part", "part_index"}
 
+# What a screening adds up over its pieces.
+_TOTALS = {
+    **{name: name for name in ("n_records", "n_sound", "n_broken", "n_unusual", "n_ids")},
+    "n_pieces": "1",
+    "n_flawed": "int(n_sound < n_records)",
+}
+
 
 def has_verdict(*verdicts: str) -> Column:
     """True for rows of :func:`validate` with one of these verdicts."""
@@ -162,16 +168,15 @@ class Screening:
         self.per_page = per_page
         self._landed = landed
         self._batch_no = _batch_no(BATCH_SIZE if batch_size is None else batch_size)
+        self._validated = validate(landed, feed)
         self.totals: Counter[str] = Counter()
-        self._slice_offset: Column | None = None
 
         index, has_pages = F.col("part_index"), "body" in landed.columns
         is_landed_row = F.coalesce(index, F.lit(0)) == 0 if has_pages else F.lit(True)
         batch = Window.partitionBy("run_id", "batch_no")
         committed = F.lit(True) if batch_size is None else F.max("n_violating").over(batch) == 0
         self.pieces = (
-            validate(landed, feed)
-            .groupBy("run_id", self._batch_no, "part", "page_id", "source_endpoint")
+            self._validated.groupBy("run_id", self._batch_no, "part", "page_id", "source_endpoint")
             .agg(
                 *_verdict_counts(),
                 F.count_if("not_array").alias("n_broken"),
@@ -180,7 +185,7 @@ class Screening:
                 F.min("fetched_at").alias("fetched_at"),
                 F.min("src_pos").alias("first_pos"),
                 F.max(index).alias("last_index"),
-                (F.max(index) - F.min(index) + 1).alias("n_ids"),
+                F.coalesce(F.max(index) - F.min(index) + 1, F.lit(1)).alias("n_ids"),
             )
             .repartitionByRange("run_id", "batch_no")
             .withColumn("committed", committed)
@@ -192,18 +197,19 @@ class Screening:
         Ids are prefix sums: within each range slice by a window, and over the slices here.
         """
         in_order = Window.partitionBy("slice").orderBy("run_id", "batch_no", "first_pos", "part")
-        sliced = self.pieces.withColumn("slice", F.spark_partition_id())
-        self.pieces = cut_lineage(sliced.withColumn("ids_so_far", F.sum("n_ids").over(in_order)))
-        summed = ("n_records", "n_sound", "n_broken", "n_unusual", "n_ids")
-        sums = (sum_or_zero(name).alias(name) for name in summed)
-        sizes = F.count("*").alias("n_pieces"), F.expr("count_if(n_sound < n_records) AS n_flawed")
-        slices = self.pieces.groupBy("slice").agg(*sizes, *sums).collect()
-        offsets = np.zeros(max((row.slice for row in slices), default=0) + 1, np.int64)
-        for row in sorted(slices):
-            counts = row.asDict()
-            offsets[counts.pop("slice")] = self.totals["n_ids"]
-            self.totals.update(counts)
-        self._slice_offset = F.lit(offsets)[F.col("slice")]
+        sums = (F.sum(F.expr(sql)).over(in_order).alias(name) for name, sql in _TOTALS.items())
+        pieces = cut_lineage(
+            self.pieces.withColumn("slice", F.spark_partition_id()).withColumns(
+                {"so_far": F.struct(*sums), "is_last": F.lead("slice").over(in_order).isNull()}
+            )
+        )
+        slices = sorted(pieces.where("is_last").select("slice", "so_far").collect())
+        offsets = np.zeros(slices[-1].slice + 1 if slices else 1, np.int64)
+        for number, counts in slices:
+            offsets[number] = self.totals["n_ids"]
+            self.totals.update(counts.asDict())
+        offset = F.lit(offsets)[F.col("slice")]
+        self.pieces = pieces.withColumn("ids_so_far", offset + F.col("so_far.n_ids"))
         return self
 
     def accepted(self, last_id: int = 0) -> DataFrame:
@@ -211,7 +217,7 @@ class Screening:
         stored = self.pieces.where("committed AND n_sound > 0")
         if not self.per_page and self.totals["n_broken"]:
             stored = stored.join(self.pieces.where("n_broken > 0"), "run_id", "left_anti")
-        base = max(last_id, 0) + self._slice_offset + F.col("ids_so_far") - F.col("last_index")
+        base = max(last_id, 0) + F.col("ids_so_far") - F.col("last_index")
         bases = stored.select("run_id", "batch_no", "part", base.alias("id_base"))
         bases = broadcast_if_small(bases, self.totals["n_pieces"])
         sound = self._records(self._landed, SOUND).select("*", self._batch_no)
@@ -234,14 +240,16 @@ class Screening:
         return faulty.select(feed_name, "page_id", *POSITION, "record", "reasons")
 
     def _records(self, landed: DataFrame, *verdicts: str) -> DataFrame:
-        validated = validate(landed, self.feed, all_ordinary=not self.totals["n_unusual"])
+        all_ordinary = "body" in landed.columns and not self.totals["n_unusual"]
+        as_before = landed is self._landed and not all_ordinary
+        validated = self._validated if as_before else validate(landed, self.feed, all_ordinary)
         return validated.where(has_verdict(*verdicts))
 
     def _audited_page(self) -> Column:
         return (F.col("page_id") if self.per_page else F.lit(None).cast("bigint")).alias("page_id")
 
-    def outcomes(self) -> DataFrame:
-        """The counts, status and error message of each run, or of each page."""
+    def outcomes(self, *more: Column) -> DataFrame:
+        """The counts, status and error message of each run or page, and ``more`` of its pieces."""
         broken = F.sum("n_broken") > 0
         stored = F.when(F.col("committed"), F.col("n_sound")).otherwise(0)
         fetched = F.when(broken, 0).otherwise(F.sum("n_records"))
@@ -261,6 +269,7 @@ class Screening:
             F.when(broken, NOT_ARRAY_MESSAGE)
             .when(fetched == 0, NO_DATA_MESSAGE)
             .alias("error_message"),
+            *more,
         )
 
 

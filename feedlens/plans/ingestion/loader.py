@@ -73,7 +73,7 @@ class Load:
 
     def audit(self) -> None:
         """Write the audit rows, which mark the load as finished."""
-        entries = self.screening.outcomes().withColumns(
+        entries = self.screening.outcomes(F.min("ids_so_far").alias("id")).withColumns(
             {
                 "feed_name": F.lit(self.feed.name),
                 "started_at": self.started_at,
@@ -131,6 +131,7 @@ def load_runs(
 
 def _log_breakdown(warehouse: Warehouse, feed: Feed, started_at: datetime, message: str) -> None:
     entry = {
+        "id": 1,
         "feed_name": feed.name,
         "source_endpoint": feed.endpoint,
         "rows_fetched": 0,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from feedlens import schemas
 from feedlens.feeds import FEEDS, Feed
-from feedlens.operators.ordering import with_rising_ids
 from feedlens.storage.folders import Folder, output_folder
 from feedlens.storage.loads import AppendTable
 
@@ -34,9 +33,9 @@ class Warehouse:
         return [*map(self.facts, feeds), self.audit]
 
     def log(self, entries: DataFrame, label: str, replaced_runs: DataFrame | None = None) -> None:
-        """Append audit rows, with ids that continue the log in run order."""
+        """Append audit rows, whose distinct positive ids are shifted to continue the log."""
         with self._audit_lock:
-            numbered = with_rising_ids(entries, ["run_id", "page_id"], F.lit(self.audit.last_id()))
+            numbered = entries.withColumn("id", F.col("id") + max(self.audit.last_id(), 0))
             self.audit.append(numbered, label, replaced_runs)
 
     def withdraw_stopped(self, *feeds: Feed) -> None:
