@@ -12,6 +12,7 @@ are compared with all their other candidates.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 from math import ceil
 
 import numpy as np
@@ -33,6 +34,7 @@ RANKED_WORDS = 2**20
 
 POSTINGS_PER_BUCKET = 300_000
 
+_BATCHES_COUNTED_TOGETHER = 16
 _LINE, _EARLIER = ["doc_id", "line_no"], ["earlier_doc_id", "earlier_line_no"]
 
 
@@ -57,9 +59,9 @@ def _recurring_words(docs: DataFrame) -> DataFrame:
     buckets = shuffle_partitions(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = (Words(part["text"], lower=True).hashes() for part in small_batches([batch]))
-            tokens, counts = _summed(map(np.unique_counts, hashes))
+        hashes = (Words(batch["text"], lower=True).hashes() for batch in small_batches(batches))
+        while parts := list(islice(map(np.unique_counts, hashes), _BATCHES_COUNTED_TOGETHER)):
+            tokens, counts = _summed(parts)
             yield Scatter(tokens, buckets).rows(token=tokens, count=counts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
