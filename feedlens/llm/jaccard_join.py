@@ -235,7 +235,7 @@ def similar_pairs(
 
     Documents with equal sets are each paired with the least of them, which stands for them in all
     other pairs. The links among n near copies still number up to n^2 / 2, so ask for the groups
-    wherever they will do.
+    wherever they will do. Odd rows are treated as they are there.
     """
     jaccard = Jaccard(threshold)
     with scratch_tables(docs.sparkSession) as store:

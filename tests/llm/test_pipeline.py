@@ -13,6 +13,7 @@ from tests.llm.test_tokens import library_ids
 CLASHING = ("score", "predicted", "kept", "n_words", "removed_lines", "bucket", "a.b")
 ITEM, LEAKED, FOOTER = prose(30, 901), prose(200, 902), prose(12, 903)
 TEXTS, QUALITY = marked_texts(100)
+ODD_ROWS = [(None, TEXTS[1]), (1, None), (2, ""), *[(3, TEXTS[3])] * 2, (4, prose(100_000, 0))]
 
 
 def corpus_folder(spark, folder, rows: list[tuple]) -> str:
@@ -66,12 +67,18 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, out
     ],
 )
 def test_a_stage_on_odd_rows(spark, tmp_path, name, ids):
-    rows = [(None, TEXTS[1]), (1, None), (2, ""), *[(3, TEXTS[3])] * 2, (4, prose(100_000, 0))]
-    folder = corpus_folder(spark, tmp_path, rows)
+    folder = corpus_folder(spark, tmp_path, ODD_ROWS)
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None))
     result = dict(STAGES)[name](spark, docs, folder)
     assert result.dtypes == docs.dtypes
-    assert_rows(result.select("doc_id", "text"), [(doc_id, dict(rows)[doc_id]) for doc_id in ids])
+    assert_rows(result.select("doc_id", "text"), [(i, dict(ODD_ROWS)[i]) for i in ids])
+
+
+def test_the_last_stage_packs_every_odd_row(spark, tmp_path):
+    packed = dict(STAGES)["packing"](spark, rows_of(spark, ODD_ROWS, *CLASHING), str(tmp_path))
+    assert_rows(packed.where("token_start = 0").select("doc_id"), [row[:1] for row in ODD_ROWS])
+    n_tokens = sum(len(library_ids(text)) for _, text in ODD_ROWS)
+    assert_rows(packed.agg(F.sum("n_tokens")), [(n_tokens,)])
 
 
 def test_no_documents_give_no_batches(spark, tmp_path):
