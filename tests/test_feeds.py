@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedlens.feeds import BATCH_SIZE, CHRONIC, FEEDS, FETCH_LIMIT, Field
+from feedlens.feeds import BATCH_SIZE, CHRONIC, FEEDS, PAGE_SIZE, Field
 
 
 def test_the_three_feeds_are_fetched_over_https():
@@ -11,7 +11,7 @@ def test_the_three_feeds_are_fetched_over_https():
 
 
 def test_a_fetch_holds_several_batches():
-    assert 0 < BATCH_SIZE < FETCH_LIMIT
+    assert 0 < BATCH_SIZE < PAGE_SIZE
 
 
 def test_a_fallback_key_changes_only_its_column():
