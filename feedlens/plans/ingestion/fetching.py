@@ -32,6 +32,10 @@ from feedlens.storage.loads import AppendTable
 PLACE_KEYS = ("state", "locationdesc", "location")
 VALUE_KEYS = ("covid_19_deaths", "datavalue", "administered_dose1_recip")
 
+# Spark decodes thousands of a file's rows at once, and sizes its tasks by compressed bytes and
+# files. Pages are long and compress well, so only short files keep a reader's memory small.
+_RECORDS_PER_FILE = 40_000
+
 
 def request_outcomes(pages: DataFrame) -> DataFrame:
     """What each request brought: its outcome, its number of records and their last position."""
@@ -57,7 +61,9 @@ def land_feed(landing: Folder, feed: Feed, run_id: int, source: str, **options)
     table, label = AppendTable(landing, PAGES_TABLE, PAGES), f"{feed.name}-run-{run_id}"
     table.create()
     reader = landing.spark.read.format(source).options(feed_name=feed.name, run_id=run_id)
-    table.append(reader.load(endpoint=feed.endpoint, **options), label)
+    pages = reader.load(endpoint=feed.endpoint, **options)
+    pages_per_file = max(1, _RECORDS_PER_FILE // int(options.get("page_size", PAGE_SIZE)))
+    table.append(pages, label, maxRecordsPerFile=pages_per_file)
     return table.read_loads([table.loads()[label]])
 
 

@@ -89,10 +89,12 @@ def fetch_and_load(
     this_run, checked_at = F.col("run_id") == run_id, utc_now()
     logged = warehouse.audit.read().where(this_run | F.col("run_id").isNull())
     requests = request_outcomes(read_table(spark, data_dir, PAGES_TABLE).where(this_run))
+    # A filter on the number of records would be pushed down, and parse each page several times.
+    n_pages = requests.groupBy("feed_name").agg(F.count_if(F.col("n_records") > 0).alias("count"))
     freshness = data_freshness(spark, warehouse.root.path, checked_at)
     return (
         latest(logged, ["feed_name"], ["id"], [*_OUTCOME, *_TIMES])
-        .join(requests.where("n_records > 0").groupBy("feed_name").count(), "feed_name", "left")
+        .join(n_pages, "feed_name", "left")
         .join(freshness.withColumnRenamed("table_name", "feed_name"), "feed_name")
         .select(
             "feed_name",

@@ -22,10 +22,13 @@ import re
 from collections.abc import Iterator
 from uuid import uuid4
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedlens.feeds import PAGE_SIZE
 from feedlens.functions.calendar import utc_now
@@ -38,11 +41,16 @@ TIMEOUT_SECONDS = 30.0
 CONNECTIONS = 4
 MAX_FAILURES = 5
 
+# A task hands its pages to Spark as soon as it has this much text, or this many pages.
+_BATCH_CHARACTERS = 2**21
+_BATCH_PAGES = 1000
+
 
 class _PageReader(DataSourceReader):
-    def __init__(self, options: dict[str, str], fetcher: Fetcher):
+    def __init__(self, options: dict[str, str], fetcher: Fetcher, schema: StructType):
         self.options = options
         self.fetcher = fetcher
+        self.schema = to_arrow_schema(schema)
         self.page_size = int(options.get("page_size", PAGE_SIZE))
         self.timeout = float(options.get("timeout", TIMEOUT_SECONDS))
 
@@ -56,12 +64,31 @@ class _PageReader(DataSourceReader):
         asked = (getattr(page, column) for column in REQUESTS)
         return *asked, answer.http_status, asked_at, answer.body
 
+    def rows(self, partition: InputPartition) -> Iterator[tuple]:
+        """The row of each request that one task makes."""
+        raise NotImplementedError
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        # Given single rows, Spark would gather 10,000 of them however long their bodies are.
+        batch, characters = [], 0
+        for row in self.rows(partition):
+            batch.append(row)
+            characters += len(row[-1] or "")
+            if characters >= _BATCH_CHARACTERS or len(batch) >= _BATCH_PAGES:
+                yield self._as_arrow(batch)
+                batch, characters = [], 0
+        if batch:
+            yield self._as_arrow(batch)
+
+    def _as_arrow(self, rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(zip(*rows)), schema=self.schema)
+
 
 class _EndpointReader(_PageReader):
     """Pages through one endpoint."""
 
-    def __init__(self, options: dict[str, str], fetcher: Fetcher):
-        super().__init__(options, fetcher)
+    def __init__(self, options: dict[str, str], fetcher: Fetcher, schema: StructType):
+        super().__init__(options, fetcher, schema)
         self.limit = int(options.get("limit") or 2**63 - 1)
         self.max_failures = int(options.get("max_failures", MAX_FAILURES))
 
@@ -70,7 +97,7 @@ class _EndpointReader(_PageReader):
         tasks = int(self.options.get("connections", CONNECTIONS))
         return [InputPartition(offsets[task::tasks]) for task in range(tasks)]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
+    def rows(self, partition: InputPartition) -> Iterator[tuple]:
         failures = 0
         for offset in partition.value:
             yield (row := self.fetch(self._request(offset)))
@@ -95,7 +122,7 @@ class _RequestListReader(_PageReader):
         listing = files.get_file_info(FileSelector(path, recursive=True))
         return [InputPartition(f.path) for f in listing if f.is_file and f.extension == "parquet"]
 
-    def read(self, partition: InputPartition | None) -> Iterator[tuple]:
+    def rows(self, partition: InputPartition | None) -> Iterator[tuple]:
         # Spark reads a source without partitions once, with None.
         if partition is None:
             return
@@ -124,7 +151,7 @@ def register_paged_feed(
 
         def reader(self, schema) -> DataSourceReader:
             reader = _RequestListReader if "path" in self.options else _EndpointReader
-            return reader(dict(self.options), fetcher)
+            return reader(dict(self.options), fetcher, schema)
 
     spark.dataSource.register(PagedFeed)
 

@@ -55,10 +55,13 @@ class AppendTable:
         """Whether the table has neither a load nor a history."""
         return not (self.loads() or self._history_link.exists())
 
-    def append(self, rows: DataFrame, label: str, replaced_runs: DataFrame | None = None) -> None:
+    def append(
+        self, rows: DataFrame, label: str, replaced_runs: DataFrame | None = None, **options
+    ) -> None:
         """Add ``rows`` as one load, unless a load with this label is already there.
 
         Earlier rows of the ``replaced_runs`` (feed_name, run_id) leave the table in the same step.
+        ``options`` are those of Spark's Parquet writer.
         """
         loads = self.loads()
         if label in loads:
@@ -66,7 +69,7 @@ class AppendTable:
         last = max((int(load.name[5:].partition("-")[0]) for load in loads.values()), default=0)
         load = f"{last + 1:08d}-{label}"
         with (self.folder / f"load={load}").staged() as draft:
-            rows.select(*self.schema).write.parquet(draft.path)
+            rows.select(*self.schema).write.options(**options).parquet(draft.path)
             if replaced_runs is not None:
                 replaced = replaced_runs.select("feed_name", "run_id", F.lit(load).alias("load"))
                 replaced.write.parquet((draft / "_replaces/runs").path)

@@ -6,9 +6,11 @@ from datetime import timedelta
 from http.client import IncompleteRead
 from urllib import error, parse, request
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from feedlens.feeds import DEATHS
 from feedlens.functions.calendar import utc_now
@@ -21,9 +23,10 @@ from feedlens.plans.ingestion.fetching import (
     request_outcomes,
 )
 from feedlens.plans.ingestion.page_loads import fetch_and_load, ingest_feeds
+from feedlens.schemas import PAGES, ddl
 from feedlens.sources.fetchers import PageRequest, PageResponse, fetch_over_http
 from feedlens.sources.json_text import parts
-from feedlens.sources.paged_feed import FORMAT, register_paged_feed
+from feedlens.sources.paged_feed import FORMAT, _EndpointReader, register_paged_feed
 from feedlens.sources.pages import page_elements, read_page_files
 from feedlens.sources.tables import read_table
 from tests.building import named, page
@@ -219,3 +222,27 @@ def test_an_http_error_with_a_cut_off_body_keeps_its_status(monkeypatch):
 
     monkeypatch.setattr(request, "urlopen", urlopen)
     assert fetch_over_http(REQUEST, 7) == (502, None)
+
+
+def test_long_pages_are_handed_on_before_more_are_fetched(spark):
+    def fetcher(asked, timeout):
+        held.append(asked.page_offset)
+        return PageResponse(200, body)
+
+    body, held, offsets = json.dumps(["x" * 2**20]), [], []
+    feed = {"endpoint": "e", "feed_name": "f", "run_id": "1", "page_size": "1", "limit": "21"}
+    reader = _EndpointReader({**feed, "connections": "1"}, fetcher, StructType.fromDDL(ddl(PAGES)))
+    for batch in reader.read(*reader.partitions()):
+        assert len(held) <= 2 and batch["body"].to_pylist() == [body] * len(held)
+        offsets += batch["page_offset"].to_pylist()
+        held.clear()
+    assert offsets == list(range(21))
+
+
+def test_a_long_feed_lands_in_files_of_few_pages(spark, tmp_path):
+    def fetcher(asked, timeout):
+        return PageResponse(200, "[{}]" if asked.page_offset < 30 * asked.page_size else "[]")
+
+    fetch_feeds(spark, str(tmp_path), fetcher=fetcher, feeds=[DEATHS], connections=1)
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")]
+    assert sum(sizes) == 31 and max(sizes) <= 8
