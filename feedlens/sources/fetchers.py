@@ -2,13 +2,14 @@
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib import error, parse, request
 
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,14 @@ from feedlens.storage.folders import Folder
 _SHARD_BYTES = 128 * 1024 * 1024
 _PAGE_OVERHEAD_BYTES = 500
 
+# A row group ends at 1 MB of stored bytes or at 64 pages, checked after every page.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 1024 * 1024,
+    "parquet.block.row.count.limit": 64,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 
 class PageRequest(NamedTuple):
     page_id: int
@@ -58,16 +67,26 @@ def fetch_over_http(page: PageRequest, timeout: float) -> PageResponse:
         raise ConnectionError(str(broken)) from broken
 
 
+class _RowGroup(NamedTuple):
+    last_page_id: int
+    file: str
+    number: int
+
+
 class ArchiveFetcher:
     """Answers requests from kept pages, to rehearse a fetch without the remote service.
 
-    The pages are sharded by a hash of their id, and a task holds one shard at a time.
+    The pages are sharded by a hash of their id, and sorted by it into small row groups. A task
+    holds one row group at a time, and reads each only once if it asks in the order of a shard.
     """
 
     def __init__(self, uri: str, shards: int):
         self.uri = uri
         self.shards = shards
         self._open_shard: int | None = None
+        self._files: dict[str, pq.ParquetFile] = {}
+        self._groups: list[_RowGroup] = []
+        self._open_group: _RowGroup | None = None
         self._answers: dict[int, PageResponse] = {}
 
     @classmethod
@@ -79,29 +98,46 @@ class ArchiveFetcher:
         (
             pages.withColumn("shard", F.crc32(F.col("page_id").cast("string")) % shards)
             .repartition(shards, "shard")
-            .write.partitionBy("shard")
+            .sortWithinPartitions("shard", "page_id")
+            .write.options(**_SMALL_ROW_GROUPS)
+            .partitionBy("shard")
             .parquet(folder.path)
         )
         return cls(folder.uri, shards)
 
     def __call__(self, page: PageRequest, timeout: float) -> PageResponse:
-        self._open(zlib.crc32(str(page.page_id).encode()) % self.shards)
-        answer = self._answers.get(page.page_id)
+        try:
+            answer = None if page.page_id is None else self._find(page.page_id)
+        except OSError as failure:
+            # A storage fault must fail the task, not pass for a request without an answer.
+            raise RuntimeError(f"Could not read page {page.page_id} in {self.uri}") from failure
         if answer is None or answer.http_status is None:
             raise TimeoutError(f"No answer for page {page.page_id} within {timeout} seconds")
         return answer
 
+    def _find(self, page_id: int) -> PageResponse | None:
+        self._open(zlib.crc32(str(page_id).encode()) % self.shards)
+        place = bisect_left(self._groups, page_id, key=lambda group: group.last_page_id)
+        if place == len(self._groups):
+            return None
+        if (group := self._groups[place]) != self._open_group:
+            columns = ["page_id", *PageResponse._fields]
+            rows = self._files[group.file].read_row_group(group.number, columns, use_threads=False)
+            self._answers = {row.pop("page_id"): PageResponse(**row) for row in rows.to_pylist()}
+            self._open_group = group
+        return self._answers.get(page_id)
+
     def _open(self, shard: int) -> None:
         if shard == self._open_shard:
             return
         files, path = locate(f"{self.uri}/shard={shard}")
-        try:
-            columns = ["page_id", *PageResponse._fields]
-            rows = pq.read_table(path, columns=columns, filesystem=files).to_pylist()
-        except FileNotFoundError:
-            rows = []
-        except OSError as failure:
-            # A storage fault must fail the task, not pass for a request without an answer.
-            raise RuntimeError(f"Could not read {path}") from failure
-        self._answers = {row.pop("page_id"): PageResponse(**row) for row in rows}
-        self._open_shard = shard
+        listing = files.get_file_info(FileSelector(path, allow_not_found=True))
+        paths = [entry.path for entry in listing if entry.extension == "parquet"]
+        self._files = {path: pq.ParquetFile(path, filesystem=files) for path in paths}
+        groups = []
+        for path, file in self._files.items():
+            ids = file.schema.names.index("page_id")
+            for number in range(file.num_row_groups):
+                last_page_id = file.metadata.row_group(number).column(ids).statistics.max
+                groups.append(_RowGroup(last_page_id, path, number))
+        self._groups, self._open_shard = sorted(groups), shard

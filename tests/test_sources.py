@@ -24,11 +24,12 @@ from feedlens.plans.ingestion.fetching import (
 )
 from feedlens.plans.ingestion.page_loads import fetch_and_load, ingest_feeds
 from feedlens.schemas import PAGES, ddl
-from feedlens.sources.fetchers import PageRequest, PageResponse, fetch_over_http
+from feedlens.sources.fetchers import ArchiveFetcher, PageRequest, PageResponse, fetch_over_http
 from feedlens.sources.json_text import parts
 from feedlens.sources.paged_feed import FORMAT, _EndpointReader, register_paged_feed
 from feedlens.sources.pages import page_elements, read_page_files
 from feedlens.sources.tables import read_table
+from feedlens.storage.folders import Folder
 from tests.building import named, page
 from tests.comparing import assert_rows, tuples
 
@@ -246,3 +247,16 @@ def test_a_long_feed_lands_in_files_of_few_pages(spark, tmp_path):
     fetch_feeds(spark, str(tmp_path), fetcher=fetcher, feeds=[DEATHS], connections=1)
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")]
     assert sum(sizes) == 31 and max(sizes) <= 8
+
+
+def test_an_archive_answers_in_any_order_and_holds_few_pages(spark, tables, output_dir):
+    ids = range(0, 400 * spark.sparkContext.defaultParallelism, 2)
+    data = tables(feed_pages=[page([n], page_id=n) for n in reversed(ids)])
+    pages = read_table(spark, data, "feed_pages")
+    fetcher = ArchiveFetcher.record(pages, Folder(spark, output_dir))
+    for n in [*ids, *ids[::-50]]:
+        assert fetcher(REQUEST._replace(page_id=n), 1) == (200, f"[{n}]")
+        assert len(fetcher._answers) <= 64
+    for unknown in (None, -1, 101, ids.stop):
+        with pytest.raises(TimeoutError):
+            fetcher(REQUEST._replace(page_id=unknown), 1)
