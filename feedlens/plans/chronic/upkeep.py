@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlens.feeds import CHRONIC
 from feedlens.functions.arithmetic import sum_or_zero
+from feedlens.operators.grouping import reduce_by_key
 from feedlens.operators.validation import Screening
 from feedlens.plans.chronic.prevalence import prevalence_values
 from feedlens.sources.tables import read_records, read_table
@@ -12,6 +13,14 @@ from feedlens.storage.folders import output_folder
 from feedlens.storage.tables import PublishedTable
 
 
+def _first_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*CHRONIC.columns).agg(
+        F.min("id").alias("id"),
+        F.min_by("ingested_at", "id").alias("ingested_at"),
+        F.count("*").alias("n_copies"),
+    )
+
+
 def compact_chronic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the table with only the first of each set of copies, and the size of that set.
 
@@ -19,15 +28,8 @@ def compact_chronic(spark: SparkSession, data_dir: str, output_dir: str | None =
     account for every input row.
     """
     rows = read_table(spark, data_dir, CHRONIC.table)
-    compacted = (
-        rows.groupBy(*CHRONIC.columns)
-        .agg(
-            F.min("id").alias("id"),
-            F.min_by("ingested_at", "id").alias("ingested_at"),
-            F.count("*").alias("n_copies"),
-        )
-        .select(*rows.columns, "n_copies")
-    )
+    firsts = reduce_by_key(rows, CHRONIC.columns, _first_copies)
+    compacted = firsts.select(*rows.columns, "n_copies")
     table = PublishedTable(output_folder(spark, output_dir), "compact_chronic")
     with table.new_version() as draft:
         accounted = draft.store(compacted).agg(sum_or_zero("n_copies")).first()[0]
