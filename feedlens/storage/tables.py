@@ -6,11 +6,14 @@ beside the table, for the storage's lifecycle rules to expire. A table has one w
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedlens.checkpoints import cut_lineage
+from feedlens.operators.grouping import reduce_by_key
+from feedlens.operators.latest import latest
 from feedlens.schemas import Schema, ddl
 from feedlens.storage.folders import Folder, output_folder
 
@@ -102,14 +105,29 @@ class KeyedTable(PublishedTable):
         reader = self.folder.spark.read.schema(ddl(self.schema))
         return reader.parquet(*(folder.path for folder in folders)).select(*self.schema)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or overwrite rows by key. ``changes`` has no key twice, and no null in one."""
+    def upsert(
+        self, changes: DataFrame, order: Sequence[str] = (), together: Sequence[str] = ()
+    ) -> None:
+        """Insert or overwrite rows by key. ``changes`` has no null in a key.
+
+        Without ``order`` it has no key twice. With it, each key keeps the stored or new row that
+        comes last in that order, in a single shuffle. ``changes`` is then read several times, and
+        rows that agree in ``together``, some of the keys, are stored side by side.
+        """
         rows = changes.select(*self.schema)
-        if self.exists():
-            rows = cut_lineage(rows)
-            rows = rows.unionByName(self.read(near=rows).join(rows, self.keys, "left_anti"))
-        with self.new_version() as draft:
+        if order:
+            values = [name for name in self.schema if name not in self.keys]
+            winners = partial(latest, keys=self.keys, order=order, columns=values)
+            if self.exists():
+                rows = rows.unionByName(self.read(near=rows))
+            rows = reduce_by_key(rows, together or self.keys, winners).select(*self.schema)
+            by_part = rows.withColumn("part", self.part)
+        else:
+            if self.exists():
+                rows = cut_lineage(rows)
+                rows = rows.unionByName(self.read(near=rows).join(rows, self.keys, "left_anti"))
             by_part = rows.withColumn("part", self.part).hint("rebalance", "part")
+        with self.new_version() as draft:
             by_part.write.partitionBy("part").parquet(draft.path)
             if not (draft.glob("part=*") or self.folder.exists()):
                 # Other tools learn the columns from a file, so an empty table has one too.

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS
 from feedlens.functions.arithmetic import sum_or_zero
 from feedlens.functions.calendar import quarter_number
 from feedlens.functions.predicates import other_than, present
 from feedlens.labels import NON_AGE_BANDS
-from feedlens.operators.latest import latest
 from feedlens.plans.mortality.cells import CELL, RELEASE_ORDER
 from feedlens.sources.tables import read_landing, read_table
 from feedlens.storage.folders import Folder
@@ -32,7 +30,7 @@ def update_weekly_deaths(spark: SparkSession, landing_dir: str, output_dir: str)
     """Bring each state's weekly deaths, summed over its age bands, up to date with new rows.
 
     A revision may come years late, so no watermark could ever drop a cell. The current cells are
-    kept in a table by quarter, and only the weeks that a delivery touches are summed again.
+    kept in a table by quarter, and only the weeks that a delivery touches get new totals.
     """
     output = Folder(spark, output_dir)
     arrivals = (
@@ -45,12 +43,10 @@ def update_weekly_deaths(spark: SparkSession, landing_dir: str, output_dir: str)
     totals = KeyedTable(output, "weekly_deaths", total_columns, _WEEK, quarter)
 
     def apply(rows: DataFrame, label: str) -> None:
-        known = cells.read(near=rows).join(rows.select(*_WEEK).distinct(), [*_WEEK], "left_semi")
-        candidates = rows.withColumn("is_new", F.lit(True))
-        candidates = candidates.unionByName(known.withColumn("is_new", F.lit(False)))
-        winners = cut_lineage(latest(candidates, CELL, RELEASE_ORDER, [*_FIGURE, "is_new"]))
-        cells.upsert(winners.where("is_new"))
-        totals.upsert(_weekly_totals(winners))
+        cells.upsert(rows, order=RELEASE_ORDER, together=_WEEK)
+        # Summing first leaves one row per week to join, in place of all its cells.
+        weeks = _weekly_totals(cells.read(near=rows))
+        totals.upsert(weeks.join(rows.select(*_WEEK).distinct(), [*_WEEK]))
 
     process_new(arrivals, output, "weekly_deaths", apply)
     return totals.read()

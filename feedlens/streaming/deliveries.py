@@ -91,7 +91,9 @@ def backfill(
     waiting, landing = (output / stage / update.__name__ for stage in ("waiting", "landing"))
     if not waiting.exists():
         delivery = F.pmod(F.xxhash64(*split_by), F.lit(deliveries))
-        with waiting.staged() as draft:
+        # With a file open for each delivery, a task need not sort all its rows before writing.
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}
+        with _starting, overriding(spark, unsorted), waiting.staged() as draft:
             rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft.path)
 
     landing.create()

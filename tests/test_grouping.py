@@ -1,12 +1,13 @@
 """Tables with more keys than one task should hold."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedlens.catalog import jobs
 from feedlens.definitions import definition
 from feedlens.operators import grouping
-from tests.building import prevalence
+from tests.building import death, prevalence, week
 from tests.comparing import assert_matches_sql, assert_rows
 
 TASK_ROWS = 100
@@ -21,6 +22,18 @@ def largest(rows, unit) -> int:
     return max(size for _, size in rows.select(unit.alias("by")).groupBy("by").count().collect())
 
 
+def revised_cells() -> list[dict]:
+    """Three releases of 800 cells, and a flood of copies of one more."""
+    rows = [
+        death(n * release % 3, n, state=state, age_group=age, data_as_of=week(n + release))
+        for release in (2, 3, 1)
+        for n in range(1, 41)
+        for state in "ACDE"
+        for age in "abcde"
+    ]
+    return rows + [death(7, state="B", age_group="a")] * 300
+
+
 def assert_as_defined(spark, name, data):
     result = jobs()[name](spark, data)
     assert_matches_sql(result, definition(name), data)
@@ -42,3 +55,16 @@ def test_a_compaction_takes_more_tasks_for_more_rows(spark, tables, awkward_dir)
     compacted = assert_as_defined(spark, "compact_chronic", tables(raw_chronic_disease=rows))
     assert largest(compacted, F.input_file_name()) <= 2 * TASK_ROWS
     assert_as_defined(spark, "compact_chronic", awkward_dir)
+
+
+def test_a_delivery_is_merged_into_its_cells_without_a_join(spark, tables, monkeypatch):
+    def parquet(writer, path, parquet=DataFrameWriter.parquet):
+        if {"age_group", "part"} <= set(writer._df.columns):
+            shapes.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, path)
+
+    shapes = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    assert_as_defined(spark, "stream_weekly_deaths", tables(raw_covid_deaths=revised_cells()))
+    # One shuffle takes the flooded week, and the other all the rest.
+    assert [(shape.count("Exchange"), "Join" in shape) for shape in shapes] == [(2, False)] * 3
