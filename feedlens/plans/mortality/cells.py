@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.predicates import present
 from feedlens.labels import ALL_AGES, SUPPRESSED_FLAG
+from feedlens.operators.grouping import reduce_by_key
 from feedlens.operators.latest import latest
 
 CELL = ("end_week", "state", "condition", "age_group")
@@ -30,11 +32,7 @@ def is_suppressed() -> Column:
     return F.col("covid_19_deaths").isNull() & F.col("flag").eqNullSafe(SUPPRESSED_FLAG)
 
 
-def current_cells(
-    rows: DataFrame, columns: Sequence[str] = ("covid_19_deaths",), *aggregates: Column
-) -> DataFrame:
-    """One row per cell, with the ``columns`` of its newest release."""
-    rows = rows.where(present(*CELL))
+def _newest(rows: DataFrame, columns: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     if any(dtype == "string" for name, dtype in rows.dtypes if name in columns):
         return latest(rows, CELL, RELEASE_ORDER, columns, *aggregates)
     # Without text to carry, one number for the order lets Spark aggregate without sorting.
@@ -42,6 +40,15 @@ def current_cells(
     return latest(numbered, CELL, ["_order"], columns, *aggregates)
 
 
+def current_cells(
+    rows: DataFrame, columns: Sequence[str] = ("covid_19_deaths",), *aggregates: Column
+) -> DataFrame:
+    """One row per cell, with the ``columns`` of its newest release."""
+    newest = partial(_newest, columns=columns, aggregates=aggregates)
+    # With the age groups of a total in one task, comparing them needs no further shuffle.
+    return reduce_by_key(rows.where(present(*CELL)), AGE_BREAKDOWN, newest)
+
+
 def all_ages_counts(rows: DataFrame) -> DataFrame:
     """The current published ``deaths`` of all ages, per week, state and condition."""
     cells = current_cells(rows.where(F.col("age_group") == ALL_AGES))

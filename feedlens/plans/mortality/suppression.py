@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.checkpoints import cut_lineage
 from feedlens.feeds import DEATHS
 from feedlens.functions.arithmetic import clamp, sum_or_zero
 from feedlens.labels import ALL_AGES, SUPPRESSED_MAX, SUPPRESSED_MIN
@@ -96,7 +95,7 @@ def estimate_suppressed_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     to rest on the pattern alone. A suppressed total is the sum of its age groups.
     """
     rows = read_table(spark, data_dir, DEATHS.table).withColumn("suppressed", is_suppressed())
-    cells = cut_lineage(current_cells(rows, ["covid_19_deaths", "suppressed"]))
+    cells = current_cells(rows, ["covid_19_deaths", "suppressed"])
 
     # Each age group has its first death for certain, and bids for every further one.
     further = F.explode(F.sequence(F.lit(SUPPRESSED_MIN + 1), F.lit(SUPPRESSED_MAX)))

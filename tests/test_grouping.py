@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from feedlens.catalog import jobs
 from feedlens.definitions import definition
+from feedlens.labels import SUPPRESSED_FLAG
 from feedlens.operators import grouping
 from tests.building import death, prevalence, week
 from tests.comparing import assert_matches_sql, assert_rows
@@ -68,3 +69,16 @@ def test_a_delivery_is_merged_into_its_cells_without_a_join(spark, tables, monke
     assert_as_defined(spark, "stream_weekly_deaths", tables(raw_covid_deaths=revised_cells()))
     # One shuffle takes the flooded week, and the other all the rest.
     assert [(shape.count("Exchange"), "Join" in shape) for shape in shapes] == [(2, False)] * 3
+
+
+def test_estimates_take_more_tasks_for_more_cells(spark, tables):
+    rows = [death(10, n) for n in range(600)]
+    rows += [death(None, n, age_group=a, flag=SUPPRESSED_FLAG) for n in range(600) for a in "ab"]
+    estimates = jobs()["estimate_suppressed_deaths"](spark, tables(raw_covid_deaths=rows))
+    assert_rows(estimates.select("estimate", "basis"), [(5, "published_total")] * 1200)
+    assert largest(estimates, F.spark_partition_id()) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("name", ["age_rollup_check", "current_deaths", "deaths_cube"])
+def test_current_cells_are_the_same_in_small_tasks(spark, awkward_dir, name):
+    assert_as_defined(spark, name, awkward_dir)
