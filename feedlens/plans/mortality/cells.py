@@ -59,4 +59,6 @@ def all_ages_counts(rows: DataFrame) -> DataFrame:
 def releases(rows: DataFrame) -> DataFrame:
     """One row per cell and ``data_as_of``, with the count that was loaded last for it."""
     keys = [*CELL, "data_as_of"]
-    return latest(rows.where(present(*keys)), keys, ["id"], ["covid_19_deaths"])
+    last_loaded = partial(latest, keys=keys, order=["id"], columns=["covid_19_deaths"])
+    # With the releases of a cell in one task, comparing them needs no further shuffle.
+    return reduce_by_key(rows.where(present(*keys)), CELL, last_loaded)

@@ -82,3 +82,11 @@ def test_estimates_take_more_tasks_for_more_cells(spark, tables):
 @pytest.mark.parametrize("name", ["age_rollup_check", "current_deaths", "deaths_cube"])
 def test_current_cells_are_the_same_in_small_tasks(spark, awkward_dir, name):
     assert_as_defined(spark, name, awkward_dir)
+
+
+def test_a_history_takes_more_tasks_for_more_releases(spark, tables, awkward_dir):
+    rows = [row for row in revised_cells() if row["state"] != "B"]
+    history = assert_as_defined(spark, "death_revision_history", tables(raw_covid_deaths=rows))
+    assert largest(history, F.input_file_name()) <= 2 * TASK_ROWS
+    for data in (tables(raw_covid_deaths=revised_cells()), awkward_dir):
+        assert_as_defined(spark, "death_revision_history", data)
