@@ -8,7 +8,7 @@ compressed files hold tens of millions.
 from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
@@ -20,6 +20,10 @@ _MOST_TASKS = 200
 _SAMPLED_PER_TASK = 200
 _FREQUENT_IN_SAMPLE = 50
 
+# A text is common if it fills this share of its column, in a sample of about this many rows.
+_COMMON_SHARE = 1 / 256
+_TEXT_SAMPLE_ROWS = 20_000
+
 
 def _task_count(df: DataFrame, n_rows: int) -> int:
     spark = df.sparkSession
@@ -52,3 +56,28 @@ def reduce_by_key(
     is_frequent = F.xxhash64(*keys).isin(frequent)
     rare = df.where(~is_frequent).repartition(tasks, *keys)
     return reduce(rare).unionByName(reduce(df.where(is_frequent)))
+
+
+def short_key(df: DataFrame, texts: Sequence[str]) -> Column:
+    """One text that is equal for two rows exactly if all their ``texts`` are. Null equals null.
+
+    A value that is common in its column is written as a number, and any other in full behind its
+    length. So the sample that finds the common ones decides only how short the key is.
+    """
+    if not texts:
+        return F.lit("")
+    n_rows = df.count()
+    fraction = _TEXT_SAMPLE_ROWS / max(n_rows, _TEXT_SAMPLE_ROWS)
+    values = df.select(*texts).sample(fraction, seed=0).select(F.posexplode(F.array(*texts)))
+    counts = values.dropna().groupBy("pos", "col").count()
+    common = counts.where(F.col("count") > _COMMON_SHARE * fraction * n_rows).collect()
+    common.sort(key=lambda row: -row["count"])
+
+    def written(position: int, name: str) -> Column:
+        text = F.concat(F.octet_length(name).cast("string"), F.lit(":"), name)
+        if known := [row.col for row in common if row.pos == position]:
+            numbers = F.lit([str(number) for number in range(len(known))])
+            text = F.coalesce(F.get(numbers, F.array_position(F.lit(known), F.col(name)) - 1), text)
+        return F.coalesce(text, F.lit(""))
+
+    return F.concat_ws(",", *(written(position, name) for position, name in enumerate(texts)))

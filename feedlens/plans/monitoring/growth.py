@@ -8,22 +8,34 @@ from feedlens.functions.arithmetic import percent
 from feedlens.functions.calendar import month_start
 from feedlens.functions.predicates import present
 from feedlens.functions.sketches import distinct_sketch, fingerprint
+from feedlens.operators.grouping import reduce_by_key, short_key
 from feedlens.plans.mortality.cells import CELL
 from feedlens.sources.tables import for_each_feed, read_table
 
 
+def _first_load_months(rows: DataFrame, feed: Feed) -> DataFrame:
+    """For each set of copies, the ``load_month`` of the one with the smallest id."""
+    texts = [field.name for field in feed.fields if field.dtype == "string"]
+    keys = ["_texts", *(name for name in feed.columns if name not in texts)]
+    # Most of a row is long labels that recur, which need not be shuffled in full.
+    month = month_start("ingested_at")
+    short = rows.withColumns({"_texts": short_key(rows, texts), "_month": month})
+    first = F.min_by("_month", "id").alias("load_month")
+    return reduce_by_key(short, keys, lambda some: some.groupBy(*keys).agg(first))
+
+
 def repeated_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and load month, the share of rows that repeat one with a smaller id."""
 
     def count(feed: Feed) -> DataFrame:
         rows = read_table(spark, data_dir, feed.table)
         # All rows but the first of each set of copies are repeats, so no set is ever sorted.
-        firsts = rows.groupBy(*feed.columns).agg(F.min_by("ingested_at", "id").alias("ingested_at"))
+        firsts = _first_load_months(rows, feed)
         month = month_start("ingested_at").alias("load_month")
         n_rows = F.count_if(~F.col("is_first"))
         return (
             rows.select(month, F.lit(False).alias("is_first"))
-            .unionByName(firsts.select(month, F.lit(True).alias("is_first")))
+            .unionByName(firsts.select("load_month", F.lit(True).alias("is_first")))
             .groupBy("load_month")
             .agg(n_rows.alias("n_rows"), (n_rows - F.count_if("is_first")).alias("n_repeats"))
         )

@@ -1,5 +1,8 @@
 """Tables with more keys than one task should hold."""
 
+import re
+from itertools import product
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from feedlens.catalog import jobs
 from feedlens.definitions import definition
 from feedlens.labels import SUPPRESSED_FLAG
 from feedlens.operators import grouping
-from tests.building import death, prevalence, week
+from tests.building import death, named, prevalence, week
 from tests.comparing import assert_matches_sql, assert_rows
 
 TASK_ROWS = 100
@@ -90,3 +93,13 @@ def test_a_history_takes_more_tasks_for_more_releases(spark, tables, awkward_dir
     assert largest(history, F.input_file_name()) <= 2 * TASK_ROWS
     for data in (tables(raw_covid_deaths=revised_cells()), awkward_dir):
         assert_as_defined(spark, "death_revision_history", data)
+
+
+def test_repeats_are_exact_although_common_labels_are_not_shuffled(spark, tables):
+    texts = [None, "", " ", ",", "0", "0,", ",0", "1:0", "a", "A", "\u00e9", "e\u0301", "common"]
+    pairs = [*product(texts, texts), *[("common", "common")] * 4000, (None, ""), ("0", "0")]
+    data = tables(raw_chronic_disease=named("topic question", pairs))
+    report = assert_as_defined(spark, "repeated_load_report", data)
+    assert_rows(report.select("n_rows", "n_repeats"), [(len(pairs), 4002)])
+    shape = report._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("(Exchange|Aggregate).*question", shape)
